@@ -61,7 +61,8 @@ def region_boundary(edges: Edges) -> tuple[Edges, np.ndarray]:
         again = np.isin(edges.shape, changed)
         settled.append(edges.take(~again))
         edges, cancelled = _cancel_pairs(edges.take(again))
-        with_strays = cancelled if with_strays is None else with_strays
+        if with_strays is None:
+            with_strays = np.intersect1d(cancelled, overlapping)
         if not len(edges.start):
             return stack(*settled), with_strays
     raise ArithmeticError(f"edges near {edges.start[0]} keep crossing after rounding")

@@ -33,15 +33,23 @@ class _Batch(NamedTuple):
         return Edges(self.points[at], self.points[at + 1], self.part_shape[self.path_part][path], path)
 
 
-def _lengths(lists: pa.Array) -> np.ndarray:
-    return lists.value_lengths().fill_null(0).to_numpy()
+def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The items of all lists, and the length of each list."""
+    # The JVM sends an empty nested array without its offsets, and PyArrow crashes on touching them.
+    if not len(lists):
+        return pa.array([], lists.type.value_type), np.zeros(0, dtype=np.int64)
+    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(lengths)), lengths)
 
 
 def _flatten(shapes: pa.Array) -> _Batch:
-    parts = shapes.flatten()
-    paths = parts.flatten()
-    sizes = (_lengths(paths) // 2, _lengths(parts), _lengths(shapes))
-    return _Batch(paths.flatten().to_numpy().view(complex), *(np.repeat(np.arange(len(n)), n) for n in sizes))
+    parts, shape_sizes = _unnest(shapes)
+    paths, part_sizes = _unnest(parts)
+    numbers, path_sizes = _unnest(paths)
+    return _Batch(numbers.to_numpy().view(complex), _owners(path_sizes // 2), _owners(part_sizes), _owners(shape_sizes))
 
 
 def _group(items: pa.Array, owner: np.ndarray, count: int) -> pa.Array:
@@ -63,7 +71,7 @@ def _polygons(rings: Rings) -> tuple[pa.Array, np.ndarray]:
 
 def _in_portions(work: Callable[..., pa.Array], shapes: pa.Array, *others: pa.Array) -> pa.Array:
     """Halve a batch until its working arrays fit the processor's cache."""
-    if len(shapes) < 2 or shapes.nbytes <= _BYTES_AT_ONCE:
+    if len(shapes) < 2 or not len(shapes.values) or not len(shapes.values.values) or shapes.nbytes <= _BYTES_AT_ONCE:
         with np.errstate(all="ignore"):
             return work(shapes, *others)
     halves = (np.s_[: len(shapes) // 2], np.s_[len(shapes) // 2 :])
@@ -131,7 +139,8 @@ def examine(shape: Column, dimension: Column) -> Column:
 
 
 def _cut(shapes: pa.Array, max_points: int) -> pa.Array:
-    polygons, owner = shapes.flatten(), np.repeat(np.arange(len(shapes)), _lengths(shapes))
+    polygons, shape_sizes = _unnest(shapes)
+    owner = _owners(shape_sizes)
     pieces, owners = [polygons[:0]], [owner[:0]]
     while len(polygons):
         batch = _flatten(pa.ListArray.from_arrays(np.arange(len(polygons) + 1), polygons))
@@ -170,11 +179,12 @@ def to_wkb(shape: Column, geometry_type: Column) -> Column:
 
     @F.arrow_udf("binary")
     def encode_wkb(shapes: pa.Array, types: pa.Array) -> pa.Array:
-        parts = shapes.flatten()
-        paths = parts.flatten()
-        data, ends = paths.flatten().to_numpy().tobytes(), (8 * np.cumsum(_lengths(paths))).tolist()
+        parts, shape_sizes = _unnest(shapes)
+        paths, part_sizes = _unnest(parts)
+        numbers, path_sizes = _unnest(paths)
+        data, ends = numbers.to_numpy().tobytes(), (8 * np.cumsum(path_sizes)).tolist()
         path_bytes = (data[start:end] for start, end in zip([0, *ends], ends))
-        part_sizes = iter(_lengths(parts).tolist())
+        part_sizes = iter(part_sizes.tolist())
 
         def encode(code: int, size: int) -> bytes:
             if code > 3:
@@ -185,7 +195,7 @@ def to_wkb(shape: Column, geometry_type: Column) -> Column:
             head = struct.pack("<BI", 1, code) if code == 2 and own else struct.pack("<BII", 1, code, len(own))
             return head + b"".join(struct.pack("<I", len(path) // 16) + path for path in own)
 
-        rows = zip(types.to_pylist(), _lengths(shapes).tolist())
+        rows = zip(types.to_pylist(), shape_sizes.tolist())
         return pa.array([name and encode(_WKB_CODES[name], size) for name, size in rows], pa.binary())
 
     return encode_wkb(shape, geometry_type)

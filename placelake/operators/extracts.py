@@ -7,6 +7,8 @@ from placelake import schemas
 from placelake.operators.normalise import conform_to_schema, force_null_non_key
 from placelake.schemas import EDITION_KEY
 
+_ORIGIN = [*EDITION_KEY, "dataset"]
+
 
 def exportable(rows: DataFrame) -> DataFrame:
     """Leave out the snapshot that mixes all datasets; it is neither exported nor loaded."""
@@ -36,10 +38,10 @@ def extract_lookup(lookup: DataFrame) -> DataFrame:
 
 def conform_entities(entities: DataFrame) -> DataFrame:
     """Typed entity rows with their snapshot, edition and ``bad_columns``."""
-    return conform_to_schema(entities, schemas.ENTITY, keep=EDITION_KEY, required=["entity"], geometry=["geometry"])
+    return conform_to_schema(entities, schemas.ENTITY, keep=_ORIGIN, required=["entity"], geometry=["geometry"])
 
 
 def conform_retired(retired: DataFrame) -> DataFrame:
     """Typed retired ids with their snapshot, edition and ``bad_columns``; unstamped rows get their snapshot's name."""
     stamped = retired if "dataset" in retired.columns else retired.withColumn("dataset", F.col("snapshot"))
-    return conform_to_schema(stamped, schemas.OLD_ENTITY, keep=EDITION_KEY, required=["old_entity"])
+    return conform_to_schema(stamped, schemas.OLD_ENTITY, keep=_ORIGIN, required=["old_entity"])

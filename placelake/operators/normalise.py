@@ -28,7 +28,7 @@ def bind_by_name(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     if unknown := sorted(set(present) - {*schema.names, *keep}):
         raise ValueError(f"the target has no column named {', '.join(unknown)}")
     missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
-    return df.withColumns(missing).select(*keep, *schema.names)
+    return df.withColumns(missing).select(*dict.fromkeys([*keep, *schema.names]))
 
 
 def _convert(value: Column, source: DataType, target: DataType) -> Column:
@@ -52,9 +52,9 @@ def conform_to_schema(
 
     The added ``bad_columns`` lists a row's unreadable columns and is null for a good row. Null and
     the empty string are acceptable except in ``required`` columns. Columns listed in ``geometry``
-    stay text but must be readable WKT.
+    stay text but must be readable WKT. Columns in ``keep`` pass through untouched.
     """
-    bound = blank_to_null(bind_by_name(df, schema, keep), schema.names)
+    bound = blank_to_null(bind_by_name(df, schema, keep), set(schema.names) - set(keep))
     values, is_bad = {}, {}
     for field in schema:
         name, source = field.name, bound.schema[field.name].dataType

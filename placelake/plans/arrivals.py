@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
@@ -24,6 +24,7 @@ from placelake.plans.snapshot_files import load_snapshot_files
 from placelake.runtime import broadcast_if_small, local_table, scratch_folder, stage
 from placelake.schemas import CATALOGUE_SOURCE, COMPLEX_DATASETS, EDITION_KEY, table_schema
 from placelake.sinks.target import Target
+from placelake.sources.parquet import read_catalogue, read_snapshots, read_table
 from placelake.sources.specification import scan_specification
 from placelake.sources.sqlite import read_catalogue_snapshot
 
@@ -47,6 +48,12 @@ class Store:
     catalogue_source: str = CATALOGUE_SOURCE
     complex_datasets: Collection[str] = COMPLEX_DATASETS
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Store":
+        """The store that a folder of Parquet inputs stands for."""
+        specification = read_table(spark, folder, "spec_dataset")
+        return cls(read_snapshots(spark, folder), read_catalogue(spark, folder), specification)
+
 
 @dataclass(frozen=True)
 class ArrivalReport:

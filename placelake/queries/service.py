@@ -22,10 +22,6 @@ def _specification(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "spec_dataset")
 
 
-def read_store(spark: SparkSession, data_dir: str) -> plans.Store:
-    return plans.Store(read_snapshots(spark, data_dir), read_catalogue(spark, data_dir), _specification(spark, data_dir))
-
-
 def parse_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's object identifier, split into bucket, key, file name and source."""
     events = _events(spark, data_dir).select("event_id", "object_arn").distinct()
@@ -45,7 +41,7 @@ def guard_empty_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of events and return each one's outcome."""
-    report = plans.run_arrivals(_events(spark, data_dir), read_store(spark, data_dir), Target.scratch(spark))
+    report = plans.run_arrivals(_events(spark, data_dir), plans.Store.from_folder(spark, data_dir), Target.scratch(spark))
     return report.outcomes.select("event_id", "source", "route", "outcome", "rows_loaded")
 
 
@@ -53,7 +49,7 @@ def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events into served tables, and list the stored ids with the editions they came from."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")
     events = stream_table(spark, data_dir, "arrival_event")
-    arrival_streams.stream_arrivals(events, read_store(spark, data_dir), target, checkpoint).awaitTermination()
+    arrival_streams.stream_arrivals(events, plans.Store.from_folder(spark, data_dir), target, checkpoint).awaitTermination()
     stored = {name: target.dataset_table(name).read() for name in Snapshots._fields}
     return union_all(
         rows.select(F.lit(name).alias("table_name"), "dataset", F.col(name).alias("id"), "edition")
@@ -80,5 +76,5 @@ def stream_collection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all served tables from nothing and count what they hold."""
     target = Target.scratch(spark)
-    rebuild.rebuild_served_tables(read_store(spark, data_dir), read_table(spark, data_dir, "fact_page"), target)
+    rebuild.rebuild_served_tables(plans.Store.from_folder(spark, data_dir), read_table(spark, data_dir, "fact_page"), target)
     return rebuild.served_counts(target)
