@@ -27,12 +27,9 @@ def path_length(path: Column) -> Column:
 
 
 def signed_area(ring: Column) -> Column:
-    """Positive for a counter-clockwise ring. Measured from its first point, so distance from the origin is harmless."""
-
-    def trapezoid(i: Column) -> Column:
-        return ((ring[i] - ring[0]) + (ring[i + 2] - ring[0])) * (ring[i + 3] - ring[i + 1])
-
-    return total(edge_offsets(ring), trapezoid) / 2
+    """Positive for a counter-clockwise ring. Measured from its first point, which keeps far-off rings precise."""
+    inner_vertices = F.sequence(F.lit(2), F.size(ring) - 4, F.lit(2))
+    return total(inner_vertices, lambda i: (ring[i] - ring[0]) * (ring[i + 3] - ring[i - 1])) / 2
 
 
 def polygon_area(polygon: Column) -> Column:
@@ -54,7 +51,7 @@ def part_points(part: Column) -> Column:
     return (total(part, F.size) / 2).cast("long")
 
 
-def runs(path: Column, max_points: int) -> Column:
+def runs(path: Column, max_points: int, per_point: int = 2) -> Column:
     """A line or ring as consecutive stretches of at most ``max_points`` points that share their ends."""
-    starts = F.sequence(F.lit(1), F.size(path) - 3, F.lit(2 * (max_points - 1)))
-    return F.transform(starts, lambda start: F.slice(path, start, 2 * max_points))
+    starts = F.sequence(F.lit(1), F.size(path) - per_point, F.lit(per_point * (max_points - 1)))
+    return F.transform(starts, lambda start: F.slice(path, start, per_point * max_points))

@@ -1,4 +1,4 @@
-"""Read and write two-dimensional WKT with built-in expressions.
+"""Read two-dimensional WKT with built-in expressions.
 
 Parsed geometry is plain nested arrays. A *path* (a point, a line or a ring) is ``[x0, y0, x1, y1, ...]``,
 a *part* is a list of paths with a polygon's shell first, and a *shape* is a list of parts.
@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 SHAPE_TYPE = "array<array<array<double>>>"
 
-_ANY_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_SURELY_FINITE_NUMBER = r"-?+\d{1,300}+(?:\.\d++)?+"
-_NUMBER_TEXT = r"[-+.0-9][^\s,()]*+"
-_PATH_TEXT = r"[-+.0-9][^()]*+"
-_PART_TEXT = r"(?!\s)(?:[^,()]++|\((?:[^()]++|\([^()]*+\))*+\))++"
+_ANY_NUMBER = r"[+-]?+(?:\d+(?:\.\d*)?+|\.\d+)(?:[eE][+-]?+\d+)?+"
+_SURELY_FINITE_NUMBER = r"-?+\d{1,300}+(?:\.\d+)?+"
+_NUMBER_TEXT = r"[-+.0-9][^\s,()]*"
+_PATH_TEXT = r"[-+.0-9][^()]*"
+_PART_TEXT = r"(?!\s)(?:[^,()]++|\((?:[^()]++|\([^)]*\))*+\))++"
+_TO_JSON = {", ": ",", " ": ",", "(": "[", ")": "]"}
 
 
 def _grammar(number: str) -> str:
-    """The pattern of a whole WKT text. Possessive repeats keep matching linear and off the stack."""
+    """The pattern of a whole WKT text. Possessive groups keep matching linear and off the stack."""
 
     def listed(item: str, further: str = "*") -> str:
-        return rf"\(\s*+(?:{item})(?:,\s*+(?:{item})){further}+\)\s*+"
+        return rf"\(\s*(?:{item})(?:,\s*(?:{item})){further}+\)\s*"
 
-    empty = r"\b(?i:EMPTY)\s*+"
-    pair = rf"{number}\s++{number}\s*+"
-    point = rf"\(\s*+{pair}\)\s*+"
+    empty = r"\b(?i:EMPTY)\s*"
+    pair = rf"{number}\s+{number}\s*"
+    point = rf"\(\s*{pair}\)\s*"
     line = listed(pair, "+")
     polygon = listed(listed(pair, "{3,}"))
     bodies = {
@@ -35,8 +36,8 @@ def _grammar(number: str) -> str:
         "MULTILINESTRING": listed(f"{line}|{empty}"),
         "MULTIPOLYGON": listed(f"{polygon}|{empty}"),
     }
-    forms = "|".join(rf"(?i:{keyword})\s*+(?:{body}|{empty})" for keyword, body in bodies.items())
-    return rf"\A\s*+(?:{forms})\z"
+    forms = "|".join(rf"(?i:{keyword})\s*(?:{body}|{empty})" for keyword, body in bodies.items())
+    return rf"\A\s*(?:{forms})\z"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -48,6 +49,10 @@ def coordinates(text: Column) -> Column:
     return _matches(text, _NUMBER_TEXT).try_cast("array<double>")
 
 
+def _all_finite(numbers: Column) -> Column:
+    return F.forall(numbers, lambda number: F.abs(number) < float("inf"))
+
+
 def keyword(text: Column) -> Column:
     """The upper-case word that a WKT text starts with."""
     return F.upper(F.regexp_extract(F.substring_index(text, "(", 1), "[A-Za-z]+", 0))
@@ -59,16 +64,16 @@ def is_readable(text: Column) -> Column:
     Topology is not judged here: a twisted polygon is readable.
     """
 
-    def is_closed(ring: Column) -> Column:
-        first, last = F.substring_index(ring, ",", 1), F.ltrim(F.substring_index(ring, ",", -1))
-        return (first == last) | (coordinates(first) == coordinates(last))
+    def is_closed(stretch: Column) -> Column:
+        first, last = F.substring_index(stretch, ",", 1), F.substring_index(stretch, ",", -1)
+        return (F.trim(first) == F.trim(last)) | (coordinates(first) == coordinates(last))
 
-    all_finite = F.forall(coordinates(text), lambda number: F.abs(number) < float("inf"))
     well_formed = F.when(text.rlike(_grammar(_SURELY_FINITE_NUMBER)), True).when(
-        text.rlike(_grammar(_ANY_NUMBER)), all_finite
+        text.rlike(_grammar(_ANY_NUMBER)), _all_finite(coordinates(text))
     )
-    rings_closed = ~keyword(text).endswith("POLYGON") | F.forall(_matches(text, _PATH_TEXT), is_closed)
-    return F.when(well_formed, rings_closed).otherwise(False)
+    # Splitting at the parentheses leaves the rings, and scraps without a comma that pass as closed.
+    stretches = F.transform(F.split(text, r"\("), lambda rest: F.substring_index(rest, ")", 1))
+    return F.when(well_formed, ~keyword(text).endswith("POLYGON") | F.forall(stretches, is_closed)).otherwise(False)
 
 
 def readable_type(text: Column) -> Column:
@@ -81,50 +86,54 @@ def dimension(geometry_type: Column) -> Column:
     return F.when(geometry_type.endswith("POLYGON"), 2).when(geometry_type.endswith("LINESTRING"), 1).otherwise(0)
 
 
+def single_type(geometry_type: Column) -> Column:
+    return F.replace(geometry_type, F.lit("MULTI"))
+
+
 def multi_type(geometry_type: Column) -> Column:
-    return F.when(geometry_type.startswith("MULTI"), geometry_type).otherwise(F.concat(F.lit("MULTI"), geometry_type))
+    return F.concat(F.lit("MULTI"), single_type(geometry_type))
 
 
 def count_points(text: Column) -> Column:
     """The coordinate pairs of readable WKT as written, counted without parsing the numbers."""
-    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-    return (commas + 1 - F.regexp_count(text, F.lit("(?i)EMPTY"))).cast("long")
 
+    def occurrences(whole: Column, word: str) -> Column:
+        return (F.octet_length(text) - F.octet_length(F.replace(whole, F.lit(word)))) / len(word)
 
-def part_texts(text: Column, geometry_type: Column) -> Column:
-    """The text of each single part of readable WKT, empty parts included; null if the type is null."""
-    body = F.substr(text, F.instr(text, "(") + geometry_type.startswith("MULTI").cast("int"))
-    parts = F.when(text.contains("("), _matches(body, _PART_TEXT)).otherwise(F.array())
-    return F.when(geometry_type.isNotNull(), parts)
+    return (occurrences(text, ",") + 1 - occurrences(F.upper(text), "EMPTY")).cast("long")
 
 
-def parse_part(part_text: Column) -> Column:
-    return F.transform(_matches(part_text, _PATH_TEXT), coordinates)
+def part_texts(text: Column, geometry_type: Column) -> Column:
+    """The text of each single part of readable WKT, empty parts included; null if the type is null."""
+    opening, is_multi = F.instr(text, "("), geometry_type.startswith("MULTI")
+    return (
+        F.when(geometry_type.isNotNull() & (opening == 0), F.array())
+        .when(is_multi, _matches(F.substr(text, opening + 1), _PART_TEXT))
+        .when(~is_multi, F.array(F.substr(text, opening)))
+    )
 
 
 def parse_shape(text: Column, geometry_type: Column) -> Column:
-    """The coordinates of readable WKT; null if the type is null."""
-    return F.transform(part_texts(text, geometry_type), parse_part)
+    """The coordinates of readable WKT; null if the type is null.
+
+    A polygon in the usual spelling is JSON but for its punctuation, and the JSON reader is twice as
+    fast as patterns. Whatever it refuses, and ``-0``, whose sign it would drop, goes the general way.
+    """
+    as_json = F.substr(text, F.instr(text, "("))
+    for punctuation, replacement in _TO_JSON.items():
+        as_json = F.replace(as_json, F.lit(punctuation), F.lit(replacement))
+    opening, closing = (F.when(geometry_type == "POLYGON", bracket).otherwise("") for bracket in "[]")
+    suits = geometry_type.endswith("POLYGON") & ~F.replace(text, F.lit("-0.")).contains("-0")
+    quickly = F.when(suits, F.from_json(F.concat(opening, as_json, closing), SHAPE_TYPE))
+    generally = F.transform(part_texts(text, geometry_type), lambda part: F.transform(_matches(part, _PATH_TEXT), coordinates))
+    return F.coalesce(quickly, generally)
 
 
 def parse_point(text: Column) -> Column:
     """``[x, y]`` of a readable, non-empty WKT point; null for any other text."""
-    return F.when((readable_type(text) == "POINT") & text.contains("("), coordinates(text))
+    is_point = text.rlike(rf"\A\s*(?i:POINT)\s*\(\s*{_ANY_NUMBER}\s+{_ANY_NUMBER}\s*\)\s*\z")
+    return F.when(is_point, F.get(F.filter(F.array(coordinates(text)), _all_finite), 0))
 
 
 def parenthesised(text: Column) -> Column:
     return F.concat(F.lit("("), text, F.lit(")"))
-
-
-def path_text(path: Column) -> Column:
-    """``(x y,x y,...)`` with digits enough to read every coordinate back exactly."""
-    numbers = F.array_join(path.cast("array<string>"), " ")
-    return parenthesised(F.regexp_replace(numbers, r"\G([^ ]++ [^ ]++) ", "$1,"))
-
-
-def polygon_text(polygon: Column) -> Column:
-    return parenthesised(F.array_join(F.transform(polygon, path_text), ","))
-
-
-def multipolygon_wkt(shape: Column) -> Column:
-    return F.concat(F.lit("MULTIPOLYGON "), parenthesised(F.array_join(F.transform(shape, polygon_text), ",")))

@@ -5,7 +5,6 @@ orders them by x, then y. Every function works on all shapes of the batch at onc
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +31,15 @@ class Edges(NamedTuple):
         flip = self.end < self.start
         return self._replace(start=np.where(flip, self.end, self.start), end=np.where(flip, self.start, self.end))
 
+    def centres(self) -> np.ndarray:
+        """The mean vertex of each shape."""
+        totals = np.bincount(self.shape, self.start.real) + 1j * np.bincount(self.shape, self.start.imag)
+        return totals / np.maximum(np.bincount(self.shape), 1)
+
     def boxes(self) -> np.ndarray:
         """Low and high corners. The shape is a third axis, so edges of different shapes never meet."""
-        ends = [np.array([point.real, point.imag, self.shape]) for point in (self.start, self.end)]
-        return np.concatenate([np.minimum(*ends), np.maximum(*ends)])
+        x, y = (self.start.real, self.end.real), (self.start.imag, self.end.imag)
+        return np.array([np.minimum(*x), np.minimum(*y), self.shape, np.maximum(*x), np.maximum(*y), self.shape])
 
 
 class Contacts(NamedTuple):
@@ -52,9 +56,16 @@ def stack(*tables):
     return type(tables[0])(*map(np.concatenate, zip(*tables)))
 
 
-def _exact_determinant(a: complex, b: complex, c: complex) -> Fraction:
-    ax, ay, bx, by, cx, cy = map(Fraction, (a.real, a.imag, b.real, b.imag, c.real, c.imag))
-    return (ax - cx) * (by - cy) - (ay - cy) * (bx - cx)
+def _as_integers(*points: complex) -> tuple[list[tuple[int, int]], int]:
+    """The points' coordinates as whole multiples of one unit, and how many units make 1."""
+    ratios = [value.as_integer_ratio() for point in points for value in (point.real, point.imag)]
+    scale = max(denominator for _, denominator in ratios)
+    whole = [numerator * (scale // denominator) for numerator, denominator in ratios]
+    return list(zip(whole[::2], whole[1::2])), scale
+
+
+def _determinant(a: tuple[int, int], b: tuple[int, int], c: tuple[int, int]) -> int:
+    return (a[0] - c[0]) * (b[1] - c[1]) - (a[1] - c[1]) * (b[0] - c[0])
 
 
 def side(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -65,16 +76,24 @@ def side(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     certain = np.abs(plus - minus) > _DETERMINANT_ERROR * (np.abs(plus) + np.abs(minus)) + 1e-300
     certain |= ((u.real == 0) | (v.imag == 0)) & ((u.imag == 0) | (v.real == 0))
     for i in np.flatnonzero(~certain):
-        exact = _exact_determinant(a[i], b[i], c[i])
+        exact = _determinant(*_as_integers(a[i], b[i], c[i])[0])
         sign[i] = (exact > 0) - (exact < 0)
     return sign
 
 
 def crossing_point(a: complex, b: complex, c: complex, d: complex) -> complex:
     """Where ``ab`` crosses ``cd``, rounded once, so that all edges through one point agree on it."""
-    before, after = _exact_determinant(c, d, a), _exact_determinant(c, d, b)
-    axes = ((a.real, b.real), (a.imag, b.imag))
-    return complex(*((before * Fraction(last) - after * Fraction(first)) / (before - after) for first, last in axes))
+    (a, b, c, d), scale = _as_integers(a, b, c, d)
+    before, after = _determinant(c, d, a), _determinant(c, d, b)
+    return complex(*((before * last - after * first) / ((before - after) * scale) for first, last in zip(a, b)))
+
+
+def in_star_shaped_ring(edges: Edges) -> np.ndarray:
+    """Marks the edges of closed shapes that circle their centre once without turning back, and so cannot meet."""
+    centre = np.nan_to_num(edges.centres())[edges.shape]
+    one_way = np.abs(np.bincount(edges.shape, side(edges.start, edges.end, centre))) == np.bincount(edges.shape)
+    laps = np.bincount(edges.shape, (edges.start.imag <= centre.imag) & (centre.imag < edges.end.imag))
+    return (one_way & (laps == 1))[edges.shape]
 
 
 def _box_tree(boxes: np.ndarray, height: int) -> list[np.ndarray]:

@@ -91,14 +91,20 @@ def _walk(order: np.ndarray, new_vertex: np.ndarray, seeds: np.ndarray) -> tuple
     before[first] += np.diff(first, append=len(order))
     successor = np.empty_like(order)
     successor[-1 - order] = order[before]
-    successor, visited, lengths = successor.tolist(), [], []
-    for spoke in seeds.tolist():
-        if successor[spoke] >= 0:
-            while successor[spoke] >= 0:
-                visited.append(spoke)
-                successor[spoke], spoke = -1, successor[spoke]
-            lengths.append(len(visited))
-    return np.array(visited, dtype=np.int64), np.searchsorted(lengths, np.arange(len(visited)), side="right")
+    # Most spokes lead on to the next in the list, so the loop steps over whole runs of those.
+    opens_run = np.roll(successor != np.arange(len(order)) + 1, 1)
+    run, first = np.cumsum(opens_run) - 1, np.flatnonzero(opens_run)
+    length = np.diff(first, append=len(order))
+    next_run, runs, walk_ends = run[successor[first + length - 1]].tolist(), [], []
+    for at in run[seeds[opens_run[seeds]]].tolist():
+        if next_run[at] >= 0:
+            while next_run[at] >= 0:
+                runs.append(at)
+                next_run[at], at = -1, next_run[at]
+            walk_ends.append(len(runs))
+    first, length = first[runs], length[runs]
+    visited = np.repeat(first + length - np.cumsum(length), length) + np.arange(length.sum())
+    return visited, np.repeat(np.searchsorted(walk_ends, np.arange(len(runs)), side="right"), length)
 
 
 def _probes(edges: Edges, walk: np.ndarray) -> Edges:
@@ -141,9 +147,7 @@ def nest_rings(edges: Edges, ring: np.ndarray) -> Rings:
 
 def _halve(edges: Edges) -> Edges:
     """Cut shape ``k`` across its wider spread, at its mean vertex, into closed shapes ``2k`` and ``2k + 1``."""
-    shape = edges.shape
-    size = np.maximum(np.bincount(shape), 1)
-    centre = (np.bincount(shape, edges.start.real) + 1j * np.bincount(shape, edges.start.imag)) / size
+    shape, centre = edges.shape, edges.centres()
     offset = edges.start - centre[shape]
     # A quarter turn, which is exact, makes every cut vertical.
     turn = np.where(np.bincount(shape, np.abs(offset.real) - np.abs(offset.imag)) < 0, -1j, 1)

@@ -11,10 +11,14 @@ from placelake.runtime import with_costly_column
 MULTIPOLYGON, COLLECTION = "MULTIPOLYGON", "GEOMETRYCOLLECTION"
 
 
-def parse_geometry(df: DataFrame) -> DataFrame:
-    """Add ``geometry_type`` and the coordinates as ``shape``; both are null unless the text is readable."""
-    typed = with_costly_column(df, "geometry_type", wkt.readable_type(F.col("geometry")))
-    return typed.withColumn("shape", wkt.parse_shape(F.col("geometry"), F.col("geometry_type")))
+def parse_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
+    """Add ``geometry_type`` and the coordinates as ``shape``; both are null unless the text is readable.
+
+    ``validated`` says that every text is known to be null or readable, which saves checking it again.
+    """
+    text = F.col("geometry")
+    typed = with_costly_column(df, "geometry_type", wkt.keyword(text) if validated else wkt.readable_type(text))
+    return typed.withColumn("shape", wkt.parse_shape(text, F.col("geometry_type")))
 
 
 def ingest_geometry(df: DataFrame) -> DataFrame:
@@ -28,23 +32,24 @@ def ingest_geometry(df: DataFrame) -> DataFrame:
     return parse_geometry(df).withColumns(columns).drop("shape")
 
 
-def audit_geometry(df: DataFrame) -> DataFrame:
+def audit_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
     """Add ``is_valid``, ``is_simple``, ``needs_repair`` and ``repaired_type`` to :func:`parse_geometry`.
 
-    ``region`` is what an invalid polygon's rings enclose by the even-odd rule. Its type is
+    ``area`` is what the rings enclose by the even-odd rule. For an invalid polygon, ``region`` holds
+    that as valid ``polygons`` and their ``text``. The repaired type is
     COLLAPSED without area, GEOMETRYCOLLECTION if lines such as spikes are left over, and otherwise
     POLYGON or MULTIPOLYGON. All added columns are null unless the text is readable.
     """
     geometry_type, found = F.col("geometry_type"), F.col("found")
     dimension = wkt.dimension(geometry_type)
     examined = with_costly_column(
-        parse_geometry(df), "found", F.when(geometry_type.isNotNull(), examine(F.col("shape"), dimension))
+        parse_geometry(df, validated), "found", F.when(geometry_type.isNotNull(), examine(F.col("shape"), dimension))
     )
     repaired_type = (
         F.when(found["is_valid"] | (dimension < 2), geometry_type)
-        .when(F.size(found["region"]) == 0, "COLLAPSED")
+        .when(F.size(found["region"].polygons) == 0, "COLLAPSED")
         .when(found["has_strays"], COLLECTION)
-        .when(F.size(found["region"]) > 1, MULTIPOLYGON)
+        .when(F.size(found["region"].polygons) > 1, MULTIPOLYGON)
         .otherwise(geometry_type)
     )
     columns = {
@@ -53,11 +58,12 @@ def audit_geometry(df: DataFrame) -> DataFrame:
         "needs_repair": ~(found["is_valid"] & found["is_simple"]),
         "repaired_type": repaired_type,
         "region": F.when(~found["is_valid"], found["region"]),
+        "area": found["area"],
     }
     return examined.withColumns(columns).drop("found")
 
 
-def repair_geometry(df: DataFrame) -> DataFrame:
+def repair_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
     """Replace each repairable polygon by its even-odd region, as a valid multipolygon.
 
     Two repairs exist, named in ``repair``: MULTIPOLYGON for twisted, overlapping and nested rings,
@@ -68,20 +74,14 @@ def repair_geometry(df: DataFrame) -> DataFrame:
     repair = F.when(~F.col("is_valid") & F.col("repaired_type").isin(MULTIPOLYGON, COLLECTION), F.col("repaired_type"))
     repaired = F.col("repair").isNotNull()
     result = {
-        "geometry": F.when(repaired, wkt.multipolygon_wkt(F.col("region"))).otherwise(F.col("geometry")),
+        "geometry": F.when(repaired, F.concat(F.lit("MULTIPOLYGON "), "region.text")).otherwise(F.col("geometry")),
         "geometry_type": F.when(repaired, MULTIPOLYGON).otherwise(F.col("geometry_type")),
-        "shape": F.when(repaired, F.col("region")).otherwise(F.col("shape")),
+        "shape": F.when(repaired, F.col("region.polygons")).otherwise(F.col("shape")),
         "is_valid": F.col("is_valid") | repaired,
+        "area": F.when(F.col("is_valid") | repaired, F.col("area")),
     }
-    polygonal = wkt.dimension(F.col("geometry_type")) == 2
-    area = F.when(polygonal, planar.total(F.col("shape"), planar.polygon_area)).otherwise(0.0)
-    return (
-        audit_geometry(df)
-        .withColumn("repair", repair)
-        .withColumns(result)
-        .withColumn("area", F.when(F.col("is_valid"), area))
-        .drop("is_simple", "repaired_type", "region")
-    )
+    audited = audit_geometry(df, validated).withColumn("repair", repair)
+    return audited.withColumns(result).drop("is_simple", "repaired_type", "region")
 
 
 def repaired_rows(df: DataFrame, repair: str) -> DataFrame:

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placelake.functions.wkt import SHAPE_TYPE
-from placelake.geometry.edges import TOUCH, Edges, find_contacts, side
+from placelake.geometry.edges import TOUCH, Edges, find_contacts, in_star_shaped_ring, side
 from placelake.geometry.regions import Rings, cut_into_cells, nest_rings, region_boundary, run_starts, trace_rings
 
 # Type codes of OGC well-known binary.
@@ -32,6 +33,13 @@ class _Batch(NamedTuple):
         path = self.point_path[at]
         return Edges(self.points[at], self.points[at + 1], self.part_shape[self.path_part][path], path)
 
+    def part_areas(self) -> np.ndarray:
+        """The area of each part, taken as a valid polygon."""
+        local = self.points - self.points[run_starts(self.point_path)][self.point_path]
+        rings = np.abs(np.bincount(self.point_path, (local.conj() * np.roll(local, -1)).imag)) / 2
+        signed = np.where(run_starts(self.path_part), rings, -rings)
+        return np.bincount(self.path_part, signed, len(self.part_shape)).astype(float)
+
 
 def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The items of all lists, and the length of each list."""
@@ -58,6 +66,10 @@ def _group(items: pa.Array, owner: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(owner[order], np.arange(count + 1)), items.take(order))
 
 
+def _struct(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _polygons(rings: Rings) -> tuple[pa.Array, np.ndarray]:
     """Rings as closed Arrow polygons, and for each polygon one input path that it came from."""
     first = np.flatnonzero(run_starts(rings.ring))
@@ -69,6 +81,18 @@ def _polygons(rings: Rings) -> tuple[pa.Array, np.ndarray]:
     return _group(paths.take(shells_first), polygon[shells_first], len(shells)), rings.edges.path[first[shells]]
 
 
+def _as_text(lists: pa.Array) -> pa.Array:
+    """Paths, or lists of them to any depth, as parenthesised WKT whose numbers read back exactly."""
+    items, sizes = _unnest(lists)
+    if pa.types.is_list(items.type):
+        items = _as_text(items)
+    else:
+        x, y = (pa.array(axis).cast(pa.string()) for axis in items.to_numpy().reshape(-1, 2).T)
+        items, sizes = pc.binary_join_element_wise(x, y, " "), sizes // 2
+    listed = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], items), ",")
+    return pc.binary_join_element_wise("(", listed, ")", "")
+
+
 def _in_portions(work: Callable[..., pa.Array], shapes: pa.Array, *others: pa.Array) -> pa.Array:
     """Halve a batch until its working arrays fit the processor's cache."""
     if len(shapes) < 2 or not len(shapes.values) or not len(shapes.values.values) or shapes.nbytes <= _BYTES_AT_ONCE:
@@ -90,13 +114,14 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     batch, dimension = _flatten(shapes), dimensions.to_numpy()
     path_shape = batch.part_shape[batch.path_part]
     edges = batch.edges()
+    path_edges = np.bincount(edges.path, minlength=len(path_shape))
+    edges = edges.take((dimension[edges.shape] < 2) | ~in_star_shaped_ring(edges))
 
     def flag(shape: np.ndarray) -> np.ndarray:
         return np.bincount(shape, minlength=len(shapes)) > 0
 
     edge, other, point, kind = find_contacts(edges)
     shape, path, other_path = edges.shape[edge], edges.path[edge], edges.path[other]
-    path_edges = np.bincount(edges.path, minlength=len(path_shape))
     opens = run_starts(batch.point_path)
     head, tail = batch.points[opens], batch.points[np.roll(opens, -1)]
     at_loose_ends = [((point == head[p]) != (point == tail[p])) for p in (path, other_path)]
@@ -121,8 +146,14 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     valid &= ~flag(_regrouped(rebuilt, written_shell))
     polygons, source = _polygons(rebuilt)
     region = _group(polygons, path_shape[source], len(shapes))
-    columns = {"is_valid": valid, "is_simple": simple, "has_strays": flag(with_strays), "region": region}
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    as_written, as_rebuilt = (np.bincount(b.part_shape, b.part_areas(), len(shapes)) for b in (batch, _flatten(region)))
+    return _struct(
+        is_valid=valid,
+        is_simple=simple,
+        has_strays=flag(with_strays),
+        area=np.where(valid & polygonal, as_written, as_rebuilt).astype(float),
+        region=_struct(polygons=region, text=_as_text(region)),
+    )
 
 
 def examine(shape: Column, dimension: Column) -> Column:
@@ -130,33 +161,45 @@ def examine(shape: Column, dimension: Column) -> Column:
 
     ``has_strays`` tells that some stretch of a ring, such as a spike, is off that region's boundary.
     """
+    region = f"struct<polygons: {SHAPE_TYPE}, text: string>"
 
-    @F.arrow_udf(f"is_valid boolean, is_simple boolean, has_strays boolean, region {SHAPE_TYPE}")
+    @F.arrow_udf(f"is_valid boolean, is_simple boolean, has_strays boolean, area double, region {region}")
     def examine_shapes(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
         return _in_portions(_examine, shapes, dimensions)
 
     return examine_shapes(shape, dimension)
 
 
+def _each_alone(polygons: pa.Array) -> _Batch:
+    return _flatten(pa.ListArray.from_arrays(np.arange(len(polygons) + 1), polygons))
+
+
+def _count_points(polygons: pa.Array) -> np.ndarray:
+    batch = _each_alone(polygons)
+    return np.bincount(batch.path_part[batch.point_path])
+
+
 def _cut(shapes: pa.Array, max_points: int) -> pa.Array:
     polygons, shape_sizes = _unnest(shapes)
     owner = _owners(shape_sizes)
     pieces, owners = [polygons[:0]], [owner[:0]]
     while len(polygons):
-        batch = _flatten(pa.ListArray.from_arrays(np.arange(len(polygons) + 1), polygons))
+        batch = _each_alone(polygons)
         polygons, source = _polygons(cut_into_cells(batch.edges(), max_points - 1))
         owner = owner[batch.path_part[source]]
-        fits = np.diff(polygons.values.offsets.take(polygons.offsets)) <= 2 * max_points
+        fits = _count_points(polygons) <= max_points
         pieces.append(polygons.filter(fits).cast(pieces[0].type))
         owners.append(owner[fits])
         polygons, owner = polygons.filter(~fits), owner[~fits]
-    return _group(pa.concat_arrays(pieces), np.concatenate(owners), len(shapes))
+    polygons = pa.concat_arrays(pieces)
+    described = _struct(text=_as_text(polygons), points=_count_points(polygons), area=_each_alone(polygons).part_areas())
+    return _group(described, np.concatenate(owners), len(shapes))
 
 
 def cut_polygons(polygons: Column, max_points: int) -> Column:
-    """Valid polygons of at most ``max_points`` points that tile the given valid polygons."""
+    """Valid polygons of at most ``max_points`` points that tile the given ones, as ``(text, points, area)``."""
 
-    @F.arrow_udf(SHAPE_TYPE)
+    @F.arrow_udf("array<struct<text: string, points: long, area: double>>")
     def cut_shapes(shapes: pa.Array) -> pa.Array:
         return _in_portions(lambda portion: _cut(portion, max_points), shapes)
 

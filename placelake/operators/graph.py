@@ -8,35 +8,40 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelake.runtime import join_skewed, stage, union_all
+from placelake.runtime import join_skewed, stage, stage_and_count
 
 # How many times further each pass reaches than the one before.
 _REACH = 5
 
 
-def _advance(rows: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Move each row's ``node`` along its jump; rows without one drop out."""
-    return rows.join(jumps, "node").withColumn("node", F.col("next")).drop("next")
-
-
 def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that each ``start`` reaches, with the ``step`` (from 0) at which it first does.
 
-    ``starts`` has the column ``node``, and ``links`` at most one ``next`` for each ``node``. Chains
-    may merge and loop.
+    ``starts`` has the column ``node``, and ``links`` at most one ``next`` for each ``node``. Chains may
+    merge and loop. The state holds the visits before step ``stride``, and for every node the jump of
+    ``stride`` steps from it; a pass moves both kinds of row along the jumps several times.
     """
-    visits = starts.select(F.col("node").alias("start"), "node", F.lit(0).cast("long").alias("step"))
-    jumps, stride = links.select("node", "next"), 1
+    is_visit, stride = F.col("is_visit"), 1
+    visits = starts.selectExpr("true AS is_visit", "node AS start", "node", "0L AS step")
+    state = visits.union(links.selectExpr("false", "node", "next", "1L"))
     while True:
-        reached, longer = [visits], jumps.toDF("origin", "node")
+        jumps = state.where(~is_visit).selectExpr("start AS at", "node AS next")
+        moved = state.selectExpr("*", "node AS at", "array(node) AS trail")
         for _ in range(_REACH - 1):
-            reached.append(_advance(reached[-1], jumps).withColumn("step", F.col("step") + stride))
-            longer = _advance(longer, jumps)
-        visits = stage(union_all(reached).groupBy("start", "node").agg(F.min("step").alias("step")), "visits")
+            # A row at a dead end stays there; as a null key it would pile up with all the others.
+            moved = moved.join(jumps, "at", "left").selectExpr(
+                "is_visit", "start", "step", "coalesce(next, at) AS at", "concat(trail, array(next)) AS trail"
+            )
+        reached = (
+            moved.select(is_visit, "start", "step", F.posexplode("trail").alias("jumps", "node"))
+            .where(F.col("node").isNotNull() & (is_visit | (F.col("jumps") == _REACH - 1)))
+            .groupBy(is_visit, "start", "node")
+            .agg(F.min(F.col("step") + F.col("jumps").cast("long") * stride).alias("step"))
+        )
         stride *= _REACH
-        if visits.where(F.col("step") == stride - 1).isEmpty():
-            return visits
-        jumps = stage(longer.select("origin", "node").toDF("node", "next"), "jumps")
+        state, still_going = stage_and_count(reached, "visits", is_visit & (F.col("step") == stride - 1))
+        if not still_going:
+            return state.where(is_visit).drop("is_visit")
 
 
 def find_chain_ends(links: DataFrame) -> DataFrame:
@@ -44,25 +49,24 @@ def find_chain_ends(links: DataFrame) -> DataFrame:
 
     A node whose ``next`` is null is its own end. Both results are null where the walk never ends.
     """
-    ended = F.col("next").isNull()
-    walks = links.select(
-        "node", F.coalesce("next", "node").alias("end"), (~ended).cast("long").alias("hops"), ended.alias("done")
-    )
-    walks, stride = stage(walks, "walks"), 1
+    onward = links.dropna(subset="next").selectExpr("node AS end", "false AS done")
+    first_hops = links.selectExpr("node", "coalesce(next, node) AS end", "IF(next IS NULL, 0L, 1L) AS hops")
+    walks, stride = stage(join_skewed(first_hops, onward, "end", "left").fillna({"done": True}), "walks"), 1
     while True:
-        onward = walks.toDF("end", "onward_end", "onward_hops", "onward_done")
+        onward = walks.selectExpr("node AS end", "end AS onward_end", "hops AS onward_hops", "done AS onward_done")
         moving = walks.where(~F.col("done"))
         for _ in range(_REACH - 1):
-            moving = moving.join(onward, "end", "left").select(
+            moving = moving.join(onward, "end", "left").selectExpr(
                 "node",
-                F.coalesce("onward_end", "end").alias("end"),
-                (F.col("hops") + F.coalesce("onward_hops", F.lit(0))).alias("hops"),
-                F.coalesce("onward_done", F.lit(True)).alias("done"),
+                "coalesce(onward_end, end) AS end",
+                "hops + coalesce(onward_hops, 0) AS hops",
+                "coalesce(onward_done, true) AS done",
             )
-        walks = stage(walks.where("done").unionByName(moving), "walks")
         stride *= _REACH
-        # A longer finite walk would pass through one that has only just ended, so all that is left loops.
-        if walks.where(F.col("done") & (F.col("hops") >= stride - stride // _REACH)).isEmpty():
+        # A longer finite walk would pass through one that has only just ended. Without those, the rest loops.
+        only_just = F.col("done") & (F.col("hops") == stride)
+        walks, may_go_on = stage_and_count(walks.where("done").unionByName(moving), "walks", only_just)
+        if not may_go_on:
             break
     return walks.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops")))
 
@@ -83,8 +87,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         pairs = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-        edges = stage(pairs.toDF("a", "b").distinct(), "edges")
-        if merges and edges.isEmpty():
+        edges, remaining = stage_and_count(pairs.toDF("a", "b").distinct(), "edges", F.lit(True))
+        if merges and not remaining:
             break
         rank = {end: F.xxhash64(F.lit(seed), end) for end in ("a", "b", "leader")}
         offers = edges.select(

@@ -1,52 +1,57 @@
 """Merge records by key, column by column.
 
-A record overwrites every column that it supplies, even with null, and leaves the others alone. Each
-supplied value becomes a *cell*, ``(version, value)``, and the greatest cell wins. Merging is therefore
-an ordinary aggregation: it combines before the shuffle, and order, batching and replays do not matter.
+A *change* is a record with a ``version`` and a bit mask, ``supplied``, of the value columns that it has. It
+overwrites those, even with null, and leaves the others alone. Since the highest version wins each column,
+order, batching and replays do not matter.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelake.runtime import union_all
 
+ALL_SUPPLIED = -1
+_MAX_COLUMNS = 63
 
-def to_cells(
-    records: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    version: Column,
-    supplies: Callable[[str], Column] = lambda name: F.lit(True),
-) -> DataFrame:
-    """The key and one cell for each column; a cell is null where ``supplies(column)`` is false."""
-    cells = [
-        F.when(supplies(name), F.struct(version.alias("version"), F.col(name).alias("value"))).alias(name)
-        for name in columns
-    ]
-    return records.select(*key, *cells)
 
+def supplied_mask(columns: Sequence[str], is_absent: Mapping[str, Column]) -> Column:
+    """The mask of a change that supplies all ``columns`` but those whose condition in ``is_absent`` holds."""
+    absent = (condition.cast("long") * (1 << columns.index(name)) for name, condition in is_absent.items())
+    return F.lit(ALL_SUPPLIED).cast("long") - sum(absent)
 
-def merge_cells(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each key, holding the winning cell of every column."""
-    return cells.groupBy(*key).agg(*(F.max(name).alias(name) for name in cells.columns if name not in key))
 
+def drop_superseded(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of a key's changes that supply the same columns, keep the last.
 
-def cell_values(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the versions."""
-    return cells.select(*key, *(F.col(name)["value"].alias(name) for name in cells.columns if name not in key))
+    Spark applies the rank limit in every task before the shuffle, so a hot key stays small.
+    """
+    newest_first = Window.partitionBy(*key, "supplied").orderBy(F.desc("version"))
+    return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def winners_sql(changes: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    """A query for each key's final values, over a relation that went through :func:`drop_superseded`."""
+    if len(columns) > _MAX_COLUMNS:
+        raise ValueError(f"an upserted table may have at most {_MAX_COLUMNS} columns besides its key")
+    keys = ", ".join(f"`{name}`" for name in key)
+    winners = [f"max_by(`{name}`, IF(getbit(supplied, {bit}) = 1, _rank, NULL)) AS `{name}`" for bit, name in enumerate(columns)]
+    ranked = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version) AS _rank FROM {changes}"
+    return f"SELECT {', '.join([keys, *winners])} FROM ({ranked}) GROUP BY {keys}"
+
+
+def merge_changes(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The table that applying all changes to an empty one gives."""
+    return changes.sparkSession.sql(winners_sql("{changes}", key, columns), changes=drop_superseded(changes, key))
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``current`` after applying ``updates`` in ``order``; columns that ``updates`` lacks keep their values."""
     columns = [name for name in current.columns if name not in key]
     rows = union_all([current.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True))])
-    updated = set(updates.columns)
-    cells = to_cells(
-        rows, key, columns, F.struct("is_update", *order), lambda name: F.lit(name in updated) | ~F.col("is_update")
-    )
-    return cell_values(merge_cells(cells, key), key)
+    supplied = supplied_mask(columns, {name: F.col("is_update") for name in set(columns) - set(updates.columns)})
+    return merge_changes(rows.withColumns({"supplied": supplied, "version": F.struct("is_update", *order)}), key, columns)
 
 
 def describe_upsert(before: DataFrame, batch: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

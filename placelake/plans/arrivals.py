@@ -19,7 +19,7 @@ from placelake.operators.decisions import (
 )
 from placelake.operators.editions import Snapshots
 from placelake.plans.catalogue_load import load_catalogue
-from placelake.plans.dataset_load import apply_loads, failed_editions
+from placelake.plans.dataset_load import LoadError, apply_loads, raise_on_failure
 from placelake.plans.snapshot_files import load_snapshot_files
 from placelake.runtime import broadcast_if_small, local_table, scratch_folder, stage
 from placelake.schemas import CATALOGUE_SOURCE, COMPLEX_DATASETS, EDITION_KEY, table_schema
@@ -34,10 +34,6 @@ _EVENT_ORDER = table_schema(["event_time", "event_id"], event_time=TimestampType
 _APPLIED = table_schema(["table_name", "snapshot", "position", "edition"], position=_EVENT_ORDER, edition=IntegerType())
 
 
-class LoadError(RuntimeError):
-    """An event was refused, or the load that it asked for failed."""
-
-
 @dataclass(frozen=True)
 class Store:
     """What put events refer to, and the rules for loading it."""
@@ -146,8 +142,6 @@ def load_object(
     if arrival.route == "catalogue":
         load_catalogue(read_catalogue_snapshot(spark, path), specification, target)
     elif arrival.route == "dataset":
-        report = load_snapshot_files([path], specification_folder, target, scratch_folder(spark, "extracts"))
-        if not failed_editions(report).isEmpty():
-            raise LoadError(f"{arrival.source} failed to load; see {target.database}.load_report")
+        raise_on_failure(load_snapshot_files([path], specification_folder, target, scratch_folder(spark, "extracts")))
     logger.info("%s: %s", object_arn, arrival.route)
     return arrival.route

@@ -83,8 +83,9 @@ def load_dataset_extracts(
 
     requests = with_edition_counts(local_table(spark, manifest.values(), _MANIFEST), check_editions(snapshots))
     for table in _EXTRACT_COLUMNS:
-        state, all_there = F.col(f"{table}_extract"), F.col(f"{table}_rows") >= F.col(f"{table}_expected")
-        requests = requests.withColumn(f"{table}_extract", F.when((state != COMPLETE) | all_there, state))
+        state, found, expected = (F.col(f"{table}_{name}") for name in ("extract", "rows", "expected"))
+        whole = F.when((state != COMPLETE) | (found >= expected), state)
+        requests = requests.withColumns({f"{table}_extract": whole, f"{table}_rows": expected})
     report = publish_load_report(decide_loads(requests.drop("entity_expected", "old_entity_expected")), target)
     apply_loads(last_effective_loads(report, ["edition"]), snapshots, target, complex_datasets)
     return report

@@ -9,7 +9,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +51,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stage_and_count(df: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and count the rows that meet a condition while they are written."""
+    written = Observation()
+    staged = stage(df.observe(written, F.count_if(condition).alias("rows")), label)
+    return staged, written.get["rows"]
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A frame of job metadata, such as a file list. Sent as Arrow, it has a known size and needs no Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]

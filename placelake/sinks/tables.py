@@ -10,10 +10,10 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from placelake.operators.normalise import bind_by_name
-from placelake.operators.upsert import merge_cells, to_cells
+from placelake.operators.upsert import ALL_SUPPLIED, drop_superseded, winners_sql
 from placelake.runtime import local_table, many_small_files
 
 _PLAIN_NAME = "[a-z][a-z0-9-]{0,99}"
@@ -157,8 +157,8 @@ class SwappedTable(_CatalogTable):
 class KeyedTable(_CatalogTable):
     """A table that is upserted by key, at a cost that follows the batch and not the table.
 
-    Each batch's cells (see :mod:`placelake.operators.upsert`) are appended to ``<table>_cells``, and the
-    table is a view of the winners. The cells are bucketed by key, so neither reading nor the periodic
+    Each batch (see :mod:`placelake.operators.upsert`) is appended to ``<table>_changes``, and the
+    table is a view of the winners. The changes are bucketed by key, so neither reading nor the periodic
     compaction shuffles them.
     """
 
@@ -175,24 +175,19 @@ class KeyedTable(_CatalogTable):
         super().__init__(spark, database, table, schema)
         self.key, self._buckets, self._files_per_bucket = list(key), buckets, files_per_bucket
 
-    def upsert(self, cells: DataFrame) -> None:
-        """Merge a batch of cells. A failed batch changes nothing, and a repeated one changes nothing more."""
-        keys = ", ".join(f"`{name}`" for name in self.key)
-        merged = merge_cells(cells, self.key).select(self.schema.names)
-        layout = f"CLUSTERED BY ({keys}) INTO {self._buckets} BUCKETS"
-        stored = SwappedTable(self.spark, self.database, f"{self.table}_cells", merged.schema.toNullable(), layout)
-        stored.append(merged.repartition(self._buckets, *self.key))
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge a batch of changes. A failed batch changes nothing, and a repeated one changes nothing more."""
+        changes = drop_superseded(changes.select(*self.schema.names, "supplied", "version"), self.key)
+        layout = f"CLUSTERED BY ({', '.join(f'`{name}`' for name in self.key)}) INTO {self._buckets} BUCKETS"
+        log = SwappedTable(self.spark, self.database, f"{self.table}_changes", changes.schema.toNullable(), layout)
+        log.append(changes.repartition(self._buckets, *self.key))
         if not self.exists():
-            columns = ", ".join(map(self._winner, self.schema))
-            self.spark.sql(f"CREATE VIEW {self.name} AS SELECT {columns} FROM {stored.name} GROUP BY {keys}")
-        elif len(stored.read().inputFiles()) > self._buckets * self._files_per_bucket:
-            stored.replace(merge_cells(stored.read(), self.key))
+            values = [name for name in self.schema.names if name not in self.key]
+            self.spark.sql(f"CREATE VIEW {self.name} AS {winners_sql(log.name, self.key, values)}")
+        elif len(log.read().inputFiles()) > self._buckets * self._files_per_bucket:
+            log.replace(drop_superseded(log.read(), self.key))
 
     def put(self, rows: DataFrame, version: int = 0) -> None:
         """Upsert whole rows; for each key, the highest version wins."""
-        values = [name for name in self.schema.names if name not in self.key]
-        self.upsert(to_cells(rows, self.key, values, F.lit(version).cast("long")))
-
-    def _winner(self, field: StructField) -> str:
-        name = f"`{field.name}`"
-        return name if field.name in self.key else f"max({name}).value AS {name}"
+        marks = {"supplied": F.lit(ALL_SUPPLIED).cast("long"), "version": F.lit(version).cast("long")}
+        self.upsert(rows.withColumns(marks))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from placelake.operators.facts import fact_cells, fact_records, rejected_records
+from placelake.operators.facts import fact_changes, fact_records, rejected_records
 from placelake.plans.fact_sync import rejected_table
 from placelake.runtime import run_together, stage
 from placelake.schemas import FACT_COLUMNS, table_schema
@@ -26,7 +26,7 @@ def fetched_fact_table(target: Target) -> KeyedTable:
 def upsert_fetched_records(records: DataFrame, target: Target) -> None:
     """Merge :func:`fact_records` by fetch time, url and position, so a late page never overwrites a newer value."""
     dated = records.withColumn("last_fetched_at", F.col("fetched_at"))
-    fetched_fact_table(target).upsert(fact_cells(dated, F.struct("fetched_at", "url", "row_no"), ["last_fetched_at"]))
+    fetched_fact_table(target).upsert(fact_changes(dated, "fetched_at", "url", "row_no"))
 
 
 def stream_fact_upserts(pages: DataFrame, target: Target, checkpoint: str, every: str | None = None) -> StreamingQuery:
