@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placelake.operators.catalogue import Catalogue, catalogue_tables
 from placelake.operators.decisions import ZERO_BYTES
 from placelake.operators.normalise import force_null_non_key
-from placelake.plans.catalogue_load import publish_catalogue
+from placelake.plans.catalogue_load import prune_datasets, publish_tables
 from placelake.runtime import run_together, union_all
 from placelake.schemas import CATALOGUE_TABLES, LOADED_CATALOGUE_TABLES
 from placelake.sinks.pipe_csv import extract_path, write_pipe_csv
@@ -67,4 +67,5 @@ def load_catalogue_extracts(
         return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
     exported = {name: typed_rows(name) for name in tables if extract_state(found[name]) != ZERO_BYTES}
-    publish_catalogue(exported, specification, target)
+    publish_tables(exported, target)
+    prune_datasets(target.entity, specification)

@@ -55,6 +55,9 @@ class DatasetTable(_CatalogTable):
             return set()
         return {spec.partition("=")[2] for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
+    def holds_datasets(self) -> bool:
+        return bool(self._partitions() - {_NO_DATASET})
+
     def _drop(self, partitions: set[str]) -> None:
         if partitions:
             specs = ", ".join(f"PARTITION (dataset_partition = '{value}')" for value in sorted(partitions))

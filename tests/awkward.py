@@ -23,7 +23,7 @@ GOOD_SHAPES = [
     "POLYGON((0 0,4 0,4 4,2 4,2 6,2 4,0 4,0 0))",
     "POLYGON((0 0,4 0,2 0,0 0))",
     "MULTIPOLYGON EMPTY",
-    "MULTIPOINT(1 2,(3 4),EMPTY)",
+    "MULTIPOINT((1 2),(3 4),EMPTY)",
     "LINESTRING(0 0,1e1 .5)",
 ]
 BAD_SHAPES = [" ", "POLYGON((0 0,4 0,4 4,0 4))", "POINT(1 2 3)", "POINT(1e999 0)", "see map"]
