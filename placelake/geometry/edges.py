@@ -33,8 +33,8 @@ class Edges(NamedTuple):
 
     def centres(self) -> np.ndarray:
         """The mean vertex of each shape."""
-        totals = np.bincount(self.shape, self.start.real) + 1j * np.bincount(self.shape, self.start.imag)
-        return totals / np.maximum(np.bincount(self.shape), 1)
+        count = np.bincount(self.shape)[self.shape]
+        return np.bincount(self.shape, self.start.real / count) + 1j * np.bincount(self.shape, self.start.imag / count)
 
     def boxes(self) -> np.ndarray:
         """Low and high corners. The shape is a third axis, so edges of different shapes never meet."""
@@ -90,7 +90,7 @@ def crossing_point(a: complex, b: complex, c: complex, d: complex) -> complex:
 
 def in_star_shaped_ring(edges: Edges) -> np.ndarray:
     """Marks the edges of closed shapes that circle their centre once without turning back, and so cannot meet."""
-    centre = np.nan_to_num(edges.centres())[edges.shape]
+    centre = edges.centres()[edges.shape]
     one_way = np.abs(np.bincount(edges.shape, side(edges.start, edges.end, centre))) == np.bincount(edges.shape)
     laps = np.bincount(edges.shape, (edges.start.imag <= centre.imag) & (centre.imag < edges.end.imag))
     return (one_way & (laps == 1))[edges.shape]
@@ -109,7 +109,7 @@ def _box_tree(boxes: np.ndarray, height: int) -> list[np.ndarray]:
     return levels
 
 
-def _overlapping(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def overlapping(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of overlapping boxes, in portions of bounded size; each pair once if both sides are one."""
     root = np.zeros(1, dtype=np.int64)
     yield root[:0], root[:0]
@@ -137,13 +137,12 @@ def _overlapping(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarr
 def find_contacts(edges: Edges) -> Contacts:
     """Where edges of one shape meet, apart from the joint of an edge with the one that follows it."""
     low, high, _, _ = edges.rightward()
-    heading = edges.end - edges.start
     joined = (edges.end[:-1] == edges.start[1:]) & (edges.path[:-1] == edges.path[1:])
-    sharp = np.flatnonzero(joined & ~((heading[:-1] * heading[1:].conj()).real > 0))
-    joined[sharp] = side(edges.start[sharp], edges.end[sharp], edges.end[sharp + 1]) != 0
+    turns_back = np.flatnonzero(joined & np.diff(edges.start == low))
+    joined[turns_back] = side(edges.start[turns_back], edges.end[turns_back], edges.end[turns_back + 1]) != 0
     boxes = edges.boxes()
     found = []
-    for i, j in _overlapping(boxes, boxes):
+    for i, j in overlapping(boxes, boxes):
         apart = (j != i + 1) | ~joined[i]
         i, j = i[apart], j[apart]
         edge, other = np.array([i, i, j, j]), np.array([j, j, i, i])
@@ -164,7 +163,7 @@ def edges_below(probes: Edges, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
     rays = probes._replace(end=probes.start).boxes()
     rays[1] = -np.inf
     hits = []
-    for i, j in _overlapping(rays, edges.boxes()):
+    for i, j in overlapping(rays, edges.boxes()):
         spans = probes.start[i].real < edges.end[j].real
         i, j = i[spans], j[spans]
         above = side(edges.start[j], edges.end[j], probes.start[i])

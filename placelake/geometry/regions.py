@@ -4,9 +4,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-from placelake.geometry.edges import CROSS, OVERLAP, Edges, crossing_point, edges_below, find_contacts, side, stack
-
-_MAX_NODING_PASSES = 200
+from placelake.geometry.edges import (
+    CROSS,
+    OVERLAP,
+    TOUCH,
+    Contacts,
+    Edges,
+    crossing_point,
+    edges_below,
+    find_contacts,
+    overlapping,
+    side,
+    stack,
+)
+
+_FIRST_SNAP = 2.0**-48
 
 
 class Rings(NamedTuple):
@@ -27,45 +39,86 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def _split(edges: Edges, which: np.ndarray, points: np.ndarray) -> Edges:
     """Insert points into edges, keeping the walking order."""
     heading = edges.end[which] - edges.start[which]
-    order = np.lexsort((points.imag * np.sign(heading.imag), points.real * np.sign(heading.real), which))
+    along = np.array([points.imag * np.sign(heading.imag), points.real * np.sign(heading.real)])
+    order = np.lexsort((*np.where(np.abs(heading.real) < np.abs(heading.imag), along[::-1], along), which))
     which, points = which[order], points[order]
     parent = np.insert(np.arange(len(edges.start)), which, which)
     start, end = np.insert(edges.start, which + 1, points), np.insert(edges.end, which, points)
     return Edges(start, end, edges.shape[parent], edges.path[parent]).take(start != end)
 
 
-def _cancel_pairs(edges: Edges) -> tuple[Edges, np.ndarray]:
-    """Drop equal edges two by two. Also gives the shapes in which a stretch vanished altogether."""
+def _count_copies(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one edge from each set of equal ones, and the size of that set."""
     low, high, shape, _ = edges.rightward()
     order = np.lexsort((high, low, shape))
     first = np.flatnonzero(run_starts(shape[order], low[order], high[order]))
-    odd = np.diff(first, append=len(order)) % 2 == 1
-    return edges.take(np.sort(order[first[odd]])), shape[order[first[~odd]]]
+    return order[first], np.diff(first, append=len(order))
+
+
+def _cancel_pairs(edges: Edges) -> Edges:
+    edge, copies = _count_copies(edges)
+    return edges.take(np.sort(edge[copies % 2 == 1]))
+
+
+def shapes_with_strays(edges: Edges, contacts: Contacts) -> np.ndarray:
+    """The shapes in which some stretch is drawn an even number of times, and so bounds nothing."""
+    overlap = contacts.kind == OVERLAP
+    involved = np.union1d(contacts.edge[overlap], contacts.other[overlap])
+    stretches = _split(edges.take(involved), np.searchsorted(involved, contacts.edge[overlap]), contacts.point[overlap])
+    edge, copies = _count_copies(stretches)
+    return stretches.shape[edge[copies % 2 == 0]]
+
+
+def _flaws(edges: Edges) -> Contacts:
+    """The contacts other than two edges that merely share an end."""
+    edge, _, point, kind = contacts = find_contacts(edges)
+    is_flaw = (kind != TOUCH) | ((point != edges.start[edge]) & (point != edges.end[edge]))
+    return Contacts(*(column[is_flaw] for column in contacts))
 
 
-def region_boundary(edges: Edges) -> tuple[Edges, np.ndarray]:
-    """Split edges until they meet only at their ends, and keep those between inside and outside.
+def _snap(edges: Edges, precision: float) -> Edges:
+    """Merge vertices that almost coincide, and bend edges through vertices that they almost touch."""
+    magnitude = np.full(edges.shape.max(initial=0) + 1, np.finfo(float).tiny)
+    np.maximum.at(magnitude, edges.shape, np.maximum(np.abs(edges.start.real), np.abs(edges.start.imag)))
+    tolerance = magnitude * precision
 
-    Overlaps are settled first, exactly. Crossing points must be rounded, which can create new
-    contacts, so a changed shape is searched again. Also gives the shapes that had stray stretches.
+    points, shape = np.r_[edges.start, edges.end], np.r_[edges.shape, edges.shape]
+    cells = np.array([shape, np.round(points.real / tolerance[shape]), np.round(points.imag / tolerance[shape])])
+    _, chosen, cell = np.unique(cells, axis=1, return_index=True, return_inverse=True)
+    start, end = points[chosen[cell]].reshape(2, -1)
+    edges = edges._replace(start=start, end=end).take(start != end)
+
+    points, shape = points[np.sort(chosen)], shape[np.sort(chosen)]
+    reach = tolerance[shape] * (1 + 1j)
+    hits = []
+    for i, j in overlapping(Edges(points - reach, points + reach, shape, shape).boxes(), edges.boxes()):
+        heading = edges.end[j] - edges.start[j]
+        offset = (points[i] - edges.start[j]) * np.exp(-1j * np.angle(heading))
+        near = (0 < offset.real) & (offset.real < np.abs(heading)) & (np.abs(offset.imag) <= tolerance[shape[i]] / 4)
+        hits.append((j[near], points[i[near]]))
+    return _cancel_pairs(_split(edges, *map(np.concatenate, zip(*hits))))
+
+
+def region_boundary(edges: Edges) -> Edges:
+    """Split edges so that they meet only at their ends, and keep those between inside and outside.
+
+    Crossing points must be rounded, and among nearly parallel edges that can create new crossings. Only
+    such shapes are tried again, snapped within a tolerance that starts at a few units in the last place.
     """
-    settled, with_strays = [], None
-    for _ in range(_MAX_NODING_PASSES):
-        edge, other, point, kind = find_contacts(edges)
-        inner = (kind != CROSS) & (point != edges.start[edge]) & (point != edges.end[edge])
-        overlapping = edges.shape[edge[inner | (kind == OVERLAP)]]
-        cross = (kind == CROSS) & ~np.isin(edges.shape[edge], overlapping)
-        point[cross] = list(map(crossing_point, *edges.take(edge[cross])[:2], *edges.take(other[cross])[:2]))
-        changed = np.r_[overlapping, edges.shape[edge[cross]]]
-        edges = _split(edges, np.r_[edge[inner | cross], other[cross]], np.r_[point[inner | cross], point[cross]])
-        again = np.isin(edges.shape, changed)
-        settled.append(edges.take(~again))
-        edges, cancelled = _cancel_pairs(edges.take(again))
-        if with_strays is None:
-            with_strays = np.intersect1d(cancelled, overlapping)
-        if not len(edges.start):
-            return stack(*settled), with_strays
-    raise ArithmeticError(f"edges near {edges.start[0]} keep crossing after rounding")
+    settled, precision = [edges.take(np.s_[:0])], 0.0
+    while len(edges.start):
+        trial = _snap(edges, precision) if precision else edges
+        edge, other, point, kind = _flaws(trial)
+        cross, flawed = kind == CROSS, trial.shape[edge]
+        point[cross] = list(map(crossing_point, *trial.take(edge[cross])[:2], *trial.take(other[cross])[:2]))
+        settled.append(trial.take(~np.isin(trial.shape, flawed)))
+        trial = _split(trial, np.r_[edge, other[cross]], np.r_[point, point[cross]])
+        trial = trial.take(np.isin(trial.shape, flawed))
+        trial = _snap(trial, precision) if precision else _cancel_pairs(trial)
+        flawed = trial.shape[_flaws(trial).edge]
+        settled.append(trial.take(~np.isin(trial.shape, flawed)))
+        edges, precision = edges.take(np.isin(edges.shape, flawed)), max(5 * precision, _FIRST_SNAP)
+    return stack(*settled)
 
 
 def _order_around_vertices(spokes: Edges) -> np.ndarray:
@@ -145,18 +198,28 @@ def nest_rings(edges: Edges, ring: np.ndarray) -> Rings:
     return Rings(edges, ring, shell)
 
 
+def _cut_line(values: np.ndarray, shape: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each shape, a position strictly within its values, and their spread around it; 0 if there is no room."""
+    low, high = np.full(len(mean), np.inf), np.full(len(mean), -np.inf)
+    np.minimum.at(low, shape, values)
+    np.maximum.at(high, shape, values)
+    line = np.clip(mean, np.nextafter(low, high), np.nextafter(high, low))
+    return line, np.where(low < line, np.bincount(shape, np.abs(values - line[shape])), 0)
+
+
 def _halve(edges: Edges) -> Edges:
     """Cut shape ``k`` across its wider spread, at its mean vertex, into closed shapes ``2k`` and ``2k + 1``."""
     shape, centre = edges.shape, edges.centres()
-    offset = edges.start - centre[shape]
+    x, x_spread = _cut_line(edges.start.real, shape, centre.real)
+    y, y_spread = _cut_line(edges.start.imag, shape, centre.imag)
     # A quarter turn, which is exact, makes every cut vertical.
-    turn = np.where(np.bincount(shape, np.abs(offset.real) - np.abs(offset.imag)) < 0, -1j, 1)
+    turn, line = np.where(x_spread < y_spread, -1j, 1), np.where(x_spread < y_spread, y, x)
     edges = edges._replace(start=edges.start * turn[shape], end=edges.end * turn[shape])
-    line = (centre * turn).real
 
     cut = np.flatnonzero((edges.start.real > line[shape]) != (edges.end.real > line[shape]))
     low, high, owner, path = edges.take(cut).rightward()
-    height = low.imag + (high - low).imag * ((line[owner] - low.real) / (high - low).real)
+    share = (line[owner] / 2 - low.real / 2) / (high.real / 2 - low.real / 2)
+    height = np.where(low.imag == high.imag, low.imag, low.imag * (1 - share) + high.imag * share)
     points = line[owner] + 1j * height
     enter, leave = np.lexsort((height, owner)).reshape(-1, 2).T
     seam = Edges(points[enter], points[leave], 2 * owner[enter], path[enter]).take(height[enter] != height[leave])
@@ -180,5 +243,4 @@ def cut_into_cells(edges: Edges, max_edges: int) -> Rings:
         numbered += len(size)
         edges = edges._replace(shape=(np.cumsum(again) - 1)[edges.shape]).take(again[edges.shape])
     edges = stack(*cells)
-    boundary, _ = region_boundary(edges.take(np.argsort(edges.shape, kind="stable")))
-    return trace_rings(boundary)
+    return trace_rings(region_boundary(edges.take(np.argsort(edges.shape, kind="stable"))))

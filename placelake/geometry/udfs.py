@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from placelake.functions.wkt import SHAPE_TYPE
 from placelake.geometry.edges import TOUCH, Edges, find_contacts, in_star_shaped_ring, side
-from placelake.geometry.regions import Rings, cut_into_cells, nest_rings, region_boundary, run_starts, trace_rings
+from placelake.geometry.regions import (
+    Rings,
+    cut_into_cells,
+    nest_rings,
+    region_boundary,
+    run_starts,
+    shapes_with_strays,
+    trace_rings,
+)
 
 # Type codes of OGC well-known binary.
 _WKB_CODES = {"POINT": 1, "LINESTRING": 2, "POLYGON": 3, "MULTIPOINT": 4, "MULTILINESTRING": 5, "MULTIPOLYGON": 6}
@@ -120,7 +128,7 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     def flag(shape: np.ndarray) -> np.ndarray:
         return np.bincount(shape, minlength=len(shapes)) > 0
 
-    edge, other, point, kind = find_contacts(edges)
+    edge, other, point, kind = contacts = find_contacts(edges)
     shape, path, other_path = edges.shape[edge], edges.path[edge], edges.path[other]
     opens = run_starts(batch.point_path)
     head, tail = batch.points[opens], batch.points[np.roll(opens, -1)]
@@ -141,8 +149,7 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     apart = edges.take((polygonal & valid & several_rings & ~rings_touch)[edges.shape])
     valid &= ~flag(_regrouped(nest_rings(apart, np.cumsum(run_starts(apart.path)) - 1), written_shell))
 
-    boundary, with_strays = region_boundary(edges.take((polygonal & (rings_touch | ~valid))[edges.shape]))
-    rebuilt = trace_rings(boundary)
+    rebuilt = trace_rings(region_boundary(edges.take((polygonal & (rings_touch | ~valid))[edges.shape])))
     valid &= ~flag(_regrouped(rebuilt, written_shell))
     polygons, source = _polygons(rebuilt)
     region = _group(polygons, path_shape[source], len(shapes))
@@ -150,7 +157,7 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     return _struct(
         is_valid=valid,
         is_simple=simple,
-        has_strays=flag(with_strays),
+        has_strays=flag(shapes_with_strays(edges, contacts)),
         area=np.where(valid & polygonal, as_written, as_rebuilt).astype(float),
         region=_struct(polygons=region, text=_as_text(region)),
     )

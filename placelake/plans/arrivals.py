@@ -21,7 +21,7 @@ from placelake.operators.editions import Snapshots
 from placelake.plans.catalogue_load import load_catalogue
 from placelake.plans.dataset_load import LoadError, apply_loads, raise_on_failure
 from placelake.plans.snapshot_files import load_snapshot_files
-from placelake.runtime import broadcast_if_small, local_table, scratch_folder, stage
+from placelake.runtime import broadcast_if_small, local_table, scratch_folder, short_lived_scratch, stage
 from placelake.schemas import CATALOGUE_SOURCE, COMPLEX_DATASETS, EDITION_KEY, table_schema
 from placelake.sinks.target import Target
 from placelake.sources.parquet import read_catalogue, read_snapshots, read_table
@@ -125,6 +125,7 @@ def run_arrivals(events: DataFrame, store: Store, target: Target) -> ArrivalRepo
     return ArrivalReport(decided.select(columns))
 
 
+@short_lived_scratch()
 def load_object(
     object_arn: str, buckets_folder: str, specification_folder: str, target: Target, catalogue_source: str = CATALOGUE_SOURCE
 ) -> str:

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 << 20
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +34,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder in the shared one. It is removed when the application ends."""
+    """Make a new, uniquely named folder in the shared one.
+
+    It is removed at the end of the enclosing :func:`short_lived_scratch` block, or else of the application.
+    """
     folder = f"{shared_folder(spark)}/placelake-{label}-{uuid.uuid4().hex}"
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    if clean_up := _clean_up.get():
+        clean_up.callback(filesystem.delete, path, True)
+    else:
+        filesystem.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, so that a long run does not pile them up."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
@@ -128,6 +144,6 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     for job in running:
         job.result()

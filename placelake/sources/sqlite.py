@@ -68,6 +68,18 @@ def _row_id_range(connection: sqlite3.Connection, table: str, split: int, splits
     return low, high
 
 
+def _select_split(
+    connection: sqlite3.Connection, table: str, expressions: Sequence[str], split: int, splits: int
+) -> sqlite3.Cursor:
+    """Views and tables without row ids cannot be split; the first split reads them, with null for the row id."""
+    name, kind = _identifier(table), "SELECT 1 FROM pragma_table_list(?) WHERE wr OR type = 'view'"
+    if connection.execute(kind, [table]).fetchone():
+        rows = f"(SELECT NULL AS _rowid_, * FROM {name})"
+        return connection.execute(f"SELECT {', '.join(expressions)} FROM {rows} WHERE ?", [split == 0])
+    query = f"SELECT {', '.join(expressions)} FROM {name} WHERE _rowid_ BETWEEN ? AND ?"
+    return connection.execute(query, _row_id_range(connection, name, split, splits))
+
+
 def _query_splits(
     spark: SparkSession,
     paths: Iterable[str],
@@ -83,13 +95,12 @@ def _query_splits(
         size = os.path.getsize(path) if rows_on_error is None or os.path.exists(path) else 0
         count, total_bytes = size // split_bytes + 1, total_bytes + size
         splits += [(path, *snapshot_of(path), split, count) for split in range(count)]
-    query = f"SELECT {', '.join(expressions)} FROM {_identifier(table)} WHERE _rowid_ BETWEEN ? AND ?"
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(path: str, split: int, count: int) -> Iterator[list[tuple]]:
         try:
             with _connect(path) as connection:
-                cursor = connection.execute(query, _row_id_range(connection, _identifier(table), split, count))
+                cursor = _select_split(connection, table, expressions, split, count)
                 yield from iter(lambda: cursor.fetchmany(_ROWS_AT_ONCE), [])
         except sqlite3.DatabaseError as error:
             if rows_on_error is None:

@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from placelake.runtime import session_settings
+from placelake.runtime import session_settings, short_lived_scratch
 
-_ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_batches(
@@ -18,10 +15,21 @@ def start_batches(
 ) -> StreamingQuery:
     """Run at the interval ``every``, such as ``"1 minute"``, or without one until the available input is used up.
 
-    A batch may be handed over again after a restart, so ``handle`` must be idempotent. State is kept
-    in RocksDB unless the session says otherwise, so it is not limited by executor memory.
+    A batch may be handed over again after a restart, so ``handle`` must be idempotent. Unless the
+    session says otherwise, state is kept in RocksDB, where executor memory does not limit it, and in
+    one partition for each core.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            handle(batch, batch_id)
+
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism),
+    }
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with session_settings(stream.sparkSession, _ROCKSDB_STATE):
-        return writer.trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy).trigger(**trigger)
+    with session_settings(stream.sparkSession, settings):
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -8,7 +8,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from tests.exact_geometry import Ring, path_wkt, polygon_wkt
+from tests.exact_geometry import Ring, path_wkt, polygon_wkt, polygons_of
 from tests.support import input_frame
 
 
@@ -49,6 +49,18 @@ def grid_polygon(rng: random.Random, step: float = 1, origin: float = 0) -> str:
     return polygon_wkt(*([ring() for _ in range(rng.choice([1, 1, 2, 2, 3]))] for _ in range(rng.choice([1, 1, 2, 3]))))
 
 
+def nearly_degenerate_polygon(rng: random.Random) -> str:
+    """Edges that would overlap exactly on paper, but that rounding has left a hair apart, crossing at random."""
+    if rng.random() < 0.2:
+        steps = rng.sample(range(999), rng.choice([4, 8, 30]))
+        return polygon_wkt([[(round(1 + k * 0.000013, 6), round(50 + k * 0.000029, 6)) for k in steps] + [(2, 50)]])
+    turned = [
+        [[(0.6 * x - 0.8 * y, 0.8 * x + 0.6 * y - 2) for x, y in ring[:-1]] for ring in polygon]
+        for polygon in polygons_of(grid_polygon(rng))
+    ]
+    return polygon_wkt(*turned)
+
+
 def grid_lines(rng: random.Random) -> str:
     lines = [
         path_wkt([(rng.randint(0, 2), rng.randint(0, 2)) for _ in range(rng.choice([2, 2, 3, 4, 5]))])

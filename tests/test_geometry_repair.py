@@ -1,11 +1,12 @@
 import random
+import re
 
 import pytest
 
 from placelake.geometry.repair import audit_geometry, ingest_geometry, repair_geometry
 from placelake.queries import geometry as queries
 from tests import exact_geometry as exact
-from tests.shapes import geometry_frame, grid_lines, grid_polygon, jts_reader, without_repeats
+from tests.shapes import geometry_frame, grid_lines, grid_polygon, jts_reader, nearly_degenerate_polygon, without_repeats
 from tests.support import BOW_TIE, SQUARE, rows_of, run_sql
 
 READABLE = {
@@ -132,6 +133,25 @@ def test_repair_gives_the_exact_even_odd_region_as_a_valid_multipolygon(spark, s
     assert rows_of(again.select("needs_repair", "repair").distinct()) == [(False, None)]
 
 
+def test_nearly_parallel_edges_are_repaired_too(spark):
+    rng, read = random.Random(4), jts_reader(spark)
+    texts = [nearly_degenerate_polygon(rng) for _ in range(1500)]
+    for row in in_order(repair_geometry(geometry_frame(spark, texts)).where("repair IS NOT NULL")):
+        assert read(row.geometry).isValid(), texts[row.entity]
+        if row.entity < 300:
+            assert row.area == pytest.approx(exact.even_odd_area(exact.rings_of(texts[row.entity])), abs=1e-10)
+
+
+@pytest.mark.parametrize("scale", [2.0**-1000, 2.0**1000])
+def test_verdicts_hold_at_extreme_scales(spark, scale):
+    rng = random.Random(5)
+    texts = [grid_polygon(rng) for _ in range(100)]
+    scaled = [re.sub(r"\d+", lambda number: repr(int(number[0]) * scale), text) for text in texts]
+    plain, extreme = (audit_geometry(geometry_frame(spark, each)) for each in (texts, scaled))
+    columns = ["entity", "is_valid", "is_simple", "repaired_type"]
+    assert rows_of(extreme, *columns) == rows_of(plain, *columns)
+
+
 @pytest.mark.parametrize("text", [None, "POLYGON EMPTY", "MULTIPOLYGON(EMPTY)"])
 def test_a_batch_without_any_coordinates(spark, text):
     shapes = geometry_frame(spark, [text] * 3).coalesce(1)

@@ -9,7 +9,7 @@ from placelake.operators.editions import current_rows
 from placelake.queries import geometry as queries
 from placelake.sources.parquet import read_table
 from tests.exact_geometry import path_wkt, polygon_wkt
-from tests.shapes import blob, geometry_frame, grid_polygon, jts_reader, sieve, slanted_comb, staircase
+from tests.shapes import blob, geometry_frame, grid_polygon, jts_reader, nearly_degenerate_polygon, sieve, slanted_comb, staircase
 from tests.support import BOW_TIE, SQUARE, rows_of
 
 
@@ -44,9 +44,10 @@ def test_large_polygons_are_tiled_by_small_valid_pieces(spark):
         assert_tiles(spark, row, 256)
 
 
-def test_cuts_through_vertices_and_touching_rings_stay_valid(spark):
+@pytest.mark.parametrize("make", [grid_polygon, nearly_degenerate_polygon])
+def test_cuts_through_vertices_slivers_and_touching_rings_stay_valid(spark, make):
     rng = random.Random(2)
-    repaired = repair_geometry(geometry_frame(spark, [grid_polygon(rng) for _ in range(250)]))
+    repaired = repair_geometry(geometry_frame(spark, [make(rng) for _ in range(250)])).where("area > 1e-3")
     rows = subdivide_geometries(repaired.select("entity", "geometry"), max_points=8).collect()
     assert sum(row.was_cut for row in rows) > 50
     for row in rows:

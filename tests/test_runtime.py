@@ -1,5 +1,6 @@
 """The properties that decide whether the jobs hold up on large, skewed inputs."""
 
+import os
 from functools import partial
 
 import pytest
@@ -8,7 +9,16 @@ from pyspark.sql import functions as F
 from placelake.operators.editions import in_editions
 from placelake.operators.upsert import drop_superseded
 from placelake.queries import catalogue, entities, geometry
-from placelake.runtime import broadcast_if_small, join_skewed, run_together, session_settings, shared_folder, stage
+from placelake.runtime import (
+    broadcast_if_small,
+    join_skewed,
+    run_together,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+    short_lived_scratch,
+    stage,
+)
 from placelake.sources.files import mounted_path
 from placelake.sources.parquet import read_table
 from tests.support import executed_plan
@@ -76,6 +86,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(mounted_path(path).startswith(mounted_path(shared_folder(spark))) for path in files)
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark):
+    earlier, made = scratch_folder(spark, "earlier"), []
+    with short_lived_scratch():
+        run_together(spark, [lambda: made.append(scratch_folder(spark, "inner"))])
+    later = scratch_folder(spark, "later")
+    assert [os.path.exists(mounted_path(folder)) for folder in (earlier, *made, later)] == [True, False, True]
+
+
 def test_temporary_settings_yield_to_the_users(large_scale):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with session_settings(large_scale, {chosen: "1", unset: "5"}):

@@ -44,6 +44,18 @@ def test_splitting_loses_nothing_even_with_far_flung_row_ids(spark, tmp_path, sp
         assert max(rows_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) < (len(ids) / 4,)
 
 
+def test_views_and_tables_without_row_ids_are_read_whole(spark, tmp_path):
+    path = str(tmp_path / "oak.db")
+    with closing(sqlite3.connect(path)) as connection:
+        connection.executescript(
+            "CREATE TABLE keyed (a PRIMARY KEY) WITHOUT ROWID; INSERT INTO keyed VALUES (1), (2);"
+            "CREATE VIEW seen AS SELECT * FROM keyed"
+        )
+    for table in ("keyed", "seen"):
+        scanned = scan_sqlite(spark, [path], table, ["a"], split_bytes=2000)
+        assert rows_of(scanned, "row_id", "a") == [(None, "1"), (None, "2")]
+
+
 def test_a_missing_file_table_or_column_fails(spark, tmp_path):
     path = write_sqlite(tmp_path / "oak.db", things=(["a"], [{"a": 1}]))
     with pytest.raises(FileNotFoundError):
