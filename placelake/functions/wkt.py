@@ -125,7 +125,8 @@ def parse_shape(text: Column, geometry_type: Column) -> Column:
     opening, closing = (F.when(geometry_type == "POLYGON", bracket).otherwise("") for bracket in "[]")
     suits = geometry_type.endswith("POLYGON") & ~F.replace(text, F.lit("-0.")).contains("-0")
     quickly = F.when(suits, F.from_json(F.concat(opening, as_json, closing), SHAPE_TYPE))
-    generally = F.transform(part_texts(text, geometry_type), lambda part: F.transform(_matches(part, _PATH_TEXT), coordinates))
+    parts = part_texts(text, geometry_type)
+    generally = F.transform(parts, lambda part: F.transform(_matches(part, _PATH_TEXT), coordinates))
     return F.coalesce(quickly, generally)
 
 

@@ -51,11 +51,18 @@ class Contacts(NamedTuple):
     kind: np.ndarray
 
 
-def stack(*tables):
+def stack[Table: (Edges, Contacts)](*tables: Table) -> Table:
     """Concatenate tables of the same type."""
     return type(tables[0])(*map(np.concatenate, zip(*tables)))
 
 
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """A mask of the positions at which any key differs from the position before."""
+    starts = np.ones(len(keys[0]), dtype=bool)
+    starts[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return starts
+
+
 def _as_integers(*points: complex) -> tuple[list[tuple[int, int]], int]:
     """The points' coordinates as whole multiples of one unit, and how many units make 1."""
     ratios = [value.as_integer_ratio() for point in points for value in (point.real, point.imag)]

@@ -14,6 +14,7 @@ from placelake.geometry.edges import (
     edges_below,
     find_contacts,
     overlapping,
+    run_starts,
     side,
     stack,
 )
@@ -29,13 +30,6 @@ class Rings(NamedTuple):
     shell: np.ndarray
 
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """A mask of the positions at which any key differs from the position before."""
-    starts = np.ones(len(keys[0]), dtype=bool)
-    starts[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-    return starts
-
-
 def _split(edges: Edges, which: np.ndarray, points: np.ndarray) -> Edges:
     """Insert points into edges, keeping the walking order."""
     heading = edges.end[which] - edges.start[which]

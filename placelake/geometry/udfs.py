@@ -1,206 +1,127 @@
 """Arrow UDFs for the four geometry steps that built-in expressions cannot state."""
 
 import struct
-from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placelake.functions.wkt import SHAPE_TYPE
-from placelake.geometry.edges import TOUCH, Edges, find_contacts, in_star_shaped_ring, side
+from placelake.geometry.batch import (
+    Batch,
+    as_lists,
+    as_polygons,
+    as_structs,
+    as_text,
+    coordinates_and_sizes,
+    in_portions,
+    unnest,
+)
+from placelake.geometry.edges import TOUCH, Contacts, Edges, find_contacts, in_star_shaped_ring, run_starts, side
 from placelake.geometry.regions import (
     Rings,
     cut_into_cells,
     nest_rings,
     region_boundary,
-    run_starts,
     shapes_with_strays,
     trace_rings,
 )
 
 # Type codes of OGC well-known binary.
 _WKB_CODES = {"POINT": 1, "LINESTRING": 2, "POLYGON": 3, "MULTIPOINT": 4, "MULTILINESTRING": 5, "MULTIPOLYGON": 6}
-_BYTES_AT_ONCE = 1 << 20
-
-
-class _Batch(NamedTuple):
-    """A batch of shapes laid flat: all points, and the parent of each point, path and part."""
-
-    points: np.ndarray
-    point_path: np.ndarray
-    path_part: np.ndarray
-    part_shape: np.ndarray
-
-    def edges(self) -> Edges:
-        """The edges between successive points; a point repeated in succession counts once."""
-        at = np.flatnonzero((self.point_path[:-1] == self.point_path[1:]) & (self.points[:-1] != self.points[1:]))
-        path = self.point_path[at]
-        return Edges(self.points[at], self.points[at + 1], self.part_shape[self.path_part][path], path)
-
-    def part_areas(self) -> np.ndarray:
-        """The area of each part, taken as a valid polygon."""
-        local = self.points - self.points[run_starts(self.point_path)][self.point_path]
-        rings = np.abs(np.bincount(self.point_path, (local.conj() * np.roll(local, -1)).imag)) / 2
-        signed = np.where(run_starts(self.path_part), rings, -rings)
-        return np.bincount(self.path_part, signed, len(self.part_shape)).astype(float)
-
-
-def _unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The items of all lists, and the length of each list."""
-    # The JVM sends an empty nested array without its offsets, and PyArrow crashes on touching them.
-    if not len(lists):
-        return pa.array([], lists.type.value_type), np.zeros(0, dtype=np.int64)
-    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
-
-
-def _owners(lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def _flatten(shapes: pa.Array) -> _Batch:
-    parts, shape_sizes = _unnest(shapes)
-    paths, part_sizes = _unnest(parts)
-    numbers, path_sizes = _unnest(paths)
-    return _Batch(numbers.to_numpy().view(complex), _owners(path_sizes // 2), _owners(part_sizes), _owners(shape_sizes))
-
-
-def _group(items: pa.Array, owner: np.ndarray, count: int) -> pa.Array:
-    """One list for each of ``count`` owners."""
-    order = np.argsort(owner, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(owner[order], np.arange(count + 1)), items.take(order))
-
-
-def _struct(**fields: np.ndarray | pa.Array) -> pa.Array:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
 
-def _polygons(rings: Rings) -> tuple[pa.Array, np.ndarray]:
-    """Rings as closed Arrow polygons, and for each polygon one input path that it came from."""
-    first = np.flatnonzero(run_starts(rings.ring))
-    bounds = np.append(first, len(rings.ring))
-    closed = np.insert(rings.edges.start, bounds[1:], rings.edges.start[first])
-    paths = pa.ListArray.from_arrays(2 * (bounds + np.arange(len(bounds))), closed.view(float))
-    shells, polygon = np.unique(rings.shell, return_inverse=True)
-    shells_first = np.argsort(rings.shell != np.arange(len(first)), kind="stable")
-    return _group(paths.take(shells_first), polygon[shells_first], len(shells)), rings.edges.path[first[shells]]
 
+def _is_simple(batch: Batch, dimension: np.ndarray, edges: Edges, contacts: Contacts) -> np.ndarray:
+    """No path meets itself but where it closes, lines meet only end to end, and no point is listed twice."""
+    edge, other, point, kind = contacts
+    shape, path, other_path = edges.shape[edge], edges.path[edge], edges.path[other]
+    head, tail = batch.path_ends()
+    first_and_last = np.abs(edge - other) == np.bincount(edges.path)[path] - 1
+    closes = first_and_last & (point == head[path]) & (point == tail[path])
+    end_to_end = np.all([(point == head[each]) != (point == tail[each]) for each in (path, other_path)], axis=0)
+    allowed = (kind == TOUCH) & np.where(path == other_path, closes, end_to_end)
+    judged = (path == other_path) | (dimension[shape] == 1)
 
-def _as_text(lists: pa.Array) -> pa.Array:
-    """Paths, or lists of them to any depth, as parenthesised WKT whose numbers read back exactly."""
-    items, sizes = _unnest(lists)
-    if pa.types.is_list(items.type):
-        items = _as_text(items)
-    else:
-        x, y = (pa.array(axis).cast(pa.string()) for axis in items.to_numpy().reshape(-1, 2).T)
-        items, sizes = pc.binary_join_element_wise(x, y, " "), sizes // 2
-    listed = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], items), ",")
-    return pc.binary_join_element_wise("(", listed, ")", "")
-
+    lone = dimension[batch.path_shape] == 0
+    owner, position = batch.path_shape[lone], head[lone]
+    order = np.lexsort((position, owner))
+    listed_twice = order[~run_starts(owner[order], position[order])]
+    return ~batch.mark(shape[judged & ~allowed]) & ~batch.mark(owner[listed_twice])
 
-def _in_portions(work: Callable[..., pa.Array], shapes: pa.Array, *others: pa.Array) -> pa.Array:
-    """Halve a batch until its working arrays fit the processor's cache."""
-    if len(shapes) < 2 or not len(shapes.values) or not len(shapes.values.values) or shapes.nbytes <= _BYTES_AT_ONCE:
-        with np.errstate(all="ignore"):
-            return work(shapes, *others)
-    halves = (np.s_[: len(shapes) // 2], np.s_[len(shapes) // 2 :])
-    return pa.concat_arrays([_in_portions(work, *(column[half] for column in (shapes, *others))) for half in halves])
 
+def _is_regrouped(batch: Batch, rings: Rings) -> np.ndarray:
+    """Whether a shape's even-odd polygons differ from its rings, shells and holes as written.
 
-def _regrouped(rings: Rings, written_shell: np.ndarray) -> np.ndarray:
-    """The shapes whose even-odd polygons are not made of exactly the rings, shells and holes as written."""
+    For simple rings that do not cross, this one test covers stray and nested holes, nested shells
+    and interiors that holes cut in two.
+    """
     path = rings.edges.path
     ring_path = path[run_starts(rings.ring)]
-    as_written = (np.bincount(ring_path)[ring_path] == 1) & (ring_path[rings.shell] == written_shell[ring_path])
-    return rings.edges.shape[~as_written[rings.ring] | (path != ring_path[rings.ring])]
+    written_shell = np.searchsorted(batch.path_part, batch.path_part[ring_path])
+    as_written = (np.bincount(ring_path)[ring_path] == 1) & (ring_path[rings.shell] == written_shell)
+    return batch.mark(rings.edges.shape[~as_written[rings.ring] | (path != ring_path[rings.ring])])
 
 
 def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
-    batch, dimension = _flatten(shapes), dimensions.to_numpy()
-    path_shape = batch.part_shape[batch.path_part]
-    edges = batch.edges()
-    path_edges = np.bincount(edges.path, minlength=len(path_shape))
-    edges = edges.take((dimension[edges.shape] < 2) | ~in_star_shaped_ring(edges))
-
-    def flag(shape: np.ndarray) -> np.ndarray:
-        return np.bincount(shape, minlength=len(shapes)) > 0
-
-    edge, other, point, kind = contacts = find_contacts(edges)
-    shape, path, other_path = edges.shape[edge], edges.path[edge], edges.path[other]
-    opens = run_starts(batch.point_path)
-    head, tail = batch.points[opens], batch.points[np.roll(opens, -1)]
-    at_loose_ends = [((point == head[p]) != (point == tail[p])) for p in (path, other_path)]
-    at_closure = (np.abs(edge - other) == path_edges[path] - 1) & (point == head[path]) & (point == tail[path])
-    harmless = (kind == TOUCH) & np.where(path == other_path, at_closure, np.all(at_loose_ends, axis=0))
-    lone = np.flatnonzero(dimension[path_shape] == 0)
-    lone = lone[np.lexsort((head[lone], path_shape[lone]))]
-    repeats_point = flag(path_shape[lone][~run_starts(path_shape[lone], head[lone])])
-    simple = ~repeats_point & ~flag(shape[~harmless & ((path == other_path) | (dimension[shape] == 1))])
-
-    polygonal = dimension == 2
-    valid = (dimension == 0) | ~flag(path_shape[path_edges == 0])
-    valid &= ~polygonal | (simple & ~flag(shape[kind != TOUCH]))
-    rings_touch = flag(shape[path != other_path])
-    several_rings = np.bincount(path_shape, minlength=len(shapes)) > 1
-    written_shell = np.searchsorted(batch.path_part, batch.path_part)
-    apart = edges.take((polygonal & valid & several_rings & ~rings_touch)[edges.shape])
-    valid &= ~flag(_regrouped(nest_rings(apart, np.cumsum(run_starts(apart.path)) - 1), written_shell))
-
-    rebuilt = trace_rings(region_boundary(edges.take((polygonal & (rings_touch | ~valid))[edges.shape])))
-    valid &= ~flag(_regrouped(rebuilt, written_shell))
-    polygons, source = _polygons(rebuilt)
-    region = _group(polygons, path_shape[source], len(shapes))
-    as_written, as_rebuilt = (np.bincount(b.part_shape, b.part_areas(), len(shapes)) for b in (batch, _flatten(region)))
-    return _struct(
+    batch, dimension = Batch.of_shapes(shapes), dimensions.to_numpy()
+    polygonal, edges = dimension == 2, batch.edges()
+    has_zero_length_path = batch.mark(np.delete(batch.path_shape, edges.path)) & (dimension > 0)
+    edges = edges.take(~(polygonal[edges.shape] & in_star_shaped_ring(edges)))
+    contacts = find_contacts(edges)
+    simple = _is_simple(batch, dimension, edges, contacts)
+    rings_cross = batch.mark(edges.shape[contacts.edge[contacts.kind != TOUCH]])
+    rings_meet = batch.mark(edges.shape[contacts.edge[edges.path[contacts.edge] != edges.path[contacts.other]]])
+    valid = ~has_zero_length_path & (~polygonal | (simple & ~rings_cross))
+
+    # Rings that keep apart only need nesting. The others, and all invalid polygons, are rebuilt from their edges.
+    several_rings = np.bincount(batch.path_shape, minlength=batch.size) > 1
+    apart = edges.take((polygonal & valid & several_rings & ~rings_meet)[edges.shape])
+    valid &= ~_is_regrouped(batch, nest_rings(apart, np.cumsum(run_starts(apart.path)) - 1))
+    rebuilt = trace_rings(region_boundary(edges.take((polygonal & (rings_meet | ~valid))[edges.shape])))
+    valid &= ~_is_regrouped(batch, rebuilt)
+
+    polygons, source = as_polygons(rebuilt)
+    region = as_lists(polygons, batch.path_shape[source], batch.size)
+    return as_structs(
         is_valid=valid,
         is_simple=simple,
-        has_strays=flag(shapes_with_strays(edges, contacts)),
-        area=np.where(valid & polygonal, as_written, as_rebuilt).astype(float),
-        region=_struct(polygons=region, text=_as_text(region)),
+        has_strays=batch.mark(shapes_with_strays(edges, contacts)),
+        area=np.where(valid & polygonal, batch.areas(), Batch.of_shapes(region).areas()),
+        region=as_structs(polygons=region, text=as_text(region)),
     )
 
 
 def examine(shape: Column, dimension: Column) -> Column:
-    """OGC validity and simplicity, and for invalid polygons their even-odd ``region`` as valid polygons.
+    """OGC validity and simplicity, the even-odd ``area`` and, for invalid polygons, that ``region`` as valid ones.
 
-    ``has_strays`` tells that some stretch of a ring, such as a spike, is off that region's boundary.
+    ``has_strays`` tells that some stretch of a ring, such as a spike, is off the region's boundary.
     """
     region = f"struct<polygons: {SHAPE_TYPE}, text: string>"
 
     @F.arrow_udf(f"is_valid boolean, is_simple boolean, has_strays boolean, area double, region {region}")
     def examine_shapes(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
-        return _in_portions(_examine, shapes, dimensions)
+        return in_portions(_examine, shapes, dimensions)
 
     return examine_shapes(shape, dimension)
 
 
-def _each_alone(polygons: pa.Array) -> _Batch:
-    return _flatten(pa.ListArray.from_arrays(np.arange(len(polygons) + 1), polygons))
-
-
-def _count_points(polygons: pa.Array) -> np.ndarray:
-    batch = _each_alone(polygons)
-    return np.bincount(batch.path_part[batch.point_path])
-
-
 def _cut(shapes: pa.Array, max_points: int) -> pa.Array:
-    polygons, shape_sizes = _unnest(shapes)
-    owner = _owners(shape_sizes)
+    polygons, sizes = unnest(shapes)
+    owner = np.repeat(np.arange(len(shapes)), sizes)
     pieces, owners = [polygons[:0]], [owner[:0]]
     while len(polygons):
-        batch = _each_alone(polygons)
-        polygons, source = _polygons(cut_into_cells(batch.edges(), max_points - 1))
-        owner = owner[batch.path_part[source]]
-        fits = _count_points(polygons) <= max_points
+        batch = Batch.of_polygons(polygons)
+        polygons, source = as_polygons(cut_into_cells(batch.edges(), max_points - 1))
+        owner, fits = owner[batch.path_shape[source]], Batch.of_polygons(polygons).point_counts() <= max_points
         pieces.append(polygons.filter(fits).cast(pieces[0].type))
         owners.append(owner[fits])
         polygons, owner = polygons.filter(~fits), owner[~fits]
     polygons = pa.concat_arrays(pieces)
-    described = _struct(text=_as_text(polygons), points=_count_points(polygons), area=_each_alone(polygons).part_areas())
-    return _group(described, np.concatenate(owners), len(shapes))
+    batch = Batch.of_polygons(polygons)
+    described = as_structs(text=as_text(polygons), points=batch.point_counts(), area=batch.areas())
+    return as_lists(described, np.concatenate(owners), len(shapes))
 
 
 def cut_polygons(polygons: Column, max_points: int) -> Column:
@@ -208,7 +129,7 @@ def cut_polygons(polygons: Column, max_points: int) -> Column:
 
     @F.arrow_udf("array<struct<text: string, points: long, area: double>>")
     def cut_shapes(shapes: pa.Array) -> pa.Array:
-        return _in_portions(lambda portion: _cut(portion, max_points), shapes)
+        return in_portions(partial(_cut, max_points=max_points), shapes)
 
     return cut_shapes(polygons)
 
@@ -224,28 +145,29 @@ def side_of_edge(x0: Column, y0: Column, x1: Column, y1: Column, x: Column, y: C
     return exact_side(F.array(x0, y0, x1, y1, x, y))
 
 
+def _encode_wkb(shapes: pa.Array, types: pa.Array) -> pa.Array:
+    points, path_sizes, part_sizes, shape_sizes = coordinates_and_sizes(shapes)
+    data, ends = points.astype("<c16").tobytes(), (16 * np.cumsum(path_sizes)).tolist()
+    paths = (data[start:end] for start, end in zip([0, *ends], ends))
+    parts = ([next(paths) for _ in range(size)] for size in part_sizes.tolist())
+
+    def single(name: str, part: list[bytes]) -> bytes:
+        head = struct.pack("<BI", 1, _WKB_CODES[name])
+        if name == "POINT":
+            return head + (part[0] if part else struct.pack("<2d", np.nan, np.nan))
+        count = b"" if name == "LINESTRING" and part else struct.pack("<I", len(part))
+        return head + count + b"".join(struct.pack("<I", len(path) // 16) + path for path in part)
+
+    def encode(name: str, size: int) -> bytes:
+        if not name.startswith("MULTI"):
+            return single(name, next(parts) if size else [])
+        members = [single(name.removeprefix("MULTI"), next(parts)) for _ in range(size)]
+        return struct.pack("<BII", 1, _WKB_CODES[name], size) + b"".join(members)
+
+    rows = zip(types.to_pylist(), shape_sizes.tolist())
+    return pa.array([name and encode(name, size) for name, size in rows], pa.binary())
+
+
 def to_wkb(shape: Column, geometry_type: Column) -> Column:
     """Little-endian OGC WKB without an SRID; null where the type is null."""
-
-    @F.arrow_udf("binary")
-    def encode_wkb(shapes: pa.Array, types: pa.Array) -> pa.Array:
-        parts, shape_sizes = _unnest(shapes)
-        paths, part_sizes = _unnest(parts)
-        numbers, path_sizes = _unnest(paths)
-        data, ends = numbers.to_numpy().tobytes(), (8 * np.cumsum(path_sizes)).tolist()
-        path_bytes = (data[start:end] for start, end in zip([0, *ends], ends))
-        part_sizes = iter(part_sizes.tolist())
-
-        def encode(code: int, size: int) -> bytes:
-            if code > 3:
-                return struct.pack("<BII", 1, code, size) + b"".join(encode(code - 3, 1) for _ in range(size))
-            own = [next(path_bytes) for _ in range(next(part_sizes) if size else 0)]
-            if code == 1:
-                return struct.pack("<BI", 1, code) + (own[0] if own else struct.pack("<2d", np.nan, np.nan))
-            head = struct.pack("<BI", 1, code) if code == 2 and own else struct.pack("<BII", 1, code, len(own))
-            return head + b"".join(struct.pack("<I", len(path) // 16) + path for path in own)
-
-        rows = zip(types.to_pylist(), shape_sizes.tolist())
-        return pa.array([name and encode(_WKB_CODES[name], size) for name, size in rows], pa.binary())
-
-    return encode_wkb(shape, geometry_type)
+    return F.arrow_udf(_encode_wkb, "binary")(shape, geometry_type)

@@ -36,7 +36,10 @@ def winners_sql(changes: str, key: Sequence[str], columns: Sequence[str]) -> str
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"an upserted table may have at most {_MAX_COLUMNS} columns besides its key")
     keys = ", ".join(f"`{name}`" for name in key)
-    winners = [f"max_by(`{name}`, IF(getbit(supplied, {bit}) = 1, _rank, NULL)) AS `{name}`" for bit, name in enumerate(columns)]
+    winners = [
+        f"max_by(`{name}`, IF(getbit(supplied, {bit}) = 1, _rank, NULL)) AS `{name}`"
+        for bit, name in enumerate(columns)
+    ]
     ranked = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version) AS _rank FROM {changes}"
     return f"SELECT {', '.join([keys, *winners])} FROM ({ranked}) GROUP BY {keys}"
 
@@ -51,7 +54,8 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str], or
     columns = [name for name in current.columns if name not in key]
     rows = union_all([current.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True))])
     supplied = supplied_mask(columns, {name: F.col("is_update") for name in set(columns) - set(updates.columns)})
-    return merge_changes(rows.withColumns({"supplied": supplied, "version": F.struct("is_update", *order)}), key, columns)
+    changes = rows.withColumns({"supplied": supplied, "version": F.struct("is_update", *order)})
+    return merge_changes(changes, key, columns)
 
 
 def describe_upsert(before: DataFrame, batch: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

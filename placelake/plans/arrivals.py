@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from placelake.operators.decisions import (
     with_edition_counts,
 )
 from placelake.operators.editions import Snapshots
-from placelake.plans.catalogue_load import load_catalogue
+from placelake.plans.catalogue_load import load_catalogue, prune_datasets, refresh_tables
 from placelake.plans.dataset_load import LoadError, apply_loads, raise_on_failure
 from placelake.plans.snapshot_files import load_snapshot_files
-from placelake.runtime import broadcast_if_small, local_table, scratch_folder, short_lived_scratch, stage
+from placelake.runtime import broadcast_if_small, local_table, run_together, scratch_folder, short_lived_scratch, stage
 from placelake.schemas import CATALOGUE_SOURCE, COMPLEX_DATASETS, EDITION_KEY, table_schema
 from placelake.sinks.target import Target
 from placelake.sources.parquet import read_catalogue, read_snapshots, read_table
@@ -83,7 +84,8 @@ def judge_extracts(events: DataFrame, snapshots: Snapshots, specification: DataF
         )
         for table in Snapshots._fields
     ]
-    return with_edition_counts(requests.drop("object_arn").distinct(), counts).select("event_id", F.inline(F.array(tables)))
+    counted = with_edition_counts(requests.drop("object_arn").distinct(), counts)
+    return counted.select("event_id", F.inline(F.array(tables)))
 
 
 def _apply_newer_loads(decided: DataFrame, store: Store, target: Target) -> None:
@@ -93,7 +95,8 @@ def _apply_newer_loads(decided: DataFrame, store: Store, target: Target) -> None
     before = applied.read()
     loads = last_effective_loads(decided, _EVENT_ORDER.names)
     compared = loads.join(before.select(*key, F.col("position").alias("applied")), key, "left")
-    newer = stage(compared.where(F.coalesce(F.col("position") > F.col("applied"), F.lit(True))).drop("applied"), "loads")
+    is_newer = F.col("applied").isNull() | (F.col("position") > F.col("applied"))
+    newer = stage(compared.where(is_newer).drop("applied"), "loads")
     apply_loads(newer, store.snapshots, target, store.complex_datasets)
     applied.replace(before.join(newer, key, "left_anti").unionByName(newer))
 
@@ -108,9 +111,12 @@ def run_arrivals(events: DataFrame, store: Store, target: Target) -> ArrivalRepo
     named = broadcast_if_small(requests.select(EDITION_KEY).dropna().distinct())
     checked = check_editions(Snapshots(*(table.join(named, EDITION_KEY, "left_semi") for table in store.snapshots)))
     decided = stage(decide_loads(with_edition_counts(requests.distinct(), checked)), "arrivals")
-    if not decided.where(F.col("route") == "catalogue").isEmpty():
-        load_catalogue(store.catalogue, store.specification, target)
-    _apply_newer_loads(decided.where(F.col("route") == "dataset"), store, target)
+    load_datasets = partial(_apply_newer_loads, decided.where(F.col("route") == "dataset"), store, target)
+    if decided.where(F.col("route") == "catalogue").isEmpty():
+        load_datasets()
+    else:
+        run_together(target.spark, [load_datasets, partial(refresh_tables, store.catalogue, target)])
+        prune_datasets(target.entity, store.specification)
 
     action = F.when(F.col("route") == "dataset", F.col("entity_action"))
     outcome = (
@@ -127,7 +133,11 @@ def run_arrivals(events: DataFrame, store: Store, target: Target) -> ArrivalRepo
 
 @short_lived_scratch()
 def load_object(
-    object_arn: str, buckets_folder: str, specification_folder: str, target: Target, catalogue_source: str = CATALOGUE_SOURCE
+    object_arn: str,
+    buckets_folder: str,
+    specification_folder: str,
+    target: Target,
+    catalogue_source: str = CATALOGUE_SOURCE,
 ) -> str:
     """Load the SQLite snapshot that one identifier names, from ``<buckets_folder>/<bucket>/<key>``; give its route.
 

@@ -31,7 +31,8 @@ def served_counts(target: Target) -> DataFrame:
         "old_entity": target.old_entity.read(),
         "entity_subdivided": target.entity_subdivided.read().select("dataset", "entity").distinct(),
     }
-    whole = {"fact": target.fact.read(), **{name: target.swapped_table(name).read() for name in LOADED_CATALOGUE_TABLES}}
+    whole = {name: target.swapped_table(name).read() for name in LOADED_CATALOGUE_TABLES}
+    whole["fact"] = target.fact.read()
     count = F.count("*").alias("item_count")
     counts = {name: rows.groupBy("dataset").agg(count) for name, rows in by_dataset.items()}
     counts |= {name: rows.agg(F.lit("").alias("dataset"), count) for name, rows in whole.items()}

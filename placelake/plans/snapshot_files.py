@@ -99,7 +99,8 @@ def load_snapshot_files(
     complex_datasets: Collection[str] = COMPLEX_DATASETS,
 ) -> DataFrame:
     """Export and load the SQLite snapshots whose names the specification admits; return the load report."""
-    loadable = {name for (name,) in loadable_snapshots(scan_specification(target.spark, specification_folder)).collect()}
+    specification = scan_specification(target.spark, specification_folder)
+    loadable = {row.snapshot for row in loadable_snapshots(specification).collect()}
     admitted = sorted({path for path in paths if snapshot_of(path)[0] in loadable})
     if len(set(map(snapshot_of, admitted))) < len(admitted):
         raise ValueError("two files stand for the same edition of a snapshot")

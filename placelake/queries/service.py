@@ -36,12 +36,14 @@ def route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_empty_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dataset event's extracts replace, clear or keep the served rows, or fail."""
-    return plans.judge_extracts(_events(spark, data_dir), read_snapshots(spark, data_dir), _specification(spark, data_dir))
+    snapshots = read_snapshots(spark, data_dir)
+    return plans.judge_extracts(_events(spark, data_dir), snapshots, _specification(spark, data_dir))
 
 
 def run_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of events and return each one's outcome."""
-    report = plans.run_arrivals(_events(spark, data_dir), plans.Store.from_folder(spark, data_dir), Target.scratch(spark))
+    store = plans.Store.from_folder(spark, data_dir)
+    report = plans.run_arrivals(_events(spark, data_dir), store, Target.scratch(spark))
     return report.outcomes.select("event_id", "source", "route", "outcome", "rows_loaded")
 
 
@@ -49,7 +51,8 @@ def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events into served tables, and list the stored ids with the editions they came from."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")
     events = stream_table(spark, data_dir, "arrival_event")
-    arrival_streams.stream_arrivals(events, plans.Store.from_folder(spark, data_dir), target, checkpoint).awaitTermination()
+    store = plans.Store.from_folder(spark, data_dir)
+    arrival_streams.stream_arrivals(events, store, target, checkpoint).awaitTermination()
     stored = {name: target.dataset_table(name).read() for name in Snapshots._fields}
     return union_all(
         rows.select(F.lit(name).alias("table_name"), "dataset", F.col(name).alias("id"), "edition")
@@ -61,7 +64,8 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events and return deliveries, distinct events and sources for each day and route."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")
     events = stream_table(spark, data_dir, "arrival_event")
-    arrival_streams.stream_arrival_counts(events, _specification(spark, data_dir), target, checkpoint).awaitTermination()
+    specification = _specification(spark, data_dir)
+    arrival_streams.stream_arrival_counts(events, specification, target, checkpoint).awaitTermination()
     return arrival_streams.arrival_counts(target)
 
 
@@ -76,5 +80,6 @@ def stream_collection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all served tables from nothing and count what they hold."""
     target = Target.scratch(spark)
-    rebuild.rebuild_served_tables(plans.Store.from_folder(spark, data_dir), read_table(spark, data_dir, "fact_page"), target)
+    store = plans.Store.from_folder(spark, data_dir)
+    rebuild.rebuild_served_tables(store, read_table(spark, data_dir, "fact_page"), target)
     return rebuild.served_counts(target)

@@ -4,7 +4,8 @@ WITH events AS (
 ),
 extracts AS (
     SELECT event_id, 'entity' AS table_name, source, entity_extract AS state,
-           (SELECT count(*) FROM snapshot_entity s WHERE snapshot = source AND s.edition = events.edition) AS source_rows
+           (SELECT count(*) FROM snapshot_entity s WHERE snapshot = source AND s.edition = events.edition)
+               AS source_rows
     FROM events
     UNION ALL
     SELECT event_id, 'old_entity', source, old_entity_extract,

@@ -7,6 +7,6 @@ missing AS (
     FROM matches GROUP BY ALL HAVING count(nullif(endpoint, '')) = 0
 )
 SELECT dataset, organisation, nullif(name, '') AS name, nullif(region, '') AS region, sources,
-       (SELECT count(DISTINCT m.dataset) FROM matches m WHERE m.organisation = missing.organisation AND m.endpoint <> '')
-           AS other_datasets
+       (SELECT count(DISTINCT m.dataset) FROM matches m
+        WHERE m.organisation = missing.organisation AND m.endpoint <> '') AS other_datasets
 FROM missing LEFT JOIN cat_register ON register_name = 'organisation' AND code = organisation

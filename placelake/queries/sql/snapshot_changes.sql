@@ -7,7 +7,9 @@ cells AS (
     FROM (SELECT * EXCLUDE (dataset) FROM snapshot_entity WHERE dataset = snapshot)
     UNPIVOT INCLUDE NULLS (value FOR attribute IN (COLUMNS(* EXCLUDE (snapshot, edition, entity))))
 ),
-later AS (SELECT pairs.*, entity, attribute, coalesce(value, '') AS new FROM pairs JOIN cells USING (snapshot, edition)),
+later AS (
+    SELECT pairs.*, entity, attribute, coalesce(value, '') AS new FROM pairs JOIN cells USING (snapshot, edition)
+),
 earlier AS (
     SELECT pairs.*, entity, attribute, coalesce(value, '') AS old
     FROM pairs JOIN cells ON cells.snapshot = pairs.snapshot AND cells.edition = pairs.previous_edition

@@ -22,7 +22,9 @@ _SKETCH_BITS = 14
 def dataset_overview(catalogue: Catalogue, entities: DataFrame) -> DataFrame:
     """Each served dataset's size, publishers, freshness, typology and licence."""
     typologies = catalogue.registers["typology"].select("typology", null_if_blank("name").alias("typology_name"))
-    licences = catalogue.registers["licence"].select("licence", null_if_blank("text")).toDF("licence_id", "licence_text")
+    licences = catalogue.registers["licence"].select(
+        F.col("licence").alias("licence_id"), null_if_blank("text").alias("licence_text")
+    )
     publication = dataset_publication(catalogue).withColumnRenamed("dataset_publication", "dataset")
     collection = dataset_collection(catalogue).withColumn("dataset", F.coalesce("dataset_collection", F.lit("")))
     sizes = {
@@ -61,7 +63,8 @@ def stale_endpoints(catalogue: Catalogue) -> DataFrame:
         .agg(F.count("*").alias("attempt_days"), F.max("day").alias("last_attempt"), F.max("gap").alias("longest_gap"))
     )
     today = catalogue.log.agg(F.max(read_day("entry_date"))).scalar()
-    resources = catalogue.resource_endpoint.groupBy("endpoint").agg(F.max(read_day("start_date")).alias("last_new_resource"))
+    newest = F.max(read_day("start_date")).alias("last_new_resource")
+    resources = catalogue.resource_endpoint.groupBy("endpoint").agg(newest)
     endpoints = catalogue.source.where(has_text("endpoint")).groupBy("endpoint").agg(F.count("*").alias("sources"))
     return (
         endpoints.join(attempts, "endpoint", "left")

@@ -31,7 +31,7 @@ def orphan_facts(facts: DataFrame, snapshots: Snapshots, specification: DataFram
     current = current_rows(snapshots.entity).join(broadcast_if_small(valid_datasets(specification)), "dataset", "left")
     sightings = [
         current.select("entity", F.col("collection").isNotNull().alias("served")),
-        current_retirements(snapshots.old_entity).select(F.col("old_entity").alias("entity"), F.lit(True).alias("retired")),
+        current_retirements(snapshots.old_entity).selectExpr("old_entity AS entity", "true AS retired"),
     ]
     known = union_all(sightings).groupBy("entity").agg(*(F.bool_or(name).alias(name) for name in ("served", "retired")))
     reason = (

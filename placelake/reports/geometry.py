@@ -25,7 +25,8 @@ def geometry_quality_by_publisher(entities: DataFrame, organisations: DataFrame)
     grades = ["missing", "unreadable", "sound", "repairable", "unrepairable"]
     counts = (
         repair_geometry(spread(current_rows(entities)))
-        .select("dataset", F.coalesce("organisation_entity", F.lit("")).alias("organisation_entity"), quality.alias("grade"))
+        .withColumn("grade", quality)
+        .fillna({"organisation_entity": ""})
         .groupBy("dataset", "organisation_entity")
         .agg(F.count("*").alias("entities"), *(F.count_if(F.col("grade") == grade).alias(grade) for grade in grades))
     )

@@ -27,9 +27,10 @@ def _keyed_ids(lookup: DataFrame) -> DataFrame:
 
 def entity_id_conflicts(entities: DataFrame, datasets: DataFrame) -> DataFrame:
     """Current entities whose id another dataset uses too, or lies outside their dataset's catalogued range."""
-    ranges = datasets.select("dataset", read_integer("entity_minimum"), read_integer("entity_maximum"))
+    bounds = datasets.select("dataset", read_integer("entity_minimum"), read_integer("entity_maximum"))
     out_of_range = ~F.col("entity").between(F.col("lowest"), F.col("highest"))
-    ranged = current_rows(entities).join(broadcast_if_small(ranges.toDF("dataset", "lowest", "highest")), "dataset", "left")
+    ranges = broadcast_if_small(bounds.toDF("dataset", "lowest", "highest"))
+    ranged = current_rows(entities).join(ranges, "dataset", "left")
     checked = ranged.select(
         "dataset",
         "entity",
@@ -45,7 +46,7 @@ def lookup_reconciliation(entities: DataFrame, lookup: DataFrame) -> DataFrame:
     ids = _keyed_ids(lookup).distinct()
     # Spark applies a rank limit in every task before the shuffle, so a key with very many ids is harmless.
     rank = F.row_number().over(Window.partitionBy(_PUBLISHER_KEY).orderBy("entity"))
-    second = ids.withColumn("rank", rank).where(F.col("rank") == 2).select(*_PUBLISHER_KEY, F.col("entity").alias("second"))
+    second = ids.withColumn("rank", rank).where("rank = 2").selectExpr(*_PUBLISHER_KEY, "entity AS second")
     totals = ids.groupBy(_PUBLISHER_KEY).agg(F.count("*").alias("candidates"), F.min("entity").alias("smallest"))
     keys = totals.join(second, _PUBLISHER_KEY, "left")
 
@@ -71,7 +72,8 @@ def resolve_redirects(snapshots: Snapshots) -> DataFrame:
     retirements = current_retirements(snapshots.old_entity)
     links = retirements.groupBy(F.col("old_entity").alias("node")).agg(F.min("successor").alias("next"))
     live = current_rows(snapshots.entity).select(F.col("entity").alias("end"), F.lit(False).alias("is_retired"))
-    known = live.union(retirements.select("old_entity", F.lit(True))).groupBy("end").agg(F.max("is_retired").alias("gone"))
+    sightings = live.union(retirements.select("old_entity", F.lit(True)))
+    known = sightings.groupBy("end").agg(F.bool_or("is_retired").alias("gone"))
     outcome = F.when(F.col("end").isNull(), "cycle").when(F.col("gone"), "gone").when(~F.col("gone"), "live")
     return join_skewed(find_chain_ends(links), known, "end", "left").select(
         F.col("node").alias("old_entity"),
@@ -89,6 +91,7 @@ def entity_identity_groups(retired: DataFrame, lookup: DataFrame) -> DataFrame:
     ids = _keyed_ids(lookup)
     spans = ids.groupBy(_PUBLISHER_KEY).agg(F.min("entity").alias("smallest"), F.max("entity").alias("largest"))
     shared = join_skewed(ids, spans.where(F.col("smallest") < F.col("largest")), _PUBLISHER_KEY)
-    members = connected_components(shared.select("entity", "smallest").union(current_retirements(retired)).toDF("a", "b"))
+    links = shared.select("entity", "smallest").union(current_retirements(retired))
+    members = connected_components(links.toDF("a", "b"))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_skewed(members, groups, "component").select(F.col("node").alias("entity"), "group_id", "group_size")

@@ -21,14 +21,16 @@ def missing_publishers(catalogue: Catalogue) -> DataFrame:
     expected = expected_publishers(catalogue).dropna(subset=["dataset", "organisation"])
     publishing = expected.groupBy("organisation").agg(F.count_if("publishes").alias("other_datasets"))
     register = extract_register(catalogue.registers["organisation"], "organisation")
-    missing = join_skewed(expected.where(~F.col("publishes")), publishing.join(register, "organisation", "left"), "organisation")
+    organisations = publishing.join(register, "organisation", "left")
+    missing = join_skewed(expected.where(~F.col("publishes")), organisations, "organisation")
     return missing.select("dataset", "organisation", "name", "region", "sources", "other_datasets")
 
 
 def _neighbourhoods() -> Column:
     """A row's surroundings from narrow to wide: its cell, two larger squares, its dataset, everything."""
     squares = [
-        F.concat_ws(" ", F.shiftright("cell_x", shift), F.shiftright("cell_y", shift)) for shift in _NEIGHBOURHOOD_SHIFTS
+        F.concat_ws(" ", F.shiftright("cell_x", shift), F.shiftright("cell_y", shift))
+        for shift in _NEIGHBOURHOOD_SHIFTS
     ]
     return F.posexplode(F.array(*squares, F.col("dataset"), F.lit(""))).alias("width", "neighbourhood")
 

@@ -118,11 +118,12 @@ class SwappedTable(_CatalogTable):
         (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0]
         return f"{self.database}.{re.search(self._copy_prefix + '[0-9a-f]+', definition)[0]}"
 
-    def note(self, key: str) -> str | None:
-        """A note that was published together with the current rows."""
+    def note(self, key: str) -> int | None:
+        """A number that was published together with the current rows."""
         if not self.exists():
             return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._current_copy()}").collect()).get(f"note.{key}")
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._current_copy()}").collect())
+        return int(properties[f"note.{key}"]) if f"note.{key}" in properties else None
 
     def replace(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
         """Publish ``rows``, which may be derived from the current ones. A failure leaves the table as it was.

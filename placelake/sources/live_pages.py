@@ -1,9 +1,10 @@
 """Fetch pages from a running paged JSON service, on the executors."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
+from itertools import count
 from urllib.parse import urljoin, urlsplit
 from urllib.request import urlopen
 
@@ -14,10 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
 from placelake.functions.json_pages import next_url, parse_page
-from placelake.runtime import stage
+from placelake.runtime import stage, union_all
 from placelake.schemas import table_schema
+from placelake.sources.paged_json import describe_pages
 
-_FETCHED = table_schema(["dataset", "start_url", "page_no", "url", "body", "next_url"], page_no=IntegerType())
+_FETCHED = table_schema(["dataset", "start_url", "page_no", "url", "body"], page_no=IntegerType())
 
 
 @dataclass(frozen=True)
@@ -45,37 +47,42 @@ class PagedService:
                 problem = str(error)
         raise OSError(f"cannot fetch {url}: {problem}")
 
-    def _follow(self, dataset: str, start_url: str, page_no: int, url: str) -> Iterator[tuple]:
+    def _follow(self, dataset: str, start_url: str, page_no: int, url: str, link: str | None) -> Iterator[tuple]:
         seen = set()
-        while url and url not in seen and len(seen) < self.pages_per_step:
+        while link and (url := urljoin(url, link)) not in seen and len(seen) < self.pages_per_step:
             if urlsplit(url)[:2] != urlsplit(start_url)[:2]:
                 raise ValueError(f"the chain from {start_url} links to another service: {url}")
             body, page = self.get(url)
-            link = next_url(page) and urljoin(url, next_url(page))
-            yield dataset, start_url, page_no + len(seen), url, body, link
+            yield dataset, start_url, page_no + len(seen), url, body
             seen.add(url)
-            url = link
+            link = next_url(page)
 
-    def _fetch(self, cursors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(self, cursors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Follow each cursor for up to ``pages_per_step`` pages."""
         schema = to_arrow_schema(_FETCHED)
         for batch in cursors:
             for cursor in batch.to_pylist():
                 for page in self._follow(**cursor):
                     yield pa.record_batch([[value] for value in page], schema)
 
-    def fetch_in_steps(self, datasets: DataFrame) -> Iterator[DataFrame]:
-        """Yield the next ``pages_per_step`` pages of every dataset until all chains have ended or looped.
 
-        Each step is stored before it is handed on, so later retries never ask the service again.
-        """
-        name = F.replace(F.url_encode("dataset"), F.lit("+"), F.lit("%20"))
-        first = F.replace(F.lit(self.url_template), F.lit("{dataset}"), name)
-        cursors = datasets.select("dataset", first.alias("start_url"), F.lit(1).alias("page_no"), first.alias("url"))
-        visited = cursors.select("start_url", "url").limit(0)
-        while not cursors.isEmpty():
-            fetched = stage(cursors.repartition(self.connections).mapInArrow(self._fetch, _FETCHED), "fetched")
-            pages = fetched.join(visited, visited.columns, "left_anti")
-            yield pages.drop("next_url")
-            visited = stage(visited.unionByName(pages.select(visited.columns)), "visited")
-            unfinished = pages.where((F.col("page_no") % self.pages_per_step == 0) & F.col("next_url").isNotNull())
-            cursors = unfinished.select("dataset", "start_url", F.col("page_no") + 1, "next_url").toDF(*cursors.columns)
+def fetch_pages(service: PagedService, datasets: DataFrame, handle: Callable[[DataFrame], None]) -> DataFrame:
+    """Hand over the next ``pages_per_step`` pages of every dataset until all chains have ended or looped.
+
+    Each step is stored before it is handed on, so that retries never ask the service again. Returns the
+    visited pages without their bodies, like :func:`placelake.sources.paged_json.visit_pages`.
+    """
+    name = F.replace(F.url_encode("dataset"), F.lit("+"), F.lit("%20"))
+    first = F.replace(F.lit(service.url_template), F.lit("{dataset}"), name)
+    cursors = datasets.select("dataset", F.lit(1).alias("page_no"), *map(first.alias, ["start_url", "url", "link"]))
+    visited = cursors.drop("link").limit(0)
+    for last_page_no in count(service.pages_per_step, service.pages_per_step):
+        fetched = stage(cursors.repartition(service.connections).mapInArrow(service.fetch, _FETCHED), "fetched")
+        pages = fetched.join(visited, ["start_url", "url"], "left_anti")
+        handle(pages)
+        visited = stage(union_all([visited, describe_pages(pages)]), "visited")
+        unfinished = visited.where((F.col("page_no") == last_page_no) & F.col("next_url").isNotNull())
+        cursors = unfinished.selectExpr("dataset", "start_url", "page_no + 1 AS page_no", "url", "next_url AS link")
+        if cursors.isEmpty():
+            break
+    return visited.withColumn("ending", F.when(F.isnull("next_url"), "end").otherwise("cycle"))

@@ -106,6 +106,8 @@ def scan_pipe_csv(spark: SparkSession, path: str, columns: Sequence[str], by_edi
     return read_extract_files(spark, files, columns, path if by_edition else None)
 
 
-def load_pipe_csv(spark: SparkSession, path: str, table: str, columns: Sequence[str], by_edition: bool = False) -> DataFrame:
+def load_pipe_csv(
+    spark: SparkSession, path: str, table: str, columns: Sequence[str], by_edition: bool = False
+) -> DataFrame:
     """Read extracts as rows of ``table``: empty fields are null, except a quoted one in the table's key."""
     return force_null_non_key(scan_pipe_csv(spark, path, columns, by_edition), table, EDITION_KEY)

@@ -9,7 +9,8 @@ _COLUMNS = ["dataset", "collection"]
 
 def scan_specification(spark: SparkSession, folder: str) -> DataFrame:
     """``dataset`` and ``collection`` from the folder's ``dataset.csv``, bound by header; other columns are ignored."""
-    rows = spark.read.csv(f"{escape_glob(folder)}/dataset.csv", header=True, multiLine=True, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
+    rows = reader.csv(f"{escape_glob(folder)}/dataset.csv")
     if missing := [name for name in _COLUMNS if name not in rows.columns]:
         raise ValueError(f"the specification in {folder} lacks {' and '.join(missing)}")
     return rows.select(_COLUMNS).fillna("", ["dataset"])

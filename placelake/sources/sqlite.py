@@ -20,7 +20,6 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from placelake import schemas
 from placelake.functions.text import read_integer
 from placelake.operators.catalogue import Catalogue, join_dataset_themes
-from placelake.runtime import local_table
 from placelake.schemas import EDITION_KEY, table_schema
 from placelake.sources.files import mounted_path
 
@@ -113,8 +112,10 @@ def _query_splits(
                 for rows in filter(None, fetch(path, split, count)):
                     yield pa.record_batch([[snapshot] * len(rows), [edition] * len(rows), *zip(*rows)], arrow_schema)
 
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // split_bytes)
-    return local_table(spark, splits, _SPLITS).repartition(min(tasks, len(splits) or 1)).mapInArrow(read, schema)
+    tasks = min(max(spark.sparkContext.defaultParallelism, total_bytes // split_bytes), len(splits)) or 1
+    dealt = [split for task in range(tasks) for split in splits[task::tasks]]
+    # Not a local table: Spark would take the tiny size of this list for that of the rows, and broadcast them.
+    return spark.createDataFrame(spark.sparkContext.parallelize(dealt, tasks), _SPLITS).mapInArrow(read, schema)
 
 
 def scan_sqlite(
@@ -137,7 +138,9 @@ def scan_sqlite(
     return _query_splits(spark, paths, table, expressions, schema, split_bytes, list if skip_unreadable else None)
 
 
-def count_sqlite_rows(spark: SparkSession, paths: Iterable[str], table: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def count_sqlite_rows(
+    spark: SparkSession, paths: Iterable[str], table: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Each file's ``snapshot``, ``edition`` and number of ``rows`` in the table, which is null if it is unreadable."""
     schema = table_schema([*EDITION_KEY, "rows"], edition=IntegerType(), rows=LongType())
     counts = _query_splits(spark, paths, table, ["count(*)"], schema, split_bytes, lambda: [(None,)])

@@ -50,7 +50,8 @@ def stream_arrival_counts(
 
     A repeat may come months late, so event ids stay in the state store for good.
     """
-    routed = route_arrivals(events, specification).select("event_id", utc_day("event_time").alias("day"), "route", "source")
+    dated = route_arrivals(events, specification).withColumn("day", utc_day("event_time"))
+    routed = dated.select("event_id", *_TALLY_KEY)
     deliveries = routed.withColumn("is_event", F.lit(False))
     first_deliveries = routed.dropDuplicates(["event_id"]).withColumn("is_event", F.lit(True))
     totals = (

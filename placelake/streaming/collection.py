@@ -35,10 +35,11 @@ def stream_collection_attempts(
     table = attempts_table(target)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= int(table.note("batch_id") or -1):
+        if batch_id == table.note("batch_id"):
             return
         increments = endpoint_attempts(batch).join(links, "endpoint").select("dataset", "attempts", "last_attempt")
-        totals = increments.union(table.read()).groupBy("dataset").agg(F.sum("attempts"), null_if_blank(F.max("last_attempt")))
+        by_dataset = increments.union(table.read()).groupBy("dataset")
+        totals = by_dataset.agg(F.sum("attempts"), null_if_blank(F.max("last_attempt")))
         table.replace(totals.toDF(*_ATTEMPTS.names), {"batch_id": batch_id})
 
     return start_batches(log, add, checkpoint, every)

@@ -9,9 +9,13 @@ from datetime import UTC, datetime, timedelta
 
 from placelake import schemas
 
-NAMES = ["flood-risk-zone", "oak", "Oak", "oak ", "007", "entity", "catalogue", "é/ü=%41 {x}*", "it's", "_tmp", "NULL", ""]
+NAMES = [
+    "flood-risk-zone", "oak", "Oak", "oak ", "007", "entity", "catalogue", "é/ü=%41 {x}*", "it's", "_tmp", "NULL", ""
+]
 TEXTS = [None, "", " ", "NULL", "\\N", '""', 'a|"b"\\', " x\r\ny\n", "\t#", "é", "é", "～", "🌳", "\0", "z" * 99]
-DATES = [None, "", "2022", "2022-02-30", "01/02/2022", "2022-01-05", "2022-03-01T01:02:03Z", "2024-02-29", " 2023-01-01"]
+DATES = [
+    None, "", "2022", "2022-02-30", "01/02/2022", "2022-01-05", "2022-03-01T01:02:03Z", "2024-02-29", " 2023-01-01"
+]
 GOOD_IDS = ["1", "2", " 3 ", "+4", "005", "6", "7", "8", "9", "10", "11", "-1", "9223372036854775807", "01"]
 BAD_IDS = ["", " ", "1.0", "1e3", "\t1", "1\n", "٣", "9223372036854775808", "n/a"]
 GOOD_SHAPES = [

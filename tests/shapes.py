@@ -66,10 +66,14 @@ def grid_lines(rng: random.Random) -> str:
         path_wkt([(rng.randint(0, 2), rng.randint(0, 2)) for _ in range(rng.choice([2, 2, 3, 4, 5]))])
         for _ in range(rng.randint(1, 3))
     ]
-    return f"MULTILINESTRING({','.join(lines)})" if len(lines) > 1 else rng.choice(["LINESTRING", "MULTIPOINT"]) + lines[0]
+    if len(lines) > 1:
+        return f"MULTILINESTRING({','.join(lines)})"
+    return rng.choice(["LINESTRING", "MULTIPOINT"]) + lines[0]
 
 
-def blob(rng: random.Random, points: int, x: float = 0, y: float = 0, radius: float = 1, spikiness: float = 0.3) -> Ring:
+def blob(
+    rng: random.Random, points: int, x: float = 0, y: float = 0, radius: float = 1, spikiness: float = 0.3
+) -> Ring:
     """A star-shaped, and therefore simple, ring."""
     polar = [(radius * (1 - spikiness * rng.random()), 2 * math.pi * i / points) for i in range(points)]
     return [(x + distance * math.cos(angle), y + distance * math.sin(angle)) for distance, angle in polar]

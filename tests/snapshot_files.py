@@ -35,7 +35,9 @@ def write_catalogue(path: Path, inputs: dict[str, list[dict]]) -> str:
         dataset=(schemas.RAW_DATASET_COLUMNS, inputs["cat_dataset"]),
         dataset_theme=(["dataset", "theme"], themes),
         source=(["source", "endpoint", "organisation"], inputs["cat_source"]),
-        source_pipeline=(["source", "pipeline"], [row | {"pipeline": row["dataset"]} for row in inputs["cat_source_dataset"]]),
+        source_pipeline=(
+            ["source", "pipeline"], [row | {"pipeline": row["dataset"]} for row in inputs["cat_source_dataset"]]
+        ),
         resource=(["resource", *schemas.DATES], inputs["cat_resource"]),
         resource_endpoint=(["resource", "endpoint"], endpoints),
         log=(["endpoint", "entry_date"], inputs["cat_log"]),

@@ -60,7 +60,9 @@ def test_the_catalogue_survives_its_extracts(target, catalogue, derived, specifi
     assert served(target) == derived
 
 
-def test_a_zero_byte_extract_keeps_its_table_and_a_bare_header_empties_it(target, catalogue, derived, specification, tmp_path):
+def test_a_zero_byte_extract_keeps_its_table_and_a_bare_header_empties_it(
+    target, catalogue, derived, specification, tmp_path
+):
     load_catalogue(catalogue, specification, target)
     for name in LOADED_CATALOGUE_TABLES:
         (tmp_path / f"exported_{name}.csv").write_text("licence|text\n" if name == "licence" else "")
@@ -87,7 +89,8 @@ def test_a_rebuild_serves_what_each_job_alone_gives(spark, awkward_dir, derived)
     counts = {row[:2]: row.item_count for row in service.rebuild_served_tables(spark, awkward_dir).collect()}
     expected = {(name, ""): len(derived[name]) for name in LOADED_CATALOGUE_TABLES}
     expected["fact", ""] = run_sql(awkward_dir, expected_sql("sync_facts")).num_rows
-    for table, names in {"entity": datasets_of("served_attributes"), "old_entity": datasets_of("load_retired_entities")}.items():
+    for table, statement in {"entity": "served_attributes", "old_entity": "load_retired_entities"}.items():
+        names = datasets_of(statement)
         expected |= {(table, name): names.count(name) for name in names}
     assert 0 < counts.pop(("entity_subdivided", "flood-risk-zone")) < counts["entity", "flood-risk-zone"]
     assert counts == expected

@@ -34,12 +34,16 @@ RETIRED = [retired(ZONES, 2, "20"), retired("oak", 1, "21", "8"), retired("oak",
 
 
 def inputs(spark, entities=ENTITIES, retirements=RETIRED):
-    snapshots = Snapshots(input_frame(spark, "snapshot_entity", entities), input_frame(spark, "snapshot_old_entity", retirements))
+    snapshots = Snapshots(
+        input_frame(spark, "snapshot_entity", entities), input_frame(spark, "snapshot_old_entity", retirements)
+    )
     return snapshots, input_frame(spark, "spec_dataset", specified(ZONES, "oak", "elm", "entity"))
 
 
 def assert_fully_loaded(target):
-    assert rows_of(target.entity.read(), "entity", "edition", "name", "organisation_entity", "geometry_type", "area") == [
+    assert rows_of(
+        target.entity.read(), "entity", "edition", "name", "organisation_entity", "geometry_type", "area"
+    ) == [
         (1, 1, None, None, "MULTIPOLYGON", 8),
         (2, 1, None, 7, "POLYGON", 45150),
         (3, 1, None, None, "POLYGON", None),
@@ -48,13 +52,19 @@ def assert_fully_loaded(target):
     ]
     pieces = target.entity_subdivided.read().groupBy("entity").agg(F.round(F.sum("area"), 6), F.count("*") > 2)
     assert rows_of(pieces) == [(1, 8, False), (2, 45150, True), (4, 16, False)]
-    assert rows_of(target.old_entity.read(), "dataset", "old_entity", "entity", "edition") == [("elm", 9, None, 2), ("oak", 21, 8, 1)]
+    assert rows_of(target.old_entity.read(), "dataset", "old_entity", "entity", "edition") == [
+        ("elm", 9, None, 2),
+        ("oak", 21, 8, 1),
+    ]
 
 
 def test_the_last_readable_edition_is_served_and_failures_are_reported(spark, target):
     report = load_datasets(*inputs(spark), target)
     assert_fully_loaded(target)
-    assert rows_of(failed_editions(report), "snapshot", "edition", "entity_action") == [(ZONES, 2, "fail"), ("oak", 2, "replace")]
+    assert rows_of(failed_editions(report), "snapshot", "edition", "entity_action") == [
+        (ZONES, 2, "fail"),
+        ("oak", 2, "replace"),
+    ]
 
 
 def test_a_rerun_after_a_stop_finishes_the_load_without_repeating_rows(spark, target, monkeypatch):
@@ -70,7 +80,12 @@ def test_a_rerun_after_a_stop_finishes_the_load_without_repeating_rows(spark, ta
 
 def test_a_later_load_replaces_its_own_datasets_only(spark, target):
     load_datasets(*inputs(spark), target)
-    load_datasets(*inputs(spark, [entity(ZONES, 3, 3, geometry=FLAT), entity("elm", 3, 9), entity("oak", 3, 7, geometry=" ")], []), target)
+    load_datasets(
+        *inputs(
+            spark, [entity(ZONES, 3, 3, geometry=FLAT), entity("elm", 3, 9), entity("oak", 3, 7, geometry=" ")], []
+        ),
+        target,
+    )
     assert rows_of(target.entity.read(), "entity", "edition") == [(3, 3), (8, 2), (9, 3)]
     assert rows_of(target.old_entity.read(), "old_entity") == [(21,)]
     assert rows_of(target.entity_subdivided.read()) == []
@@ -104,8 +119,12 @@ def test_served_entities_match_sql_and_their_own_geometry(spark, request, fixtur
         shape = read(row.geometry)
         assert row.geometry_type == shape.getGeometryType().upper()
         assert row.area == (pytest.approx(shape.getArea(), rel=1e-9, abs=0) if shape.isValid() else None)
-    final = queries.load_row_counts(spark, data_dir).groupBy("dataset").agg(F.max_by("rows_after", "edition").alias("n"))
-    assert_matches_sql(final.where("n > 0"), data_dir, expand_sql("SELECT dataset, count(*) n FROM {{served_attributes}} GROUP BY 1"))
+    final = queries.load_row_counts(spark, data_dir).groupBy("dataset").agg(
+        F.max_by("rows_after", "edition").alias("n")
+    )
+    assert_matches_sql(
+        final.where("n > 0"), data_dir, expand_sql("SELECT dataset, count(*) n FROM {{served_attributes}} GROUP BY 1")
+    )
 
 
 def test_snapshot_files_load_and_a_broken_one_stops_no_other(spark, target, tmp_path):

@@ -22,7 +22,9 @@ def busy_dir(tmp_path_factory):
         tmp_path_factory.mktemp("busy"),
         cat_source=[{"source": name, "endpoint": name} for name in names],
         cat_source_dataset=[{"source": name, "dataset": "oak"} for name in names * 2],
-        cat_log=[{"endpoint": name, "entry_date": f"2024-0{rng.randint(1, 3)}"} for name in rng.choices(names, k=50_000)],
+        cat_log=[
+            {"endpoint": name, "entry_date": f"2024-0{rng.randint(1, 3)}"} for name in rng.choices(names, k=50_000)
+        ],
     )
 
 
@@ -48,7 +50,9 @@ def test_size_percentiles_are_within_half_a_percent_of_their_rank(spark, request
     assert {row.dataset for row in found} == exact.keys()
     for row in found:
         sizes = exact[row.dataset]
-        assert (row.shapes, row.over_limit, row.max_points) == (len(sizes), sum(size > 256 for size in sizes), max(sizes))
+        assert (row.shapes, row.over_limit, row.max_points) == (
+            len(sizes), sum(size > 256 for size in sizes), max(sizes)
+        )
         for fraction, value in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert value in sizes
             assert sum(size <= value for size in sizes) >= (fraction - 0.005) * len(sizes)
@@ -86,18 +90,28 @@ def test_suggestions_beat_a_plain_grid_on_held_out_entities_without_seeing_them(
     assert all(row[3] in overall and 0 < row[4] < 1 for row in suggestions)
 
     hidden = F.when((F.col("entity") % 5 == 0) & (F.col("organisation_entity") != ""), "hidden")
-    rows = read_table(spark, sample_dir, "snapshot_entity").withColumn("organisation_entity", F.coalesce(hidden, "organisation_entity"))
+    rows = read_table(spark, sample_dir, "snapshot_entity").withColumn(
+        "organisation_entity", F.coalesce(hidden, "organisation_entity")
+    )
     assert rows_of(suggest_missing_publishers(rows)) == suggestions
 
 
 def test_suggestions_fall_back_on_ever_wider_neighbourhoods(spark):
     known = [("oak", "0.05 0.05", "near"), *[("elm", "50 50", "elm")] * 2, *[("ash", "-50 -50", "common")] * 3]
     asked = [("elm", "0.06 0.06"), ("elm", "0.55 0.55"), ("elm", "20 20"), ("yew", "1e300 0")]
-    training = [entity(name, 1, 5 * i + 1, point=f"POINT({xy})", organisation_entity=label) for i, (name, xy, label) in enumerate(known)]
+    training = [
+        entity(name, 1, 5 * i + 1, point=f"POINT({xy})", organisation_entity=label)
+        for i, (name, xy, label) in enumerate(known)
+    ]
     missing = [entity(name, 1, 100 + i, point=f"POINT({xy})") for i, (name, xy) in enumerate(asked)]
 
     def suggest(rows: list[dict]) -> list:
-        return [row[1] for row in rows_of(suggest_missing_publishers(input_frame(spark, "snapshot_entity", rows)), "entity", "suggested")]
+        return [
+            row[1]
+            for row in rows_of(
+                suggest_missing_publishers(input_frame(spark, "snapshot_entity", rows)), "entity", "suggested"
+            )
+        ]
 
     assert suggest(training + missing) == ["near", "near", "elm", "common"]
     assert suggest(missing) == [None] * 4

@@ -40,7 +40,9 @@ def test_falsy_values_become_null_and_numbers_stay_as_written(spark):
 
 def test_only_well_formed_objects_are_pages(spark):
     # Made up for the test: bodies that are cut short, trail junk or bend the syntax.
-    bodies = [None, "", "[{}]", '{"rows": [{}]', '{"rows": [{}]} x', '{"rows": [{"a": NaN}]}', "{'rows': [{}]}", "[" * 10**5]
+    bodies = [
+        None, "", "[{}]", '{"rows": [{}]', '{"rows": [{}]} x', '{"rows": [{"a": NaN}]}', "{'rows': [{}]}", "[" * 10**5
+    ]
     records = fact_records(input_frame(spark, "fact_page", [{"body": body} for body in bodies]), keep_unreadable=True)
     assert rows_of(records, "row_no") == [(None,)] * len(bodies)
 
@@ -53,7 +55,11 @@ def test_progress_does_not_depend_on_the_block_size(spark, awkward_dir):
 def test_a_resumed_sync_ends_like_an_unbroken_one_and_the_next_sync_overrides_it(spark, catalogued):
     stored = [
         page("e", "elm", [{"fact": "a", "value": "elm 1"}], "e?_next=2", filtered_table_rows_count=4),
-        page("e?_next=2", "elm", [{"fact": "a", "value": "elm 2"}, {"fact": "b", "field": "f", "value": "elm 2"}, {"fact": ""}]),
+        page(
+            "e?_next=2",
+            "elm",
+            [{"fact": "a", "value": "elm 2"}, {"fact": "b", "field": "f", "value": "elm 2"}, {"fact": ""}],
+        ),
         page("o", "oak", [{"fact": "b", "value": "oak 1"}], "o?_next=2"),
         page("o?_next=2", "oak", []) | {"body": "<html>"},
         page("u", "uncollected", [{"fact": "c"}]),
@@ -84,12 +90,19 @@ def service(tmp_path):
         rows = [{"fact": f"own {number}"}, {"fact": "last", "value": number}, {"fact": "shared", "value": "elm"}]
         (tmp_path / f"elm{number}").write_text(page("", "", rows, f"elm{number + 1 if number < 5 else 2}")["body"])
     (tmp_path / "oak1").write_text(page("", "", [{"fact": "shared", "value": "oak"}], "")["body"])
-    return PagedService(tmp_path.as_uri() + "/{dataset}1", connections=2, pages_per_step=3, attempts=2, backoff_seconds=0)
+    return PagedService(
+        tmp_path.as_uri() + "/{dataset}1", connections=2, pages_per_step=3, attempts=2, backoff_seconds=0
+    )
 
 
 def test_live_pages_are_followed_once_each(catalogued, service):
-    fetch_live_facts(service, catalogued)
-    assert values(catalogued) == [("last", None, "5"), *((f"own {n}", None, None) for n in range(1, 6)), ("shared", None, "oak")]
+    ends = fetch_live_facts(service, catalogued).dropna(subset="ending")
+    assert rows_of(ends, "dataset", "page_no", "received", "ending") == [("elm", 5, 15, "cycle"), ("oak", 1, 1, "end")]
+    assert values(catalogued) == [
+        ("last", None, "5"),
+        *((f"own {n}", None, None) for n in range(1, 6)),
+        ("shared", None, "oak"),
+    ]
 
 
 @pytest.mark.parametrize(

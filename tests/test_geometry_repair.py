@@ -6,7 +6,14 @@ import pytest
 from placelake.geometry.repair import audit_geometry, ingest_geometry, repair_geometry
 from placelake.queries import geometry as queries
 from tests import exact_geometry as exact
-from tests.shapes import geometry_frame, grid_lines, grid_polygon, jts_reader, nearly_degenerate_polygon, without_repeats
+from tests.shapes import (
+    geometry_frame,
+    grid_lines,
+    grid_polygon,
+    jts_reader,
+    nearly_degenerate_polygon,
+    without_repeats,
+)
 from tests.support import BOW_TIE, SQUARE, rows_of, run_sql
 
 READABLE = {
@@ -179,11 +186,14 @@ def test_sample_geometry_is_ingested_and_audited_as_in_jts(spark, sample_dir, sa
     for key, row in audited.items():
         shape = read(sample_texts[key])
         assert (row.is_valid, row.is_simple) == (shape.isValid(), read(without_repeats(sample_texts[key])).isSimple())
-        assert (ingested[key].points, ingested[key].wkb_hex) == (shape.getNumPoints(), writer.write(shape).hex().upper())
+        assert (ingested[key].points, ingested[key].wkb_hex) == (
+            shape.getNumPoints(), writer.write(shape).hex().upper()
+        )
 
 
 @pytest.mark.parametrize(
-    ("query", "kind"), [(queries.repair_multipolygons, "MULTIPOLYGON"), (queries.repair_collections, "GEOMETRYCOLLECTION")]
+    ("query", "kind"),
+    [(queries.repair_multipolygons, "MULTIPOLYGON"), (queries.repair_collections, "GEOMETRYCOLLECTION")],
 )
 def test_sample_repairs_match_exact_arithmetic(spark, sample_dir, sample_texts, query, kind):
     read, repaired = jts_reader(spark), query(spark, sample_dir).collect()

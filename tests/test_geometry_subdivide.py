@@ -9,7 +9,16 @@ from placelake.operators.editions import current_rows
 from placelake.queries import geometry as queries
 from placelake.sources.parquet import read_table
 from tests.exact_geometry import path_wkt, polygon_wkt
-from tests.shapes import blob, geometry_frame, grid_polygon, jts_reader, nearly_degenerate_polygon, sieve, slanted_comb, staircase
+from tests.shapes import (
+    blob,
+    geometry_frame,
+    grid_polygon,
+    jts_reader,
+    nearly_degenerate_polygon,
+    sieve,
+    slanted_comb,
+    staircase,
+)
 from tests.support import BOW_TIE, SQUARE, rows_of
 
 
@@ -101,7 +110,9 @@ def test_parts_are_numbered_wrapped_and_measured(spark):
 def test_sample_parts_and_pieces_add_up_to_their_shapes(spark, sample_dir):
     read, key = jts_reader(spark), ["snapshot", "edition", "entity"]
     sources = read_table(spark, sample_dir, "snapshot_entity").select(*key, "geometry")
-    totals = queries.geometry_parts(spark, sample_dir).groupBy(key).sum("points", "length").toDF(*key, "points", "length")
+    totals = queries.geometry_parts(spark, sample_dir).groupBy(key).sum("points", "length").toDF(
+        *key, "points", "length"
+    )
     rows = queries.subdivide_geometries(spark, sample_dir).join(sources, key).join(totals, key).collect()
     assert any(row.was_cut for row in rows)
     for row in rows:

@@ -1,3 +1,4 @@
+import json
 import random
 from itertools import product
 
@@ -17,7 +18,9 @@ from tests.support import input_frame, rows_of
 
 def usable_shapes(shapes):
     """The repaired text of each shape that has an area, by dataset and entity."""
-    return {row[:2]: row[2] for row in rows_of(repair_geometry(shapes).where("area > 0"), "dataset", "entity", "geometry")}
+    return {
+        row[:2]: row[2] for row in rows_of(repair_geometry(shapes).where("area > 0"), "dataset", "entity", "geometry")
+    }
 
 
 def test_boxes_of_any_size_meet_exactly_once(spark):
@@ -57,15 +60,21 @@ def test_points_on_edges_count_and_points_in_holes_do_not(spark):
 def test_overlaps_match_exact_arithmetic(spark):
     rng = random.Random(3)
     sites, zones = (
-        geometry_frame(spark, [grid_polygon(rng) for _ in range(14)] + [exact.polygon_wkt([blob(rng, 70, 3, 3, radius)])])
+        geometry_frame(
+            spark, [grid_polygon(rng) for _ in range(14)] + [exact.polygon_wkt([blob(rng, 70, 3, 3, radius)])]
+        )
         for radius in (2, 2.2)
     )
+
+    def measured(shapes) -> list[tuple]:
+        rings = {number: exact.rings_of(text) for (_, number), text in usable_shapes(shapes).items()}
+        return [(number, rings[number], exact.even_odd_area(rings[number])) for number in rings]
+
     expected = {}
-    for ((_, site), a), ((_, zone), b) in product(usable_shapes(sites).items(), usable_shapes(zones).items()):
-        a, b = exact.rings_of(a), exact.rings_of(b)
-        common = (exact.even_odd_area(a) + exact.even_odd_area(b) - exact.even_odd_area(a + b)) / 2
-        if common >= 0.01 * exact.even_odd_area(a):
-            expected[site, zone] = pytest.approx((common, common / exact.even_odd_area(a)))
+    for (site, site_rings, site_area), (zone, zone_rings, zone_area) in product(measured(sites), measured(zones)):
+        common = (site_area + zone_area - exact.even_odd_area(site_rings + zone_rings)) / 2
+        if common >= 0.01 * site_area:
+            expected[site, zone] = pytest.approx((common, common / site_area))
     found = zone_overlaps(sites, zones).collect()
     assert {(row.entity, row.zone_entity): (row.overlap_area, row.share) for row in found} == expected
 
@@ -78,13 +87,19 @@ def test_sample_zone_searches_agree_with_jts(spark, sample_dir):
     for number, zone in zones.items():
         index.insert(zone.getEnvelopeInternal(), number)
 
+    def zones_near(shape) -> list[int]:
+        return json.loads(index.query(shape.getEnvelopeInternal()).toString())
+
     places = current.where("dataset <> 'flood-risk-zone' AND point LIKE 'POINT%(%'")
     points = {(row.dataset, row.entity): read(row.point) for row in places.collect()}
-    near_points = [(key, zone) for key in points for zone in index.query(points[key].getEnvelopeInternal())]
+    near_points = [(key, zone) for key in points for zone in zones_near(points[key])]
     inside = sorted((*key, zone) for key, zone in near_points if zones[zone].covers(points[key]))
     assert inside and rows_of(queries.points_in_zones(spark, sample_dir)) == inside
 
-    near_sites = [(key, zone) for key in shapes for zone in index.query(shapes[key].getEnvelopeInternal())]
-    shares = {(*key, zone): shapes[key].intersection(zones[zone]).getArea() / shapes[key].getArea() for key, zone in near_sites}
+    near_sites = [(key, zone) for key in shapes for zone in zones_near(shapes[key])]
+    shares = {
+        (*key, zone): shapes[key].intersection(zones[zone]).getArea() / shapes[key].getArea()
+        for key, zone in near_sites
+    }
     found = {row[:3]: row.share for row in queries.zone_overlaps(spark, sample_dir).collect()}
     assert found and found == pytest.approx({key: share for key, share in shares.items() if share >= 0.01}, rel=1e-8)

@@ -11,23 +11,28 @@ from tests.support import SQUARE, rows_of
 
 
 def applied(spark, function, texts):
-    return dict(spark.createDataFrame([(text,) for text in texts], "text string").select("text", function("text")).collect())
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    return dict(rows.select("text", function("text")).collect())
 
 
 def test_only_plain_64_bit_integers_are_read(spark):
-    assert applied(spark, read_integer, GOOD_IDS + BAD_IDS) == {text: int(text) for text in GOOD_IDS} | dict.fromkeys(BAD_IDS)
+    expected = {text: int(text) for text in GOOD_IDS} | dict.fromkeys(BAD_IDS)
+    assert applied(spark, read_integer, expected) == expected
 
 
 def test_only_real_iso_days_are_read(spark):
     bad = ["2022", "2022-1-05", "2023-02-29", "0000-01-01", " 2022-01-05", "05/01/2022", ""]
-    assert applied(spark, read_day, ["2024-02-29T01:02Z", *bad]) == {"2024-02-29T01:02Z": date(2024, 2, 29)} | dict.fromkeys(bad)
+    expected = {"2024-02-29T01:02Z": date(2024, 2, 29)} | dict.fromkeys(bad)
+    assert applied(spark, read_day, expected) == expected
 
 
 def test_the_utc_day_ignores_the_session_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     moments = [(datetime(1969, 12, 31, 23, 59, 59, 5, UTC),), (datetime(2024, 6, 30, 23, 59, tzinfo=UTC),)]
-    assert rows_of(session.createDataFrame(moments, "at timestamp").select(utc_day("at"))) == [(at.date(),) for (at,) in moments]
+    assert rows_of(session.createDataFrame(moments, "at timestamp").select(utc_day("at"))) == [
+        (at.date(),) for (at,) in moments
+    ]
 
 
 def test_blanks_become_null_without_trimming(spark):
@@ -39,7 +44,12 @@ def test_blanks_become_null_without_trimming(spark):
 def test_columns_bind_by_name_and_bad_values_are_named(spark):
     types = {"id": LongType(), "small": IntegerType(), "day": DateType(), "absent": DoubleType()}
     schema = table_schema(["id", "small", "day", "outline", "absent"], **types)
-    raw = [(SQUARE, "2022-01-05", " 7", "1"), ("", "", "", "2"), (" ", "2022", "3000000000", "3"), (None, None, None, "")]
+    raw = [
+        (SQUARE, "2022-01-05", " 7", "1"),
+        ("", "", "", "2"),
+        (" ", "2022", "3000000000", "3"),
+        (None, None, None, ""),
+    ]
     rows = spark.createDataFrame(raw, "outline string, day string, small string, id string")
     assert rows_of(conform_to_schema(rows, schema, required=["id"], geometry=["outline"])) == [
         (None, None, None, None, None, "id"),

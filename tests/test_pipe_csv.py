@@ -20,7 +20,13 @@ def written(folder: Path, content: str, name: str = "extract.csv") -> str:
 def test_any_text_survives_a_round_trip_and_is_ordinary_csv(spark, tmp_path):
     rng = random.Random(1)
     alphabet = '""|\n\r\\ a#\0\té,﻿'
-    texts = [None, "NULL", "\\N", "x" * 300_000, *("".join(rng.choices(alphabet, k=rng.randint(0, 4))) for _ in range(3000))]
+    texts = [
+        None,
+        "NULL",
+        "\\N",
+        "x" * 300_000,
+        *("".join(rng.choices(alphabet, k=rng.randint(0, 4))) for _ in range(3000)),
+    ]
     rows = local_table(spark, zip(texts, map(str, range(len(texts))), reversed(texts)), table_schema("abc"))
     path = write_pipe_csv(rows, str(tmp_path), "things")
     assert rows_of(scan_pipe_csv(spark, path, "abc")) == rows_of(rows)
@@ -47,7 +53,8 @@ def test_each_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path, end)
 
 
 @pytest.mark.parametrize(
-    ("content", "message"), [("a|c\n1|2\n", "no column named c"), ("a|b\n1\n", "MALFORMED"), ("a|b\n1|2|3\n", "MALFORMED")]
+    ("content", "message"),
+    [("a|c\n1|2\n", "no column named c"), ("a|b\n1\n", "MALFORMED"), ("a|b\n1|2|3\n", "MALFORMED")],
 )
 def test_unknown_columns_and_ragged_rows_fail(spark, tmp_path, content, message):
     with pytest.raises(Exception, match=message):
@@ -55,7 +62,8 @@ def test_unknown_columns_and_ragged_rows_fail(spark, tmp_path, content, message)
 
 
 @pytest.mark.parametrize(
-    ("content", "state"), [("", "zero_bytes"), ("a|b", "header_only"), ("a|b\r\n", "header_only"), ("a|b\n|", "complete")]
+    ("content", "state"),
+    [("", "zero_bytes"), ("a|b", "header_only"), ("a|b\r\n", "header_only"), ("a|b\n|", "complete")],
 )
 def test_kinds_of_empty_extract_are_told_apart(spark, tmp_path, content, state):
     assert extract_state(find_extract_files(spark, "file:" + written(tmp_path, content))) == state

@@ -12,7 +12,11 @@ from tests.support import rows_of
 
 @pytest.mark.parametrize(
     ("path", "expected"),
-    [("oak.sqlite3", ("oak", 1)), ("/a/edition=12/b/oak.v2.db", ("oak.v2", 12)), ("edition=3/old%20oak", ("old oak", 3))],
+    [
+        ("oak.sqlite3", ("oak", 1)),
+        ("/a/edition=12/b/oak.v2.db", ("oak.v2", 12)),
+        ("edition=3/old%20oak", ("old oak", 3)),
+    ],
 )
 def test_name_and_edition_come_from_the_path(path, expected):
     assert snapshot_of(path) == expected
@@ -56,6 +60,12 @@ def test_views_and_tables_without_row_ids_are_read_whole(spark, tmp_path):
         assert rows_of(scanned, "row_id", "a") == [(None, "1"), (None, "2")]
 
 
+def test_a_table_of_unknown_size_is_not_planned_as_a_broadcast(spark, tmp_path, capsys):
+    path = write_sqlite(tmp_path / "oak.db", things=(["a"], [{"a": 1}]))
+    scan_sqlite(spark, [path], "things", ["a"]).join(scan_sqlite(spark, [path], "things", ["a"]), "a").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_a_missing_file_table_or_column_fails(spark, tmp_path):
     path = write_sqlite(tmp_path / "oak.db", things=(["a"], [{"a": 1}]))
     with pytest.raises(FileNotFoundError):

@@ -50,9 +50,13 @@ def run_with_restarts(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_arrivals(spark, target, awkward_dir, run_with_restarts):
     store = Store.from_folder(spark, awkward_dir)
-    run_with_restarts("arrival_event", lambda events, checkpoint: arrivals.stream_arrivals(events, store, target, checkpoint))
+    run_with_restarts(
+        "arrival_event", lambda events, checkpoint: arrivals.stream_arrivals(events, store, target, checkpoint)
+    )
     for name in ("entity", "old_entity"):
-        stored = target.dataset_table(name).read().select(F.lit(name).alias("table_name"), "dataset", F.col(name).alias("id"), "edition")
+        stored = target.dataset_table(name).read().select(
+            F.lit(name).alias("table_name"), "dataset", F.col(name).alias("id"), "edition"
+        )
         assert_matches_sql(stored, awkward_dir, expand_sql("FROM {{stream_arrivals}} WHERE table_name = ") + repr(name))
     failures = expand_sql("SELECT event_id, outcome FROM {{run_arrivals}} WHERE outcome IN ('rejected', 'failed')")
     assert_matches_sql(arrivals.failure_table(target).read().select("event_id", "outcome"), awkward_dir, failures)
@@ -61,7 +65,10 @@ def test_arrivals(spark, target, awkward_dir, run_with_restarts):
 
 def test_arrival_counts(spark, target, awkward_dir, run_with_restarts):
     specification = read_table(spark, awkward_dir, "spec_dataset")
-    run_with_restarts("arrival_event", lambda events, checkpoint: arrivals.stream_arrival_counts(events, specification, target, checkpoint))
+    run_with_restarts(
+        "arrival_event",
+        lambda events, checkpoint: arrivals.stream_arrival_counts(events, specification, target, checkpoint),
+    )
     assert_matches_sql(arrivals.arrival_counts(target), awkward_dir, expected_sql("stream_arrival_counts"))
 
 
@@ -72,5 +79,9 @@ def test_fact_upserts(target, awkward_dir, run_with_restarts):
 
 def test_collection_attempts(spark, target, awkward_dir, run_with_restarts):
     catalogue = read_catalogue(spark, awkward_dir)
-    run_with_restarts("cat_log", lambda log, checkpoint: collection.stream_collection_attempts(log, catalogue, target, checkpoint))
-    assert_matches_sql(collection.attempts_table(target).read(), awkward_dir, expected_sql("stream_collection_attempts"))
+    run_with_restarts(
+        "cat_log", lambda log, checkpoint: collection.stream_collection_attempts(log, catalogue, target, checkpoint)
+    )
+    assert_matches_sql(
+        collection.attempts_table(target).read(), awkward_dir, expected_sql("stream_collection_attempts")
+    )

@@ -82,7 +82,7 @@ def test_a_refresh_is_all_or_nothing_and_leaves_one_copy(spark, target):
     table.replace(frame(spark, ("oak", 1)), {"batch": 1})
     with pytest.raises(Exception, match="planned failure"):
         table.replace(failing(frame(spark, ("elm", 2), ("elm", 3)), "id", 3), {"batch": 2})
-    assert (rows_of(spark.table(table.name)), table.note("batch"), len(tables_of(target))) == ([("oak", 1)], "1", 2)
+    assert (rows_of(spark.table(table.name)), table.note("batch"), len(tables_of(target))) == ([("oak", 1)], 1, 2)
     table.replace(table.read().withColumn("id", F.col("id") + 1))
     assert (rows_of(spark.table(table.name)), table.note("batch"), len(tables_of(target))) == ([("oak", 2)], None, 2)
 
@@ -105,7 +105,9 @@ def test_upserts_in_any_order_equal_applying_them_one_by_one(spark, target):
     table = KeyedTable(spark, target.database, "pairs", table_schema(["key", "a", "b"]), ["key"], 2, files_per_bucket=2)
     rng.shuffle(changes)
     for start in (0, 15, 30, 15, 45):
-        table.upsert(spark.createDataFrame(changes[start:][:15], "key string, a string, b string, supplied long, version int"))
+        table.upsert(
+            spark.createDataFrame(changes[start:][:15], "key string, a string, b string, supplied long, version int")
+        )
     assert rows_of(table.read()) == [(key, *expected[key]) for key in sorted(expected)]
     assert len(table.read().inputFiles()) <= 4
     assert "Exchange" not in executed_plan(table.read())
@@ -121,7 +123,9 @@ def test_a_failed_upsert_keeps_the_earlier_rows(spark, target):
 
 def test_an_update_overwrites_with_null_but_leaves_columns_it_lacks(spark):
     current = spark.createDataFrame([(1, "a", "b"), (2, "a", "b"), (3, "a", "b")], "id int, x string, y string")
-    updates = spark.createDataFrame([(1, None, 2), (1, "new", 1), (2, "a", 1), (4, "new", 1)], "id int, x string, n int")
+    updates = spark.createDataFrame(
+        [(1, None, 2), (1, "new", 1), (2, "a", 1), (4, "new", 1)], "id int, x string, n int"
+    )
     merged = upsert_by_key(current, updates, ["id"], ["n"])
     assert rows_of(describe_upsert(current, updates, merged, ["id"])) == [
         (1, None, "b", "updated"),
