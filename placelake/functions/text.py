@@ -1,5 +1,7 @@
 """Rules for loosely typed text. None of them trims: a lone space is a value."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def null_if_blank(value: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """``isin`` for many texts. It is parsed in one call, whereas ``isin`` makes several to the JVM for each."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def read_integer(value: Column | str) -> Column:
     """An optional sign and ASCII digits within 64 bits, outer spaces allowed; anything else is null."""
     text = as_column(value)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelake.functions.text import is_one_of
 from placelake.runtime import broadcast_if_small, union_all
 from placelake.schemas import EDITION_KEY
 
@@ -55,7 +56,7 @@ def in_editions(edition_of: Mapping[str, int | None]) -> Column:
     for snapshot, edition in edition_of.items():
         if edition is not None:
             snapshots[edition].append(snapshot)
-    return _any_of([(F.col("edition") == key) & F.col("snapshot").isin(names) for key, names in snapshots.items()])
+    return _any_of([(F.col("edition") == key) & is_one_of("snapshot", names) for key, names in snapshots.items()])
 
 
 def _any_of(conditions: list[Column]) -> Column:

@@ -3,8 +3,11 @@
 Each pass is written to shared scratch space, so lineage stays short and a lost executor costs one pass at most.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from placelake.runtime import join_skewed, stage, stage_and_count
 
 # How many times further each pass reaches than the one before.
 _REACH = 5
+_VISITS_AT_ONCE = 50_000
 
 
 def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,6 +48,45 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
             return state.where(is_visit).drop("is_visit")
 
 
+def _walk_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk from each start among one task's nodes. ``exit`` is where a chain's last node here links out of them."""
+    if not (batches := list(batches)):
+        return
+    nodes = pa.concat_batches(batches)
+    links = pc.index_in(nodes["next"], nodes["node"])
+    exits, following = pc.if_else(links.is_null(), nodes["next"], None), links.to_pylist()
+
+    def visits() -> Iterator[tuple[int, int, int]]:
+        for start in pc.indices_nonzero(nodes["is_start"]).to_pylist():
+            seen, at = set(), start
+            while at is not None and at not in seen:
+                yield start, at, len(seen)
+                seen.add(at)
+                at = following[at]
+
+    for portion in batched(visits(), _VISITS_AT_ONCE):
+        start, at, step = map(pa.array, zip(*portion))
+        columns = [nodes["node"].take(start), nodes["node"].take(at), step, exits.take(at)]
+        yield pa.record_batch(columns, ["start", "node", "step", "exit"])
+
+
+def walk_nearby_chains(nodes: DataFrame) -> DataFrame:
+    """:func:`walk_chains` for ``(node, next, is_start, locality)``, where a chain's nodes tend to share a locality.
+
+    One shuffle brings each locality together and its chains are walked in place. Adaptive execution splits
+    a locality that is too large for a task. Only chains that then leave their task need the join passes.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
+    together = nodes.hint("rebalance", "locality").select("node", "next", "is_start")
+    walked = stage(together.mapInArrow(_walk_in_task, f"start {kind}, node {kind}, step long, exit {kind}"), "walked")
+    known = nodes.select(F.col("node").alias("exit"))
+    leaving, visits = walked.dropna(subset="exit").join(known, "exit").select("start"), walked.drop("exit")
+    if leaving.isEmpty():
+        return visits
+    links = nodes.join(known, F.col("next") == F.col("exit")).select("node", "next")
+    return visits.join(leaving, "start", "left_anti").union(walk_chains(leaving.toDF("node"), links))
+
+
 def find_chain_ends(links: DataFrame) -> DataFrame:
     """For each ``node`` of ``links``, the ``end`` that following ``next`` leads to and the ``hops`` taken.
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType
 
 from placelake.functions import wkt
-from placelake.functions.text import names_where, null_if_blank, read_day, read_integer
+from placelake.functions.text import names_where, read_day, read_integer
 
 
 def blank_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the empty string into null in those of the listed columns that hold text."""
     schema = df.schema
     text_columns = [name for name in columns if isinstance(schema[name].dataType, StringType)]
-    return df.withColumns({name: null_if_blank(name) for name in text_columns})
+    return df.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in text_columns})
 
 
 def force_null_non_key(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def bind_by_name(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
     if unknown := sorted(set(present) - {*schema.names, *keep}):
         raise ValueError(f"the target has no column named {', '.join(unknown)}")
     missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
-    return df.withColumns(missing).select(*dict.fromkeys([*keep, *schema.names]))
+    return df.withColumns(missing).selectExpr(*(f"`{name}`" for name in dict.fromkeys([*keep, *schema.names])))
 
 
 def _convert(value: Column, source: DataType, target: DataType) -> Column:
@@ -58,11 +58,11 @@ def conform_to_schema(
     values, is_bad = {}, {}
     for field in schema:
         name, source = field.name, bound.schema[field.name].dataType
-        raw, unreadable = F.col(name), F.lit(False)
         if name in geometry:
-            unreadable = raw.isNotNull() & ~wkt.is_readable(raw)
+            is_bad[name] = F.isnotnull(name) & ~wkt.is_readable(F.col(name))
         elif source != field.dataType:
-            values[name] = _convert(raw, source, field.dataType)
-            unreadable = raw.isNotNull() & values[name].isNull()
-        is_bad[name] = unreadable | raw.isNull() if name in required else unreadable
+            values[name] = _convert(F.col(name), source, field.dataType)
+            is_bad[name] = F.isnotnull(name) & values[name].isNull()
+        if name in required:
+            is_bad[name] = F.isnull(name) | is_bad.get(name, False)
     return bound.withColumns({**values, "bad_columns": names_where(is_bad)})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placelake.functions.text import is_one_of
 from placelake.operators.normalise import bind_by_name
 from placelake.operators.upsert import ALL_SUPPLIED, drop_superseded, winners_sql
 from placelake.runtime import local_table, many_small_files
@@ -67,7 +68,7 @@ class DatasetTable(_CatalogTable):
         """The stored rows, optionally of some datasets only."""
         rows = super().read()
         if datasets is not None and self.exists():
-            rows = rows.where(F.col("dataset_partition").isin(list(map(_partition_of, datasets))))
+            rows = rows.where(is_one_of("dataset_partition", map(_partition_of, datasets)))
         return rows.drop("dataset_partition")
 
     def overwrite(self, rows: DataFrame) -> tuple[set[str], int]:
@@ -94,7 +95,7 @@ class DatasetTable(_CatalogTable):
         """Make the named datasets hold exactly their rows in ``rows``, possibly none; give the rows inserted."""
         if not datasets:
             return 0
-        filled, inserted = self.overwrite(rows.where(F.col("dataset").isin(list(datasets))))
+        filled, inserted = self.overwrite(rows.where(is_one_of("dataset", datasets)))
         self._drop(set(map(_partition_of, datasets)) - filled)
         return inserted
 

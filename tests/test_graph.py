@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from placelake.operators.graph import connected_components, find_chain_ends, walk_chains
+from placelake.operators.graph import connected_components, find_chain_ends, walk_chains, walk_nearby_chains
 from tests.support import rows_of
 
 
@@ -31,6 +31,18 @@ def test_walks_match_following_links_one_by_one(spark):
     assert rows_of(walked, "start", "node", "step") == expected
 
 
+@pytest.mark.parametrize("locality", ["node DIV 1000", "node DIV 50"])
+def test_walks_are_the_same_whether_or_not_chains_stay_in_their_task(spark, locality):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = tangled_links(1)
+    nodes = session.createDataFrame(links.items(), "node long, next long")
+    walked = walk_nearby_chains(nodes.selectExpr("*", "node % 5 = 0 AS is_start", f"{locality} AS locality"))
+    paths = [[node for node in path_from(start, links) if node in links] for start in links if start % 5 == 0]
+    expected = sorted((path[0], node, step) for path in paths for step, node in enumerate(path))
+    assert rows_of(walked, "start", "node", "step") == expected
+
+
 @pytest.mark.parametrize("links", [tangled_links(2), *({n: n + 1 for n in range(length)} for length in (5, 6, 26))])
 def test_chain_ends_match_following_links_one_by_one(spark, links):
     paths = [path_from(node, links) for node in sorted(links)]
