@@ -17,27 +17,31 @@ _PART_TEXT = r"(?!\s)(?:[^,()]++|\((?:[^()]++|\([^)]*\))*+\))++"
 _TO_JSON = {", ": ",", " ": ",", "(": "[", ")": "]"}
 
 
-def _grammar(number: str) -> str:
-    """The pattern of a whole WKT text. Possessive groups keep matching linear and off the stack."""
+def _grammar(number: str, closed_as_written: bool) -> str:
+    """The pattern of a whole WKT text. Possessive groups keep matching linear and off the stack.
 
-    def listed(item: str, further: str = "*") -> str:
-        return rf"\(\s*(?:{item})(?:,\s*(?:{item})){further}+\)\s*"
+    With ``closed_as_written``, a ring must end in the very text that it starts with.
+    """
+    pair, empty = rf"{number}\s+{number}", r"\b(?i:EMPTY)"
+
+    def listed(item: str) -> str:
+        return rf"\((?:\s*(?:{item})\s*(?:,(?!\s*\))|(?=\))))++\)"
 
-    empty = r"\b(?i:EMPTY)\s*"
-    pair = rf"{number}\s+{number}\s*"
-    point = rf"\(\s*{pair}\)\s*"
-    line = listed(pair, "+")
-    polygon = listed(listed(pair, "{3,}"))
+    def polygon(group: str) -> str:
+        last = rf"\k<{group}>" if closed_as_written else pair
+        return listed(rf"\(\s*(?<{group}>{pair})\s*,(?:\s*{pair}\s*,){{2,}}+\s*{last}\s*\)")
+
+    point, line = rf"\(\s*{pair}\s*\)", rf"\((?:\s*{pair}\s*,)++\s*{pair}\s*\)"
     bodies = {
         "POINT": point,
         "LINESTRING": line,
-        "POLYGON": polygon,
+        "POLYGON": polygon("single"),
         "MULTIPOINT": listed(f"{point}|{pair}|{empty}"),
         "MULTILINESTRING": listed(f"{line}|{empty}"),
-        "MULTIPOLYGON": listed(f"{polygon}|{empty}"),
+        "MULTIPOLYGON": listed(f"{polygon('multi')}|{empty}"),
     }
-    forms = "|".join(rf"(?i:{keyword})\s*(?:{body}|{empty})" for keyword, body in bodies.items())
-    return rf"\A\s*(?:{forms})\z"
+    forms = "|".join(rf"(?i:{name})\s*(?:{body}|{empty})" for name, body in bodies.items())
+    return rf"\A\s*(?:{forms})\s*\z"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -64,16 +68,16 @@ def is_readable(text: Column) -> Column:
     Topology is not judged here: a twisted polygon is readable.
     """
 
-    def is_closed(stretch: Column) -> Column:
-        first, last = F.substring_index(stretch, ",", 1), F.substring_index(stretch, ",", -1)
-        return (F.trim(first) == F.trim(last)) | (coordinates(first) == coordinates(last))
+    def is_closed(ring: Column) -> Column:
+        return coordinates(F.substring_index(ring, ",", 1)) == coordinates(F.substring_index(ring, ",", -1))
 
-    well_formed = F.when(text.rlike(_grammar(_SURELY_FINITE_NUMBER)), True).when(
-        text.rlike(_grammar(_ANY_NUMBER)), _all_finite(coordinates(text))
+    rings_closed = ~keyword(text).endswith("POLYGON") | F.forall(_matches(text, _PATH_TEXT), is_closed)
+    # The first pattern settles nearly every text in one pass; only unusual spellings have their numbers parsed.
+    return (
+        F.when(text.rlike(_grammar(_SURELY_FINITE_NUMBER, closed_as_written=True)), True)
+        .when(text.rlike(_grammar(_ANY_NUMBER, closed_as_written=False)), _all_finite(coordinates(text)) & rings_closed)
+        .otherwise(False)
     )
-    # Splitting at the parentheses leaves the rings, and scraps without a comma that pass as closed.
-    stretches = F.transform(F.split(text, r"\("), lambda rest: F.substring_index(rest, ")", 1))
-    return F.when(well_formed, ~keyword(text).endswith("POLYGON") | F.forall(stretches, is_closed)).otherwise(False)
 
 
 def readable_type(text: Column) -> Column:

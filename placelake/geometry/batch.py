@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from placelake.geometry.edges import Edges, run_starts
 from placelake.geometry.regions import Rings
 
-_POINTS_AT_ONCE = 1 << 16
+_POINTS_AT_ONCE = 1 << 17
 
 
 def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -79,7 +79,7 @@ class Batch(NamedTuple):
 
 
 def in_portions(work: Callable[..., pa.Array], shapes: pa.Array, *others: pa.Array) -> pa.Array:
-    """Halve a batch until its working arrays fit the processor's cache."""
+    """Halve a batch until its working arrays are small."""
     if len(shapes) < 2 or len(coordinates_and_sizes(shapes)[0]) <= _POINTS_AT_ONCE:
         with np.errstate(all="ignore"):
             return work(shapes, *others)

@@ -14,7 +14,7 @@ TOUCH, OVERLAP, CROSS = range(3)
 # Bound on the rounding error of a 2x2 determinant, after Shewchuk, "Adaptive Precision
 # Floating-Point Arithmetic and Fast Robust Geometric Predicates" (1997).
 _DETERMINANT_ERROR = 4e-16
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 12
 
 
 class Edges(NamedTuple):

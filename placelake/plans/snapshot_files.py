@@ -1,5 +1,6 @@
 """The dataset load from files: SQLite snapshots in, pipe-delimited extracts between, served tables out."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
@@ -45,7 +46,7 @@ _MANIFEST = schemas.table_schema(
 
 
 def export_snapshot_files(spark: SparkSession, paths: Collection[str], folder: str) -> SourceCounts:
-    """Write both extracts of every SQLite snapshot into the folder. An unreadable table gets none."""
+    """Write both extracts of every SQLite snapshot into a new folder. An unreadable table gets none."""
     counts = defaultdict(dict)
     counted = union_all(count_sqlite_rows(spark, paths, table).withColumn("table", F.lit(table)) for table in _EXPORTS)
     for snapshot, edition, rows, table in counted.collect():
@@ -98,11 +99,15 @@ def load_snapshot_files(
     extracts_folder: str,
     complex_datasets: Collection[str] = COMPLEX_DATASETS,
 ) -> DataFrame:
-    """Export and load the SQLite snapshots whose names the specification admits; return the load report."""
+    """Export and load the SQLite snapshots whose names the specification admits; return the load report.
+
+    Each run exports into a new folder below ``extracts_folder``, so that it never loads another run's extract.
+    """
     specification = scan_specification(target.spark, specification_folder)
     loadable = {row.snapshot for row in loadable_snapshots(specification).collect()}
     admitted = sorted({path for path in paths if snapshot_of(path)[0] in loadable})
     if len(set(map(snapshot_of, admitted))) < len(admitted):
         raise ValueError("two files stand for the same edition of a snapshot")
-    source_counts = export_snapshot_files(target.spark, admitted, extracts_folder)
-    return load_dataset_extracts(extracts_folder, source_counts, target, complex_datasets)
+    folder = f"{extracts_folder}/run-{uuid.uuid4().hex}"
+    source_counts = export_snapshot_files(target.spark, admitted, folder)
+    return load_dataset_extracts(folder, source_counts, target, complex_datasets)

@@ -29,15 +29,14 @@ def write_pipe_csv(df: DataFrame, folder: str, table: str) -> str:
     return extract_path(folder, table)
 
 
-def write_edition_extracts(df: DataFrame, folder: str, table: str, keep_others: bool = False) -> str:
-    """Write one extract for each snapshot and edition, replacing earlier ones, and return their root.
+def write_edition_extracts(df: DataFrame, folder: str, table: str) -> str:
+    """Write one extract for each snapshot and edition, and return their root.
 
-    Each is a folder ``snapshot=NAME/edition=N``; a large edition is written by many tasks. Earlier
-    extracts of editions that ``df`` lacks stay only with ``keep_others``.
+    Each is a folder ``snapshot=NAME/edition=N`` that replaces the earlier extract of that edition and
+    nothing else. A large edition is written by many tasks.
     """
-    mode = "dynamic" if keep_others else "static"
     with many_small_files(df.sparkSession):
-        writer = _writer(df.hint("rebalance", *EDITION_KEY)).option("partitionOverwriteMode", mode)
+        writer = _writer(df.hint("rebalance", *EDITION_KEY)).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(EDITION_KEY).csv(extract_path(folder, table))
     return extract_path(folder, table)
 

@@ -48,6 +48,11 @@ UNREADABLE = [
     "POINT(1 2) x",
     "SRID=4326;POINT(1 2)",
     "LINESTRING(0 0)",
+    "LINESTRING(0 0,1 1,)",
+    "MULTIPOINT(1 2, )",
+    "MULTIPOINT((1 2)(3 4))",
+    "POLYGON((0 0,1 0,1 1,0 01))",
+    "MULTIPOLYGON(((0 0,1 0,1 1,0 0)),((2 2,3 2,3 3,0 0)))",
     "POLYGON((0 0,1 0,0 0))",
     "POLYGON((0 0,1 0,1 1,0 1))",
     "POLYGON((0 0,1 0,1 1,0 0),(0 0,1 0,1 1,0 1))",

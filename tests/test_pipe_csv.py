@@ -75,15 +75,15 @@ def test_a_missing_extract_is_not_an_empty_one(spark, tmp_path):
         scan_pipe_csv(spark, str(tmp_path / "absent"), "ab")
 
 
-def test_a_rerun_replaces_earlier_extracts(spark, tmp_path):
-    def export(*rows, keep_others=False):
+def test_a_rerun_replaces_the_same_editions_extracts_only(spark, tmp_path):
+    def export(*rows):
         frame = spark.createDataFrame(rows, "snapshot string, edition int, a string")
-        root = write_edition_extracts(frame, str(tmp_path), "things", keep_others)
+        root = write_edition_extracts(frame, str(tmp_path), "things")
         return rows_of(scan_pipe_csv(spark, root, "a", by_edition=True))
 
     export(("elm", 1, "old"), ("oak", 1, "old"))
-    assert export(("oak", 1, "new"), keep_others=True) == [("elm", 1, "old"), ("oak", 1, "new")]
-    assert export(("oak", 2, "new")) == [("oak", 2, "new")]
+    assert export(("oak", 1, "new")) == [("elm", 1, "old"), ("oak", 1, "new")]
+    assert export(("oak", 2, "new")) == [("elm", 1, "old"), ("oak", 1, "new"), ("oak", 2, "new")]
 
 
 def test_the_specification_is_read_by_column_name(spark, tmp_path):
