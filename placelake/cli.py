@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import SparkSession
@@ -57,9 +58,9 @@ def run_backlog(target: Target, args: argparse.Namespace) -> None:
 
 def follow(target: Target, args: argparse.Namespace) -> None:
     """Stream the put events in a folder of Parquet inputs."""
-    store = arrivals.Store.from_folder(target.spark, args.inputs)
+    open_store = partial(arrivals.Store.from_folder, target.spark, args.inputs)
     events = stream_table(target.spark, args.inputs, "arrival_event")
-    stream_arrivals(events, store, target, args.checkpoint, args.every).awaitTermination()
+    stream_arrivals(events, open_store, target, args.checkpoint, args.every).awaitTermination()
 
 
 def query(target: Target, args: argparse.Namespace) -> None:

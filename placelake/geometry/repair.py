@@ -36,9 +36,9 @@ def audit_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
     """Add ``is_valid``, ``is_simple``, ``needs_repair`` and ``repaired_type`` to :func:`parse_geometry`.
 
     ``area`` is what the rings enclose by the even-odd rule. For an invalid polygon, ``region`` holds
-    that as valid ``polygons`` and their ``text``. The repaired type is
-    COLLAPSED without area, GEOMETRYCOLLECTION if lines such as spikes are left over, and otherwise
-    POLYGON or MULTIPOLYGON. All added columns are null unless the text is readable.
+    that as valid ``polygons`` and their ``text``. The repaired type is COLLAPSED without area,
+    GEOMETRYCOLLECTION if lines such as spikes are left over, and otherwise POLYGON or MULTIPOLYGON.
+    All added columns are null unless the text is readable.
     """
     geometry_type, found = F.col("geometry_type"), F.col("found")
     dimension = wkt.dimension(geometry_type)

@@ -1,5 +1,7 @@
 """Put events, the streams that follow them, and the rebuild of the whole service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events into served tables, and list the stored ids with the editions they came from."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")
     events = stream_table(spark, data_dir, "arrival_event")
-    store = plans.Store.from_folder(spark, data_dir)
-    arrival_streams.stream_arrivals(events, store, target, checkpoint).awaitTermination()
+    open_store = partial(plans.Store.from_folder, spark, data_dir)
+    arrival_streams.stream_arrivals(events, open_store, target, checkpoint).awaitTermination()
     stored = {name: target.dataset_table(name).read() for name in Snapshots._fields}
     return union_all(
         rows.select(F.lit(name).alias("table_name"), "dataset", F.col(name).alias("id"), "edition")

@@ -1,5 +1,7 @@
 """Load snapshots as their put events come in, and monitor those events."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,16 +31,17 @@ def _tally_table(target: Target) -> KeyedTable:
 
 
 def stream_arrivals(
-    events: DataFrame, store: Store, target: Target, checkpoint: str, every: str | None = None
+    events: DataFrame, open_store: Callable[[], Store], target: Target, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the served tables current, and record rejected and failed events in ``arrival_failure``.
 
-    There is no watermark: an event that is late, repeated or replayed loses against the one that
-    was last applied to its dataset, however old it is.
+    The store is opened anew for each batch, so that snapshots and specifications that have landed
+    since the start are seen. There is no watermark: an event that is late, repeated or replayed loses
+    against the one that was last applied to its dataset, however old it is.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        failure_table(target).put(run_arrivals(batch, store, target).failures, batch_id)
+        failure_table(target).put(run_arrivals(batch, open_store(), target).failures, batch_id)
 
     return start_batches(events, load, checkpoint, every)
 

@@ -1,6 +1,8 @@
 """Each stream gets its input in three files, with a restart between files and one batch delivered twice."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from placelake.plans.arrivals import Store
 from placelake.queries import expand_sql, expected_sql
 from placelake.sources.parquet import read_catalogue, read_table, stream_table
 from placelake.streaming import arrivals, collection, facts
-from tests.support import assert_matches_sql
+from tests.support import arrow_input, assert_matches_sql, entity, rows_of, specified, write_inputs
 
 
 @pytest.fixture
@@ -49,7 +51,7 @@ def run_with_restarts(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_arrivals(spark, target, awkward_dir, run_with_restarts):
-    store = Store.from_folder(spark, awkward_dir)
+    store = partial(Store.from_folder, spark, awkward_dir)
     run_with_restarts(
         "arrival_event", lambda events, checkpoint: arrivals.stream_arrivals(events, store, target, checkpoint)
     )
@@ -63,6 +65,27 @@ def test_arrivals(spark, target, awkward_dir, run_with_restarts):
     assert_matches_sql(target.swapped_table("dataset").read(), awkward_dir, expected_sql("dataset_catalogue"))
 
 
+def test_an_edition_that_lands_while_the_stream_runs_is_loaded(spark, target, tmp_path):
+    inputs, notices = tmp_path / "inputs", tmp_path / "arrival_event.parquet"
+    for folder in (inputs, notices):
+        folder.mkdir()
+    events, store = stream_table(spark, str(tmp_path), "arrival_event"), partial(Store.from_folder, spark, str(inputs))
+    stream = arrivals.stream_arrivals(events, store, target, str(tmp_path / "checkpoint"), every="200 milliseconds")
+    try:
+        for edition in (1, 2):
+            write_inputs(inputs, snapshot_entity=[entity("oak", edition, 7)], spec_dataset=specified("oak"))
+            event = {"event_id": edition, "event_time": datetime(2024, 1, edition, tzinfo=UTC), "edition": edition}
+            event |= {
+                "object_arn": "arn:aws:s3:::b/oak.db", "entity_extract": "complete", "old_entity_extract": "complete"
+            }
+            pq.write_table(arrow_input("arrival_event", [event]), notices / "_unfinished")
+            (notices / "_unfinished").rename(notices / f"{edition}.parquet")
+            stream.processAllAvailable()
+            assert rows_of(target.entity.read(), "entity", "edition") == [(7, edition)]
+    finally:
+        stream.stop()
+
+
 def test_arrival_counts(spark, target, awkward_dir, run_with_restarts):
     specification = read_table(spark, awkward_dir, "spec_dataset")
     run_with_restarts(
