@@ -28,10 +28,13 @@ def filter_own_dataset(entities: DataFrame) -> DataFrame:
     return entities.where(claims_own_dataset())
 
 
-def latest_editions(rows: DataFrame) -> DataFrame:
-    """The rows of each snapshot's highest edition."""
+def latest_editions(rows: DataFrame, max_listed: int = 1000) -> DataFrame:
+    """The rows of each snapshot's highest edition, by a filter that reaches the scan unless snapshots are many."""
     highest = rows.groupBy("snapshot").agg(F.max("edition").alias("edition"))
-    return rows.join(broadcast_if_small(highest), EDITION_KEY, "left_semi")
+    listed = highest.limit(max_listed + 1).collect()
+    if len(listed) > max_listed:
+        return rows.join(broadcast_if_small(highest), EDITION_KEY, "left_semi")
+    return rows.where(in_editions(dict(listed)))
 
 
 def current_rows(entities: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from placelake.operators.editions import in_editions
+from placelake.operators.editions import in_editions, latest_editions
 from placelake.operators.upsert import drop_superseded
 from placelake.queries import catalogue, entities, geometry
 from placelake.runtime import (
@@ -21,7 +21,7 @@ from placelake.runtime import (
 )
 from placelake.sources.files import mounted_path
 from placelake.sources.parquet import read_table
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture
@@ -53,6 +53,12 @@ def test_choosing_current_rows_does_not_shuffle_the_entities(large_scale, sample
     assert "Exchange hashpartitioning" not in executed_plan(entities.current_entities(large_scale, sample_dir))
 
 
+def test_many_snapshots_are_joined_rather_than_listed(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "snapshot_entity")
+    joined = latest_editions(rows, max_listed=2)
+    assert "LeftSemi" in executed_plan(joined) and rows_of(joined) == rows_of(latest_editions(rows))
+
+
 def test_chosen_editions_and_columns_reach_the_scan(spark, sample_dir):
     rows = read_table(spark, sample_dir, "snapshot_entity").where(in_editions({"oak": 1, "elm": 2, "ash": None}))
     plan = executed_plan(rows.select("entity"))
