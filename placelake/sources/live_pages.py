@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
-from itertools import count
+from itertools import batched, count
 from urllib.parse import urljoin, urlsplit
 from urllib.request import urlopen
 
@@ -19,6 +19,7 @@ from placelake.runtime import stage, union_all
 from placelake.schemas import table_schema
 from placelake.sources.paged_json import describe_pages
 
+_PAGES_AT_ONCE = 32
 _FETCHED = table_schema(["dataset", "start_url", "page_no", "url", "body"], page_no=IntegerType())
 
 
@@ -60,10 +61,9 @@ class PagedService:
     def fetch(self, cursors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Follow each cursor for up to ``pages_per_step`` pages."""
         schema = to_arrow_schema(_FETCHED)
-        for batch in cursors:
-            for cursor in batch.to_pylist():
-                for page in self._follow(**cursor):
-                    yield pa.record_batch([[value] for value in page], schema)
+        pages = (page for batch in cursors for cursor in batch.to_pylist() for page in self._follow(**cursor))
+        for portion in batched(pages, _PAGES_AT_ONCE):
+            yield pa.record_batch(list(zip(*portion)), schema)
 
 
 def fetch_pages(service: PagedService, datasets: DataFrame, handle: Callable[[DataFrame], None]) -> DataFrame:

@@ -34,23 +34,35 @@ class ExtractFile(NamedTuple):
     def columns(self) -> list[str]:
         return next(csv.reader([self.header_line], delimiter=DIALECT["sep"]))
 
-
-def _peek(path: str) -> dict:
+    @property
+    def lossless_options(self) -> dict[str, str]:
+        """Reader options for this file. Left to their defaults, the last three lose line ends, NULs and ``''``."""
+        return {
+            "multiLine": "true",
+            "mode": "FAILFAST",
+            "lineSep": "\r\n" if self.header_line.endswith("\r\n") else "\n",
+            "charToEscapeQuoteEscaping": '"',
+            "nullValue": uuid.uuid4().hex,
+        }
+
+
+def peek(path: str) -> ExtractFile:
+    """Read no further than a file's header line."""
     filesystem, inner = open_filesystem(path)
     with filesystem.open_input_stream(inner) as stream:
         line, line_end, rest = stream.read(_MAX_HEADER_BYTES).partition(b"\n")
-    return ExtractFile(path, (line + line_end).decode("utf-8-sig", "replace"), bool(rest.strip(b"\r\n")))._asdict()
+    return ExtractFile(path, (line + line_end).decode("utf-8-sig", "replace"), bool(rest.strip(b"\r\n")))
 
 
 def find_extract_files(spark: SparkSession, path: str) -> list[ExtractFile]:
     """List the files at a path and fetch their header lines, in parallel. Rows are not read."""
 
     @F.arrow_udf("path string, header_line string, has_rows boolean")
-    def peek(paths: pa.Array) -> pa.Array:
-        return pa.array(map(_peek, paths.to_pylist()))
+    def peek_all(paths: pa.Array) -> pa.Array:
+        return pa.array([peek(name)._asdict() for name in paths.to_pylist()])
 
     listed = local_table(spark, [(name,) for name in list_data_files(path)], table_schema(["path"]))
-    return [ExtractFile(*found) for (found,) in listed.select(peek("path")).collect()]
+    return [ExtractFile(*found) for (found,) in listed.select(peek_all("path")).collect()]
 
 
 def extract_state(files: Sequence[ExtractFile]) -> str | None:
@@ -80,13 +92,8 @@ def read_extract_files(
         reader = spark.read.schema(table_schema([*group[0].columns, *keys], edition=IntegerType())).options(
             **DIALECT,
             **({"basePath": editions_root} if editions_root else {}),
-            multiLine=True,
-            mode="FAILFAST",
+            **group[0].lossless_options,
             unescapedQuoteHandling="RAISE_ERROR",
-            # Left to their defaults, these three lose line ends within fields, NUL characters and ''.
-            lineSep="\r\n" if group[0].header_line.endswith("\r\n") else "\n",
-            charToEscapeQuoteEscaping='"',
-            nullValue=uuid.uuid4().hex,
         )
         return bind_by_name(reader.csv([escape_glob(file.path) for file in group]), table_schema(columns), keys)
 

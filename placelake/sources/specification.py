@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelake.sources.files import escape_glob
+from placelake.sources.files import escape_glob, list_data_files
+from placelake.sources.pipe_csv import peek
 
 _COLUMNS = ["dataset", "collection"]
 
 
 def scan_specification(spark: SparkSession, folder: str) -> DataFrame:
     """``dataset`` and ``collection`` from the folder's ``dataset.csv``, bound by header; other columns are ignored."""
-    reader = spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST")
-    rows = reader.csv(f"{escape_glob(folder)}/dataset.csv")
+    path = f"{folder}/dataset.csv"
+    if not (files := list_data_files(path)):
+        raise FileNotFoundError(f"no specification at {path}")
+    rows = spark.read.options(header=True, escape='"', **peek(files[0]).lossless_options).csv(escape_glob(path))
     if missing := [name for name in _COLUMNS if name not in rows.columns]:
         raise ValueError(f"the specification in {folder} lacks {' and '.join(missing)}")
-    return rows.select(_COLUMNS).fillna("", ["dataset"])
+    return rows.select(_COLUMNS).dropna(subset="dataset")

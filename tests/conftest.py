@@ -15,8 +15,7 @@ def spark(tmp_path_factory):
         session_builder("placelake-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny jobs finish sooner without the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -87,12 +87,14 @@ def test_a_rerun_replaces_the_same_editions_extracts_only(spark, tmp_path):
 
 
 def test_the_specification_is_read_by_column_name(spark, tmp_path):
-    written(tmp_path, 'text,collection,dataset\r\n"a ""b"",\r\nc",trees,oak\r\n,,elm\r\n, ,ash\r\n', "dataset.csv")
-    assert rows_of(scan_specification(spark, str(tmp_path))) == [("ash", " "), ("elm", None), ("oak", "trees")]
+    written(
+        tmp_path, 'text,collection,dataset\r\n"a ""b"",\r\nc","tall\r\ntrees",oak\r\n,,elm\r\n, ,ash\r\n', "dataset.csv"
+    )
+    assert rows_of(scan_specification(spark, str(tmp_path))) == [("ash", " "), ("elm", None), ("oak", "tall\r\ntrees")]
 
 
 def test_a_specification_without_its_file_or_columns_fails(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         scan_specification(spark, str(tmp_path))
     written(tmp_path, "dataset\noak\n", "dataset.csv")
     with pytest.raises(ValueError, match="lacks collection"):
