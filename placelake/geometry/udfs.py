@@ -68,7 +68,8 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     batch, dimension = Batch.of_shapes(shapes), dimensions.to_numpy()
     polygonal, edges = dimension == 2, batch.edges()
     has_zero_length_path = batch.mark(np.delete(batch.path_shape, edges.path)) & (dimension > 0)
-    edges = edges.take(~(polygonal[edges.shape] & in_star_shaped_ring(edges)))
+    plainly_valid = (polygonal & ~has_zero_length_path)[edges.shape] & in_star_shaped_ring(edges)
+    edges = edges.take(~plainly_valid)
     contacts = find_contacts(edges)
     simple = _is_simple(batch, dimension, edges, contacts)
     rings_cross = batch.mark(edges.shape[contacts.edge[contacts.kind != TOUCH]])

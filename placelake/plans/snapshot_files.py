@@ -29,8 +29,9 @@ from placelake.sources.pipe_csv import extract_state, find_extract_files, read_e
 from placelake.sources.specification import scan_specification
 from placelake.sources.sqlite import count_sqlite_rows, scan_sqlite, snapshot_of
 
+Edition = tuple[str, int]
 # For each snapshot and edition, the number of rows in each source table; None if it cannot be read.
-SourceCounts = Mapping[tuple[str, int], Mapping[str, int | None]]
+SourceCounts = Mapping[Edition, Mapping[str, int | None]]
 
 _EXPORTS = {
     "entity": (schemas.ENTITY_COLUMNS, extract_entity),
@@ -64,6 +65,18 @@ def export_snapshot_files(spark: SparkSession, paths: Collection[str], folder: s
     return dict(counts)
 
 
+def _read_extracts(
+    spark: SparkSession, folder: str, table: str, editions: Collection[Edition]
+) -> tuple[DataFrame, dict[Edition, str | None]]:
+    """One table's rows in the extracts of the given editions, and how each edition's export came out."""
+    root, files = extract_path(folder, table), defaultdict(list)
+    for file in find_extract_files(spark, root):
+        files[edition_of_extract(file.path)].append(file)
+    wanted = [file for edition in editions for file in files[edition]]
+    states = {edition: extract_state(files[edition]) for edition in editions}
+    return read_extract_files(spark, wanted, _EXTRACT_COLUMNS[table], root), states
+
+
 def load_dataset_extracts(
     folder: str, source_counts: SourceCounts, target: Target, complex_datasets: Collection[str] = COMPLEX_DATASETS
 ) -> DataFrame:
@@ -72,17 +85,14 @@ def load_dataset_extracts(
     The counts tell an empty dataset from a failed export. An extract that has rows, but fewer than
     its source, was cut short and counts as missing. A failed snapshot does not stop the others.
     """
-    spark, rows, manifest = target.spark, {}, {key: [*key] for key in source_counts}
-    for table, columns in _EXTRACT_COLUMNS.items():
-        root, files = extract_path(folder, table), defaultdict(list)
-        for file in find_extract_files(spark, root):
-            files[edition_of_extract(file.path)].append(file)
-        for key, entry in manifest.items():
-            entry += [extract_state(files[key]), source_counts[key][table]]
-        rows[table] = read_extract_files(spark, [file for key in manifest for file in files[key]], columns, root)
-    snapshots = Snapshots(**rows)
-
-    requests = with_edition_counts(local_table(spark, manifest.values(), _MANIFEST), check_editions(snapshots))
+    entities, entity_states = _read_extracts(target.spark, folder, "entity", source_counts)
+    retired, retired_states = _read_extracts(target.spark, folder, "old_entity", source_counts)
+    snapshots = Snapshots(entities, retired)
+    manifest = [
+        (*edition, entity_states[edition], rows["entity"], retired_states[edition], rows["old_entity"])
+        for edition, rows in source_counts.items()
+    ]
+    requests = with_edition_counts(local_table(target.spark, manifest, _MANIFEST), check_editions(snapshots))
     for table in _EXTRACT_COLUMNS:
         state, found, expected = (F.col(f"{table}_{name}") for name in ("extract", "rows", "expected"))
         whole = F.when((state != COMPLETE) | (found >= expected), state)

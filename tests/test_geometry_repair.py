@@ -76,6 +76,7 @@ KNOWN_SHAPES = {
     "POLYGON((0 0,4 0,2 2,6 2,4 0,8 0,8 8,0 8,0 0))": (False, False, "POLYGON", None),
     "POLYGON((0 0,4 0,2 0,0 0))": (False, False, "COLLAPSED", None),
     "POLYGON((1 1,1 1,1 1,1 1))": (False, True, "COLLAPSED", None),
+    "MULTIPOLYGON(((0 0,4 0,4 4,0 0)),((9 9,9 9,9 9,9 9)))": (False, True, "MULTIPOLYGON", 8),
     "LINESTRING(0 0,4 4,4 0,0 4)": (True, False, "LINESTRING", 0),
     "LINESTRING(1 1,1 1)": (False, True, "LINESTRING", None),
     "MULTIPOLYGON(EMPTY,((0 0,4 0,4 4,0 0)))": (True, True, "MULTIPOLYGON", 8),
@@ -145,6 +146,13 @@ def test_repair_gives_the_exact_even_odd_region_as_a_valid_multipolygon(spark, s
     assert rows_of(again.select("needs_repair", "repair").distinct()) == [(False, None)]
 
 
+def test_every_polygon_has_its_exact_area_and_collapses_only_without_one(spark):
+    rng = random.Random(6)
+    for row in in_order(audit_geometry(geometry_frame(spark, [grid_polygon(rng) for _ in range(1000)]))):
+        area = exact.even_odd_area(exact.rings_of(row.geometry))
+        assert (row.area, row.repaired_type == "COLLAPSED") == (pytest.approx(area), area == 0), row.geometry
+
+
 def test_nearly_parallel_edges_are_repaired_too(spark):
     rng, read = random.Random(4), jts_reader(spark)
     texts = [nearly_degenerate_polygon(rng) for _ in range(1500)]
