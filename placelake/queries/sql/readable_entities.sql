@@ -20,6 +20,7 @@ SELECT * EXCLUDE (skeleton, paths),
                || '|MULTILINESTRING\((e|\(p(,p)+\))(,(e|\(p(,p)+\)))*\)'
                || '|POLYGON\(\(p(,p){3,}\)(,\(p(,p){3,}\))*\)'
                || '|MULTIPOLYGON\((e|\(\(p(,p){3,}\)(,\(p(,p){3,}\))*\))(,(e|\(\(p(,p){3,}\)(,\(p(,p){3,}\))*\)))*\)')
+           AND regexp_matches(upper(geometry), '^\s*(MULTI)?(POINT|LINESTRING|POLYGON)')
            AND len([n FOR n IN flatten(paths) IF n IS NULL OR NOT isfinite(n)]) = 0
            AND (skeleton NOT LIKE '%POLYGON%' OR len([ring FOR ring IN paths IF ring[:2] <> ring[-2:]]) = 0),
            false) AS geometry_readable

@@ -3,8 +3,10 @@ import re
 
 import pytest
 
-from placelake.geometry.repair import audit_geometry, ingest_geometry, repair_geometry
+from placelake.geometry.repair import audit_geometry, ingest_geometry, parse_geometry, repair_geometry
+from placelake.queries import expand_sql
 from placelake.queries import geometry as queries
+from placelake.sources.parquet import read_table
 from tests import exact_geometry as exact
 from tests.shapes import (
     geometry_frame,
@@ -14,7 +16,7 @@ from tests.shapes import (
     nearly_degenerate_polygon,
     without_repeats,
 )
-from tests.support import BOW_TIE, SQUARE, rows_of, run_sql
+from tests.support import BOW_TIE, SQUARE, assert_matches_sql, entity, rows_of, run_sql, write_inputs
 
 READABLE = {
     "POINT(1 2)": ("POINT", 1),
@@ -103,6 +105,27 @@ def test_missing_and_unreadable_text_is_told_apart(spark):
     assert {(row.geometry_type, row.points, row.wkb) for row in ingested} == {(None, None, None)}
 
 
+def test_mutated_text_is_judged_as_sql_judges_it_and_parsed_number_for_number(spark, tmp_path):
+    # Made up for the test: readable WKT with random characters dropped, added or swapped.
+    rng, rows = random.Random(7), []
+    for number in range(20_000):
+        text = rng.choice([*READABLE, *filter(None, KNOWN_SHAPES)])
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice([*"   \t\n,()-+.0e", "", "EMPTY"]) + text[at + rng.randint(0, 1) :]
+        rows.append(entity("oak", 1, number, geometry=text))
+    data_dir = write_inputs(tmp_path, snapshot_entity=rows)
+    parsed = parse_geometry(read_table(spark, data_dir, "snapshot_entity")).dropna(subset="geometry_type")
+    readable = expand_sql("SELECT geometry FROM {{readable_entities}} WHERE geometry_readable")
+    assert_matches_sql(parsed.select("geometry"), data_dir, readable)
+    for text, shape in parsed.select("geometry", "shape").collect():
+        paths = [re.findall(r"[-+.\d][^\s,]*", stretch) for stretch in re.split("[()]", text)]
+        found = [repr(value) for part in shape for path in part for value in path]
+        assert found == [repr(float(value)) for path in paths for value in path], text
+        if "POLYGON" in text.upper():
+            assert [len(ring) for part in shape for ring in part] == [len(path) for path in paths if path], text
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     ring = ",".join(f"{i} {i * i % 97}.25" for i in range(200_000))
     texts = [f"POLYGON(({ring},0 0.25))", f"POLYGON(({ring},0 0.26))"]
