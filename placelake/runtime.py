@@ -21,13 +21,26 @@ _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """A partition count for layouts that outlive the job, such as buckets and stream state.
+
+    A cluster may have few cores while it starts, so there it is at least the number of shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="placelake-"))
     return context.getCheckpointDir()

@@ -8,22 +8,22 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from placelake import schemas
-from placelake.runtime import scratch_folder
+from placelake.runtime import lasting_partitions, scratch_folder
 from placelake.sinks.tables import DatasetTable, KeyedTable, SwappedTable
 
 
 class Target:
     """Where the jobs write. Tables are created when they are first written.
 
-    ``buckets`` is the number of hash buckets of upserted tables, by default one for each core; aim
-    for a gigabyte or two in each.
+    ``buckets`` is the number of hash buckets of upserted tables; aim for a gigabyte or two in each.
+    A table adopts a new number when it is next compacted.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None, buckets: int | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"{database!r} is not a plain database name")
         self.spark, self.database = spark, database.lower()
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or lasting_partitions(spark)
         place = " LOCATION '{}'".format(re.sub(r"['\\]", r"\\\g<0>", location)) if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{place}")
         self.entity = self.dataset_table("entity")

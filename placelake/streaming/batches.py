@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from placelake.runtime import session_settings, short_lived_scratch
+from placelake.runtime import lasting_partitions, session_settings, short_lived_scratch
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -16,8 +16,7 @@ def start_batches(
     """Run at the interval ``every``, such as ``"1 minute"``, or without one until the available input is used up.
 
     A batch may be handed over again after a restart, so ``handle`` must be idempotent. Unless the
-    session says otherwise, state is kept in RocksDB, where executor memory does not limit it, and in
-    one partition for each core.
+    session says otherwise, state is kept in RocksDB, where executor memory does not limit it.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +26,7 @@ def start_batches(
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(lasting_partitions(stream.sparkSession)),
     }
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy).trigger(**trigger)
