@@ -160,11 +160,11 @@ class SwappedTable(_CatalogTable):
 
 
 class KeyedTable(_CatalogTable):
-    """A table that is upserted by key, at a cost that follows the batch and not the table.
+    """A table that is upserted by key without being rewritten for every batch.
 
     Each batch (see :mod:`placelake.operators.upsert`) is appended to ``<table>_changes``, and the
-    table is a view of the winners. The changes are bucketed by key, so neither reading nor the periodic
-    compaction shuffles them.
+    table is a view of the winners. The changes are bucketed by key, so reading shuffles nothing.
+    Nor does compaction, which rewrites the table once there are ``files_per_bucket`` files in each bucket.
     """
 
     def __init__(

@@ -1,7 +1,8 @@
 """Load snapshots as their put events come in, and monitor those events."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +47,12 @@ def stream_arrivals(
     return start_batches(events, load, checkpoint, every)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication does not combine before its shuffle, so a flood of one event would reach one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def stream_arrival_counts(
     events: DataFrame, specification: DataFrame, target: Target, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -56,7 +63,8 @@ def stream_arrival_counts(
     dated = route_arrivals(events, specification).withColumn("day", utc_day("event_time"))
     routed = dated.select("event_id", *_TALLY_KEY)
     deliveries = routed.withColumn("is_event", F.lit(False))
-    first_deliveries = routed.dropDuplicates(["event_id"]).withColumn("is_event", F.lit(True))
+    thinned = routed.mapInArrow(_drop_nearby_copies, routed.schema.toNullable())
+    first_deliveries = thinned.dropDuplicates(["event_id"]).withColumn("is_event", F.lit(True))
     totals = (
         deliveries.unionByName(first_deliveries)
         .groupBy(_TALLY_KEY)

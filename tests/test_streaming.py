@@ -95,6 +95,17 @@ def test_arrival_counts(spark, target, awkward_dir, run_with_restarts):
     assert_matches_sql(arrivals.arrival_counts(target), awkward_dir, expected_sql("stream_arrival_counts"))
 
 
+def test_a_flood_of_one_event_is_thinned_before_it_reaches_the_state(spark, target, tmp_path):
+    event = {"event_id": 1, "event_time": datetime(2024, 1, 1, tzinfo=UTC)}
+    inputs = write_inputs(tmp_path, arrival_event=[event] * 50_000)
+    events, specification = stream_table(spark, inputs, "arrival_event"), read_table(spark, inputs, "spec_dataset")
+    stream = arrivals.stream_arrival_counts(events, specification, target, str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+    assert rows_of(arrivals.arrival_counts(target), "deliveries", "events") == [(50_000, 1)]
+    (dedupe,) = [state for state in stream.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_fact_upserts(target, awkward_dir, run_with_restarts):
     run_with_restarts("fact_page", lambda pages, checkpoint: facts.stream_fact_upserts(pages, target, checkpoint))
     assert_matches_sql(facts.fetched_fact_table(target).read(), awkward_dir, expected_sql("stream_fact_upserts"))
