@@ -27,7 +27,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _fold_periodic(text: np.ndarray, start: np.ndarray, end: np.ndarray, is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fold_periodic(
+    text: np.ndarray, start: np.ndarray, end: np.ndarray, is_new: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Which stretches to keep, and for the first of a run of equal ones, where that run ends (else 0).
 
     Periodic text, such as a long rule of dashes, has one anchor for every period. ``is_new`` is only a guess from

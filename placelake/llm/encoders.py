@@ -40,7 +40,9 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     after_ink = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     after_letter = (last >= ord("a")) & (last <= ord("z"))
-    starts = after_ink & ((here == ord(" ")) | (here == ord("\n"))) | after_letter & ((here == ord(",")) | (here == ord(".")))
+    starts = after_ink & ((here == ord(" ")) | (here == ord("\n"))) | after_letter & (
+        (here == ord(",")) | (here == ord("."))
+    )
     starts[offsets] = True
     return np.flatnonzero(starts)
 
@@ -91,10 +93,14 @@ class LibraryEncoder:
         self._json = json.dumps(settings)
         self.lookahead = len("'ll") + max((len(token["content"]) for token in added), default=0)
         self.splits_locally = (
-            (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+            (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == (
+                "ByteLevel", True, False
+            )
             and not settings.get("normalizer")
             and not settings["model"].get("dropout")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s,.]", t["content"]) for t in added)
+            and not any(
+                t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s,.]", t["content"]) for t in added
+            )
         )
 
     @cached_property
@@ -112,7 +118,9 @@ class LibraryEncoder:
         return WordCache(self._encode_each)
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
+        return pa.array(
+            [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS
+        )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids that the library gives for each whole text."""

@@ -21,12 +21,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body div main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
-    "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
-    "h5 h6 header hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
+    "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
-_FURNITURE_ELEMENTS = frozenset("aside audio button canvas dialog footer form header label menu nav select svg video".split())
+_FURNITURE_ELEMENTS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav select svg video".split()
+)
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
@@ -140,7 +142,9 @@ def _find_core(elements: list[Element]) -> Element | None:
     for element, words in zip(elements, own_text):
         # A form or a "sidebar-layout" around the headline and most of the page only wraps it.
         wraps_page = element.has_headline and 2 * element.words > root.words
-        element.is_furniture = element is not root and (element.parent.is_furniture or element.is_furniture and not wraps_page)
+        element.is_furniture = element is not root and (
+            element.parent.is_furniture or element.is_furniture and not wraps_page
+        )
         around = container[element] = element if element.name in _CONTAINERS else container[element.parent]
         if words and not element.is_furniture:
             scores[around] += words
@@ -161,7 +165,9 @@ def tokenize(html: str) -> list[Token]:
             element.zone = CORE
         elif element.is_furniture:
             element.zone = INSET if outer in (CORE, INNER, DEEP, INSET) else FURNITURE
-        elif element.block is element and element.name not in ("p", "h1") and 3 * element.link_words > 2 * element.words:
+        elif (
+            element.block is element and element.name not in ("p", "h1") and 3 * element.link_words > 2 * element.words
+        ):
             element.zone = LINKS
         elif element.name in _CONTAINERS and outer in (CORE, INNER):
             element.zone = DEEP if outer == INNER else REST if core.name == "body" else INNER

@@ -23,7 +23,15 @@ from placelake.llm.frames import bounded_sample, valid_text
 Weights = Mapping[tuple[str, str], float]
 
 # The chance of being content that each zone starts from, and how many labelled tokens that belief is worth.
-_PRIOR = {page.CORE: 0.97, page.INNER: 0.8, page.INSET: 0.6, page.DEEP: 0.3, page.REST: 0.05, page.LINKS: 0.05, page.FURNITURE: 0.005}
+_PRIOR = {
+    page.CORE: 0.97,
+    page.INNER: 0.8,
+    page.INSET: 0.6,
+    page.DEEP: 0.3,
+    page.REST: 0.05,
+    page.LINKS: 0.05,
+    page.FURNITURE: 0.005,
+}
 _PRIOR_OF_LOOSE_HEADLINE = 0.9
 _PRIOR_TOKENS = 200
 _LINE_BREAK = re.compile(r"</?br\b", re.IGNORECASE)
@@ -39,7 +47,9 @@ def weights_from_counts(counts: Mapping[tuple[str, str], tuple[int, int]]) -> We
             prior = _PRIOR_OF_LOOSE_HEADLINE if (zone, kind) == (page.REST, page.HEADLINE_WORDS) else _PRIOR[zone]
             content, total = counts.get((zone, kind), (0, 0))
             chance = (content + prior * _PRIOR_TOKENS) / (total + _PRIOR_TOKENS)
-            weights[zone, kind] = math.log(chance) if kind in (page.BLOCK_TAG, page.INLINE_TAG) else -math.log1p(-chance)
+            weights[zone, kind] = (
+                math.log(chance) if kind in (page.BLOCK_TAG, page.INLINE_TAG) else -math.log1p(-chance)
+            )
     return weights
 
 
@@ -64,21 +74,25 @@ def fit_weights(labelled: DataFrame) -> Weights:
                     total[token.element.zone, token.kind] += token.count
                     content[token.element.zone, token.kind] += token.count * (start <= token.start < end)
         if total:
-            yield pa.RecordBatch.from_pylist([{"zone": z, "kind": k, "content": content[z, k], "total": n} for (z, k), n in total.items()])
+            yield pa.RecordBatch.from_pylist(
+                [{"zone": z, "kind": k, "content": content[z, k], "total": n} for (z, k), n in total.items()]
+            )
 
     limit_batch_bytes(labelled.sparkSession)
     usable = labelled.select(valid_text("html").alias("html"), "content_start", "content_end").dropna()
-    counts = usable.mapInArrow(count_tokens, "zone string, kind string, content long, total long").groupBy("zone", "kind").sum()
+    counts = usable.mapInArrow(count_tokens, "zone string, kind string, content long, total long").groupBy(
+        "zone", "kind"
+    ).sum()
     return weights_from_counts({(zone, kind): (content, total) for zone, kind, content, total in counts.collect()})
 
 
 def fit_weights_on_sample(pages: DataFrame, max_pages: int = 2000) -> Weights:
-    """Learn from those that label themselves among a repeatable sample of at most ``max_pages`` of ``(page_id, html)``."""
+    """Learn from the self-labelled among a repeatable sample of at most ``max_pages`` rows ``(page_id, html)``."""
     return fit_weights(label_by_article_element(bounded_sample(pages.select("page_id", "html"), "page_id", max_pages)))
 
 
 def best_region(scores: Iterable[float]) -> slice:
-    """The run with the greatest sum: of equals the first to end, and then the shortest. Empty if no score is positive."""
+    """The run with the greatest sum: of equals the first to end, then the shortest. Empty if none is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         running += score

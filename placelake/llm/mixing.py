@@ -64,13 +64,17 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     scarcest_first = siblings.orderBy(capacity / weight, "node")
     # A node is exhausted if the budget would still do were all less scarce siblings served at its rate.
     weight_after = F.sum(weight).over(siblings) - F.sum(weight).over(scarcest_first)
-    nodes = nodes.withColumn("exhausted", F.sum(capacity).over(scarcest_first) + capacity / weight * weight_after <= budget)
+    nodes = nodes.withColumn(
+        "exhausted", F.sum(capacity).over(scarcest_first) + capacity / weight * weight_after <= budget
+    )
     nodes = nodes.withColumn("open_weight", F.sum(F.when(~exhausted, weight)).over(scarcest_first))
     # Rounding running totals rather than shares makes the shares add up exactly.
     left = budget - F.sum(F.when(exhausted, capacity).otherwise(0)).over(siblings)
     nodes = nodes.withColumn("given", F.round(left * (F.col("open_weight") / F.max("open_weight").over(siblings))))
     share = F.col("given") - F.coalesce(F.lag("given").over(scarcest_first), F.lit(0))
-    return nodes.select("node", F.when(exhausted, capacity).otherwise(F.least(share.cast("long"), capacity)).alias("budget"))
+    return nodes.select(
+        "node", F.when(exhausted, capacity).otherwise(F.least(share.cast("long"), capacity)).alias("budget")
+    )
 
 
 def allocate_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -107,11 +111,13 @@ def plan_mixture(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add to :func:`allocate_budgets` each leaf's ``whole_epochs`` and the ``last_position`` read in the one after.
 
     ``sizes`` has ``(leaf, doc_id, n_tokens)``. No leaf is ever sorted. Its n documents are summed in √n ranges of
-    position, and only the range in which the budget ends is put in order, so no task sees more than about √n rows of it.
+    position, and only the range in which the budget ends is put in order, so a task sees about √n of its rows.
     """
     budgets = allocate_budgets(sizes, recipe).selectExpr("*", "budget div tokens AS whole_epochs")
     budgets = stage(budgets, "budgets")
-    unfinished = budgets.selectExpr("leaf", "whole_epochs", "budget % tokens AS wanted", "ceil(sqrt(documents)) AS ranges")
+    unfinished = budgets.selectExpr(
+        "leaf", "whole_epochs", "budget % tokens AS wanted", "ceil(sqrt(documents)) AS ranges"
+    )
     placed = (
         join_skewed(sizes, unfinished.where("wanted > 0"), "leaf")
         .withColumn("position", recipe.position("whole_epochs"))

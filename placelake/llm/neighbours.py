@@ -56,7 +56,9 @@ class _Hits(NamedTuple):
     def by_query(self) -> pa.RecordBatch:
         firsts = np.flatnonzero(run_starts(self.query_id))
         pairs = pa.StructArray.from_arrays([self.stand_in, self.score], ["stand_in", "score"])
-        return pa.record_batch({"query_id": self.query_id[firsts], "hits": list_array(pairs, np.append(firsts, len(pairs)))})
+        return pa.record_batch(
+            {"query_id": self.query_id[firsts], "hits": list_array(pairs, np.append(firsts, len(pairs)))}
+        )
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -78,11 +80,13 @@ def _score(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, dimension:
     scores = np.zeros(len(rows))
     for of_queries, of_candidates in zip(asked.T.copy(), offered.T.copy()):
         scores += of_queries[rows] * of_candidates[columns]
-    return _Hits(queries["vec_id"].to_numpy()[rows], candidates["vec_id"].to_numpy()[columns], scores).best(count).by_query()
+    return _Hits(queries["vec_id"].to_numpy()[rows], candidates["vec_id"].to_numpy()[columns], scores).best(
+        count
+    ).by_query()
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` for the rows of ``(vec_id, embedding)`` that can take part; see :func:`nearest_neighbours`."""
+    """``(vec_id, vector)`` for the rows of ``(vec_id, embedding)`` that take part in :func:`nearest_neighbours`."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("vector"))
@@ -137,7 +141,9 @@ def _rank(index: PostingIndex, partial_hits: DataFrame, k: int) -> DataFrame:
     # Ties go to the smaller id, so later copies of a vector can never be among the k nearest.
     place = F.row_number().over(Window.partitionBy("stand_in").orderBy("vec_id"))
     first_copies = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    found = join_skewed(merged.select("query_id", F.inline("hits")), first_copies, "stand_in").where("vec_id != query_id")
+    found = (
+        join_skewed(merged.select("query_id", F.inline("hits")), first_copies, "stand_in").where("vec_id != query_id")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "stand_in").where(F.col("rank") <= k)
 
@@ -156,8 +162,12 @@ def calibrate_ratio(index: PostingIndex, queries: DataFrame, k: int, recall: flo
     """The least distance ratio at which 256 sampled queries would read that share of their true neighbours."""
     sample, graph = bounded_sample(queries, "vec_id", _CALIBRATION_QUERIES).toArrow(), index.graph.value
     lists = index.postings.select(F.col("vec_id").alias("stand_in"), "list_id")
-    truth = exact_neighbours(index, sample, k).join(lists, "stand_in").groupBy("query_id", "rank").agg(F.collect_list("list_id"))
-    distances = dict(zip(sample["vec_id"].to_pylist(), map(graph.distances, _matrix(sample["vector"], graph.dimension))))
+    truth = exact_neighbours(index, sample, k).join(lists, "stand_in").groupBy("query_id", "rank").agg(
+        F.collect_list("list_id")
+    )
+    distances = dict(
+        zip(sample["vec_id"].to_pylist(), map(graph.distances, _matrix(sample["vector"], graph.dimension)))
+    )
     needed = [distances[query][homes].min() / distances[query].min() for query, _, homes in truth.collect()]
     return float(np.quantile(needed or [1.0], recall, method="higher")) + 1e-9
 
@@ -171,7 +181,9 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_r
 
     @F.arrow_udf("array<long>")
     def select_lists(vectors: pa.Array) -> pa.Array:
-        return pa.array([graph.value.select(query, ratio) for query in _matrix(vectors, dimension)]).cast(pa.list_(pa.int64()))
+        return pa.array([graph.value.select(query, ratio) for query in _matrix(vectors, dimension)]).cast(
+            pa.list_(pa.int64())
+        )
 
     def score_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):
@@ -182,7 +194,9 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_r
         return rows.groupBy("list_id").agg(F.ceil(F.count("*") / cell_rows).alias(name))
 
     def in_cells(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        return join_skewed(rows, cuts, "list_id").select("list_id", shard.alias("shard"), block.alias("block"), "vec_id", "vector")
+        return join_skewed(rows, cuts, "list_id").select(
+            "list_id", shard.alias("shard"), block.alias("block"), "vec_id", "vector"
+        )
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(count))

@@ -118,14 +118,20 @@ def adaptive_thresholds(
     language_rule, quartiles = F.struct("lang", "rule").alias("language_rule"), F.struct(*wanted)
     own = quantiles.quantiles(sketches, ["lang", "source", "rule"], wanted)
     pooled = quantiles.quantiles(quantiles.merge(sketches, ["lang", "rule"]), ["lang", "rule"], wanted)
-    both = join_skewed(own.select("*", language_rule), pooled.select(language_rule, quartiles.alias("pooled")), "language_rule")
+    both = join_skewed(
+        own.select("*", language_rule), pooled.select(language_rule, quartiles.alias("pooled")), "language_rule"
+    )
     chosen = F.when(F.col("n") >= min_documents, quartiles).otherwise(F.col("pooled"))
 
     def setting(name: str) -> Column:
-        return F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))[F.col("rule")]
+        return (
+            F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))[F.col("rule")]
+        )
 
     margin = reach * F.greatest(chosen["upper"] - chosen["lower"], setting("min_spread"))
-    low, high = F.when(setting("too_low"), chosen["lower"] - margin), F.when(setting("too_high"), chosen["upper"] + margin)
+    low, high = F.when(setting("too_low"), chosen["lower"] - margin), F.when(
+        setting("too_high"), chosen["upper"] + margin
+    )
     return both.select("lang", "source", "rule", low.alias("low"), high.alias("high"))
 
 

@@ -30,9 +30,14 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """For each sketch, its number of values ``n`` and one named column for each wanted quantile."""
     buckets = Window.partitionBy(*keys)
-    ranked = sketches.withColumns({"reached": F.sum("n").over(buckets.orderBy("bucket")), "total": F.sum("n").over(buckets)})
+    ranked = sketches.withColumns(
+        {"reached": F.sum("n").over(buckets.orderBy("bucket")), "total": F.sum("n").over(buckets)}
+    )
     middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
     return ranked.groupBy(*keys).agg(
         F.sum("n").alias("n"),
-        *(F.min(F.when(F.col("reached") >= share * F.col("total"), middle)).alias(name) for name, share in wanted.items()),
+        *(
+            F.min(F.when(F.col("reached") >= share * F.col("total"), middle)).alias(name)
+            for name, share in wanted.items()
+        ),
     )

@@ -106,7 +106,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is longer than 512 tokens."""
     counted = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
     n_bytes = F.octet_length(text_or_empty()).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    )
 
 
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

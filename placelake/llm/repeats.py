@@ -59,7 +59,10 @@ def _match_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         reach_before, reach_after = np.zeros((2, count), np.int64)
         for before in range(max(window - common_after.max(), 0), common_before.max() + 1):
             # Neighbours in a suffix array that agree far enough form a class; equal windows share both classes.
-            classes = np.cumsum(common_after < window - before) * (count + 1) + np.cumsum(common_before < before)[mirrored_rank]
+            classes = (
+                np.cumsum(common_after < window - before) * (count + 1)
+                + np.cumsum(common_before < before)[mirrored_rank]
+            )
             by_class = np.argsort(classes, kind="stable")
             pairs = np.flatnonzero(np.diff(classes[by_class]) == 0)
             repeated = order[by_class[np.concatenate([pairs, pairs + 1])]]
@@ -80,9 +83,10 @@ def _thin_out(crowded: DataFrame, window: int, band: int) -> tuple[DataFrame, Da
     distinct = crowded.groupBy(same).agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
     distinct = stage(distinct, "distinct")
     copies = join_skewed(crowded, distinct.where("copies > 1").select(same), same, "left_semi")
-    bands = distinct.selectExpr(
-        *same, "first.*", f"explode(sequence((anchor + {window} - length(bytes)) div {band}, anchor div {band})) AS band"
-    ).selectExpr("*", f"anchor - band * {band} AS core", f"greatest(anchor - (band + 1) * {band} + 1, 0) AS skipped")
+    its_bands = f"sequence((anchor + {window} - length(bytes)) div {band}, anchor div {band})"
+    bands = distinct.selectExpr(*same, "first.*", f"explode({its_bands}) AS band").selectExpr(
+        "*", f"anchor - band * {band} AS core", f"greatest(anchor - (band + 1) * {band} + 1, 0) AS skipped"
+    )
     narrower = bands.selectExpr(
         "key",
         f"substring(bytes, skipped + 1, core - skipped + {window}) AS bytes",
@@ -103,7 +107,9 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
     """Possibly overlapping spans ``(key, start, end)`` that cover just the repeated windows of ``(key, text)``."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     located = texts.mapInArrow(
-        partial(_locate_stretches, window=window), f"{key}, group long, start long, length long, anchor long, periodic_length long"
+        partial(
+            _locate_stretches, window=window
+        ), f"{key}, group long, start long, length long, anchor long, periodic_length long"
     )
     located = stage(located, "anchors")
     spans = [located.where("periodic_length > 0").selectExpr("key", "start", "start + periodic_length AS end")]
@@ -168,7 +174,9 @@ def remove_repeats(
     rows, text = pack(docs, key=document_key()), text_or_empty("row.text").cast("binary")
     with releasing_shuffles(docs.sparkSession):
         spans = _repeated_spans(rows.select("key", text.alias("text")), min_bytes, max_group)
-        spans = stage(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+        spans = stage(
+            spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans"
+        )
 
     @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -176,4 +184,6 @@ def remove_repeats(
 
     is_cut = F.col("spans").isNotNull()
     cut = join_skewed(rows, spans, "key", "left").withColumn("cut", cut_out(F.when(is_cut, text), "spans"))
-    return unpack(cut, {"removed_spans": F.col("cut.spans"), "kept_bytes": F.when(is_cut, F.col("cut.kept")).otherwise(text)})
+    return unpack(
+        cut, {"removed_spans": F.col("cut.spans"), "kept_bytes": F.when(is_cut, F.col("cut.kept")).otherwise(text)}
+    )

@@ -54,7 +54,9 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return F.arrow_udf(fingerprints, "long")(text.cast("binary"))
 
 
-def trie_self_join(leaves: np.ndarray, is_root: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trie_self_join(
+    leaves: np.ndarray, is_root: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the index pairs of all leaves of the same trie that differ in at most ``max_distance`` bits.
 
     ``leaves`` holds the sorted, distinct fingerprints of several tries, and ``is_root`` marks the first of each. A node
@@ -79,7 +81,9 @@ def trie_self_join(leaves: np.ndarray, is_root: np.ndarray, max_distance: int) -
         depth, with_own, a, b, errors = pending.pop()
         while depth < _BITS and (with_own or len(a)):
             while len(a) > _PAIRS_AT_ONCE:
-                (a, later_a), (b, later_b), (errors, later_errors) = (np.array_split(part, 2) for part in (a, b, errors))
+                (a, later_a), (b, later_b), (errors, later_errors) = (
+                    np.array_split(part, 2) for part in (a, b, errors)
+                )
                 pending.append((depth, False, later_a, later_b, later_errors))
             a, b, errors = with_second_children(depth, a, b, errors)
             b, a, errors = with_second_children(depth, b, a, errors)
@@ -155,7 +159,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
         nulls_last = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
         distinct = stage(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("leader")), "distinct")
         linked = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    components = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    components = distinct.join(linked, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
     return rows, components.drop("leader"), components.groupBy("component").agg(F.min("leader").alias("leader"))
 
 

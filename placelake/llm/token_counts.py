@@ -74,7 +74,9 @@ def count_spliced(encoder: LibraryEncoder, text: str, chunk_chars: int, overlap_
     return Count(tokens_before_chunk + len(left.tokens), chunks, widenings)
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 128) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap_chars: int = 128
+) -> DataFrame:
     """Add to each row the ``n_tokens`` that a ``tokenizers`` file gives for its whole ``text``, the ``n_chunks`` that
     took, and ``n_widenings``, the number of overlaps that proved too narrow.
 

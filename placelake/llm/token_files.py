@@ -44,7 +44,9 @@ class _Packer:
         ends = list_offsets(ids)[1:]
         bounds = self.n_tokens + np.append(0, ends + np.arange(1, len(ids) + 1))
         added = pa.StructArray.from_arrays([doc_ids, bounds[:-1], np.diff(bounds)], type=_DOCUMENT)
-        self.ids = np.concatenate([self.ids, np.insert(ids.flatten().to_numpy().astype(self.ids.dtype), ends, self.end_id)])
+        self.ids = np.concatenate(
+            [self.ids, np.insert(ids.flatten().to_numpy().astype(self.ids.dtype), ends, self.end_id)]
+        )
         self.documents = pa.concat_arrays([self.documents, added])
         self.n_documents, self.n_tokens = self.n_documents + len(ids), int(bounds[-1])
 
@@ -73,7 +75,12 @@ class _Packer:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, sequence_length: int = 2048, batch_sequences: int = 256
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    batch_sequences: int = 256,
 ) -> DataFrame:
     """Write the ids of each ``text``, followed by ``end_id``, in ascending ``doc_id`` order, and return the manifest.
 
@@ -101,7 +108,11 @@ def write_token_files(
         with filesystem.open_output_stream(f"{inner}/{name}") as sink, pa.ipc.new_file(sink, first.schema) as writer:
             for batch in chain([first], batches):
                 writer.write_batch(batch)
-        counts = {"n_documents": packer.n_documents, "n_tokens": packer.n_tokens, "n_sequences": packer.n_packed // sequence_length}
+        counts = {
+            "n_documents": packer.n_documents,
+            "n_tokens": packer.n_tokens,
+            "n_sequences": packer.n_packed // sequence_length,
+        }
         yield pa.RecordBatch.from_pylist([{"shard": np.int32(shard), "file": name, **counts, "start": 0}])
 
     limit_batch_bytes(spark)
@@ -151,7 +162,9 @@ class TokenShard:
             if count := len(bounds) - 1:
                 ids, *held = np.split(np.concatenate(held, dtype="<u4"), bounds[-1:])
                 columns = [unfinished.field("doc_id")[:count], start + bounds[:-1], np.diff(bounds)]
-                yield pa.record_batch([*columns, binary_array(ids, 4 * bounds)], ["doc_id", "start", "n_tokens", "id_bytes"])
+                yield pa.record_batch(
+                    [*columns, binary_array(ids, 4 * bounds)], ["doc_id", "start", "n_tokens", "id_bytes"]
+                )
                 unfinished, start = unfinished[count:], start + len(ids)
 
 

@@ -93,7 +93,9 @@ def _longest_rule(rules: Iterable[Rule], host: Column, path: Column) -> Column:
             raise ValueError(f"{rule} must either {ALLOW} or {BLOCK}")
         name = rule.host.lower()
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(rule.path)
-        choices.append(F.when(fits, F.struct(F.lit(name + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))))
+        choices.append(
+            F.when(fits, F.struct(F.lit(name + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        )
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
@@ -111,6 +113,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), vocabulary: Vocabul
     hits, rule = F.col("hits"), F.col("rule")
     several_soft = (hits["soft_hits"] > 1) & (hits["soft_weight"] >= vocabulary.threshold)
     by_words = F.when((hits["strict_hits"] > 0) | several_soft, BLOCK).otherwise(ALLOW)
-    results = {"host": F.col("host"), "path": F.col("path"), "rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_words)}
+    results = {
+        "host": F.col("host"),
+        "path": F.col("path"),
+        "rule": rule["name"],
+        "verdict": F.coalesce(rule["verdict"], by_words),
+    }
     ruled = parsed.withColumn("rule", _longest_rule(rules, F.col("host"), F.col("path")))
     return unpack(ruled, results | {name: hits[name] for name in ("strict_hits", "soft_hits", "soft_weight")})

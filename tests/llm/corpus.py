@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 # Made up to sit on the edges of splitting rules: odd white space, contractions, special strings, wide characters.
 AWKWARD_PIECES = [
-    " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00", "a", "the", "The",
-    "ing", "é", "e\u0301", "ß", "İ", "世界", "の", "я", "😀", "\U000323b0", "\u088f", "'", "'s", "'ll", "'r", "e", ",", ".", "...",
-    "1", "2024", "²", "#", "<|", "<|endoftext|>", "|>", "aaaa", "-" * 9,
+    " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00", "a", "the",
+    "The", "ing", "é", "e\u0301", "ß", "İ", "世界", "の", "я", "😀", "\U000323b0", "\u088f", "'", "'s", "'ll", "'r", "e",
+    ",", ".", "...", "1", "2024", "²", "#", "<|", "<|endoftext|>", "|>", "aaaa", "-" * 9,
 ]
 
 
@@ -29,7 +31,9 @@ def awkward_text(seed: int, pieces: int) -> str:
 def document_table(rows: list) -> pa.Table:
     """Documents from texts, numbered in order, or from dictionaries of the columns that matter."""
     given = [row if isinstance(row, dict) else {"text": row} for row in rows]
-    defaults = [{"doc_id": n, "lang": "en", "source": "web", "n_chars": len(row["text"] or "")} for n, row in enumerate(given)]
+    defaults = [
+        {"doc_id": n, "lang": "en", "source": "web", "n_chars": len(row["text"] or "")} for n, row in enumerate(given)
+    ]
     return pa.Table.from_pylist([default | row for default, row in zip(defaults, given)], DOCUMENTS)
 
 

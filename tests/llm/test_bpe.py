@@ -68,7 +68,9 @@ def test_characters_of_all_scripts_split_as_in_the_library():
 
 
 def test_very_long_pre_tokens():
-    assert_like_library([prose(1, 20_000).replace(" ", ""), "a" * 60_001, " " * 50_000 + "x", "=" * 33_333, "世界" * 9000])
+    assert_like_library(
+        [prose(1, 20_000).replace(" ", ""), "a" * 60_001, " " * 50_000 + "x", "=" * 33_333, "世界" * 9000]
+    )
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -77,7 +79,9 @@ def test_ranks_in_any_order(tmp_path, seed):
     draw = random.Random(seed)
     merges = list(dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(40)))
     codec = BytePairCodec(write_ranks(tmp_path / "ranks", [bytes([byte]) for byte in range(256)] + merges))
-    assert_like_library(["".join(draw.choices("ab", k=length % 50)) for length in range(300)], codec, library_for(codec))
+    assert_like_library(
+        ["".join(draw.choices("ab", k=length % 50)) for length in range(300)], codec, library_for(codec)
+    )
 
 
 def test_bad_vocabularies_and_ids_are_refused(tmp_path):
@@ -90,9 +94,13 @@ def test_bad_vocabularies_and_ids_are_refused(tmp_path):
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     texts = [None, "", "<|endoftext|>", "same", "same", awkward_text(1, 30_000)]
-    docs = documents(spark, texts).withColumns({name: F.lit(None).cast("long") for name in ("doc_id", "token_ids", "decoded")})
+    docs = documents(spark, texts).withColumns(
+        {name: F.lit(None).cast("long") for name in ("doc_id", "token_ids", "decoded")}
+    )
     found = decode_documents(encode_documents(docs, PATH), PATH).collect()
-    assert [(row.token_ids, row.decoded) for row in found] == [(LIBRARY.encode_ordinary(t or ""), (t or "").encode()) for t in texts]
+    assert [(row.token_ids, row.decoded) for row in found] == [
+        (LIBRARY.encode_ordinary(t or ""), (t or "").encode()) for t in texts
+    ]
     assert decode_documents(spark.createDataFrame([(None,)], "token_ids array<int>"), PATH).first().decoded == b""
     assert queries.round_trip_digests(documents(spark, [])).collect() == []
 

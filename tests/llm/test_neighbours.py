@@ -53,12 +53,17 @@ def test_only_boundary_vectors_are_replicated():
 
 
 def test_reading_every_list_in_small_cells_is_exact_with_ties_and_copies(spark):
-    vectors = np.random.default_rng(1).integers(1, 4, size=(300, 4)) * np.random.default_rng(2).choice([-1, 1], size=(300, 1))
+    vectors = (
+        np.random.default_rng(1).integers(1, 4, size=(300, 4)) * np.random.default_rng(2).choice([-1, 1], size=(300, 1))
+    )
     vectors[::3] = vectors[0]
     usable = neighbours.usable_vectors(spark.createDataFrame(list(enumerate(vectors.astype(float).tolist())), SCHEMA))
     index = neighbours.build_index(usable, list_size=20)
     assert index.members.count() == 300
-    assert rows_of(neighbours.search(index, usable.where("vec_id % 10 = 0"), 5, math.inf, cell_rows=9)) == brute_force(vectors, 10, 5)
+    assert (
+        rows_of(neighbours.search(index, usable.where("vec_id % 10 = 0"), 5, math.inf, cell_rows=9))
+        == brute_force(vectors, 10, 5)
+    )
 
 
 def test_recall_with_unequal_lengths_while_most_lists_are_skipped(spark):
@@ -73,7 +78,14 @@ def test_recall_with_unequal_lengths_while_most_lists_are_skipped(spark):
 
 def test_unusable_rows_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, -1.0, 5.0])]
+    rows = [
+        *enumerate(unusable, 10),
+        (None, [1.0, 1.0]),
+        (1, [1.0, 2.0]),
+        (1, [1.0, 2.0]),
+        (2, [3.0]),
+        (3, [-1.0, -1.0, 5.0]),
+    ]
     table = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit(0) for name in ("vector", "score", "rank")})
     assert rows_of(neighbours.nearest_neighbours(table, table)) == [
         (1, 1, 2, 3.0), (1, 2, 3, -3.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, -3.0), (3, 2, 2, -3.0),
@@ -90,5 +102,7 @@ def test_nothing_to_find(spark, rows, asked):
 
 def test_sample_recall(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
-    found, truth = rows_of(queries.embedding_neighbours(spark, sample_dir)), brute_force(np.array([row["embedding"] for row in rows]), 20, 20)
+    found, truth = rows_of(queries.embedding_neighbours(spark, sample_dir)), brute_force(
+        np.array([row["embedding"] for row in rows]), 20, 20
+    )
     assert len(found) == len(truth) and recall(found, truth) >= 0.95

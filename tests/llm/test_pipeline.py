@@ -25,19 +25,27 @@ def test_each_stage_takes_effect(spark):
     assert [doc for (doc,) in rows_of(good, "doc_id")] == [None, 0, *range(25)]
     assert [doc for (doc,) in rows_of(distinct, "doc_id")] == [None, *range(21), 22, 23, 24]
     left = {n: texts[n] for n in range(21)} | {22: f"{prose(22, 200)}A", 23: f"B{prose(23, 200)}"}
-    assert rows_of(cut, "doc_id", "text", "n_chars") == [(None, prose(40, 100), None)] + [(n, t, len(t)) for n, t in left.items()]
+    assert rows_of(cut, "doc_id", "text", "n_chars") == [(None, prose(40, 100), None)] + [
+        (n, t, len(t)) for n, t in left.items()
+    ]
     assert set(rows_of(mixed)) <= set(rows_of(cut))
     assert rows_of(mixed.where("source = 'src17'"), "doc_id") == [(n,) for n in range(10) for _ in range(2)]
-    assert rows_of(encoded, "doc_id", "decoded_sha256") == [(n, sha256(t.encode()).hexdigest()) for n, t in rows_of(mixed, "doc_id", "text")]
+    assert rows_of(encoded, "doc_id", "decoded_sha256") == [
+        (n, sha256(t.encode()).hexdigest()) for n, t in rows_of(mixed, "doc_id", "text")
+    ]
 
 
 def test_later_stages_take_what_the_first_would_have_dropped(spark):
     twice = {"doc_id": 2, "text": prose(1, 100)}
     docs = documents(spark, [None, "", twice, twice])
     assert rows_of(corpus_pipeline.drop_near_duplicates(spark, docs, "unused"), "doc_id") == [(0,), (2,)]
-    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, "unused"), "doc_id", "text") == [(0, None), (1, "")]
+    assert (
+        rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, "unused"), "doc_id", "text") == [(0, None), (1, "")]
+    )
     assert rows_of(corpus_pipeline.mix_to_target_weights(spark, docs, "unused")) == rows_of(docs)
-    assert rows_of(corpus_pipeline.encode_tokens(spark, docs, "unused"), "doc_id", "token_ids")[:2] == [(0, []), (1, [])]
+    assert (
+        rows_of(corpus_pipeline.encode_tokens(spark, docs, "unused"), "doc_id", "token_ids")[:2] == [(0, []), (1, [])]
+    )
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -28,7 +28,9 @@ def cut_by_hand(texts: list[str | None], window: int) -> list[tuple[list[tuple[i
         for at in range(len(data) - window + 1):
             if times[hash(data[at : at + window])] > 1:
                 gone[at : at + window] = b"\x01" * window
-        results.append(([run.span() for run in re.finditer(b"\x01+", gone)], bytes(b for b, cut in zip(data, gone) if not cut)))
+        results.append(
+            ([run.span() for run in re.finditer(b"\x01+", gone)], bytes(b for b, cut in zip(data, gone) if not cut))
+        )
     return results
 
 
@@ -39,13 +41,23 @@ def cut_by_spark(spark, texts: list[str | None], window: int, **options) -> list
 
 def sort_groups(groups: list[list[bytes]], **options) -> tuple[list[bytes], list[int]]:
     strings = [string for group in groups for string in group]
-    offsets, is_first = offsets_of(list(map(len, strings))), np.array([n == 0 for group in groups for n in range(len(group))])
-    order, common = sort_suffixes(np.frombuffer(b"".join(strings) + b"!", np.uint8), offsets[:-1], offsets[1:], is_first, **options)
+    offsets, is_first = offsets_of(list(map(len, strings))), np.array(
+        [n == 0 for group in groups for n in range(len(group))]
+    )
+    order, common = sort_suffixes(
+        np.frombuffer(b"".join(strings) + b"!", np.uint8), offsets[:-1], offsets[1:], is_first, **options
+    )
     return [strings[n] for n in order], common.tolist()
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=23), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes), min_size=1, max_size=23),
+        min_size=1,
+        max_size=4,
+    )
+)
 def test_suffix_array_and_common_prefixes(groups):
     ordered = list(map(sorted, groups))
     common = [len(commonprefix(group[n - 1 : n + 1])) if n else -1 for group in ordered for n in range(len(group))]
@@ -62,7 +74,10 @@ def test_a_collision_is_noticed_and_another_base_is_tried():
 @pytest.mark.parametrize("window, max_group", [(1, 2000), (2, 2), (13, 2000), (13, 2), (20, 3)])
 def test_random_texts_equal_brute_force(spark, window, max_group):
     draw = random.Random(window)
-    texts = ["".join(draw.choices(["a", "b", "é", "abababab", "aaaaaaa"], [9, 9, 2, 1, 1], k=draw.randrange(90))) for _ in range(80)]
+    texts = [
+        "".join(draw.choices(["a", "b", "é", "abababab", "aaaaaaa"], [9, 9, 2, 1, 1], k=draw.randrange(90)))
+        for _ in range(80)
+    ]
     texts += [None, "", "xyz"]
     assert cut_by_spark(spark, texts, window, max_group=max_group) == cut_by_hand(texts, window)
 
@@ -70,10 +85,19 @@ def test_random_texts_equal_brute_force(spark, window, max_group):
 @pytest.mark.parametrize("max_group", [2000, 5])
 def test_passages_at_the_length_limit_long_texts_and_crowds(spark, max_group):
     passage, other = prose(0, 200).replace("é", "e"), prose(1, 200).replace("é", "e")
-    texts = [f"1{other[:399]}2", f"3{other[:399]}4", f"5{other[500:900]}6", f"7{other[500:900]}8", other[500:700], other[700:900]]
+    texts = [
+        f"1{other[:399]}2",
+        f"3{other[:399]}4",
+        f"5{other[500:900]}6",
+        f"7{other[500:900]}8",
+        other[500:700],
+        other[700:900],
+    ]
     texts += ["a" * 400, "b" * 401, "\x00" * 900, f"{prose(2, 50)}{'-=' * 70_000}{prose(3, 50)}"]
     texts += [f"{prose(4, 10_300)}{passage}{prose(5, 20_000)}{prose(4, 300)}"]
-    texts += [f"{prose(n, n % 40)} {passage[n % 7 : 380 + 3 * n]} {prose(n + 500, 30)}" for n in range(10, 70)] + [prose(6, 150)] * 12
+    texts += [f"{prose(n, n % 40)} {passage[n % 7 : 380 + 3 * n]} {prose(n + 500, 30)}" for n in range(10, 70)] + [
+        prose(6, 150)
+    ] * 12
     assert cut_by_spark(spark, texts, 400, max_group=max_group) == cut_by_hand(texts, 400)
 
 
@@ -90,7 +114,9 @@ def test_whole_characters_keep_the_text_decodable(spark):
 
 
 def test_null_and_shared_ids_clashing_columns_and_no_rows(spark):
-    rows = [{"doc_id": doc, "text": prose(seed, 90)} for doc, seed in [(None, 1), (None, 2), (5, 1), (6, 3), (6, 3), (6, 4)]]
+    rows = [
+        {"doc_id": doc, "text": prose(seed, 90)} for doc, seed in [(None, 1), (None, 2), (5, 1), (6, 3), (6, 3), (6, 4)]
+    ]
     docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("key", "spans", "row", "KEPT_BYTES")})
     cut = remove_repeats(docs).select("doc_id", F.col("kept_bytes").cast("string"), "spans")
     expected = [(None, ""), (None, prose(2, 90)), (5, ""), (6, ""), (6, ""), (6, prose(4, 90))]

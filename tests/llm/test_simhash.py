@@ -39,7 +39,19 @@ def drifting_fingerprints(count: int, bits: int) -> np.ndarray:
 
 
 def test_fingerprints_equal_brute_force(spark):
-    texts = [None, "", " \t", "One", "ÉA b", "a b c", "a B\x0bc d", "a a a a a", prose(1, 30_000), "x" * 70_000 + " y", " " * 70_000 + "z"]
+    texts = [
+        None,
+        "",
+        " \t",
+        "One",
+        "ÉA b",
+        "a b c",
+        "a B\x0bc d",
+        "a a a a a",
+        prose(1, 30_000),
+        "x" * 70_000 + " y",
+        " " * 70_000 + "z",
+    ]
     texts += [awkward_text(seed, 60) for seed in range(30)]
     found = documents(spark, texts).select("doc_id", simhash.simhash(F.coalesce("text", F.lit(""))))
     assert [value % 2**64 for _, value in rows_of(found)] == list(map(fingerprint_by_hand, texts))
@@ -57,14 +69,25 @@ def test_trie_join_finds_each_near_pair_of_a_trie_once(bits, distance):
 def test_cutting_subtries_loses_no_link(spark, bits, max_leaves):
     values = drifting_fingerprints(600, bits)
     signed = values.view(np.int64).tolist()
-    edges = simhash.link_fingerprints(spark.createDataFrame([(value,) for value in signed], "fingerprint long"), 3, max_leaves)
+    edges = simhash.link_fingerprints(
+        spark.createDataFrame([(value,) for value in signed], "fingerprint long"), 3, max_leaves
+    )
     all_pairs = [(signed[a], signed[b]) for a, b in near_pairs(values, 3)]
     assert least_reachable(signed, edges.collect()) == least_reachable(signed, all_pairs)
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(9, text), (4, f"{text} more"), (4, f"{text} more"), (None, text), (None, other), (3, None), (2, " "), (2, prose(3, 50))]
+    rows = [
+        (9, text),
+        (4, f"{text} more"),
+        (4, f"{text} more"),
+        (None, text),
+        (None, other),
+        (3, None),
+        (2, " "),
+        (2, prose(3, 50)),
+    ]
     docs = documents(spark, [{"doc_id": doc, "text": text} for doc, text in rows])
     docs = docs.withColumns({name: F.lit(name) for name in ("key", "fingerprint", "copy")})
     groups = rows_of(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
@@ -78,5 +101,9 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
 def test_sample_equals_brute_force(spark, sample_dir):
     prints = {doc["doc_id"]: fingerprint_by_hand(doc["text"]) for doc in sample_rows(sample_dir, "documents")}
     ids = list(prints)
-    least = least_reachable(ids, [(ids[a], ids[b]) for a, b in near_pairs(np.array(list(prints.values()), np.uint64), 3)])
-    assert rows_of(queries.simhash_groups(spark, sample_dir)) == sorted((doc, f"{prints[doc]:016x}", least[doc]) for doc in ids)
+    least = least_reachable(
+        ids, [(ids[a], ids[b]) for a, b in near_pairs(np.array(list(prints.values()), np.uint64), 3)]
+    )
+    assert rows_of(queries.simhash_groups(spark, sample_dir)) == sorted(
+        (doc, f"{prints[doc]:016x}", least[doc]) for doc in ids
+    )

@@ -55,7 +55,9 @@ def test_overlaps_widen_only_where_they_must():
 @pytest.mark.parametrize("name, is_chunked", [(queries.TOKENIZER, True), ("word_bpe_49k.json", False)])
 def test_nulls_long_texts_repeats_clashing_columns_and_no_rows(spark, name, is_chunked):
     texts = [None, "", "a<|endoftext|>b", "same", "same", awkward_text(1, 40_000), " " * 70_000]
-    docs = documents(spark, texts).withColumns({column: F.lit(None).cast("long") for column in ("doc_id", "n_tokens", "counts")})
+    docs = documents(spark, texts).withColumns(
+        {column: F.lit(None).cast("long") for column in ("doc_id", "n_tokens", "counts")}
+    )
     counted, library = count_tokens(docs, tokenizer_file(name)).collect(), Tokenizer.from_file(tokenizer_file(name))
     assert [row.n_tokens for row in counted] == [len(library_ids(text, library)) for text in texts]
     assert [row.n_chunks > 1 for row in counted] == [False] * 5 + [is_chunked] * 2
@@ -63,5 +65,8 @@ def test_nulls_long_texts_repeats_clashing_columns_and_no_rows(spark, name, is_c
 
 
 def test_sample_equals_the_library(spark, sample_dir):
-    counts = [(doc["doc_id"], len(doc["text"].encode()), len(library_ids(doc["text"]))) for doc in sample_rows(sample_dir, "documents")]
+    counts = [
+        (doc["doc_id"], len(doc["text"].encode()), len(library_ids(doc["text"])))
+        for doc in sample_rows(sample_dir, "documents")
+    ]
     assert rows_of(queries.document_token_counts(spark, sample_dir)) == sorted((*row, row[2] > 512) for row in counts)

@@ -27,7 +27,9 @@ def laid_out(docs: list[tuple[int | None, str | None]], end_id: int) -> list[tup
 def test_round_trip_and_random_access(spark, tmp_path, length, batch, end_id):
     texts = [None, "", "#", prose(1, 4000), *(awkward_text(seed, seed) for seed in range(60))]
     docs = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts), (2**62, "last")]
-    frame = documents(spark, [{"doc_id": doc, "text": text} for doc, text in reversed(docs)]).withColumn("start", F.lit("clash"))
+    frame = documents(spark, [{"doc_id": doc, "text": text} for doc, text in reversed(docs)]).withColumn(
+        "start", F.lit("clash")
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         manifest = sorted(write_token_files(frame, str(tmp_path), PATH, end_id, length, batch).collect())
     # What a lost task would leave behind.
@@ -65,4 +67,6 @@ def test_no_rows_and_no_overwriting(spark, tmp_path):
 
 def test_sample_equals_the_library(spark, sample_dir):
     docs = sorted((doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir, "documents"))
-    assert rows_of(queries.packed_token_files(spark, sample_dir)) == [(*row[:3], zlib.crc32(row[3])) for row in laid_out(docs, 2)]
+    assert rows_of(queries.packed_token_files(spark, sample_dir)) == [
+        (*row[:3], zlib.crc32(row[3])) for row in laid_out(docs, 2)
+    ]

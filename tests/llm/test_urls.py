@@ -52,13 +52,17 @@ def test_ties_between_rules(spark):
 
 
 def test_one_soft_term_never_blocks_however_heavy(spark):
-    judged = judge_urls(spark.createDataFrame(pages(["x://elm/elm", "x://elm/oak"])), (), Vocabulary((), {"elm": 5.0, "Oak": 0.5}))
+    judged = judge_urls(
+        spark.createDataFrame(pages(["x://elm/elm", "x://elm/oak"])), (), Vocabulary((), {"elm": 5.0, "Oak": 0.5})
+    )
     assert rows_of(judged, "verdict", "soft_hits", "soft_weight") == [(ALLOW, 1, 5.0), (BLOCK, 2, 5.5)]
 
 
 def test_repeats_clashing_columns_and_no_rows(spark):
     twice = spark.createDataFrame([(None, "x://a.net/")] * 2, "page_id long, url string")
-    judged = judge_urls(twice.withColumns({name: F.lit(0) for name in ("Host", "rule", "hits", "row")}), queries.URL_RULES)
+    judged = judge_urls(
+        twice.withColumns({name: F.lit(0) for name in ("Host", "rule", "hits", "row")}), queries.URL_RULES
+    )
     assert rows_of(judged, "page_id", "host", "rule", "hits", "row") == [(None, "a.net", "net/", 0, 0)] * 2
     assert judge_urls(spark.createDataFrame(pages([]))).collect() == []
 
