@@ -49,7 +49,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are taken together, and a source without any words gives nothing.
     """
-    return mixing.mix_sources(queries.with_domain(docs.select(DOCUMENT_COLUMNS)), queries.RECIPE).select(DOCUMENT_COLUMNS)
+    return (
+        mixing.mix_sources(queries.with_domain(docs.select(DOCUMENT_COLUMNS)), queries.RECIPE).select(DOCUMENT_COLUMNS)
+    )
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
