@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from placelake.runtime import session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
+_FEW_BYTES_PER_CORE = 3 << 20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -39,6 +40,13 @@ def unpack(packed: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     )
 
 
+def spread_small_file(scan: DataFrame) -> DataFrame:
+    """Deal a single file that is too small for Spark to split over all cores. Any other scan stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < cores * _FEW_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small and len(scan.inputFiles()) == 1 else scan
+
+
 def bounded_sample(df: DataFrame, id_column: str, max_rows: int) -> DataFrame:
     """A repeatable uniform sample of at most ``max_rows`` rows. About twice that many ever leave their task."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), id_column), 1)

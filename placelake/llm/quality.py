@@ -169,5 +169,6 @@ def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 50
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns and repeats."""
-    rejected = _judge(docs, rules, reach, min_documents).where(~F.col("kept")).select("key")
-    return unpack(join_skewed(pack(docs, key=document_key("lang", "source")), rejected.distinct(), "key", "left_anti"))
+    rejected = _judge(docs, rules, reach, min_documents).where(~F.col("kept")).select("key").distinct()
+    keyed = pack(docs, key=document_key("lang", "source"))
+    return unpack(join_skewed(keyed, stage(rejected, "rejected"), "key", "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelake.llm import bpe, main_text, mixing, neighbours, quality, repeats, simhash, token_counts, token_files, urls
 from placelake.llm.encoders import tokenizer_file
-from placelake.llm.frames import text_or_empty
+from placelake.llm.frames import spread_small_file, text_or_empty
 from placelake.runtime import scratch_folder
 from placelake.sources.files import escape_glob
 
@@ -45,7 +45,7 @@ URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text(e
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    return spread_small_file(spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet"))
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
