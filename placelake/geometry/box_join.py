@@ -1,65 +1,97 @@
 """Join rows whose bounding boxes meet, as an equi-join on the cells of a grid with several levels.
 
 No single cell size suits both garden plots and flood plains: small cells copy large boxes without
-bound, and large cells compare everything in a town with everything else. So each box has a home level
-at which it spans at most 3 by 3 cells, and a pair meets at the home level of its larger box.
+bound, and large cells compare everything in a town with everything else. So along each axis a box has a home
+level at which it spans at most 3 cells, and a pair meets at the coarser of its two. The axes are levelled
+apart, so a tall, thin box lies in a narrow column. Cells that are still dense on both sides are salted.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LEVEL_RATIO = 8.0
-_CELL = ["level", "hosted_by_left", "cell_x", "cell_y"]
+from placelake.runtime import join_skewed, run_together, stage_and_count, union_all
+
+_LEVEL_RATIO = 4.0
+_AXES = ("x", "y")
+_PAIRS_PER_KEY = 1_000_000
+CELL = [f"{part}_{axis}" for axis in _AXES for part in ("level", "hosted_by_left", "cell")]
 
 
 def box(x_min: Column, y_min: Column, x_max: Column, y_max: Column) -> Column:
     return F.struct(x_min.alias("x_min"), y_min.alias("y_min"), x_max.alias("x_max"), y_max.alias("y_max"))
 
 
-def _home_level(bounds: Column) -> Column:
-    """The finest level whose cells are at least half the box's size, and whose cell numbers fit 64 bits."""
-    half_size = F.greatest(bounds.x_max / 2 - bounds.x_min / 2, bounds.y_max / 2 - bounds.y_min / 2)
-    finest = F.greatest(F.abs(bounds.x_min), F.abs(bounds.y_min), F.lit(1e-200)) * 1e-15
-    return F.ceil(F.log(_LEVEL_RATIO, F.greatest(half_size, finest))).cast("int")
+def _home_levels(bounds: Column) -> Column:
+    """For each axis, the finest level whose cells are at least half the box's size and have 64-bit numbers."""
+
+    def along(axis: str) -> Column:
+        low, high = bounds[f"{axis}_min"], bounds[f"{axis}_max"]
+        finest = F.greatest(F.abs(bounds.x_min), F.abs(bounds.y_min), F.lit(1e-200)) * 1e-15
+        return F.ceil(F.log(_LEVEL_RATIO, F.greatest(high / 2 - low / 2, finest))).cast("int").alias(axis)
 
+    return F.struct(*map(along, _AXES))
 
-def _cell(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(F.lit(_LEVEL_RATIO), "level"))
 
+def _cell(coordinate: Column, axis: str) -> Column:
+    # Dividing twice keeps the coarsest level's cell size from overflowing.
+    return F.floor(coordinate / _LEVEL_RATIO / F.pow(F.lit(_LEVEL_RATIO), F.col(f"level_{axis}") - 1))
 
-def _levels_in_use(df: DataFrame, bounds: Column) -> list[int]:
-    """At most a few hundred, as a level is an exponent of a double; three or four in practice."""
-    return [level for (level,) in df.select(_home_level(bounds)).distinct().collect()]
 
+def _levels_in_use(df: DataFrame, bounds: Column) -> list[tuple[int, int]]:
+    """Bounded, as a level is an exponent of a double; a dozen or two in practice."""
+    return [tuple(levels) for (levels,) in df.select(_home_levels(bounds)).distinct().collect()]
 
-def _in_cells(df: DataFrame, bounds: Column, other_levels: list[int], is_left: bool) -> DataFrame:
-    """Copy each row to its cells: as a host at its own level, and as a guest at the other side's coarser ones."""
-    home = F.col("home")
-    others = F.lit(other_levels).cast("array<int>")
 
-    def is_coarser(level: Column) -> Column:
-        return level >= home if is_left else level > home
+def _in_cells(df: DataFrame, bounds: Column, own: list[tuple], others: list[tuple], is_left: bool) -> DataFrame:
+    """Copy each row to its cells in every grid where it can meet some box of the other side."""
 
-    def place(level: Column, hosted_by_left: bool) -> Column:
-        return F.struct(level.alias("level"), F.lit(hosted_by_left).alias("hosted_by_left"))
+    def grids(home: tuple[int, int]) -> str:
+        pairs = (zip(home, other) if is_left else zip(other, home) for other in others)
+        distinct = {", ".join(f"{max(left, right)}, {left > right}" for left, right in pair) for pair in pairs}
+        return f"array({', '.join(f'({grid})' for grid in sorted(distinct))})"
 
-    guest = F.transform(F.filter(others, is_coarser), lambda level: place(level, not is_left))
-    places = F.when(F.forall(others, is_coarser), guest).otherwise(F.array_append(guest, place(home, is_left)))
-    return (
-        df.withColumn("home", _home_level(bounds))
-        .select(*df.columns, F.inline(places))
-        .withColumn("cell_x", F.explode(F.sequence(_cell(bounds.x_min), _cell(bounds.x_max))))
-        .withColumn("cell_y", F.explode(F.sequence(_cell(bounds.y_min), _cell(bounds.y_max))))
+    grid = ", ".join(f"level_{axis}: int, hosted_by_left_{axis}: boolean" for axis in _AXES)
+    by_home = F.expr(f"map({', '.join(f'{home}, {grids(home)}' for home in own)})")
+    placed = df.select(
+        "*", F.inline(by_home.cast(f"map<struct<x: int, y: int>, array<struct<{grid}>>>")[_home_levels(bounds)])
     )
+    for axis in _AXES:
+        first, last = _cell(bounds[f"{axis}_min"], axis), _cell(bounds[f"{axis}_max"], axis)
+        placed = placed.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+    return placed
 
 
-def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
-    """Each pair of rows whose :func:`box` columns touch or overlap, exactly once. Both inputs are read twice."""
+def place_in_cells(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the join key :data:`CELL`."""
+    a, b = F.col(left_box), F.col(right_box)
+    of_left, of_right = run_together(
+        left.sparkSession, [lambda: _levels_in_use(left, a), lambda: _levels_in_use(right, b)]
+    )
+    return _in_cells(left, a, of_left, of_right, is_left=True), _in_cells(right, b, of_right, of_left, is_left=False)
+
+
+def _join_cells(left: DataFrame, right: DataFrame, pairs_per_key: int) -> DataFrame:
+    """Adaptive execution judges skew by the rows that go into a join, so cells with many pairs are split here."""
+    sides = union_all(side.select(*CELL, F.lit(side is left).alias("is_left")) for side in (left, right))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    salts = sides.groupBy(CELL).agg(F.least(F.ceil(lefts / pairs_per_key * rights), lefts).alias("salts"))
+    dense, any_dense = stage_and_count(salts.where("salts > 1"), "dense-cells", F.lit(True))
+    if not any_dense:
+        return left.join(right, CELL)
+    count = F.coalesce("salts", F.lit(1))
+    dealt = join_skewed(left, dense, CELL, "left").withColumn("salt", F.pmod(F.xxhash64(*left.columns), count))
+    copied = join_skewed(right, dense, CELL, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [*CELL, "salt"]).drop("salt")
+
+
+def join_boxes(
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str, pairs_per_key: int = _PAIRS_PER_KEY
+) -> DataFrame:
+    """Each pair of rows whose :func:`box` columns touch or overlap, exactly once. Both inputs are read three times."""
     a, b = F.col(left_box), F.col(right_box)
-    left_cells = _in_cells(left, a, _levels_in_use(right, b), is_left=True)
-    right_cells = _in_cells(right, b, _levels_in_use(left, a), is_left=False)
-    x, y = F.greatest(a.x_min, b.x_min), F.greatest(a.y_min, b.y_min)
-    meet = (x <= F.least(a.x_max, b.x_max)) & (y <= F.least(a.y_max, b.y_max))
-    # Two boxes may share several cells; only the one with the corner of their common part reports them.
-    reported_here = (_cell(x) == F.col("cell_x")) & (_cell(y) == F.col("cell_y"))
-    return left_cells.join(right_cells, _CELL).where(meet & reported_here).drop(*_CELL)
+    pairs = _join_cells(*place_in_cells(left, left_box, right, right_box), pairs_per_key)
+    for axis in _AXES:
+        low, high = F.greatest(a[f"{axis}_min"], b[f"{axis}_min"]), F.least(a[f"{axis}_max"], b[f"{axis}_max"])
+        # Two boxes may share several cells; only the one with the corner of their common part reports them.
+        pairs = pairs.where((low <= high) & (_cell(low, axis) == F.col(f"cell_{axis}")))
+    return pairs.drop(*CELL)

@@ -13,7 +13,7 @@ TOUCH, OVERLAP, CROSS = range(3)
 
 # Bound on the rounding error of a 2x2 determinant, after Shewchuk, "Adaptive Precision
 # Floating-Point Arithmetic and Fast Robust Geometric Predicates" (1997).
-_DETERMINANT_ERROR = 4e-16
+DETERMINANT_ERROR = 4e-16
 _PAIRS_AT_ONCE = 1 << 12
 
 
@@ -80,7 +80,7 @@ def side(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     u, v = a - c, b - c
     plus, minus = u.real * v.imag, u.imag * v.real
     sign = (plus > minus).astype(np.int8) - (plus < minus)
-    certain = np.abs(plus - minus) > _DETERMINANT_ERROR * (np.abs(plus) + np.abs(minus)) + 1e-300
+    certain = np.abs(plus - minus) > DETERMINANT_ERROR * (np.abs(plus) + np.abs(minus)) + 1e-300
     certain |= ((u.real == 0) | (v.imag == 0)) & ((u.imag == 0) | (v.real == 0))
     for i in np.flatnonzero(~certain):
         exact = _determinant(*_as_integers(a[i], b[i], c[i])[0])

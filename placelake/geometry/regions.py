@@ -93,13 +93,14 @@ def _snap(edges: Edges, precision: float) -> Edges:
     return _cancel_pairs(_split(edges, *map(np.concatenate, zip(*hits))))
 
 
-def region_boundary(edges: Edges) -> Edges:
+def region_boundary(edges: Edges) -> tuple[Edges, np.ndarray]:
     """Split edges so that they meet only at their ends, and keep those between inside and outside.
 
     Crossing points must be rounded, and among nearly parallel edges that can create new crossings. Only
     such shapes are tried again, snapped within a tolerance that starts at a few units in the last place.
+    They are listed in the second result.
     """
-    settled, precision = [edges.take(np.s_[:0])], 0.0
+    settled, snapped, precision = [edges.take(np.s_[:0])], edges.shape[:0], 0.0
     while len(edges.start):
         trial = _snap(edges, precision) if precision else edges
         edge, other, point, kind = _flaws(trial)
@@ -112,7 +113,8 @@ def region_boundary(edges: Edges) -> Edges:
         flawed = trial.shape[_flaws(trial).edge]
         settled.append(trial.take(~np.isin(trial.shape, flawed)))
         edges, precision = edges.take(np.isin(edges.shape, flawed)), max(5 * precision, _FIRST_SNAP)
-    return stack(*settled)
+        snapped = np.union1d(snapped, flawed)
+    return stack(*settled), snapped
 
 
 def _order_around_vertices(spokes: Edges) -> np.ndarray:
@@ -237,4 +239,4 @@ def cut_into_cells(edges: Edges, max_edges: int) -> Rings:
         numbered += len(size)
         edges = edges._replace(shape=(np.cumsum(again) - 1)[edges.shape]).take(again[edges.shape])
     edges = stack(*cells)
-    return trace_rings(region_boundary(edges.take(np.argsort(edges.shape, kind="stable"))))
+    return trace_rings(region_boundary(edges.take(np.argsort(edges.shape, kind="stable")))[0])

@@ -69,7 +69,8 @@ def repair_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
     Two repairs exist, named in ``repair``: MULTIPOLYGON for twisted, overlapping and nested rings,
     and GEOMETRYCOLLECTION, which also drops leftover lines. A shape that would collapse or stay a
     plain polygon is left as it is. ``geometry_type``, ``shape``, ``is_valid`` and ``area`` describe the
-    result, where an invalid shape has no area; ``needs_repair`` describes the input.
+    result, where an invalid shape has no area; ``needs_repair`` describes the input. ``is_snapped``
+    marks the rare repair that had to move nearly coincident vertices by more than rounding.
     """
     repair = F.when(~F.col("is_valid") & F.col("repaired_type").isin(MULTIPOLYGON, COLLECTION), F.col("repaired_type"))
     repaired = F.col("repair").isNotNull()
@@ -78,6 +79,7 @@ def repair_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
         "geometry_type": F.when(repaired, MULTIPOLYGON).otherwise(F.col("geometry_type")),
         "shape": F.when(repaired, F.col("region.polygons")).otherwise(F.col("shape")),
         "is_valid": F.col("is_valid") | repaired,
+        "is_snapped": repaired & F.col("region.is_snapped"),
         "area": F.when(F.col("is_valid") | repaired, F.col("area")),
     }
     audited = audit_geometry(df, validated).withColumn("repair", repair)

@@ -1,10 +1,10 @@
 """Arrow UDFs for the four geometry steps that built-in expressions cannot state."""
 
-import struct
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,7 +80,8 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
     several_rings = np.bincount(batch.path_shape, minlength=batch.size) > 1
     apart = edges.take((polygonal & valid & several_rings & ~rings_meet)[edges.shape])
     valid &= ~_is_regrouped(batch, nest_rings(apart, np.cumsum(run_starts(apart.path)) - 1))
-    rebuilt = trace_rings(region_boundary(edges.take((polygonal & (rings_meet | ~valid))[edges.shape])))
+    boundary, snapped = region_boundary(edges.take((polygonal & (rings_meet | ~valid))[edges.shape]))
+    rebuilt = trace_rings(boundary)
     valid &= ~_is_regrouped(batch, rebuilt)
 
     polygons, source = as_polygons(rebuilt)
@@ -90,7 +91,7 @@ def _examine(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
         is_simple=simple,
         has_strays=batch.mark(shapes_with_strays(edges, contacts)),
         area=np.where(valid & polygonal, batch.areas(), Batch.of_shapes(region).areas()),
-        region=as_structs(polygons=region, text=as_text(region)),
+        region=as_structs(polygons=region, text=as_text(region), is_snapped=batch.mark(snapped)),
     )
 
 
@@ -99,7 +100,7 @@ def examine(shape: Column, dimension: Column) -> Column:
 
     ``has_strays`` tells that some stretch of a ring, such as a spike, is off the region's boundary.
     """
-    region = f"struct<polygons: {SHAPE_TYPE}, text: string>"
+    region = f"struct<polygons: {SHAPE_TYPE}, text: string, is_snapped: boolean>"
 
     @F.arrow_udf(f"is_valid boolean, is_simple boolean, has_strays boolean, area double, region {region}")
     def examine_shapes(shapes: pa.Array, dimensions: pa.Array) -> pa.Array:
@@ -135,38 +136,47 @@ def cut_polygons(polygons: Column, max_points: int) -> Column:
     return cut_shapes(polygons)
 
 
-def side_of_edge(x0: Column, y0: Column, x1: Column, y1: Column, x: Column, y: Column) -> Column:
-    """Exactly 1, 0 or -1 as the point lies left of, on or right of the line through an edge."""
+def exact_sides(cases: Column) -> Column:
+    """For each ``[x0, y0, x1, y1, x, y]`` listed, 1, 0 or -1 as the point lies left of, on or right of the line."""
 
-    @F.arrow_udf("tinyint")
-    def exact_side(corners: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<tinyint>")
+    def sides(lists: pa.Array) -> pa.Array:
+        corners, sizes = unnest(lists)
         with np.errstate(all="ignore"):
-            return pa.array(side(*corners.flatten().to_numpy().view(complex).reshape(-1, 3).T))
+            found = side(*unnest(corners)[0].to_numpy().view(complex).reshape(-1, 3).T)
+        return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], found)
 
-    return exact_side(F.array(x0, y0, x1, y1, x, y))
+    return sides(cases)
+
+
+def _as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _enclose(items: pa.Array, sizes: np.ndarray, codes: np.ndarray) -> pa.Array:
+    """Join items in groups of ``sizes``, each behind the WKB header of its type; type 0 has none."""
+    headers = np.zeros(len(codes), "u1, <u4, <u4, (2,)<f8")
+    headers["f0"], headers["f1"], headers["f2"], headers["f3"] = 1, codes, sizes, np.nan
+    is_point, is_line = codes == _WKB_CODES["POINT"], codes == _WKB_CODES["LINESTRING"]
+    has_count = (codes > 0) & ~is_point & (~is_line | (sizes == 0))
+    written = np.repeat(np.column_stack([codes > 0, has_count, is_point & (sizes == 0)]), [5, 4, 16], axis=1)
+    bodies = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], items), b"")
+    return pc.binary_join_element_wise(
+        _as_binary(headers.view(np.uint8)[written.ravel()], written.sum(axis=1)), bodies, b""
+    )
 
 
 def _encode_wkb(shapes: pa.Array, types: pa.Array) -> pa.Array:
     points, path_sizes, part_sizes, shape_sizes = coordinates_and_sizes(shapes)
-    data, ends = points.astype("<c16").tobytes(), (16 * np.cumsum(path_sizes)).tolist()
-    paths = (data[start:end] for start, end in zip([0, *ends], ends))
-    parts = ([next(paths) for _ in range(size)] for size in part_sizes.tolist())
-
-    def single(name: str, part: list[bytes]) -> bytes:
-        head = struct.pack("<BI", 1, _WKB_CODES[name])
-        if name == "POINT":
-            return head + (part[0] if part else struct.pack("<2d", np.nan, np.nan))
-        count = b"" if name == "LINESTRING" and part else struct.pack("<I", len(part))
-        return head + count + b"".join(struct.pack("<I", len(path) // 16) + path for path in part)
-
-    def encode(name: str, size: int) -> bytes:
-        if not name.startswith("MULTI"):
-            return single(name, next(parts) if size else [])
-        members = [single(name.removeprefix("MULTI"), next(parts)) for _ in range(size)]
-        return struct.pack("<BII", 1, _WKB_CODES[name], size) + b"".join(members)
-
-    rows = zip(types.to_pylist(), shape_sizes.tolist())
-    return pa.array([name and encode(name, size) for name, size in rows], pa.binary())
+    codes = pa.array(_WKB_CODES.values()).take(pc.index_in(types, pa.array(_WKB_CODES.keys()))).fill_null(0).to_numpy()
+    is_multi = codes >= _WKB_CODES["MULTIPOINT"]
+    part_codes = np.repeat(np.where(is_multi, codes - 3, codes), shape_sizes)
+    is_counted = np.repeat(part_codes, part_sizes) != _WKB_CODES["POINT"]
+    counts = _as_binary(path_sizes[is_counted].astype("<u4"), 4 * is_counted)
+    paths = pc.binary_join_element_wise(counts, _as_binary(points.astype("<c16"), 16 * path_sizes), b"")
+    encoded = _enclose(_enclose(paths, part_sizes, part_codes), shape_sizes, codes * (is_multi | (shape_sizes == 0)))
+    return pc.if_else(codes > 0, encoded, None)
 
 
 def to_wkb(shape: Column, geometry_type: Column) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from placelake.functions import planar, wkt
 from placelake.geometry.box_join import box, join_boxes
+from placelake.geometry.edges import DETERMINANT_ERROR
 from placelake.geometry.repair import repair_geometry
-from placelake.geometry.udfs import side_of_edge
+from placelake.geometry.udfs import exact_sides
 from placelake.runtime import stage, with_costly_column
 
 MIN_SHARE = 0.01
@@ -63,7 +64,7 @@ def _strips(entities: DataFrame, carried: Sequence[Column | str], name: str) ->
     return stage(strips.drop("polygon", "position", "ring", "heights", "low", "high", "xs"), f"{name}-strips")
 
 
-def _zone_strips(zones: DataFrame) -> DataFrame:
+def zone_strips(zones: DataFrame) -> DataFrame:
     return _strips(zones, [F.col("entity").alias("zone_entity")], "zone")
 
 
@@ -80,16 +81,34 @@ def locate(entities: DataFrame) -> DataFrame:
     return parsed.where(xy.isNotNull()).withColumns({"x": xy[0], "y": xy[1]}).drop("xy")
 
 
+def _crossing(edge: _Edge, x: Column, y: Column, side: Column) -> Column:
+    """For an edge over the point's x: 1 if a ray straight down crosses it, 0 if not, and null if the point is on it."""
+    on_edge = (side == 0) & y.between(F.least(edge.y0, edge.y1), F.greatest(edge.y0, edge.y1))
+    return F.when(~on_edge, ((x < edge.right) & ((side > 0) == (edge.x0 < edge.x1))).cast("long"))
+
+
 def points_in_zones(places: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each place and ``zone_entity`` whose repaired shape holds the place's point, boundary included."""
-    x, y = F.col("x"), F.col("y")
+    """Each place and ``zone_entity`` whose repaired shape holds the place's point, boundary included.
+
+    Floating point settles on which side of an edge nearly every point lies. Only near ties take exact arithmetic.
+    """
+    x, y, ties = F.col("x"), F.col("y"), F.col("ties")
     points = stage(locate(places).select(*_KEY, x, y), "points").withColumn("point_box", box(x, y, x, y))
-    edges, edge = _explode_edges(join_boxes(points, "point_box", _zone_strips(zones), "zone_box"), "zone")
-    sided = edges.where(x.between(edge.left, edge.right)).withColumn("side", side_of_edge(*edge, x, y))
-    on_edge = (F.col("side") == 0) & y.between(F.least(edge.y0, edge.y1), F.greatest(edge.y0, edge.y1))
-    edge_is_below = (x < edge.right) & ((F.col("side") > 0) == (edge.x0 < edge.x1))
-    inside = F.bool_or(on_edge) | (F.count_if(edge_is_below).bitwiseAND(1) == 1)
-    return sided.groupBy(*_KEY, "zone_entity").agg(inside.alias("inside")).where("inside").drop("inside")
+    edges, edge = _explode_edges(join_boxes(points, "point_box", zone_strips(zones), "zone_box"), "zone")
+    plus, minus = (edge.x0 - x) * (edge.y1 - y), (edge.y0 - y) * (edge.x1 - x)
+    is_clear = F.abs(F.nanvl(plus - minus, F.lit(0.0))) > DETERMINANT_ERROR * (F.abs(plus) + F.abs(minus)) + 1e-300
+    counted = edges.where(x.between(edge.left, edge.right)).groupBy(*_KEY, "zone_entity").agg(
+        F.sum(F.when(is_clear, _crossing(edge, x, y, plus - minus)).otherwise(0)).alias("crossings"),
+        F.collect_list(F.when(~is_clear, F.array(*edge, x, y))).alias("ties"),
+    )
+    candidates = counted.where((F.col("crossings") % 2 == 1) | (F.size(ties) > 0)).withColumn(
+        "sides", exact_sides(ties)
+    )
+    settled = F.zip_with(
+        ties, "sides", lambda tie, side: _crossing(_Edge(*(tie[i] for i in range(4))), tie[4], tie[5], side)
+    )
+    crossings = F.aggregate(settled, F.col("crossings"), lambda so_far, crossing: so_far + crossing)
+    return candidates.where(F.coalesce(crossings % 2 == 1, F.lit(True))).select(*_KEY, "zone_entity")
 
 
 def zone_overlaps(sites: DataFrame, zones: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -98,7 +117,7 @@ def zone_overlaps(sites: DataFrame, zones: DataFrame, min_share: float = MIN_SHA
     On any vertical line, the length common to two shapes is minus half the signed sum of the gaps
     between their edges. Integrating each gap over x gives the common area without building the overlay.
     """
-    pairs = join_boxes(_strips(sites, [*_KEY, "area"], "site"), "site_box", _zone_strips(zones), "zone_box")
+    pairs = join_boxes(_strips(sites, [*_KEY, "area"], "site"), "site_box", zone_strips(zones), "zone_box")
     pairs, zone = _explode_edges(pairs, "zone")
     pairs = pairs.where((zone.left < F.col("site_box.x_max")) & (zone.right > F.col("site_box.x_min")))
     pairs, site = _explode_edges(pairs, "site")

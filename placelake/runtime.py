@@ -80,6 +80,18 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stage_in_steps(df: DataFrame, label: str, column: str, steps: int) -> list[DataFrame]:
+    """Like :func:`stage`, cut into ``steps`` parts by the hash of a column. Each part is read without the others."""
+    folder, stepped = scratch_folder(df.sparkSession, label), df.withColumn("step", step_of(column, steps))
+    stepped.write.mode("append").partitionBy("step").parquet(folder)
+    staged = df.sparkSession.read.schema(stepped.schema).parquet(folder)
+    return [staged.where(F.col("step") == step).drop("step") for step in range(steps)]
+
+
+def step_of(column: str, steps: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(steps))
+
+
 def stage_and_count(df: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
     """Like :func:`stage`, and count the rows that meet a condition while they are written."""
     written = Observation()
@@ -154,9 +166,8 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+    """Submit independent Spark actions side by side and wait for all; give their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

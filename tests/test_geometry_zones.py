@@ -1,13 +1,14 @@
 import json
+import math
 import random
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from placelake.geometry.box_join import box, join_boxes
+from placelake.geometry.box_join import CELL, box, join_boxes, place_in_cells
 from placelake.geometry.repair import repair_geometry
-from placelake.geometry.zones import points_in_zones, zone_overlaps
+from placelake.geometry.zones import points_in_zones, zone_overlaps, zone_strips
 from placelake.operators.editions import current_rows
 from placelake.queries import geometry as queries
 from placelake.sources.parquet import read_table
@@ -23,7 +24,8 @@ def usable_shapes(shapes):
     }
 
 
-def test_boxes_of_any_size_meet_exactly_once(spark):
+@pytest.mark.parametrize("pairs_per_key", [1_000_000, 20])
+def test_boxes_of_any_size_meet_exactly_once(spark, pairs_per_key):
     rng = random.Random(1)
 
     def random_boxes():
@@ -42,7 +44,21 @@ def test_boxes_of_any_size_meet_exactly_once(spark):
         for (i, a), (j, b) in product(enumerate(left), enumerate(right))
         if a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
     ]
-    assert rows_of(join_boxes(frame(left, "i"), "i_box", frame(right, "j"), "j_box"), "i", "j") == expected
+    pairs = join_boxes(frame(left, "i"), "i_box", frame(right, "j"), "j_box", pairs_per_key)
+    assert rows_of(pairs, "i", "j") == expected
+
+
+def test_one_large_zone_is_spread_over_many_keys_with_few_wasted_comparisons(spark):
+    turns = [2 * math.pi * step / 30_000 for step in (*range(30_000), 0)]
+    circle = ",".join(f"{3 + math.cos(turn)} {53 + math.sin(turn)}" for turn in turns)
+    x, y = F.col("x"), F.col("y")
+    places = spark.range(100_000).selectExpr("2 + 2 * rand(1) AS x", "52 + 2 * rand(2) AS y").select(
+        box(x, y, x, y).alias("at")
+    )
+    sides = places, "at", zone_strips(geometry_frame(spark, [f"POLYGON(({circle}))"])), "zone_box"
+    left, right = (side.groupBy(CELL).count() for side in place_in_cells(*sides))
+    compared = [row[-2] * row[-1] for row in left.join(right, CELL).collect()]
+    assert sum(compared) < 3 * join_boxes(*sides).count() and max(compared) < 0.01 * sum(compared)
 
 
 def test_points_on_edges_count_and_points_in_holes_do_not(spark):
