@@ -31,22 +31,36 @@ def drop_superseded(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def winners_sql(changes: str, key: Sequence[str], columns: Sequence[str]) -> str:
-    """A query for each key's final values, over a relation that went through :func:`drop_superseded`."""
+def running_state_sql(changes: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    """A query over a relation that went through :func:`drop_superseded`. It fills the columns that a change does not
+    supply from the changes before it, so the one marked ``is_last`` holds its key's final values."""
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"an upserted table may have at most {_MAX_COLUMNS} columns besides its key")
     keys = ", ".join(f"`{name}`" for name in key)
-    winners = [
-        f"max_by(`{name}`, IF(getbit(supplied, {bit}) = 1, _rank, NULL)) AS `{name}`"
+    in_order = f"PARTITION BY {keys} ORDER BY version"
+    values = [
+        f"last(IF(getbit(supplied, {bit}) = 1, array(`{name}`), NULL), true) "
+        f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)[0] AS `{name}`"
         for bit, name in enumerate(columns)
     ]
-    ranked = f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version) AS _rank FROM {changes}"
-    return f"SELECT {', '.join([keys, *winners])} FROM ({ranked}) GROUP BY {keys}"
+    is_last = f"lead(supplied) OVER ({in_order}) IS NULL AS is_last"
+    return f"SELECT {', '.join([keys, *values, 'supplied', 'version', is_last])} FROM {changes}"
+
+
+def running_state(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return changes.sparkSession.sql(running_state_sql("{changes}", key, columns), changes=changes)
 
 
 def merge_changes(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The table that applying all changes to an empty one gives."""
-    return changes.sparkSession.sql(winners_sql("{changes}", key, columns), changes=drop_superseded(changes, key))
+    return combine_changes(changes, key, columns).drop("supplied")
+
+
+def combine_changes(changes: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each key, the values and the mask ``supplied`` of one change that does what all of its changes do."""
+    state = running_state(drop_superseded(changes, key), key, columns)
+    combined = state.withColumn("supplied", F.bit_or("supplied").over(Window.partitionBy(*key)))
+    return combined.where("is_last").select(*key, *columns, "supplied")
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,9 +4,12 @@ All changes are catalog statements, so Spark owns the files. Each table must hav
 """
 
 import hashlib
+import json
 import re
+import time
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from placelake.functions.text import is_one_of
 from placelake.operators.normalise import bind_by_name
-from placelake.operators.upsert import ALL_SUPPLIED, drop_superseded, winners_sql
+from placelake.operators.upsert import ALL_SUPPLIED, drop_superseded, running_state, running_state_sql
 from placelake.runtime import local_table, many_small_files
 
 _PLAIN_NAME = "[a-z][a-z0-9-]{0,99}"
 _NO_DATASET = "0-none"
+_MERGE_SHARE = 0.25
 
 
 class _CatalogTable:
@@ -33,6 +37,17 @@ class _CatalogTable:
         """The stored rows; none if nothing was written yet."""
         return self.spark.table(self.name) if self.exists() else local_table(self.spark, [], self.schema)
 
+    def _definition(self) -> str:
+        return self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0][0]
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
+
+
+def _as_properties(notes: Mapping[str, int]) -> str:
+    return "TBLPROPERTIES (" + ", ".join(f"'note.{key}' = '{int(value)}'" for key, value in notes.items()) + ")"
+
 
 def _partition_of(dataset: str) -> str:
     return dataset if re.fullmatch(_PLAIN_NAME, dataset) else "0-" + hashlib.sha256(dataset.encode()).hexdigest()
@@ -111,13 +126,12 @@ class DatasetTable(_CatalogTable):
 class SwappedTable(_CatalogTable):
     """A table that is replaced whole. Its name is a view, which is pointed at each new copy once that is complete."""
 
-    def __init__(self, spark: SparkSession, database: str, table: str, schema: StructType, layout: str = ""):
+    def __init__(self, spark: SparkSession, database: str, table: str, schema: StructType):
         super().__init__(spark, database, table, schema)
-        self._layout, self._copy_prefix = layout, f"{table}__copy_"
+        self._copy_prefix = f"{table}__copy_"
 
     def _current_copy(self) -> str:
-        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.name}").collect()[0]
-        return f"{self.database}.{re.search(self._copy_prefix + '[0-9a-f]+', definition)[0]}"
+        return f"{self.database}.{re.search(self._copy_prefix + '[0-9a-f]+', self._definition())[0]}"
 
     def note(self, key: str) -> int | None:
         """A number that was published together with the current rows."""
@@ -126,6 +140,10 @@ class SwappedTable(_CatalogTable):
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._current_copy()}").collect())
         return int(properties[f"note.{key}"]) if f"note.{key}" in properties else None
 
+    def annotate(self, notes: Mapping[str, int]) -> None:
+        """Change notes of the current rows."""
+        self.spark.sql(f"ALTER TABLE {self._current_copy()} SET {_as_properties(notes)}")
+
     def replace(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
         """Publish ``rows``, which may be derived from the current ones. A failure leaves the table as it was.
 
@@ -134,11 +152,7 @@ class SwappedTable(_CatalogTable):
         exists = self.exists()
         schema = self.read().schema if exists else self.schema
         copy = f"{self.database}.{self._copy_prefix}{uuid.uuid4().hex[:16]}"
-        properties = ", ".join(f"'note.{key}' = '{int(value)}'" for key, value in (notes or {}).items())
-        self.spark.sql(
-            f"CREATE TABLE {copy} ({schema.toDDL()}) USING parquet {self._layout}"
-            + (f" TBLPROPERTIES ({properties})" if properties else "")
-        )
+        self.spark.sql(f"CREATE TABLE {copy} ({schema.toDDL()}) USING parquet {_as_properties(notes) if notes else ''}")
         try:
             bind_by_name(rows, schema).write.insertInto(copy)
         except Exception:
@@ -159,12 +173,30 @@ class SwappedTable(_CatalogTable):
             self.replace(rows)
 
 
+@dataclass
+class _Runs:
+    """The rows of each ``live`` run, oldest first, and the time at which each ``retired`` one was merged away."""
+
+    buckets: int
+    live: dict[str, int] = field(default_factory=dict)
+    retired: dict[str, float] = field(default_factory=dict)
+
+    def worth_merging(self) -> list[str]:
+        """The newest two, and then each older one that is not much larger than those before it together."""
+        older, merged = list(self.live), []
+        while older and (len(merged) < 2 or sum(map(self.live.get, merged)) >= _MERGE_SHARE * self.live[older[-1]]):
+            merged.append(older.pop())
+        return merged
+
+
 class KeyedTable(_CatalogTable):
-    """A table that is upserted by key without being rewritten for every batch.
+    """A table that is upserted by key, at a cost that follows the batch and not the table.
 
-    Each batch (see :mod:`placelake.operators.upsert`) is appended to ``<table>_changes``, and the
-    table is a view of the winners. The changes are bucketed by key, so reading shuffles nothing.
-    Nor does compaction, which rewrites the table once there are ``files_per_bucket`` files in each bucket.
+    Each batch (see :mod:`placelake.operators.upsert`) becomes a *run*, a partition of ``<table>_changes``. The table
+    is a view of the live runs' winners, and altering that view commits. Runs are bucketed by key, so reading shuffles
+    nothing, and a single run is a plain scan. Beyond ``max_runs`` the small ones are merged with each other; a large
+    one joins in only once they reach a quarter of its rows. Merged runs stay for ``grace_seconds``, for queries that
+    are still reading them.
     """
 
     def __init__(
@@ -175,22 +207,68 @@ class KeyedTable(_CatalogTable):
         schema: StructType,
         key: Sequence[str],
         buckets: int,
-        files_per_bucket: int = 16,
+        max_runs: int = 16,
+        grace_seconds: float = 3600,
     ):
         super().__init__(spark, database, table, schema)
-        self.key, self._buckets, self._files_per_bucket = list(key), buckets, files_per_bucket
+        self.key, self._buckets, self._max_runs, self._grace_seconds = list(key), buckets, max_runs, grace_seconds
+        self._log, self._values = f"{self.name}_changes", [name for name in schema.names if name not in key]
+
+    def _runs(self) -> _Runs:
+        if not self.exists():
+            return _Runs(self._buckets)
+        return _Runs(**json.loads(re.search(r"/\* (.*) \*/", self._definition())[1]))
+
+    def _changes_sql(self, runs: Collection[str]) -> str:
+        return f"(SELECT * FROM {self._log} WHERE run IN ({', '.join(map(repr, runs or ['none']))}))"
+
+    def changes(self) -> DataFrame:
+        """The stored changes. They include every key's latest."""
+        return self.spark.sql(self._changes_sql(self._runs().live))
+
+    def _write_run(self, changes: DataFrame, runs: _Runs) -> None:
+        run, written = f"r{uuid.uuid4().hex[:16]}", Observation()
+        bucketed = drop_superseded(changes, self.key).repartition(runs.buckets, *self.key)
+        rows = running_state(bucketed, self.key, self._values).withColumn("run", F.lit(run))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._log} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"PARTITIONED BY (run) CLUSTERED BY ({_quoted(self.key)}) INTO {runs.buckets} BUCKETS"
+        )
+        if self.spark.table(self._log).columns != rows.columns:
+            raise ValueError(f"{self.name} was made with other columns than {', '.join(self.schema.names)}")
+        rows.observe(written, F.count("*").alias("rows")).write.insertInto(self._log)
+        self.spark.catalog.refreshTable(self._log)
+        if written.get["rows"]:
+            runs.live[run] = written.get["rows"]
+
+    def _publish(self, runs: _Runs) -> None:
+        changes = self._changes_sql(runs.live)
+        state = changes if len(runs.live) < 2 else f"({running_state_sql(changes, self.key, self._values)})"
+        query = f"SELECT {_quoted(self.key + self._values)} /* {json.dumps(asdict(runs))} */ FROM {state} WHERE is_last"
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS {query}")
+
+    def _merge(self, runs: _Runs, merged: list[str]) -> None:
+        self._write_run(self.spark.sql(self._changes_sql(merged)), runs)
+        now = time.time()
+        retired = runs.retired | dict.fromkeys(merged, now)
+        runs.live = {run: rows for run, rows in runs.live.items() if run not in merged}
+        runs.retired = {run: since for run, since in retired.items() if now - since < self._grace_seconds}
+        self._publish(runs)
+        if expired := ", ".join(f"PARTITION (run = '{run}')" for run in retired.keys() - runs.retired):
+            self.spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS {expired}")
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge a batch of changes. A failed batch changes nothing, and a repeated one changes nothing more."""
-        changes = drop_superseded(changes.select(*self.schema.names, "supplied", "version"), self.key)
-        layout = f"CLUSTERED BY ({', '.join(f'`{name}`' for name in self.key)}) INTO {self._buckets} BUCKETS"
-        log = SwappedTable(self.spark, self.database, f"{self.table}_changes", changes.schema.toNullable(), layout)
-        log.append(changes.repartition(self._buckets, *self.key))
-        if not self.exists():
-            values = [name for name in self.schema.names if name not in self.key]
-            self.spark.sql(f"CREATE VIEW {self.name} AS {winners_sql(log.name, self.key, values)}")
-        elif len(log.read().inputFiles()) > self._buckets * self._files_per_bucket:
-            log.replace(drop_superseded(log.read(), self.key))
+        runs = self._runs()
+        self._write_run(changes.select(*self.schema.names, "supplied", "version"), runs)
+        self._publish(runs)
+        if len(runs.live) > self._max_runs:
+            self._merge(runs, runs.worth_merging())
+
+    def compact(self) -> None:
+        """Merge all runs into one, for a table that will now be read far more often than it changes."""
+        if len((runs := self._runs()).live) > 1:
+            self._merge(runs, list(runs.live))
 
     def put(self, rows: DataFrame, version: int = 0) -> None:
         """Upsert whole rows; for each key, the highest version wins."""

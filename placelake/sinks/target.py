@@ -16,7 +16,7 @@ class Target:
     """Where the jobs write. Tables are created when they are first written.
 
     ``buckets`` is the number of hash buckets of upserted tables; aim for a gigabyte or two in each.
-    A table adopts a new number when it is next compacted.
+    A table keeps the number that it was made with.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None, buckets: int | None = None):
@@ -29,7 +29,7 @@ class Target:
         self.entity = self.dataset_table("entity")
         self.old_entity = self.dataset_table("old_entity")
         self.entity_subdivided = self.dataset_table("entity_subdivided")
-        self.fact = self.keyed_table("fact", schemas.table_schema(schemas.FACT_COLUMNS), ["fact"])
+        self.fact = self.fact_table()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Target":
@@ -44,3 +44,6 @@ class Target:
 
     def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.database, name, schema, key, self.buckets)
+
+    def fact_table(self, columns: Sequence[str] = schemas.FACT_COLUMNS) -> KeyedTable:
+        return self.keyed_table("fact", schemas.table_schema(columns), ["fact"])

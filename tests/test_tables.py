@@ -102,7 +102,7 @@ def test_upserts_in_any_order_equal_applying_them_one_by_one(spark, target):
     for key, *values, supplied, _ in changes:
         row = expected.setdefault(key, [None, None])
         row[:] = [new if supplied >> bit & 1 else old for bit, (old, new) in enumerate(zip(row, values))]
-    table = KeyedTable(spark, target.database, "pairs", table_schema(["key", "a", "b"]), ["key"], 2, files_per_bucket=2)
+    table = KeyedTable(spark, target.database, "pairs", table_schema(["key", "a", "b"]), ["key"], 2, max_runs=2)
     rng.shuffle(changes)
     for start in (0, 15, 30, 15, 45):
         table.upsert(
@@ -113,6 +113,31 @@ def test_upserts_in_any_order_equal_applying_them_one_by_one(spark, target):
     assert "Exchange" not in executed_plan(table.read())
 
 
+def test_small_batches_leave_the_large_run_alone_and_open_readers_unharmed(spark, target):
+    table = KeyedTable(spark, target.database, "things", SCHEMA, ["id"], buckets=2, max_runs=3)
+    table.put(spark.range(20_000).withColumn("dataset", F.lit("base")))
+    base_files = set(table.read().inputFiles())
+    assert "Sort" not in executed_plan(table.read())
+    for batch in range(1, 9):
+        table.put(frame(spark, ("changed", batch)), batch)
+        assert base_files <= set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 6
+        if batch == 2:
+            opened_before_merging = table.read()
+    assert table.read().where("dataset = 'changed'").count() == 8
+    table.compact()
+    assert rows_of(table.read().groupBy("dataset").count()) == [("base", 19_992), ("changed", 8)]
+    assert opened_before_merging.where("dataset = 'changed'").count() == 2
+
+
+def test_merged_runs_go_after_their_grace_and_columns_stay_fixed(spark, target):
+    table = KeyedTable(spark, target.database, "things", SCHEMA, ["id"], buckets=1, max_runs=1, grace_seconds=0)
+    for batch in range(2):
+        table.put(frame(spark, (str(batch), 1)), batch)
+    assert rows_of(spark.table(f"{table.name}_changes"), "dataset") == [("1",)]
+    with pytest.raises(ValueError, match="other columns"):
+        target.keyed_table("things", table_schema(["id", "other"]), ["id"]).put(spark.sql("SELECT '1' id, '2' other"))
+
+
 def test_a_failed_upsert_keeps_the_earlier_rows(spark, target):
     table = target.keyed_table("things", SCHEMA, ["dataset"])
     table.put(frame(spark, ("oak", 1)))
