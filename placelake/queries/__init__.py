@@ -14,5 +14,10 @@ def expected_sql(name: str) -> str:
 
 
 def expand_sql(statement: str) -> str:
-    """Replace each ``{{name}}`` by the statement of that name, as a subquery."""
-    return re.sub(r"\{\{(\w+)}}", lambda found: f"(\n{expected_sql(found[1])})", statement)
+    """Replace each ``{{name}}`` by the statement of that name, as a subquery. ``{{name a=b}}`` reads table b for a."""
+
+    def subquery(found: re.Match) -> str:
+        name, table, instead = found.groups()
+        return "(\n" + (re.sub(rf"\b{table}\b", instead, expected_sql(name)) if table else expected_sql(name)) + ")"
+
+    return re.sub(r"\{\{(\w+)(?: (\w+)=(\w+))?}}", subquery, statement)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placelake.operators.facts import fact_records
+from placelake.operators.upsert import describe_upsert
 from placelake.plans import fact_sync
 from placelake.queries.catalogue import dataset_catalogue
 from placelake.reports import facts as reports
-from placelake.runtime import scratch_folder
+from placelake.runtime import scratch_folder, stage
+from placelake.schemas import FACT_COLUMNS
 from placelake.sinks.target import Target
 from placelake.sources import paged_json
 from placelake.sources.parquet import read_snapshots, read_table, stream_table
@@ -28,7 +30,8 @@ def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows received against the declared total, page by page, and why each chain ended."""
-    return paged_json.paging_progress(paged_json.visit_pages(_pages(spark, data_dir))).drop("url")
+    visits = paged_json.visit_pages(paged_json.store_decoded(_pages(spark, data_dir)))
+    return paged_json.paging_progress(visits).drop("url")
 
 
 def falsy_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,18 @@ def sync_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.fact.read()
 
 
+def resync_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the facts with their resource, then again from the changed service, and tell what became of each."""
+    first, columns = Target.scratch(spark), [*FACT_COLUMNS, "resource"]
+    first.swapped_table("dataset").replace(dataset_catalogue(spark, data_dir))
+    fact_sync.sync_facts(_pages(spark, data_dir), first, columns)
+    before = stage(first.fact_table(columns).read(), "before")
+    second = Target(spark, first.database)
+    fact_sync.sync_facts(read_table(spark, data_dir, "fact_page_later"), second, columns)
+    described = describe_upsert(before, fact_sync.last_synced_keys(second), second.fact_table(columns).read(), ["fact"])
+    return described.join(before.selectExpr("fact", "value AS previous_value"), "fact", "left")
+
+
 def stream_fact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all pages into a fact table and return it."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")

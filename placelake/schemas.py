@@ -69,6 +69,7 @@ INPUTS = {
         edition=_INT,
     ),
     "fact_page": table_schema(["url", "dataset", "fetched_at", "body"], fetched_at=_TIME),
+    "fact_page_later": table_schema(["url", "dataset", "fetched_at", "body"], fetched_at=_TIME),
     "spec_dataset": table_schema(["dataset", "collection"]),
     "cat_dataset": table_schema([*RAW_DATASET_COLUMNS, "themes"], themes=_TEXT_LIST),
     "cat_register": table_schema(["register_name", "code", *_REGISTER_ATTRIBUTES]),

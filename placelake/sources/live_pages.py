@@ -1,7 +1,7 @@
 """Fetch pages from a running paged JSON service, on the executors."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 from itertools import batched, count
@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from placelake.functions.json_pages import next_url, parse_page
-from placelake.runtime import stage, union_all
+from placelake.functions.json_pages import next_url, parse_page, reports_error
+from placelake.runtime import scratch_folder, short_lived_scratch, stage_and_count
 from placelake.schemas import table_schema
-from placelake.sources.paged_json import describe_pages
+from placelake.sources.paged_json import decode_pages
 
+# Why a chain could not go on: no answer, no JSON object, an error object, or a link that leaves the service.
+FAILURES = LOST, UNREADABLE, ERROR, FOREIGN = "lost", "unreadable", "error", "foreign"
 _PAGES_AT_ONCE = 32
-_FETCHED = table_schema(["dataset", "start_url", "page_no", "url", "body"], page_no=IntegerType())
+_FETCHED = table_schema(["dataset", "start_url", "page_no", "url", "body", "failure"], page_no=IntegerType())
+
+
+def _within_service(url: str, link: str) -> str | None:
+    """Where a link on the page at ``url`` leads, unless that is another host or no url at all."""
+    try:
+        followed = urljoin(url, link)
+        return followed if urlsplit(followed)[:2] == urlsplit(url)[:2] else None
+    except ValueError:
+        return None
 
 
 @dataclass(frozen=True)
@@ -34,55 +45,73 @@ class PagedService:
     timeout_seconds: float = 60
     backoff_seconds: float = 1
 
-    def get(self, url: str) -> tuple[str, dict]:
-        """A page's body and content. Errors and malformed bodies are retried, then raised."""
+    def first_pages(self, datasets: DataFrame) -> DataFrame:
+        name = F.replace(F.url_encode("dataset"), F.lit("+"), F.lit("%20"))
+        return datasets.withColumn("start_url", F.replace(F.lit(self.url_template), F.lit("{dataset}"), name))
+
+    def request(self, url: str) -> bytes:
+        """Ask for a page once. Override this to sign requests or to go through a proxy."""
+        with urlopen(url, timeout=self.timeout_seconds) as response:
+            return response.read()
+
+    def get(self, url: str) -> tuple[str | None, dict | None, str | None]:
+        """A page's body and content, or else which of the :data:`FAILURES` the last attempt met."""
+        failure = LOST
         for attempt in range(self.attempts):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
             try:
-                with urlopen(url, timeout=self.timeout_seconds) as response:
-                    body = response.read().decode()
-                if (page := parse_page(body)) is not None:
-                    return body, page
-                problem = "not a JSON object"
-            except (OSError, HTTPException, UnicodeDecodeError) as error:
-                problem = str(error)
-        raise OSError(f"cannot fetch {url}: {problem}")
+                body = self.request(url).decode()
+            except UnicodeDecodeError:
+                body = None
+            except (OSError, HTTPException, ValueError):
+                failure = LOST
+                continue
+            page = parse_page(body)
+            if page is not None and not reports_error(page):
+                return body, page, None
+            failure = UNREADABLE if page is None else ERROR
+        return None, None, failure
 
     def _follow(self, dataset: str, start_url: str, page_no: int, url: str, link: str | None) -> Iterator[tuple]:
         seen = set()
-        while link and (url := urljoin(url, link)) not in seen and len(seen) < self.pages_per_step:
-            if urlsplit(url)[:2] != urlsplit(start_url)[:2]:
-                raise ValueError(f"the chain from {start_url} links to another service: {url}")
-            body, page = self.get(url)
-            yield dataset, start_url, page_no + len(seen), url, body
+        while link and (url := _within_service(url, link)) not in seen and len(seen) < self.pages_per_step:
+            body, page, failure = self.get(url) if url else (None, None, FOREIGN)
+            yield dataset, start_url, page_no + len(seen), url or link, body, failure
             seen.add(url)
             link = next_url(page)
 
     def fetch(self, cursors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Follow each cursor for up to ``pages_per_step`` pages."""
+        """Follow each cursor for up to ``pages_per_step`` pages. A page that fails has no body and ends its chain."""
         schema = to_arrow_schema(_FETCHED)
         pages = (page for batch in cursors for cursor in batch.to_pylist() for page in self._follow(**cursor))
         for portion in batched(pages, _PAGES_AT_ONCE):
             yield pa.record_batch(list(zip(*portion)), schema)
 
 
-def fetch_pages(service: PagedService, datasets: DataFrame, handle: Callable[[DataFrame], None]) -> DataFrame:
-    """Hand over the next ``pages_per_step`` pages of every dataset until all chains have ended or looped.
+def fetch_pages(
+    service: PagedService, first_pages: DataFrame, members: Sequence[str], handle: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Hand over the next ``pages_per_step`` decoded pages of every chain until all have ended, looped or failed.
 
-    Each step is stored before it is handed on, so that retries never ask the service again. Returns the
-    visited pages without their bodies, like :func:`placelake.sources.paged_json.visit_pages`.
+    Each step is stored before it is handed on, so that retries never ask the service again, and its links are
+    appended to those before. Returns the visited pages, like :func:`placelake.sources.paged_json.visit_pages`.
     """
-    name = F.replace(F.url_encode("dataset"), F.lit("+"), F.lit("%20"))
-    first = F.replace(F.lit(service.url_template), F.lit("{dataset}"), name)
-    cursors = datasets.select("dataset", F.lit(1).alias("page_no"), *map(first.alias, ["start_url", "url", "link"]))
-    visited = cursors.drop("link").limit(0)
-    for last_page_no in count(service.pages_per_step, service.pages_per_step):
-        fetched = stage(cursors.repartition(service.connections).mapInArrow(service.fetch, _FETCHED), "fetched")
-        pages = fetched.join(visited, ["start_url", "url"], "left_anti")
-        handle(pages)
-        visited = stage(union_all([visited, describe_pages(pages)]), "visited")
-        unfinished = visited.where((F.col("page_no") == last_page_no) & F.col("next_url").isNotNull())
-        cursors = unfinished.selectExpr("dataset", "start_url", "page_no + 1 AS page_no", "url", "next_url AS link")
-        if cursors.isEmpty():
-            break
-    return visited.withColumn("ending", F.when(F.isnull("next_url"), "end").otherwise("cycle"))
+    spark, folder = first_pages.sparkSession, scratch_folder(first_pages.sparkSession, "visited")
+    starts = first_pages.select("dataset", "start_url").distinct()
+    cursors = starts.selectExpr("*", "1 AS page_no", "start_url AS url", "start_url AS link")
+    visited = cursors.limit(0)
+    for step in count(1):
+        goes_on = (F.col("page_no") == step * service.pages_per_step) & F.col("next_url").isNotNull()
+        fetched = cursors.repartition(service.connections).mapInArrow(service.fetch, _FETCHED)
+        unseen = decode_pages(fetched, members).join(visited, ["dataset", "start_url", "url"], "left_anti")
+        with short_lived_scratch():
+            pages, unfinished = stage_and_count(unseen, "fetched", goes_on)
+            handle(pages)
+            pages.drop("records").write.parquet(f"{folder}/step={step}")
+        links = spark.read.schema(pages.drop("records").schema)
+        visited = links.parquet(folder)
+        if not unfinished:
+            ending = F.when(F.isnull("next_url"), "end").otherwise("cycle")
+            return visited.withColumn("ending", F.coalesce("failure", ending))
+        last_pages = links.parquet(f"{folder}/step={step}").where(goes_on)
+        cursors = last_pages.selectExpr("dataset", "start_url", "page_no + 1 AS page_no", "url", "next_url AS link")

@@ -145,4 +145,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             | {"prefix": pick(KEYS[:4])}
             for number in range(60)
         ],
+        "fact_page_later": _pages(rng),
     }

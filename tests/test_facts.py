@@ -1,13 +1,22 @@
+import io
 import json
 from datetime import UTC, datetime
+from itertools import count
+from urllib.error import HTTPError
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from placelake.functions import json_pages
 from placelake.operators.facts import fact_records
+from placelake.plans.dataset_load import LoadError
 from placelake.plans.fact_sync import fetch_live_facts, progress_table, rejected_table, sync_facts, troubled_chains
+from placelake.sinks.tables import SwappedTable
 from placelake.sinks.target import Target
+from placelake.sources import live_pages
 from placelake.sources.live_pages import PagedService
-from placelake.sources.paged_json import paging_progress, visit_pages
+from placelake.sources.paged_json import paging_progress, store_decoded, visit_pages
 from placelake.sources.parquet import read_table
 from tests.support import input_frame, rows_of
 
@@ -47,8 +56,32 @@ def test_only_well_formed_objects_are_pages(spark):
     assert rows_of(records, "row_no") == [(None,)] * len(bodies)
 
 
+@pytest.mark.parametrize("depth", [600, 10_000])
+def test_values_may_be_nested_to_any_depth(spark, depth):
+    deep = '[1.50,{"]":' * depth + '"NaN"' + "}]" * depth
+    body = f'{{"rows": [{{"fact": "deep", "value": {deep}}}, {{"fact": "plain", "value": 1}}]}}'
+    records = fact_records(input_frame(spark, "fact_page", [{"body": body}, {"body": body[:-1]}]))
+    assert rows_of(records, "fact", "value") == [("deep", deep), ("plain", "1")]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(
+        st.sampled_from(["[", "]", "{", "}", "[]", ",", '"a":', '"["', '"', "\\", "1", "-", "NaN", " "]), max_size=9
+    )
+)
+def test_parsing_without_recursion_accepts_the_same_texts(pieces):
+    def outcome(parse):
+        try:
+            return parse(f"[{''.join(pieces)}]")
+        except ValueError:
+            return None
+
+    assert outcome(json_pages._loads_inside_out) == outcome(json_pages._loads)
+
+
 def test_progress_does_not_depend_on_the_block_size(spark, awkward_dir):
-    visits = visit_pages(read_table(spark, awkward_dir, "fact_page"))
+    visits = visit_pages(store_decoded(read_table(spark, awkward_dir, "fact_page")))
     assert rows_of(paging_progress(visits, pages_per_block=2)) == rows_of(paging_progress(visits))
 
 
@@ -78,6 +111,29 @@ def test_a_resumed_sync_ends_like_an_unbroken_one_and_the_next_sync_overrides_it
     assert values(resumed) == [("a", None, "elm 2"), ("b", "f", None)]
 
 
+@pytest.mark.parametrize(("crash_at", "service_changes"), [(1, False), (1, True), (2, True)])
+def test_a_crash_keeps_committed_steps_and_the_rerun_wins(spark, catalogued, monkeypatch, crash_at, service_changes):
+    def service(value: str, rows_before: list[dict]):
+        pages = [page(f"e{n}", "elm", [*rows_before, {"fact": f"f{n}", "value": value}]) for n in range(8)]
+        return input_frame(spark, "fact_page", pages)
+
+    append, steps = SwappedTable.append, count(1)
+
+    def crash_before_recording_progress(table, rows):
+        if next(steps) == crash_at:
+            raise InterruptedError
+        append(table, rows)
+
+    first = service("old", [{}])
+    monkeypatch.setattr(SwappedTable, "append", crash_before_recording_progress)
+    with pytest.raises(InterruptedError):
+        sync_facts(first, catalogued, pages_per_step=4)
+    assert 0 < len(values(catalogued)) < 8 if crash_at == 1 else len(values(catalogued)) == 8
+    progress = sync_facts(service("new", []) if service_changes else first, Target(spark, catalogued.database))
+    assert values(catalogued) == [(f"f{n}", None, "new" if service_changes else "old") for n in range(8)]
+    assert (progress.count(), progress_table(catalogued).note("sync_no")) == (8, 1 + service_changes)
+
+
 def test_a_sync_needs_the_served_catalogue(spark, target):
     with pytest.raises(LookupError, match="load the catalogue"):
         sync_facts(input_frame(spark, "fact_page", []), target)
@@ -105,11 +161,34 @@ def test_live_pages_are_followed_once_each(catalogued, service):
     ]
 
 
-@pytest.mark.parametrize(
-    ("body", "message"), [("<html>", "cannot fetch"), ('{"next_url": "https://elsewhere.example/"}', "another service")]
-)
-def test_a_failing_service_stops_the_sync_but_committed_pages_stay(catalogued, service, tmp_path, body, message):
-    (tmp_path / "elm4").write_text(body)
-    with pytest.raises(Exception, match=message):
-        fetch_live_facts(service, catalogued)
-    assert ("last", None, "3") in values(catalogued)
+def test_a_failing_chain_is_reported_once_all_others_are_committed(spark, catalogued, service, tmp_path):
+    # Made up for the test: answers that are not pages, and links that lead nowhere or away.
+    broken = {"elm4": "<html>", "a": '{"ok": false, "error": "busy"}', "b": '{"next_url": "gone"}'}
+    for name, body in (broken | {"c": '{"next_url": "https://elsewhere.example/"}'}).items():
+        (tmp_path / name).write_text(body)
+    starts = [("elm", "elm1"), ("elm", "a"), ("elm", "b"), ("elm", "c"), ("oak", "oak1"), ("uncollected", "elm5")]
+    first_pages = spark.createDataFrame(
+        [(name, (tmp_path / url).as_uri()) for name, url in starts], ["dataset", "start_url"]
+    )
+    with pytest.raises(LoadError, match="4 chains"):
+        fetch_live_facts(service, catalogued, first_pages=first_pages)
+    assert {("last", None, "3"), ("shared", None, "oak")} <= set(values(catalogued))
+    troubled = troubled_chains(progress_table(catalogued).read())
+    assert rows_of(troubled, "ending", "page_no") == [("error", 1), ("foreign", 2), ("lost", 2), ("unreadable", 4)]
+
+
+def test_http_errors_and_error_bodies_are_retried(monkeypatch):
+    answers = iter(
+        [HTTPError("", 503, "busy", {}, None), TimeoutError(), b'{"error": "busy"}', b"\xff", b'{"rows": []}'] * 2
+    )
+
+    def answer(url, timeout):
+        if isinstance(response := next(answers), Exception):
+            raise response
+        return io.BytesIO(response)
+
+    monkeypatch.setattr(live_pages, "urlopen", answer)
+    assert PagedService("", attempts=5, backoff_seconds=0).get("https://facts.example/") == (
+        '{"rows": []}', {"rows": []}, None
+    )
+    assert PagedService("", attempts=3, backoff_seconds=0).get("https://facts.example/") == (None, None, "error")
