@@ -1,6 +1,7 @@
 """Export the catalogue as pipe-delimited extracts, and load it from them."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,24 +12,29 @@ from placelake.operators.catalogue import Catalogue, catalogue_tables
 from placelake.operators.decisions import ZERO_BYTES
 from placelake.operators.normalise import force_null_non_key
 from placelake.plans.catalogue_load import prune_datasets, publish_tables
-from placelake.runtime import run_together, union_all
+from placelake.runtime import run_together, scratch_folder, short_lived_scratch, union_all
 from placelake.schemas import CATALOGUE_TABLES, LOADED_CATALOGUE_TABLES
 from placelake.sinks.pipe_csv import extract_path, write_pipe_csv
 from placelake.sinks.target import Target
 from placelake.sources.pipe_csv import ExtractFile, extract_state, find_extract_files, read_extract_files
+from placelake.sources.specification import scan_specification
+from placelake.sources.sqlite import read_catalogue_snapshot
 
+ALL_EXTRACTS = tuple(CATALOGUE_TABLES)
 
-def export_catalogue_extracts(catalogue: Catalogue, folder: str) -> None:
-    """Write the eight extracts, each named ``exported_`` plus its table's name."""
-    exports = [partial(write_pipe_csv, rows, folder, name) for name, rows in catalogue_tables(catalogue).items()]
+
+def export_catalogue_extracts(catalogue: Catalogue, folder: str, tables: Sequence[str] = ALL_EXTRACTS) -> None:
+    """Write the extracts, by default all eight, each named ``exported_`` plus its table's name."""
+    derived = catalogue_tables(catalogue)
+    exports = [partial(write_pipe_csv, derived[name], folder, name) for name in tables]
     run_together(catalogue.dataset.sparkSession, exports)
 
 
-def _find_all_extracts(spark: SparkSession, folder: str) -> dict[str, list[ExtractFile]]:
-    """The files of each extract, be it a folder or a single ``.csv`` file. All eight must be there."""
+def _find_extracts(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, list[ExtractFile]]:
+    """The files of each extract, be it a folder or a single ``.csv`` file. All must be there."""
     folder = folder.rstrip("/")
     files = find_extract_files(spark, folder)
-    patterns = {name: re.compile(re.escape(extract_path(folder, name)) + r"(/|\.csv\Z)") for name in CATALOGUE_TABLES}
+    patterns = {name: re.compile(re.escape(extract_path(folder, name)) + r"(/|\.csv\Z)") for name in tables}
     found = {name: [file for file in files if pattern.match(file.path)] for name, pattern in patterns.items()}
     if missing := [name for name in found if not found[name]]:
         raise FileNotFoundError(f"{folder} has no extract of {', '.join(missing)}")
@@ -52,14 +58,23 @@ def describe_catalogue_extracts(spark: SparkSession, folder: str) -> DataFrame:
             *(F.coalesce(F.sum(value), F.lit(0)).alias(label) for label, value in figures.items()),
         )
 
-    return union_all(describe(name, files) for name, files in _find_all_extracts(spark, folder).items())
+    return union_all(describe(name, files) for name, files in _find_extracts(spark, folder, ALL_EXTRACTS).items())
 
 
 def load_catalogue_extracts(
-    folder: str, specification: DataFrame, target: Target, tables: Sequence[str] = LOADED_CATALOGUE_TABLES
+    folder: str,
+    specification: DataFrame,
+    target: Target,
+    tables: Sequence[str] = LOADED_CATALOGUE_TABLES,
+    allow_empty: bool = False,
+    expected: Sequence[str] = ALL_EXTRACTS,
 ) -> None:
-    """Publish the catalogue from extracts. A header-only extract empties its table; a zero-byte one keeps it."""
-    found = _find_all_extracts(target.spark, folder)
+    """Publish the catalogue from extracts, and then prune entities.
+
+    Nothing changes unless all ``expected`` extracts are there. A header-only extract empties its table; a zero-byte
+    one keeps it.
+    """
+    found = _find_extracts(target.spark, folder, expected)
 
     def typed_rows(name: str) -> DataFrame:
         schema = CATALOGUE_TABLES[name]
@@ -68,4 +83,37 @@ def load_catalogue_extracts(
 
     exported = {name: typed_rows(name) for name in tables if extract_state(found[name]) != ZERO_BYTES}
     publish_tables(exported, target)
-    prune_datasets(target.entity, specification)
+    prune_datasets(target.entity, specification, allow_empty)
+
+
+@short_lived_scratch()
+def export_and_load_catalogue(
+    catalogue: Catalogue,
+    specification: DataFrame,
+    target: Target,
+    tables: Sequence[str] = LOADED_CATALOGUE_TABLES,
+    allow_empty: bool = False,
+) -> None:
+    """Load the catalogue by way of its tables' extracts, so that none changes unless all could be derived."""
+    folder = scratch_folder(target.spark, "extracts")
+    export_catalogue_extracts(catalogue, folder, tables)
+    load_catalogue_extracts(folder, specification, target, tables, allow_empty, expected=tables)
+
+
+def export_catalogue_file(spark: SparkSession, path: str, extracts_folder: str) -> str:
+    """Write the eight extracts of a SQLite catalogue into a new folder below ``extracts_folder``, and return that."""
+    folder = f"{extracts_folder}/run-{uuid.uuid4().hex}"
+    export_catalogue_extracts(read_catalogue_snapshot(spark, path), folder)
+    return folder
+
+
+def load_catalogue_file(
+    path: str,
+    specification_folder: str,
+    target: Target,
+    extracts_folder: str,
+    tables: Sequence[str] = LOADED_CATALOGUE_TABLES,
+) -> None:
+    """The whole catalogue load from files: a SQLite snapshot in, eight extracts between, served tables out."""
+    specification = scan_specification(target.spark, specification_folder)
+    load_catalogue_extracts(export_catalogue_file(target.spark, path, extracts_folder), specification, target, tables)

@@ -4,6 +4,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,15 @@ from placelake.runtime import local_table, run_together, union_all
 from placelake.schemas import COMPLEX_DATASETS, EDITION_KEY
 from placelake.sinks.pipe_csv import edition_of_extract, extract_path, write_edition_extracts, write_empty_extract
 from placelake.sinks.target import Target
-from placelake.sources.pipe_csv import extract_state, find_extract_files, read_extract_files
+from placelake.sources.pipe_csv import ExtractFile, extract_state, find_extract_files, read_edition_files
 from placelake.sources.specification import scan_specification
 from placelake.sources.sqlite import count_sqlite_rows, scan_sqlite, snapshot_of
 
 Edition = tuple[str, int]
 # For each snapshot and edition, the number of rows in each source table; None if it cannot be read.
 SourceCounts = Mapping[Edition, Mapping[str, int | None]]
+# For each table and edition, the files of its extract.
+ExtractFiles = Mapping[str, Mapping[Edition, list[ExtractFile]]]
 
 _EXPORTS = {
     "entity": (schemas.ENTITY_COLUMNS, extract_entity),
@@ -46,60 +49,117 @@ _MANIFEST = schemas.table_schema(
 )
 
 
-def export_snapshot_files(spark: SparkSession, paths: Collection[str], folder: str) -> SourceCounts:
-    """Write both extracts of every SQLite snapshot into a new folder. An unreadable table gets none."""
+class ReadyExtracts(NamedTuple):
+    """A folder with one dataset's ``exported_entity.csv`` and ``exported_old_entity.csv``, and their sources' sizes."""
+
+    dataset: str
+    folder: str
+    entity_rows: int
+    old_entity_rows: int
+    edition: int = 1
+
+
+def count_snapshot_rows(spark: SparkSession, paths: Collection[str]) -> SourceCounts:
     counts = defaultdict(dict)
     counted = union_all(count_sqlite_rows(spark, paths, table).withColumn("table", F.lit(table)) for table in _EXPORTS)
     for snapshot, edition, rows, table in counted.collect():
         counts[snapshot, edition][table] = rows
+    return dict(counts)
+
+
+def read_snapshot_files(spark: SparkSession, paths: Collection[str], skip_unreadable: bool = False) -> Snapshots:
+    """The rows of SQLite snapshots as their extracts hold them."""
+    return Snapshots._make(
+        to_extract(scan_sqlite(spark, paths, table, columns, skip_unreadable=skip_unreadable))
+        for table, (columns, to_extract) in _EXPORTS.items()
+    )
 
-    def export(table: str) -> None:
-        columns, to_extract = _EXPORTS[table]
-        rows = scan_sqlite(spark, paths, table, columns, skip_unreadable=True)
-        root = write_edition_extracts(to_extract(rows), folder, table)
+
+def export_snapshot_files(spark: SparkSession, paths: Collection[str], folder: str) -> SourceCounts:
+    """Write both extracts of every SQLite snapshot into a new folder. An unreadable table gets none."""
+    counts, snapshots = count_snapshot_rows(spark, paths), read_snapshot_files(spark, paths, skip_unreadable=True)
+
+    def export(table: str, rows: DataFrame) -> None:
+        root = write_edition_extracts(rows, folder, table)
         for key in counts:
             if counts[key][table] == 0:
                 write_empty_extract(root, *key, _EXTRACT_COLUMNS[table])
 
-    run_together(spark, [partial(export, table) for table in _EXPORTS])
-    return dict(counts)
+    run_together(spark, [partial(export, *table) for table in snapshots._asdict().items()])
+    return counts
+
+
+def _judge_extracts(spark: SparkSession, files: ExtractFiles, source_counts: SourceCounts) -> DataFrame:
+    """Decide each edition's load. Whatever is wrong with a file, it affects only the edition that it belongs to."""
+    usable = {
+        table: {edition: own for edition, own in files[table].items() if all(file.fits(columns) for file in own)}
+        for table, columns in _EXTRACT_COLUMNS.items()
+    }
+    rows = (read_edition_files(spark, usable[table], _EXTRACT_COLUMNS[table], for_checking=True) for table in usable)
+    manifest = [
+        (
+            *edition,
+            *(fact for table in usable for fact in (extract_state(usable[table].get(edition, [])), sizes[table])),
+        )
+        for edition, sizes in source_counts.items()
+    ]
+    requests = with_edition_counts(local_table(spark, manifest, _MANIFEST), check_editions(Snapshots._make(rows)))
+    for table in usable:
+        state, found, expected = (F.col(f"{table}_{name}") for name in ("extract", "rows", "expected"))
+        state = F.when(found > 0, COMPLETE).otherwise(state)
+        whole = F.when((state != COMPLETE) | (found > 0) & (found >= expected), state)
+        requests = requests.withColumns({f"{table}_extract": whole, f"{table}_rows": expected})
+    return decide_loads(requests.drop("entity_expected", "old_entity_expected"))
 
 
-def _read_extracts(
-    spark: SparkSession, folder: str, table: str, editions: Collection[Edition]
-) -> tuple[DataFrame, dict[Edition, str | None]]:
-    """One table's rows in the extracts of the given editions, and how each edition's export came out."""
-    root, files = extract_path(folder, table), defaultdict(list)
-    for file in find_extract_files(spark, root):
-        files[edition_of_extract(file.path)].append(file)
-    wanted = [file for edition in editions for file in files[edition]]
-    states = {edition: extract_state(files[edition]) for edition in editions}
-    return read_extract_files(spark, wanted, _EXTRACT_COLUMNS[table], root), states
+def _load_extracts(
+    files: ExtractFiles, source_counts: SourceCounts, target: Target, complex_datasets: Collection[str]
+) -> DataFrame:
+    report = publish_load_report(_judge_extracts(target.spark, files, source_counts), target)
+    loads, chosen = last_effective_loads(report, ["edition"]), {table: {} for table in files}
+    for table, *edition in loads.select("table_name", *EDITION_KEY).dropna().collect():
+        chosen[table][tuple(edition)] = files[table][tuple(edition)]
+    rows = (read_edition_files(target.spark, chosen[table], columns) for table, columns in _EXTRACT_COLUMNS.items())
+    apply_loads(loads, Snapshots._make(rows), target, complex_datasets)
+    return report
 
 
 def load_dataset_extracts(
     folder: str, source_counts: SourceCounts, target: Target, complex_datasets: Collection[str] = COMPLEX_DATASETS
 ) -> DataFrame:
-    """Load the folder's extracts of the editions in ``source_counts`` and return the load report.
+    """Load what :func:`export_snapshot_files` wrote for the editions in ``source_counts``; return the load report.
 
-    The counts tell an empty dataset from a failed export. An extract that has rows, but fewer than
-    its source, was cut short and counts as missing. A failed snapshot does not stop the others.
+    The counts tell an empty dataset from a failed export. An extract counts as missing if its header does not fit,
+    or if it has rows but fewer than its source. A malformed row counts as one with an unreadable id. A failed
+    snapshot does not stop the others.
     """
-    entities, entity_states = _read_extracts(target.spark, folder, "entity", source_counts)
-    retired, retired_states = _read_extracts(target.spark, folder, "old_entity", source_counts)
-    snapshots = Snapshots(entities, retired)
-    manifest = [
-        (*edition, entity_states[edition], rows["entity"], retired_states[edition], rows["old_entity"])
-        for edition, rows in source_counts.items()
-    ]
-    requests = with_edition_counts(local_table(target.spark, manifest, _MANIFEST), check_editions(snapshots))
-    for table in _EXTRACT_COLUMNS:
-        state, found, expected = (F.col(f"{table}_{name}") for name in ("extract", "rows", "expected"))
-        whole = F.when((state != COMPLETE) | (found >= expected), state)
-        requests = requests.withColumns({f"{table}_extract": whole, f"{table}_rows": expected})
-    report = publish_load_report(decide_loads(requests.drop("entity_expected", "old_entity_expected")), target)
-    apply_loads(last_effective_loads(report, ["edition"]), snapshots, target, complex_datasets)
-    return report
+    files = {table: {edition: [] for edition in source_counts} for table in _EXTRACT_COLUMNS}
+    for table, wanted in files.items():
+        for file in find_extract_files(target.spark, extract_path(folder, table)):
+            wanted.get(edition_of_extract(file.path), []).append(file)
+    return _load_extracts(files, source_counts, target, complex_datasets)
+
+
+def load_ready_extracts(
+    extracts: Iterable[ReadyExtracts],
+    specification: DataFrame,
+    target: Target,
+    complex_datasets: Collection[str] = COMPLEX_DATASETS,
+) -> DataFrame:
+    """Like :func:`load_dataset_extracts` for plain files made elsewhere. Datasets that are not admitted are skipped."""
+    loadable = {row.snapshot for row in loadable_snapshots(specification).collect()}
+    admitted = {(pair.dataset, pair.edition): pair for pair in extracts if pair.dataset in loadable}
+    paths = {
+        (table, edition): f"{extract_path(pair.folder.rstrip('/'), table)}.csv"
+        for table in _EXTRACT_COLUMNS
+        for edition, pair in admitted.items()
+    }
+    found = {file.path: file for file in find_extract_files(target.spark, *paths.values())}
+    files = {table: {} for table in _EXTRACT_COLUMNS}
+    for (table, edition), path in paths.items():
+        files[table][edition] = [found[path]] if path in found else []
+    counts = {key: {"entity": pair.entity_rows, "old_entity": pair.old_entity_rows} for key, pair in admitted.items()}
+    return _load_extracts(files, counts, target, complex_datasets)
 
 
 def load_snapshot_files(

@@ -18,6 +18,12 @@ def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + inner
 
 
+def bare_path(path: str) -> str:
+    """The absolute path without scheme and authority."""
+    uri = _URI.fullmatch(path)
+    return os.path.abspath(uri[3] if uri else path)
+
+
 def mounted_path(path: str) -> str:
     """The operating system's name for a path, for libraries that can open nothing else."""
     filesystem, inner = open_filesystem(path)

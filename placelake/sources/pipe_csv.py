@@ -5,9 +5,10 @@ the writer keeps files small for that reason.
 """
 
 import csv
+import io
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,12 +18,12 @@ from pyspark.sql.types import IntegerType
 
 from placelake.operators.decisions import COMPLETE, HEADER_ONLY, ZERO_BYTES
 from placelake.operators.normalise import bind_by_name, force_null_non_key
-from placelake.runtime import local_table, session_settings, union_all
+from placelake.runtime import broadcast_if_small, local_table, session_settings, union_all
 from placelake.schemas import EDITION_KEY, table_schema
-from placelake.sources.files import escape_glob, list_data_files, open_filesystem
+from placelake.sources.files import bare_path, escape_glob, list_data_files, open_filesystem
 
 DIALECT = {"sep": "|", "header": True, "escape": '"'}
-_MAX_HEADER_BYTES = 1 << 16
+_MALFORMED = "_malformed_row"
 
 
 class ExtractFile(NamedTuple):
@@ -32,7 +33,14 @@ class ExtractFile(NamedTuple):
 
     @property
     def columns(self) -> list[str]:
-        return next(csv.reader([self.header_line], delimiter=DIALECT["sep"]))
+        try:
+            return next(csv.reader([self.header_line], delimiter=DIALECT["sep"]))
+        except csv.Error:
+            return [self.header_line]
+
+    def fits(self, columns: Sequence[str]) -> bool:
+        """Whether the file is empty, or its header names some of those columns, each once, and no other."""
+        return not self.header_line or 0 < len(self.columns) == len(set(self.columns).intersection(columns))
 
     @property
     def lossless_options(self) -> dict[str, str]:
@@ -47,21 +55,21 @@ class ExtractFile(NamedTuple):
 
 
 def peek(path: str) -> ExtractFile:
-    """Read no further than a file's header line."""
+    """Read a file's header line, and on to the first byte that is not a line end."""
     filesystem, inner = open_filesystem(path)
-    with filesystem.open_input_stream(inner) as stream:
-        line, line_end, rest = stream.read(_MAX_HEADER_BYTES).partition(b"\n")
-    return ExtractFile(path, (line + line_end).decode("utf-8-sig", "replace"), bool(rest.strip(b"\r\n")))
+    with io.BufferedReader(filesystem.open_input_stream(inner)) as stream:
+        header = stream.readline().decode("utf-8-sig", "replace")
+        return ExtractFile(path, header, any(block.strip(b"\r\n") for block in iter(stream.read1, b"")))
 
 
-def find_extract_files(spark: SparkSession, path: str) -> list[ExtractFile]:
-    """List the files at a path and fetch their header lines, in parallel. Rows are not read."""
+def find_extract_files(spark: SparkSession, *paths: str) -> list[ExtractFile]:
+    """List the files at some paths and fetch their header lines, in parallel. Rows are not read."""
 
     @F.arrow_udf("path string, header_line string, has_rows boolean")
-    def peek_all(paths: pa.Array) -> pa.Array:
-        return pa.array([peek(name)._asdict() for name in paths.to_pylist()])
+    def peek_all(names: pa.Array) -> pa.Array:
+        return pa.array([peek(name)._asdict() for name in names.to_pylist()])
 
-    listed = local_table(spark, [(name,) for name in list_data_files(path)], table_schema(["path"]))
+    listed = local_table(spark, [(name,) for path in paths for name in list_data_files(path)], table_schema(["path"]))
     return [ExtractFile(*found) for (found,) in listed.select(peek_all("path")).collect()]
 
 
@@ -74,6 +82,23 @@ def extract_state(files: Sequence[ExtractFile]) -> str | None:
     return ZERO_BYTES if files else None
 
 
+def _scans(spark: SparkSession, files: Iterable[ExtractFile], more: Sequence[str], **options: str) -> list[DataFrame]:
+    """One scan for each header that the files have, with that header's columns and then ``more``."""
+    alike = defaultdict(list)
+    for file in files:
+        if file.header_line:
+            alike[file.header_line].append(file)
+
+    def scan(group: list[ExtractFile]) -> DataFrame:
+        settings = DIALECT | group[0].lossless_options | {"unescapedQuoteHandling": "RAISE_ERROR"} | options
+        reader = spark.read.schema(table_schema([*group[0].columns, *more], edition=IntegerType())).options(**settings)
+        return reader.csv([escape_glob(file.path) for file in group])
+
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return list(map(scan, alike.values()))
+
+
 def read_extract_files(
     spark: SparkSession, files: Iterable[ExtractFile], columns: Sequence[str], editions_root: str | None = None
 ) -> DataFrame:
@@ -82,29 +107,40 @@ def read_extract_files(
     An unknown column or a row with the wrong number of fields is an error. Files that lie in
     ``snapshot=NAME/edition=N`` folders below ``editions_root`` get those two columns in front.
     """
-    keys = EDITION_KEY if editions_root else []
-    alike = defaultdict(list)
-    for file in files:
-        if file.header_line:
-            alike[file.header_line].append(file)
-
-    def read(group: list[ExtractFile]) -> DataFrame:
-        reader = spark.read.schema(table_schema([*group[0].columns, *keys], edition=IntegerType())).options(
-            **DIALECT,
-            **({"basePath": editions_root} if editions_root else {}),
-            **group[0].lossless_options,
-            unescapedQuoteHandling="RAISE_ERROR",
-        )
-        return bind_by_name(reader.csv([escape_glob(file.path) for file in group]), table_schema(columns), keys)
-
-    if not alike:
+    keys, options = (EDITION_KEY, {"basePath": editions_root}) if editions_root else ([], {})
+    if not (scans := _scans(spark, files, keys, **options)):
         return local_table(spark, [], table_schema([*keys, *columns], edition=IntegerType()))
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        rows = union_all(map(read, alike.values()))
+    rows = union_all(bind_by_name(scan, table_schema(columns), keys) for scan in scans)
     return rows.fillna("", ["snapshot"]) if editions_root else rows
 
 
+def read_edition_files(
+    spark: SparkSession,
+    files: Mapping[tuple[str, int], Iterable[ExtractFile]],
+    columns: Sequence[str],
+    for_checking: bool = False,
+) -> DataFrame:
+    """Like :func:`read_extract_files` for files that lie anywhere, each under the snapshot and edition given for it.
+
+    With ``for_checking`` no content is an error: a malformed row comes as nulls, and a file that cannot be parsed
+    any further ends early. Such rows are fit for counting only.
+    """
+    owners = [(bare_path(file.path), *edition) for edition, own in files.items() for file in own]
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED, "ignoreCorruptFiles": "true"}
+    more, options = ([_MALFORMED], lenient) if for_checking else ([], {})
+    if not (scans := _scans(spark, {file for own in files.values() for file in own}, more, **options)):
+        return local_table(spark, [], table_schema([*EDITION_KEY, *columns], edition=IntegerType()))
+    uri = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    rows = union_all(
+        bind_by_name(scan.withColumn("path", path), table_schema(columns), ["path", *more]) for scan in scans
+    )
+    if for_checking:
+        rows = rows.withColumns({name: F.when(F.isnull(_MALFORMED), F.col(name)) for name in columns})
+    owners = local_table(spark, owners, table_schema(["path", *EDITION_KEY], edition=IntegerType()))
+    return rows.join(broadcast_if_small(owners), "path").select(*EDITION_KEY, *columns)
+
+
 def scan_pipe_csv(spark: SparkSession, path: str, columns: Sequence[str], by_edition: bool = False) -> DataFrame:
     """Read the extract at a path or, with ``by_edition``, all editions' extracts below it."""
     files = find_extract_files(spark, path)

@@ -4,7 +4,12 @@ from pyspark.sql import functions as F
 from placelake.operators.editions import Snapshots
 from placelake.plans import dataset_load
 from placelake.plans.dataset_load import failed_editions, load_datasets, rebuild_subdivided
-from placelake.plans.snapshot_files import load_dataset_extracts, load_snapshot_files
+from placelake.plans.snapshot_files import (
+    ReadyExtracts,
+    load_dataset_extracts,
+    load_ready_extracts,
+    load_snapshot_files,
+)
 from placelake.queries import entities as queries
 from placelake.queries import expand_sql, expected_sql
 from placelake.reports.loads import load_row_counts
@@ -173,3 +178,27 @@ def test_an_empty_extract_clears_a_dataset_only_if_the_export_worked(spark, targ
     load("second", cases)
     left = dict(rows_of(target.old_entity.read().groupBy("dataset").count()))
     assert {name: left.get(name, 0) for name in cases} == {name: case[2] for name, case in cases.items()}
+
+
+def test_a_malformed_extract_fails_only_its_own_dataset(spark, target, tmp_path):
+    header = "dataset|entity|name\n"
+    # Made up for the test: each dataset's entity extract, mostly damaged, and the entity that it serves afterwards.
+    cases = {
+        "a+b %41é": (header + "a+b %41é|1|x\n", 1),
+        "late": (header + "\n" * 70_000 + "late|2|x\n", 2),
+        "cut": (header + "cut|3|x\ncut|4", 0),
+        "long": (header + "long|5|x\nlong|6|x|y\n", 0),
+        "quote": (header + 'quote|7|x\nquote|8|"a"b"\n', 0),
+        "column": ("dataset|entity|colour\ncolumn|9|x\n", 0),
+        "junk": ("\0\r|\n\n1", 0),
+        "withdrawn": (header + "withdrawn|10|x\n", 0),
+    }
+    target.entity.overwrite(spark.createDataFrame([(name, 0) for name in cases], "dataset string, entity long"))
+    for name, (content, _) in cases.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "exported_entity.csv").write_bytes(content.encode())
+        (tmp_path / name / "exported_old_entity.csv").touch()
+    pairs = [ReadyExtracts(name, f"{tmp_path}//{name}/", entity_rows=1, old_entity_rows=0) for name in cases]
+    report = load_ready_extracts(pairs, input_frame(spark, "spec_dataset", specified(*list(cases)[:-1])), target)
+    assert dict(rows_of(target.entity.read(), "dataset", "entity")) == {name: case[1] for name, case in cases.items()}
+    assert {name for (name,) in rows_of(failed_editions(report), "snapshot")} == set(list(cases)[2:-1])
