@@ -1,17 +1,17 @@
 """The loader's entry points for put events: one object identifier, or a backlog of events."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from placelake.operators.arrivals import parse_arrivals, route_arrivals
-from placelake.operators.catalogue import Catalogue
 from placelake.operators.decisions import (
+    EDITION_COUNTS,
     check_editions,
     decide_loads,
     guard_empty_extract,
@@ -22,34 +22,22 @@ from placelake.operators.editions import Snapshots
 from placelake.plans.catalogue_load import load_catalogue, prune_datasets, refresh_tables
 from placelake.plans.dataset_load import LoadError, apply_loads, raise_on_failure
 from placelake.plans.snapshot_files import load_snapshot_files
-from placelake.runtime import broadcast_if_small, local_table, run_together, scratch_folder, short_lived_scratch, stage
-from placelake.schemas import CATALOGUE_SOURCE, COMPLEX_DATASETS, EDITION_KEY, table_schema
+from placelake.plans.stores import FileStore, Store
+from placelake.runtime import local_table, run_together, scratch_folder, short_lived_scratch, stage, stage_and_count
+from placelake.schemas import CATALOGUE_SOURCE, EDITION_KEY, table_schema
+from placelake.sinks.tables import SwappedTable
 from placelake.sinks.target import Target
-from placelake.sources.parquet import read_catalogue, read_snapshots, read_table
 from placelake.sources.specification import scan_specification
 from placelake.sources.sqlite import read_catalogue_snapshot
 
 logger = logging.getLogger(__name__)
 
 _EVENT_ORDER = table_schema(["event_time", "event_id"], event_time=TimestampType(), event_id=LongType())
-_APPLIED = table_schema(["table_name", "snapshot", "position", "edition"], position=_EVENT_ORDER, edition=IntegerType())
-
-
-@dataclass(frozen=True)
-class Store:
-    """What put events refer to, and the rules for loading it."""
-
-    snapshots: Snapshots
-    catalogue: Catalogue
-    specification: DataFrame
-    catalogue_source: str = CATALOGUE_SOURCE
-    complex_datasets: Collection[str] = COMPLEX_DATASETS
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Store":
-        """The store that a folder of Parquet inputs stands for."""
-        specification = read_table(spark, folder, "spec_dataset")
-        return cls(read_snapshots(spark, folder), read_catalogue(spark, folder), specification)
+_APPLIED_KEY = ["table_name", "snapshot"]
+_APPLIED = table_schema([*_APPLIED_KEY, "position", "edition"], position=_EVENT_ORDER, edition=IntegerType())
+_CHECKED = table_schema(
+    [*EDITION_KEY, *EDITION_COUNTS], edition=IntegerType(), **dict.fromkeys(EDITION_COUNTS, LongType())
+)
 
 
 @dataclass(frozen=True)
@@ -88,42 +76,77 @@ def judge_extracts(events: DataFrame, snapshots: Snapshots, specification: DataF
     return counted.select("event_id", F.inline(F.array(tables)))
 
 
-def _apply_newer_loads(decided: DataFrame, store: Store, target: Target) -> None:
-    """Run the loads that are later than those in ``applied_arrival``, and then record them there."""
-    applied = target.swapped_table("applied_arrival", _APPLIED)
-    key = ["table_name", "snapshot"]
-    before = applied.read()
-    loads = last_effective_loads(decided, _EVENT_ORDER.names)
-    compared = loads.join(before.select(*key, F.col("position").alias("applied")), key, "left")
-    is_newer = F.col("applied").isNull() | (F.col("position") > F.col("applied"))
-    newer = stage(compared.where(is_newer).drop("applied"), "loads")
-    apply_loads(newer, store.snapshots, target, store.complex_datasets)
-    applied.replace(before.join(newer, key, "left_anti").unionByName(newer))
+def applied_table(target: Target) -> SwappedTable:
+    """The ``position`` of the last event that changed each dataset's two tables, and the catalogue."""
+    return target.swapped_table("applied_arrival", _APPLIED)
+
+
+def _checked_editions(requests: DataFrame, store: Store | FileStore, target: Target) -> DataFrame:
+    """The table ``checked_edition``, with the requested editions that it lacked. An edition never changes, so each
+    is checked once, however often it is put."""
+    table = target.swapped_table("checked_edition", _CHECKED)
+    named = requests.select(EDITION_KEY).dropna().distinct()
+    unchecked, count = stage_and_count(named.join(table.read(), EDITION_KEY, "left_anti"), "editions", F.lit(True))
+    if count:
+        table.replace(table.read().unionByName(store.check(unchecked)))
+    return table.read()
+
+
+def _newer_loads(decided: DataFrame, applied: DataFrame) -> DataFrame:
+    """The last effective load of each dataset table and of the catalogue, unless a later one was applied before."""
+    is_catalogue = F.col("route") == "catalogue"
+    refresh = decided.where(is_catalogue).groupBy(F.col("route").alias("table_name"), F.col("source").alias("snapshot"))
+    loads = last_effective_loads(decided.where(F.col("route") == "dataset"), _EVENT_ORDER.names).unionByName(
+        refresh.agg(F.max(F.struct(*_EVENT_ORDER.names)).alias("position")), allowMissingColumns=True
+    )
+    compared = loads.join(applied.select(*_APPLIED_KEY, F.col("position").alias("applied")), _APPLIED_KEY, "left")
+    return compared.where(F.col("applied").isNull() | (F.col("position") > F.col("applied"))).drop("applied")
+
+
+def _apply(decided: DataFrame, store: Store | FileStore, target: Target) -> bool:
+    """Run the loads that are due and record them in ``applied_arrival``. Tell whether the catalogue's failed."""
+    applied, of_catalogue, failures = applied_table(target), F.col("table_name") == "catalogue", []
+    due, refreshes = stage_and_count(_newer_loads(decided, applied.read()), "loads", of_catalogue)
+
+    def load_datasets() -> None:
+        loads = due.where(~of_catalogue)
+        apply_loads(loads, store.read(loads), target, store.complex_datasets)
+
+    def catalogue_step(step: Callable[[], None]) -> None:
+        try:
+            if refreshes and not failures:
+                step()
+        except Exception as error:
+            logger.error("the catalogue load failed, and its events with it: %s", error)
+            failures.append(error)
+
+    run_together(
+        target.spark, [load_datasets, partial(catalogue_step, lambda: refresh_tables(store.catalogue, target))]
+    )
+    catalogue_step(partial(prune_datasets, target.entity, store.specification))
+    done = due.where(~of_catalogue) if failures else due
+    applied.replace(applied.read().join(done, _APPLIED_KEY, "left_anti").unionByName(done))
+    return bool(failures)
 
 
-def run_arrivals(events: DataFrame, store: Store, target: Target) -> ArrivalReport:
+def run_arrivals(events: DataFrame, store: Store | FileStore, target: Target) -> ArrivalReport:
     """Leave the target as running the events one by one, by time and then id, would, and report on each.
 
-    Only each dataset's last effective load is written, and only if no later event was applied in an
-    earlier run. Backlogs may therefore overlap, repeat and come in any order.
+    Only the last effective load of each dataset and of the catalogue is written, and only if no later event was
+    applied in an earlier run. Backlogs may therefore overlap, repeat and come in any order. If the catalogue cannot
+    be loaded, its events are reported as failed, nothing is pruned, and the datasets load all the same.
     """
     requests = _as_requests(route_arrivals(events, store.specification, store.catalogue_source))
-    named = broadcast_if_small(requests.select(EDITION_KEY).dropna().distinct())
-    checked = check_editions(Snapshots(*(table.join(named, EDITION_KEY, "left_semi") for table in store.snapshots)))
-    decided = stage(decide_loads(with_edition_counts(requests.distinct(), checked)), "arrivals")
-    load_datasets = partial(_apply_newer_loads, decided.where(F.col("route") == "dataset"), store, target)
-    if decided.where(F.col("route") == "catalogue").isEmpty():
-        load_datasets()
-    else:
-        run_together(target.spark, [load_datasets, partial(refresh_tables, store.catalogue, target)])
-        prune_datasets(target.entity, store.specification)
+    checked = _checked_editions(requests, store, target)
+    decided = stage(decide_loads(store.describe(requests.distinct(), checked)), "arrivals")
+    catalogue_failed = _apply(decided, store, target)
 
     action = F.when(F.col("route") == "dataset", F.col("entity_action"))
     outcome = (
         F.when(action == "replace", "replaced")
         .when(action == "clear", "cleared")
         .when(action == "keep", "kept")
-        .when(action == "fail", "failed")
+        .when((action == "fail") | (F.col("route") == "catalogue") & F.lit(catalogue_failed), "failed")
         .otherwise(F.col("route"))
     )
     rows_loaded = F.when(action == "replace", F.col("own_rows")).when(action == "clear", 0)

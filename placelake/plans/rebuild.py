@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelake.plans.arrivals import Store
 from placelake.plans.catalogue_load import load_catalogue
 from placelake.plans.dataset_load import load_datasets
 from placelake.plans.fact_sync import sync_facts
+from placelake.plans.stores import Store
 from placelake.runtime import run_together, union_all
 from placelake.schemas import LOADED_CATALOGUE_TABLES
 from placelake.sinks.target import Target

@@ -9,6 +9,7 @@ from placelake.operators import arrivals
 from placelake.operators.editions import Snapshots
 from placelake.plans import arrivals as plans
 from placelake.plans import rebuild
+from placelake.plans.stores import Store
 from placelake.runtime import scratch_folder, union_all
 from placelake.sinks.target import Target
 from placelake.sources.parquet import read_catalogue, read_snapshots, read_table, stream_table
@@ -44,7 +45,7 @@ def guard_empty_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of events and return each one's outcome."""
-    store = plans.Store.from_folder(spark, data_dir)
+    store = Store.from_folder(spark, data_dir)
     report = plans.run_arrivals(_events(spark, data_dir), store, Target.scratch(spark))
     return report.outcomes.select("event_id", "source", "route", "outcome", "rows_loaded")
 
@@ -53,7 +54,7 @@ def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all events into served tables, and list the stored ids with the editions they came from."""
     target, checkpoint = Target.scratch(spark), scratch_folder(spark, "stream")
     events = stream_table(spark, data_dir, "arrival_event")
-    open_store = partial(plans.Store.from_folder, spark, data_dir)
+    open_store = partial(Store.from_folder, spark, data_dir)
     arrival_streams.stream_arrivals(events, open_store, target, checkpoint).awaitTermination()
     stored = {name: target.dataset_table(name).read() for name in Snapshots._fields}
     return union_all(
@@ -82,6 +83,6 @@ def stream_collection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all served tables from nothing and count what they hold."""
     target = Target.scratch(spark)
-    store = plans.Store.from_folder(spark, data_dir)
+    store = Store.from_folder(spark, data_dir)
     rebuild.rebuild_served_tables(store, read_table(spark, data_dir, "fact_page"), target)
     return rebuild.served_counts(target)

@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from placelake.functions.text import utc_day
 from placelake.operators.arrivals import route_arrivals
-from placelake.plans.arrivals import Store, run_arrivals
+from placelake.plans.arrivals import run_arrivals
+from placelake.plans.stores import FileStore, Store
 from placelake.schemas import table_schema
 from placelake.sinks.tables import KeyedTable
 from placelake.sinks.target import Target
@@ -32,7 +33,11 @@ def _tally_table(target: Target) -> KeyedTable:
 
 
 def stream_arrivals(
-    events: DataFrame, open_store: Callable[[], Store], target: Target, checkpoint: str, every: str | None = None
+    events: DataFrame,
+    open_store: Callable[[], Store | FileStore],
+    target: Target,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the served tables current, and record rejected and failed events in ``arrival_failure``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placelake.plans.arrivals import Store
+from placelake.plans.stores import Store
 from placelake.queries import expand_sql, expected_sql
 from placelake.sources.parquet import read_catalogue, read_table, stream_table
 from placelake.streaming import arrivals, collection, facts
