@@ -20,9 +20,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # HTML's element names, by the part that they play here.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article body div main section td".split())
-_BLOCKS = _CONTAINERS | frozenset(
-    "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 "
-    "h4 h5 h6 header hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
+    "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form "
+    "header hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
@@ -32,12 +33,14 @@ _FURNITURE_ELEMENTS = frozenset(
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header hidden masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Prefixes of class names that describe the page or its subject, not the element.
-_NOT_A_ROLE = ("has-", "no-", "with-", "tag-", "category-")
+# Elements and such words that name the article. A header within it holds its headline and is no furniture.
+_ARTICLE_WORDS = frozenset("article entry main post story".split())
+# Prefixes of class names that describe the page, its subject or its layout, and not what the element is for.
+_NOT_A_ROLE = ("has-", "no-", "with-", "tag-", "category-", "overflow-")
 
 ZONES = CORE, INNER, DEEP, REST, LINKS, INSET, FURNITURE = "core inner deep rest links inset furniture".split()
 KINDS = WORDS, HEADLINE_WORDS, BLOCK_TAG, INLINE_TAG = "words headline_words block_tag inline_tag".split()
@@ -54,10 +57,12 @@ class Element:
     name: str
     parent: "Element | None" = None
     block: "Element | None" = None
+    attributes: str = ""
     is_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
     has_headline: bool = False
+    has_paragraph: bool = False
     words: int = 0
     link_words: int = 0
     zone: str = REST
@@ -73,16 +78,30 @@ class Token(NamedTuple):
     count: int
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    hints = {name} & _FURNITURE_ELEMENTS
-    for key, *spellings in _ATTRIBUTE.findall(attributes) if name not in ("html", "body", "main") else ():
+def _roles(name: str, attributes: str) -> set[str]:
+    """The words of an element's class, id and role, and ``hidden`` if it is not shown."""
+    roles = set()
+    for key, *spellings in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(spellings)
-        if key in ("class", "id", "role"):
-            roles = " ".join(role for role in value.split() if not role.startswith(_NOT_A_ROLE))
-            hints |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(roles)))
+        # A heading's id only repeats its text.
+        if key in ("class", "role") or key == "id" and name not in _HEADINGS:
+            names = " ".join(role for role in value.split() if not role.startswith(_NOT_A_ROLE))
+            roles.update(map(str.lower, _NAME_PART.findall(names)))
         elif key == "hidden" or key == "style" and _INVISIBLE.search(value):
-            return True
-    return bool(hints - {"header"} if in_article else hints)
+            roles.add("hidden")
+    return roles
+
+
+def _open_element(name: str, attributes: str, parent: Element) -> Element:
+    element = Element(name, parent, parent.block, attributes, has_headline=name == "h1", has_paragraph=name == "p")
+    roles = _roles(name, attributes) if attributes and name not in ("html", "body", "main") else set()
+    element.in_link = parent.in_link or name == "a"
+    element.in_article = parent.in_article or name in _ARTICLE_WORDS or bool(roles & _ARTICLE_WORDS - {"main"})
+    hints = roles & _FURNITURE_WORDS | {name} & _FURNITURE_ELEMENTS
+    element.is_furniture = bool(hints - {"header"} if element.in_article else hints)
+    if name in _BLOCKS:
+        element.block = element
+    return element
 
 
 def _scan(html: str) -> tuple[list[Token], list[Element]]:
@@ -118,18 +137,21 @@ def _scan(html: str) -> tuple[list[Token], list[Element]]:
         elif name not in _VOID and (name in _BLOCKS or name == "a" or not attributes.endswith("/")):
             while name in _ENDED_BY.get(current.block.name, ()):
                 close(current.block.name)
-            element = Element(name, current, current.block, _is_furniture(name, attributes, current.in_article))
-            element.in_article = current.in_article or name in ("article", "main")
-            element.in_link, element.has_headline = current.in_link or name == "a", name == "h1"
-            if name in _BLOCKS:
-                element.block = element
-            elements.append(current := element)
+            element = current = _open_element(name, attributes, current)
+            elements.append(element)
             open_names[name] += 1
         tokens.append(Token(BLOCK_TAG if name in _BLOCKS else INLINE_TAG, element, markup.start(), at, 1))
     add_words(len(html))
     return tokens, elements
 
 
+def _wraps_article(element: Element, root: Element) -> bool:
+    """Whether a form, or a "sidebar-layout", lies around a headline and most of the page's running text."""
+    has_most = element.name == "article" or 2 * (element.words - element.link_words) > root.words - root.link_words
+    may_wrap = element.name in _CONTAINERS or element.name == "form"
+    return may_wrap and element.has_headline and element.has_paragraph and has_most
+
+
 def _find_core(elements: list[Element]) -> Element | None:
     """Sum words upwards, settle what is furniture, and pick the container with the most text outside links."""
     own_text = [element.words - element.link_words for element in elements]
@@ -137,31 +159,35 @@ def _find_core(elements: list[Element]) -> Element | None:
         element.parent.words += element.words
         element.parent.link_words += element.link_words
         element.parent.has_headline |= element.has_headline
+        element.parent.has_paragraph |= element.has_paragraph
     root = elements[0]
     container, scores, titled = {None: None}, Counter(), set()
     for element, words in zip(elements, own_text):
-        # A form or a "sidebar-layout" around the headline and most of the page only wraps it.
-        wraps_page = element.has_headline and 2 * element.words > root.words
-        element.is_furniture = element is not root and (
-            element.parent.is_furniture or element.is_furniture and not wraps_page
-        )
+        if element.is_furniture and _wraps_article(element, root):
+            element.is_furniture = False
+        element.is_furniture |= element is not root and element.parent.is_furniture
         around = container[element] = element if element.name in _CONTAINERS else container[element.parent]
         if words and not element.is_furniture:
             scores[around] += words
             if (outer := container[around.parent]) and outer.name != "body":
                 scores[outer] += words / 2
-            if element.block.name == "h1":
+            if element.block.name == "h1" and around.has_paragraph:
                 titled.add(around)
     return max(scores, key=lambda one: scores[one] * (3 if one.name == "article" or one in titled else 1), default=None)
 
 
+def _continues(element: Element, core: Element) -> bool:
+    """An article may be cut into sibling containers that all have the same attributes."""
+    return bool(core.attributes) and element.parent is core.parent and element.attributes == core.attributes
+
+
 def tokenize(html: str) -> list[Token]:
     """The page's tokens in order, in time linear in its length. Comments, scripts and styles give none."""
     tokens, elements = _scan(html)
     core = _find_core(elements)
     for element in elements:
         outer = element.parent.zone if element.parent else REST
-        if element is core:
+        if core and (element is core or _continues(element, core)):
             element.zone = CORE
         elif element.is_furniture:
             element.zone = INSET if outer in (CORE, INNER, DEEP, INSET) else FURNITURE
