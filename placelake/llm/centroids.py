@@ -10,7 +10,7 @@ _DEGREE = 24
 _BEAM = 48
 _ENTRY_POINTS = 32
 _SPLIT_PASSES = 8
-_REPLICA_CANDIDATES = 32
+_CANDIDATES_PER_REPLICA = 4
 _ROWS_AT_ONCE = 512
 
 
@@ -55,6 +55,7 @@ class CentroidGraph:
         near = np.concatenate([_smallest(-block @ self.centroids.T, _DEGREE + 1) for block in blocks])
         far = (np.arange(lists)[:, None] + 2 ** np.arange(lists.bit_length())) % lists
         self.links = np.hstack([near, far]).astype(np.int32)
+        self._sure_members = np.bincount(self.assign(sample, replicas=1, closure=1)[1], minlength=lists)
 
     def _lift(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self._longest
@@ -72,7 +73,7 @@ class CentroidGraph:
         rows, lists = [], []
         for at in range(0, len(vectors), _ROWS_AT_ONCE):
             cosines = self._lift(vectors[at : at + _ROWS_AT_ONCE]) @ self.centroids.T
-            nearest = _smallest(-cosines, _REPLICA_CANDIDATES)
+            nearest = _smallest(-cosines, _CANDIDATES_PER_REPLICA * replicas)
             distance, around = _distance(np.take_along_axis(cosines, nearest, 1)), self.centroids[nearest]
             shadows = _distance(around @ around.transpose(0, 2, 1)) < distance[:, None, :]
             chosen = distance <= closure * distance[:, :1]
@@ -83,8 +84,9 @@ class CentroidGraph:
             lists.append(nearest[chosen])
         return np.concatenate(rows), np.concatenate(lists)
 
-    def select(self, query: np.ndarray, ratio: float) -> np.ndarray:
-        """The lists at most ``ratio`` times as far from the query as the nearest, however many those are.
+    def select(self, query: np.ndarray, ratio: float, min_vectors: int = 0) -> np.ndarray:
+        """The lists at most ``ratio`` times as far from the query as the nearest, however many those are, and
+        further ones until they are sure to hold ``min_vectors``.
 
         The walk goes on from every centroid that is within that ratio or among the nearest few seen so far.
         """
@@ -97,4 +99,6 @@ class CentroidGraph:
             radius = max(ratio * distance.min(), np.sort(distance)[:_BEAM][-1])
             frontier = seen[(distance <= radius) & ~is_expanded[seen]]
             is_expanded[frontier], reached = True, self.links[frontier]
-        return seen[distance <= ratio * distance.min()]
+        order = np.argsort(distance)
+        members = self._sure_members[seen[order]]
+        return seen[order][(distance[order] <= ratio * distance.min()) | (np.cumsum(members) - members < min_vectors)]

@@ -181,7 +181,7 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_r
 
     @F.arrow_udf("array<long>")
     def select_lists(vectors: pa.Array) -> pa.Array:
-        return pa.array([graph.value.select(query, ratio) for query in _matrix(vectors, dimension)]).cast(
+        return pa.array([graph.value.select(query, ratio, k + 1) for query in _matrix(vectors, dimension)]).cast(
             pa.list_(pa.int64())
         )
 

@@ -44,6 +44,8 @@ def test_the_graph_selects_what_a_full_scan_would():
         distances = graph.distances(query)
         agreed += set(graph.select(query, 1.2)) == set(np.flatnonzero(distances <= 1.2 * distances.min()))
     assert agreed >= 190
+    sizes = np.bincount(graph.assign(points, replicas=1, closure=1)[1], minlength=1000)
+    assert min(sizes[graph.select(query, 1.0, min_vectors=21)].sum() for query in points[:200]) >= 21
 
 
 def test_only_boundary_vectors_are_replicated():
