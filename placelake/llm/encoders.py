@@ -40,9 +40,8 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     after_ink = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     after_letter = (last >= ord("a")) & (last <= ord("z"))
-    starts = after_ink & ((here == ord(" ")) | (here == ord("\n"))) | after_letter & (
-        (here == ord(",")) | (here == ord("."))
-    )
+    is_gap, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
+    starts = after_ink & is_gap | after_letter & is_stop
     starts[offsets] = True
     return np.flatnonzero(starts)
 
@@ -92,16 +91,14 @@ class LibraryEncoder:
         splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
         self._json = json.dumps(settings)
         self.lookahead = len("'ll") + max((len(token["content"]) for token in added), default=0)
-        self.splits_locally = (
-            (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")) == (
-                "ByteLevel", True, False
-            )
-            and not settings.get("normalizer")
-            and not settings["model"].get("dropout")
-            and not any(
-                t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s,.]", t["content"]) for t in added
-            )
+        splits_by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
+        added_tokens_reach_out = any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
+            for token in added
         )
+        is_random = settings["model"].get("dropout")
+        self.splits_locally = splits_by_pattern and not (alters_text or added_tokens_reach_out or is_random)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -118,9 +115,8 @@ class LibraryEncoder:
         return WordCache(self._encode_each)
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        return pa.array(
-            [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS
-        )
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids that the library gives for each whole text."""

@@ -25,6 +25,7 @@ _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "address aside blockquote caption center dd details dialog dl dt fieldset figcaption figure footer form "
     "header hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+_MAY_LIST_LINKS = _BLOCKS - {"p", "h1"}
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 _FURNITURE_ELEMENTS = frozenset(
@@ -191,9 +192,7 @@ def tokenize(html: str) -> list[Token]:
             element.zone = CORE
         elif element.is_furniture:
             element.zone = INSET if outer in (CORE, INNER, DEEP, INSET) else FURNITURE
-        elif (
-            element.block is element and element.name not in ("p", "h1") and 3 * element.link_words > 2 * element.words
-        ):
+        elif element.name in _MAY_LIST_LINKS and 3 * element.link_words > 2 * element.words:
             element.zone = LINKS
         elif element.name in _CONTAINERS and outer in (CORE, INNER):
             element.zone = DEEP if outer == INNER else REST if core.name == "body" else INNER

@@ -80,9 +80,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
     limit_batch_bytes(labelled.sparkSession)
     usable = labelled.select(valid_text("html").alias("html"), "content_start", "content_end").dropna()
-    counts = usable.mapInArrow(count_tokens, "zone string, kind string, content long, total long").groupBy(
-        "zone", "kind"
-    ).sum()
+    by_task = usable.mapInArrow(count_tokens, "zone string, kind string, content long, total long")
+    counts = by_task.groupBy("zone", "kind").sum()
     return weights_from_counts({(zone, kind): (content, total) for zone, kind, content, total in counts.collect()})
 
 

@@ -64,9 +64,8 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     scarcest_first = siblings.orderBy(capacity / weight, "node")
     # A node is exhausted if the budget would still do were all less scarce siblings served at its rate.
     weight_after = F.sum(weight).over(siblings) - F.sum(weight).over(scarcest_first)
-    nodes = nodes.withColumn(
-        "exhausted", F.sum(capacity).over(scarcest_first) + capacity / weight * weight_after <= budget
-    )
+    needed = F.sum(capacity).over(scarcest_first) + capacity / weight * weight_after
+    nodes = nodes.withColumn("exhausted", needed <= budget)
     nodes = nodes.withColumn("open_weight", F.sum(F.when(~exhausted, weight)).over(scarcest_first))
     # Rounding running totals rather than shares makes the shares add up exactly.
     left = budget - F.sum(F.when(exhausted, capacity).otherwise(0)).over(siblings)

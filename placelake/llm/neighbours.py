@@ -80,9 +80,8 @@ def _score(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, dimension:
     scores = np.zeros(len(rows))
     for of_queries, of_candidates in zip(asked.T.copy(), offered.T.copy()):
         scores += of_queries[rows] * of_candidates[columns]
-    return _Hits(queries["vec_id"].to_numpy()[rows], candidates["vec_id"].to_numpy()[columns], scores).best(
-        count
-    ).by_query()
+    hits = _Hits(queries["vec_id"].to_numpy()[rows], candidates["vec_id"].to_numpy()[columns], scores)
+    return hits.best(count).by_query()
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -141,9 +140,8 @@ def _rank(index: PostingIndex, partial_hits: DataFrame, k: int) -> DataFrame:
     # Ties go to the smaller id, so later copies of a vector can never be among the k nearest.
     place = F.row_number().over(Window.partitionBy("stand_in").orderBy("vec_id"))
     first_copies = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    found = (
-        join_skewed(merged.select("query_id", F.inline("hits")), first_copies, "stand_in").where("vec_id != query_id")
-    )
+    hits = merged.select("query_id", F.inline("hits"))
+    found = join_skewed(hits, first_copies, "stand_in").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "stand_in").where(F.col("rank") <= k)
 
@@ -162,12 +160,10 @@ def calibrate_ratio(index: PostingIndex, queries: DataFrame, k: int, recall: flo
     """The least distance ratio at which 256 sampled queries would read that share of their true neighbours."""
     sample, graph = bounded_sample(queries, "vec_id", _CALIBRATION_QUERIES).toArrow(), index.graph.value
     lists = index.postings.select(F.col("vec_id").alias("stand_in"), "list_id")
-    truth = exact_neighbours(index, sample, k).join(lists, "stand_in").groupBy("query_id", "rank").agg(
-        F.collect_list("list_id")
-    )
-    distances = dict(
-        zip(sample["vec_id"].to_pylist(), map(graph.distances, _matrix(sample["vector"], graph.dimension)))
-    )
+    placed = exact_neighbours(index, sample, k).join(lists, "stand_in")
+    truth = placed.groupBy("query_id", "rank").agg(F.collect_list("list_id"))
+    asked = zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"], graph.dimension))
+    distances = {query: graph.distances(vector) for query, vector in asked}
     needed = [distances[query][homes].min() / distances[query].min() for query, _, homes in truth.collect()]
     return float(np.quantile(needed or [1.0], recall, method="higher")) + 1e-9
 
@@ -181,9 +177,8 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_r
 
     @F.arrow_udf("array<long>")
     def select_lists(vectors: pa.Array) -> pa.Array:
-        return pa.array([graph.value.select(query, ratio, k + 1) for query in _matrix(vectors, dimension)]).cast(
-            pa.list_(pa.int64())
-        )
+        selected = [graph.value.select(query, ratio, k + 1) for query in _matrix(vectors, dimension)]
+        return pa.array(selected).cast(pa.list_(pa.int64()))
 
     def score_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):

@@ -124,14 +124,12 @@ def adaptive_thresholds(
     chosen = F.when(F.col("n") >= min_documents, quartiles).otherwise(F.col("pooled"))
 
     def setting(name: str) -> Column:
-        return (
-            F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))[F.col("rule")]
-        )
+        by_rule = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, getattr(rule, name))))
+        return by_rule[F.col("rule")]
 
     margin = reach * F.greatest(chosen["upper"] - chosen["lower"], setting("min_spread"))
-    low, high = F.when(setting("too_low"), chosen["lower"] - margin), F.when(
-        setting("too_high"), chosen["upper"] + margin
-    )
+    low = F.when(setting("too_low"), chosen["lower"] - margin)
+    high = F.when(setting("too_high"), chosen["upper"] + margin)
     return both.select("lang", "source", "rule", low.alias("low"), high.alias("high"))
 
 

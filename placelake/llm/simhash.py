@@ -81,10 +81,9 @@ def trie_self_join(
         depth, with_own, a, b, errors = pending.pop()
         while depth < _BITS and (with_own or len(a)):
             while len(a) > _PAIRS_AT_ONCE:
-                (a, later_a), (b, later_b), (errors, later_errors) = (
-                    np.array_split(part, 2) for part in (a, b, errors)
-                )
-                pending.append((depth, False, later_a, later_b, later_errors))
+                half = len(a) // 2
+                pending.append((depth, False, a[half:], b[half:], errors[half:]))
+                a, b, errors = a[:half], b[:half], errors[:half]
             a, b, errors = with_second_children(depth, a, b, errors)
             b, a, errors = with_second_children(depth, b, a, errors)
             if with_own:

@@ -44,9 +44,8 @@ class _Packer:
         ends = list_offsets(ids)[1:]
         bounds = self.n_tokens + np.append(0, ends + np.arange(1, len(ids) + 1))
         added = pa.StructArray.from_arrays([doc_ids, bounds[:-1], np.diff(bounds)], type=_DOCUMENT)
-        self.ids = np.concatenate(
-            [self.ids, np.insert(ids.flatten().to_numpy().astype(self.ids.dtype), ends, self.end_id)]
-        )
+        with_end_ids = np.insert(ids.flatten().to_numpy().astype(self.ids.dtype), ends, self.end_id)
+        self.ids = np.concatenate([self.ids, with_end_ids])
         self.documents = pa.concat_arrays([self.documents, added])
         self.n_documents, self.n_tokens = self.n_documents + len(ids), int(bounds[-1])
 
