@@ -6,28 +6,33 @@ level at which it spans at most 3 cells, and a pair meets at the coarser of its
 apart, so a tall, thin box lies in a narrow column. Cells that are still dense on both sides are salted.
 """
 
+from functools import partial
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelake.runtime import join_skewed, run_together, stage_and_count, union_all
 
-_LEVEL_RATIO = 4.0
+_LEVEL_RATIO = 4
 _AXES = ("x", "y")
 _PAIRS_PER_KEY = 1_000_000
 CELL = [f"{part}_{axis}" for axis in _AXES for part in ("level", "hosted_by_left", "cell")]
 
+Levels = tuple[int, int]
+
 
 def box(x_min: Column, y_min: Column, x_max: Column, y_max: Column) -> Column:
     return F.struct(x_min.alias("x_min"), y_min.alias("y_min"), x_max.alias("x_max"), y_max.alias("y_max"))
 
 
-def _home_levels(bounds: Column) -> Column:
+def _finest_levels(bounds: Column) -> Column:
     """For each axis, the finest level whose cells are at least half the box's size and have 64-bit numbers."""
 
     def along(axis: str) -> Column:
         low, high = bounds[f"{axis}_min"], bounds[f"{axis}_max"]
         finest = F.greatest(F.abs(bounds.x_min), F.abs(bounds.y_min), F.lit(1e-200)) * 1e-15
-        return F.ceil(F.log(_LEVEL_RATIO, F.greatest(high / 2 - low / 2, finest))).cast("int").alias(axis)
+        return F.ceil(F.log(float(_LEVEL_RATIO), F.greatest(high / 2 - low / 2, finest))).cast("int").alias(axis)
 
     return F.struct(*map(along, _AXES))
 
@@ -37,24 +42,41 @@ def _cell(coordinate: Column, axis: str) -> Column:
     return F.floor(coordinate / _LEVEL_RATIO / F.pow(F.lit(_LEVEL_RATIO), F.col(f"level_{axis}") - 1))
 
 
-def _levels_in_use(df: DataFrame, bounds: Column) -> list[tuple[int, int]]:
-    """Bounded, as a level is an exponent of a double; a dozen or two in practice."""
-    return [tuple(levels) for (levels,) in df.select(_home_levels(bounds)).distinct().collect()]
-
-
-def _in_cells(df: DataFrame, bounds: Column, own: list[tuple], others: list[tuple], is_left: bool) -> DataFrame:
+def _choose_homes(df: DataFrame, bounds: Column) -> dict[Levels, Levels]:
+    """For each pair of levels that boxes have, the pair that they use as their home.
+
+    The other side is copied for every home, so rare pairs move to a coarser one for as long as the average box's
+    cell at most doubles. The pairs are bounded, as a level is an exponent of a double; a few dozen in practice.
+    """
+    counts = {tuple(levels): count for levels, count in df.groupBy(_finest_levels(bounds)).count().collect()}
+    homes, load, spare = dict(zip(counts, counts)), dict(counts), sum(counts.values())
+    while moves := [
+        (load[fine] * (_LEVEL_RATIO ** (sum(coarse) - sum(fine)) - 1), fine, coarse)
+        for fine, coarse in permutations(load, 2)
+        if fine[0] <= coarse[0] and fine[1] <= coarse[1]
+    ]:
+        growth, fine, coarse = min(moves)
+        if (spare := spare - growth) < 0:
+            break
+        load[coarse] += load.pop(fine) + growth
+        homes = {levels: coarse if home == fine else home for levels, home in homes.items()}
+    return homes
+
+
+def _in_cells(
+    df: DataFrame, bounds: Column, homes: dict[Levels, Levels], others: set[Levels], is_left: bool
+) -> DataFrame:
     """Copy each row to its cells in every grid where it can meet some box of the other side."""
 
-    def grids(home: tuple[int, int]) -> str:
+    def grids(home: Levels) -> str:
         pairs = (zip(home, other) if is_left else zip(other, home) for other in others)
         distinct = {", ".join(f"{max(left, right)}, {left > right}" for left, right in pair) for pair in pairs}
         return f"array({', '.join(f'({grid})' for grid in sorted(distinct))})"
 
     grid = ", ".join(f"level_{axis}: int, hosted_by_left_{axis}: boolean" for axis in _AXES)
-    by_home = F.expr(f"map({', '.join(f'{home}, {grids(home)}' for home in own)})")
-    placed = df.select(
-        "*", F.inline(by_home.cast(f"map<struct<x: int, y: int>, array<struct<{grid}>>>")[_home_levels(bounds)])
-    )
+    entries = ", ".join(f"{levels}, {grids(home)}" for levels, home in homes.items())
+    grids_by_levels = F.expr(f"map({entries})").cast(f"map<struct<x: int, y: int>, array<struct<{grid}>>>")
+    placed = df.select("*", F.inline(grids_by_levels[_finest_levels(bounds)]))
     for axis in _AXES:
         first, last = _cell(bounds[f"{axis}_min"], axis), _cell(bounds[f"{axis}_max"], axis)
         placed = placed.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
@@ -64,10 +86,12 @@ def _in_cells(df: DataFrame, bounds: Column, own: list[tuple], others: list[tupl
 def place_in_cells(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> tuple[DataFrame, DataFrame]:
     """Both sides with the join key :data:`CELL`."""
     a, b = F.col(left_box), F.col(right_box)
-    of_left, of_right = run_together(
-        left.sparkSession, [lambda: _levels_in_use(left, a), lambda: _levels_in_use(right, b)]
+    choices = [partial(_choose_homes, left, a), partial(_choose_homes, right, b)]
+    of_left, of_right = run_together(left.sparkSession, choices)
+    return (
+        _in_cells(left, a, of_left, set(of_right.values()), is_left=True),
+        _in_cells(right, b, of_right, set(of_left.values()), is_left=False),
     )
-    return _in_cells(left, a, of_left, of_right, is_left=True), _in_cells(right, b, of_right, of_left, is_left=False)
 
 
 def _join_cells(left: DataFrame, right: DataFrame, pairs_per_key: int) -> DataFrame:

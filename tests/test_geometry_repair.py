@@ -179,7 +179,9 @@ def test_every_polygon_has_its_exact_area_and_collapses_only_without_one(spark):
 def test_nearly_parallel_edges_are_repaired_too(spark):
     rng, read = random.Random(4), jts_reader(spark)
     texts = [nearly_degenerate_polygon(rng) for _ in range(1500)]
-    for row in in_order(repair_geometry(geometry_frame(spark, texts)).where("repair IS NOT NULL")):
+    repaired = in_order(repair_geometry(geometry_frame(spark, texts)).where("repair IS NOT NULL"))
+    assert {row.is_snapped for row in repaired} == {True, False}
+    for row in repaired:
         assert read(row.geometry).isValid(), texts[row.entity]
         if row.entity < 300:
             assert row.area == pytest.approx(exact.even_odd_area(exact.rings_of(texts[row.entity])), abs=1e-10)
