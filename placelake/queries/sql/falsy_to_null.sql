@@ -1 +1 @@
-SELECT * EXCLUDE (fetched_at, members) FROM {{fact_records}}
+SELECT * EXCLUDE (fetched_at, members, resource) FROM {{fact_records}}
