@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,20 +100,23 @@ def export_and_load_catalogue(
     load_catalogue_extracts(folder, specification, target, tables, allow_empty, expected=tables)
 
 
-def export_catalogue_file(spark: SparkSession, path: str, extracts_folder: str) -> str:
-    """Write the eight extracts of a SQLite catalogue into a new folder below ``extracts_folder``, and return that."""
-    folder = f"{extracts_folder}/run-{uuid.uuid4().hex}"
-    export_catalogue_extracts(read_catalogue_snapshot(spark, path), folder)
-    return folder
-
-
 def load_catalogue_file(
     path: str,
     specification_folder: str,
     target: Target,
     extracts_folder: str,
     tables: Sequence[str] = LOADED_CATALOGUE_TABLES,
+    allow_empty: bool = False,
+    on_exported: Callable[[str], None] | None = None,
 ) -> None:
-    """The whole catalogue load from files: a SQLite snapshot in, eight extracts between, served tables out."""
+    """The whole catalogue load from files: a SQLite snapshot in, eight extracts between, served tables out.
+
+    Each run exports into a new folder below ``extracts_folder``. ``on_exported`` is called with that folder before
+    anything is loaded, for example to archive or to vet the extracts.
+    """
     specification = scan_specification(target.spark, specification_folder)
-    load_catalogue_extracts(export_catalogue_file(target.spark, path, extracts_folder), specification, target, tables)
+    folder = f"{extracts_folder}/run-{uuid.uuid4().hex}"
+    export_catalogue_extracts(read_catalogue_snapshot(target.spark, path), folder)
+    if on_exported:
+        on_exported(folder)
+    load_catalogue_extracts(folder, specification, target, tables, allow_empty)

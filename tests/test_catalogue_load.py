@@ -1,9 +1,10 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from placelake.operators.catalogue import catalogue_tables
-from placelake.plans.catalogue_files import export_catalogue_extracts, load_catalogue_extracts
+from placelake.plans.catalogue_files import export_catalogue_extracts, load_catalogue_extracts, load_catalogue_file
 from placelake.plans.catalogue_load import load_catalogue
 from placelake.queries import catalogue as queries
 from placelake.queries import expected_sql, service
@@ -11,7 +12,7 @@ from placelake.schemas import CATALOGUE_TABLES, LOADED_CATALOGUE_TABLES
 from placelake.sources.parquet import read_catalogue
 from placelake.sources.sqlite import read_catalogue_snapshot
 from tests.awkward import awkward_tables
-from tests.snapshot_files import write_catalogue
+from tests.snapshot_files import write_catalogue, write_specification
 from tests.support import failing, input_frame, rows_of, run_sql, specified
 
 
@@ -47,6 +48,15 @@ def test_entities_are_pruned_only_once_every_table_is_in(spark, target, catalogu
     assert rows_of(target.old_entity.read(), "dataset") == [("elm",), ("oak",)]
 
 
+def test_the_catalogue_loads_from_its_file_by_way_of_eight_extracts(spark, target, derived, tmp_path):
+    path, exported = write_catalogue(tmp_path / "catalogue.sqlite3", awkward_tables(seed=1)), []
+    target.entity.overwrite(spark.createDataFrame([("oak",), ("elm",)], "dataset string"))
+    load_catalogue_file(path, write_specification(tmp_path, "oak"), target, str(tmp_path), on_exported=exported.append)
+    assert len(list(Path(*exported).glob("exported_*"))) == 8
+    assert served(target) == derived | {"lookup": []}
+    assert rows_of(target.entity.read(), "dataset") == [("oak",)]
+
+
 def test_the_sqlite_catalogue_gives_the_same_tables(spark, target, derived, specification, tmp_path):
     snapshot = read_catalogue_snapshot(spark, write_catalogue(tmp_path / "catalogue.sqlite3", awkward_tables(seed=1)))
     load_catalogue(snapshot, specification, target, tuple(CATALOGUE_TABLES))
