@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelake.llm import mixing, quality, queries, repeats, simhash
 from placelake.llm.frames import releasing_shuffles
-from placelake.runtime import stage
+from placelake.runtime import scratch_folder, short_lived_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,9 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to shared scratch space and read back."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to shared scratch space and read back, and the stage's working tables are then freed.
+    """
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for name, step in STAGES:
-            docs = stage(step(spark, docs, sf_dir), name)
+    for name, step in STAGES:
+        folder = scratch_folder(spark, name)
+        with short_lived_scratch(), releasing_shuffles(spark):
+            result = step(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
