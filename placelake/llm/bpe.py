@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.llm.batches import (
@@ -22,10 +22,11 @@ from placelake.llm.batches import (
     list_array,
     list_offsets,
     offsets_of,
+    run_starts,
     share,
 )
 from placelake.llm.encoders import WordCache, read_file
-from placelake.llm.frames import valid_text
+from placelake.llm.frames import pack, unpack, valid_text
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters and digits added after Unicode 16. The tiktoken library does not know them, so they split like symbols.
@@ -40,55 +41,86 @@ _TOO_NEW = (
 _NONE = -1
 
 
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1
+
+
+def _int_array(values: np.ndarray) -> array:
+    """As compact as NumPy's, and much quicker to use one element at a time."""
+    return array("i", values.astype(np.int32).tobytes())
+
+
 class RankQueue:
-    """Positions by merge rank, to be taken by lowest rank and then from the left.
+    """The positions of pairs, to be taken by lowest merge rank and then from the left.
 
     Each rank has a bucket, a linked list of positions. A bitmap marks the buckets that are not empty, a second level
     marks its 64-bit words that are not zero, and a third those of the second. Three find-first-set steps so give the
-    lowest rank. Entries are never removed early: whoever takes one must check that it still holds.
+    lowest rank. Entries are never unlinked early: one whose position has another rank by now is stale, and is skipped.
     """
 
-    def __init__(self, ranks: int):
-        self._buckets: list[tuple | None] = [None] * ranks
-        self._unsorted = bytearray(ranks)
-        self._words, self._summaries, self._top = [0] * (ranks // 64 + 1), [0] * (ranks // 4096 + 1), 0
-
-    def push(self, rank: int, position: int) -> None:
-        head = self._buckets[rank]
-        self._buckets[rank] = position, head
-        if head is None:
-            self._words[rank >> 6] |= 1 << (rank & 63)
-            self._summaries[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._top |= 1 << (rank >> 12)
-        elif head[0] < position:
-            self._unsorted[rank] = True
+    def __init__(self, ranks: np.ndarray, limit: int):
+        """``ranks`` has the rank that each position starts with, which is below ``limit``, or -1 for none."""
+        positions = np.flatnonzero(ranks != _NONE)
+        positions = positions[np.argsort(ranks[positions], kind="stable")]
+        is_head = run_starts(ranks[positions])
+        heads, filled = np.full(limit, _NONE), ranks[positions[is_head]]
+        heads[filled] = np.flatnonzero(is_head)
+        self._rank_at, self._positions, self._heads = map(_int_array, (ranks, positions, heads))
+        self._links = _int_array(np.where(np.roll(is_head, -1), _NONE, np.arange(1, len(positions) + 1)))
+        self._words, self._summaries, self._top = [0] * (limit // 64 + 1), [0] * (limit // 4096 + 1), 0
+        self._unsorted, self._lowest = bytearray(limit), 0
+        for rank in filled.tolist():
+            self._mark(rank)
+
+    def _mark(self, rank: int) -> None:
+        self._words[rank >> 6] |= 1 << (rank & 63)
+        self._summaries[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self._top |= 1 << (rank >> 12)
+        self._lowest = min(self._lowest, rank)
+
+    def _unmark(self, rank: int) -> None:
+        self._words[rank >> 6] &= ~(1 << (rank & 63))
+        if not self._words[rank >> 6]:
+            self._summaries[rank >> 12] &= ~(1 << (rank >> 6 & 63))
+            if not self._summaries[rank >> 12]:
+                self._top &= ~(1 << (rank >> 12))
 
     def _sort(self, rank: int) -> None:
-        positions, link = [], self._buckets[rank]
-        while link:
-            position, link = link
-            positions.append(position)
-        for position in sorted(positions, reverse=True):
-            link = position, link
-        self._buckets[rank], self._unsorted[rank] = link, False
+        entries = [self._heads[rank]]
+        while (entry := self._links[entries[-1]]) != _NONE:
+            entries.append(entry)
+        for entry, position in zip(entries, sorted(map(self._positions.__getitem__, entries))):
+            self._positions[entry] = position
+        self._unsorted[rank] = False
+
+    def update(self, position: int, rank: int) -> None:
+        """Give a position a new rank, or none."""
+        self._rank_at[position] = rank
+        if rank != _NONE:
+            if (head := self._heads[rank]) == _NONE:
+                self._mark(rank)
+            else:
+                self._unsorted[rank] = True
+            self._heads[rank] = len(self._links)
+            self._links.append(head)
+            self._positions.append(position)
 
     def drain(self) -> Iterator[tuple[int, int]]:
-        """Yield ``(rank, position)`` until none is left, heeding whatever is pushed meanwhile."""
-        buckets, words, summaries = self._buckets, self._words, self._summaries
-        while top := self._top:
-            summary = (top & -top).bit_length() - 1
-            word = summary << 6 | (summaries[summary] & -summaries[summary]).bit_length() - 1
-            rank = word << 6 | (words[word] & -words[word]).bit_length() - 1
-            if self._unsorted[rank]:
-                self._sort(rank)
-            position, buckets[rank] = buckets[rank]
-            if buckets[rank] is None:
-                words[word] &= words[word] - 1
-                if not words[word]:
-                    summaries[summary] &= summaries[summary] - 1
-                    if not summaries[summary]:
-                        self._top &= top - 1
-            yield rank, position
+        """Take and yield ``(rank, position)`` until none is left, heeding all updates that are made meanwhile."""
+        heads, links, positions, rank_at = self._heads, self._links, self._positions, self._rank_at
+        while self._top:
+            summary = _first_set(self._top)
+            word = summary << 6 | _first_set(self._summaries[summary])
+            rank = self._lowest = word << 6 | _first_set(self._words[word])
+            while (entry := heads[rank]) != _NONE and self._lowest == rank:
+                if self._unsorted[rank]:
+                    self._sort(rank)
+                heads[rank], position = links[entry], positions[entry]
+                if rank_at[position] == rank:
+                    rank_at[position] = _NONE
+                    yield rank, position
+            if entry == _NONE:
+                self._unmark(rank)
 
 
 class BytePairCodec:
@@ -100,6 +132,7 @@ class BytePairCodec:
         if missing := [byte for byte in range(256) if bytes([byte]) not in self.ranks]:
             raise ValueError(f"{ranks_path} is not byte-level: it has no token for byte {missing[0]}")
         self._byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._pair_ranks = np.array([self.ranks.get(pair.to_bytes(2), _NONE) for pair in range(1 << 16)], np.int32)
         self.size = max(self.ranks.values()) + 1
 
     @cached_property
@@ -117,37 +150,28 @@ class BytePairCodec:
 
     def merge(self, pre_tokens: list[bytes]) -> np.ndarray:
         """For each byte of the pre-tokens, the id of the token that starts there, or -1. They share one queue."""
-        data, rank_of, queue = b"".join(pre_tokens), self.ranks.get, RankQueue(self.size)
+        data, rank_of, bounds = b"".join(pre_tokens), self.ranks.get, offsets_of(list(map(len, pre_tokens)))
+        whole_ids = np.array([rank_of(pre_token, _NONE) for pre_token in pre_tokens], np.int32)
+        is_whole, byte = whole_ids != _NONE, np.frombuffer(data, np.uint8).astype(np.int32)
+        ids, pair_ranks = self._byte_ids[byte], self._pair_ranks[byte << 8 | np.roll(byte, -1)]
+        within_whole = np.repeat(is_whole, np.diff(bounds))
+        ids[within_whole] = pair_ranks[within_whole] = pair_ranks[bounds[1:] - 1] = _NONE
+        ids[bounds[:-1][is_whole]] = whole_ids[is_whole]
         # Tokens form a doubly linked list by their first bytes. It is broken at the start of each pre-token.
-        ids = array("i", self._byte_ids[np.frombuffer(data, np.uint8)].tobytes())
-        following, previous = array("i", range(1, len(data) + 1)), array("i", range(-1, len(data)))
-        pair_rank = array("i", [_NONE]) * len(data)
-
-        def offer(left: int, end: int) -> None:
-            rank = pair_rank[left] = rank_of(data[left:end], _NONE)
-            if rank != _NONE:
-                queue.push(rank, left)
-
-        end = len(data)
-        for pre_token in reversed(pre_tokens):
-            start, previous[end] = end - len(pre_token), _NONE
-            if (whole := rank_of(pre_token)) is not None:
-                ids[start:end] = array("i", [whole] + [_NONE] * (len(pre_token) - 1))
-            else:
-                for at in range(end - 2, start - 1, -1):
-                    offer(at, at + 2)
-            end = start
+        previous = np.arange(-1, len(data))
+        previous[bounds] = _NONE
+        ids, previous, following = map(_int_array, (ids, previous, np.arange(1, len(data) + 1)))
+        queue = RankQueue(pair_ranks, self.size)
         for rank, left in queue.drain():
-            if pair_rank[left] != rank:
-                continue
             right = following[left]
             end = following[left] = following[right]
-            ids[left], ids[right], pair_rank[left], pair_rank[right] = rank, _NONE, _NONE, _NONE
+            ids[left], ids[right] = rank, _NONE
             if previous[end] != _NONE:
                 previous[end] = left
-                offer(left, following[end])
-            if previous[left] != _NONE:
-                offer(previous[left], end)
+                queue.update(right, _NONE)
+                queue.update(left, rank_of(data[left : following[end]], _NONE))
+            if (start := previous[left]) != _NONE:
+                queue.update(start, rank_of(data[start:end], _NONE))
         return np.frombuffer(ids, np.int32)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
@@ -195,11 +219,18 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
-def id_bytes(token_ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers."""
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one pass through Python.
 
-    @F.arrow_udf("binary")
-    def little_endian(ids: pa.Array) -> pa.Array:
-        return binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * list_offsets(ids))
+    It also adds, or replaces, ``id_bytes``: the ids as little-endian unsigned 32-bit integers.
+    """
+    limit_batch_bytes(docs.sparkSession)
+    codec, names = share(docs.sparkSession, BytePairCodec(ranks_path)), ["token_ids", "decoded", "id_bytes"]
+
+    @F.arrow_udf("token_ids array<int>, decoded binary, id_bytes binary")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        id_bytes = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * list_offsets(ids))
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids), id_bytes], names)
 
-    return little_endian(token_ids)
+    return unpack(pack(docs, trip=encode_and_decode(valid_text())), {name: F.col("trip")[name] for name in names})

@@ -56,11 +56,10 @@ def with_domain(docs: DataFrame) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode each text. The digest of the decoded bytes equals the text's own if nothing was lost."""
-    ranks = tokenizer_file(MERGE_RANKS)
-    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, tokenizer_file(MERGE_RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.id_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -1,5 +1,4 @@
 import base64
-import heapq
 import random
 from hashlib import sha256
 
@@ -39,21 +38,18 @@ def write_ranks(path, tokens: list[bytes]) -> str:
     return str(path)
 
 
-def test_the_queue_behaves_like_a_heap():
-    draw, queue, heap = random.Random(0), RankQueue(300_000), []
-    ranks = [0, 63, 64, 4095, 4096, 262_144, 299_999, *draw.sample(range(300_000), 50)]
-
-    def push_some(count: int) -> None:
-        for _ in range(count):
-            entry = draw.choice(ranks), draw.randrange(100)
-            queue.push(*entry)
-            heapq.heappush(heap, entry)
-
-    push_some(2000)
-    for entry in queue.drain():
-        assert entry == heapq.heappop(heap)
-        push_some(draw.choice([0, 0, 2]))
-    assert not heap
+def test_the_queue_always_gives_the_leftmost_of_the_lowest_rank():
+    draw = random.Random(0)
+    ranks = [-1, 0, 63, 64, 4095, 4096, 262_144, 299_999, *draw.sample(range(300_000), 50)]
+    rank_at = draw.choices(ranks, k=1000)
+    queue = RankQueue(np.array(rank_at), 300_000)
+    for rank, position in queue.drain():
+        assert (rank, position) == min((waiting, at) for at, waiting in enumerate(rank_at) if waiting >= 0)
+        rank_at[position] = -1
+        for changed in draw.sample(range(1000), draw.choice([0, 0, 2])):
+            rank_at[changed] = draw.choice(ranks)
+            queue.update(changed, rank_at[changed])
+    assert set(rank_at) == {-1}
 
 
 @settings(max_examples=300, deadline=None)
