@@ -94,7 +94,7 @@ def _thin_out(crowded: DataFrame, window: int, band: int) -> tuple[DataFrame, Da
         "start + skipped AS start",
         "core - skipped AS anchor",
     )
-    return copies.selectExpr("key", "start", "start + length(bytes) AS end"), narrower
+    return stage(copies.selectExpr("key", "start", "start + length(bytes) AS end"), "copies"), narrower
 
 
 def _in_shared_groups(stretches: DataFrame, max_group: int) -> DataFrame:
@@ -106,18 +106,14 @@ def _in_shared_groups(stretches: DataFrame, max_group: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
     """Possibly overlapping spans ``(key, start, end)`` that cover just the repeated windows of ``(key, text)``."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
-    located = texts.mapInArrow(
-        partial(
-            _locate_stretches, window=window
-        ), f"{key}, group long, start long, length long, anchor long, periodic_length long"
-    )
-    located = stage(located, "anchors")
+    places = "group long, start long, length long, anchor long, periodic_length long"
+    located = stage(texts.mapInArrow(partial(_locate_stretches, window=window), f"{key}, {places}"), "anchors")
     spans = [located.where("periodic_length > 0").selectExpr("key", "start", "start + periodic_length AS end")]
     wanted = _in_shared_groups(located, max_group).groupBy("key").agg(
         F.collect_set(F.struct("start", "length", "group", "anchor", "crowded")).alias("wanted")
     )
     # Overlapping stretches compress well if they are stored in order.
-    stretches = texts.join(wanted.withColumn("wanted", F.sort_array("wanted")), "key").mapInArrow(
+    stretches = join_skewed(texts, wanted.withColumn("wanted", F.sort_array("wanted")), "key").mapInArrow(
         _cut_stretches, f"{key}, bytes binary, group long, start long, anchor long, crowded boolean"
     )
     sortable, band = [], window - anchor_bytes(window) + 1
@@ -156,7 +152,7 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, whole_characters: bool = False, max_group: int = 2000
+    docs: DataFrame, min_bytes: int = 400, whole_characters: bool = False, max_group: int = 1000
 ) -> DataFrame:
     """Add to each row of ``(doc_id, text)`` its ``removed_spans`` and the ``kept_bytes`` outside them.
 
