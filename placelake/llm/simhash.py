@@ -180,7 +180,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the least id."""
     _, _, leaders = _group(docs, shingle_words, max_distance)
+    keys = leaders.select("leader.key")
+    # Given just the same type, the join can use the window's shuffle.
+    keyed = pack(docs, key=document_key().cast(keys.schema["key"].dataType))
     # Spark applies this rank limit before the shuffle too, so a much repeated row does not gather in one task.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = pack(docs, key=document_key()).withColumn("copy", copy).where("copy = 1")
-    return unpack(distinct.join(leaders.select("leader.key"), "key"))
+    return unpack(keyed.withColumn("copy", copy).where("copy = 1").join(keys, "key"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from placelake.llm import queries, simhash
+from placelake.runtime import session_settings
 from tests.llm.corpus import awkward_text, documents, prose, sample_rows
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -98,6 +99,12 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(simhash.drop_near_duplicates(documents(spark, ["a", "b", "b"])))
+    assert "SortMergeJoin [key" in plan and "hashpartitioning(cast" not in plan
+
+
 def test_sample_equals_brute_force(spark, sample_dir):
     prints = {doc["doc_id"]: fingerprint_by_hand(doc["text"]) for doc in sample_rows(sample_dir, "documents")}
     ids = list(prints)
