@@ -178,11 +178,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the least id."""
+    """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the least id.
+
+    Of rows that share that id, the least hash of the text wins, and then the least JSON of the other columns. So the
+    choice depends neither on the order of the rows nor on retries.
+    """
     _, _, leaders = _group(docs, shingle_words, max_distance)
     keys = leaders.select("leader.key")
     # Given just the same type, the join can use the window's shuffle.
     keyed = pack(docs, key=document_key().cast(keys.schema["key"].dataType))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
     # Spark applies this rank limit before the shuffle too, so a much repeated row does not gather in one task.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     return unpack(keyed.withColumn("copy", copy).where("copy = 1").join(keys, "key"))

@@ -99,10 +99,18 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_rows_that_tie_in_id_and_text_are_settled_by_their_other_columns(spark):
+    rows = [{"doc_id": 1, "text": prose(1, 30), "source": source} for source in ("blog", "news", "wiki")]
+    for arriving in (rows, rows[::-1]):
+        docs = documents(spark, arriving).coalesce(1).withColumn("tags.seen", F.create_map("lang", "source"))
+        assert rows_of(simhash.drop_near_duplicates(docs), "doc_id", "source") == [(1, "blog")]
+
+
 def test_dropping_shuffles_the_texts_once(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(simhash.drop_near_duplicates(documents(spark, ["a", "b", "b"])))
     assert "SortMergeJoin [key" in plan and "hashpartitioning(cast" not in plan
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_sample_equals_brute_force(spark, sample_dir):
