@@ -116,7 +116,9 @@ def write_token_files(
 
     limit_batch_bytes(spark)
     order = F.col("doc_id"), F.xxhash64("text")
-    ranges = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).repartitionByRange(*order)
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    # Equal rows may come in any order, so the task that read them serves to cut a long run of them into ranges.
+    ranges = rows.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order, "reader")
     shards = ranges.sortWithinPartitions(*order).mapInArrow(write_shard, _MANIFEST)
     # The only window over everything has one row for each shard.
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

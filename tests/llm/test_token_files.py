@@ -57,6 +57,15 @@ def test_sequences_are_views_and_the_file_holds_a_plain_stream(spark, tmp_path):
     assert streamed["input_ids"][-2].as_py() == ids.tolist()
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark, tmp_path):
+    doc_id = F.when(F.col("id") % 4 == 0, F.col("id"))
+    docs = spark.range(0, 4000, numPartitions=16).select(doc_id.alias("doc_id"), F.lit("the same").alias("text"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        manifest = write_token_files(docs, str(tmp_path), PATH, 2).collect()
+    assert max(shard.n_documents for shard in manifest) < 1000
+    assert rows_of(read_token_documents(spark, str(tmp_path))) == laid_out(rows_of(docs), 2)
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), PATH, 2).count() == 0
     assert read_token_documents(spark, str(tmp_path)).collect() == []
