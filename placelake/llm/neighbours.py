@@ -1,8 +1,12 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists (Chen et al., "SPANN", 2021).
 
 Only the centroids are held in memory and broadcast; they come from a sample of bounded size. The posting lists are a
-table. A query finds its lists in the centroid graph, and Spark brings it together with them. Lists that turn out long
-or popular are cut into cells of bounded size, all of which are searched. Equal vectors share their postings.
+table. A query finds its lists in the centroid graph, and Spark brings it together with them. Equal vectors share their
+postings.
+
+Lists with consecutive numbers lie near each other, and short ones are shuffled together as a *pack*. A vector or a
+query travels once for each pack that it has lists in, and is compared there within those lists only. Packs that turn
+out long or popular are cut into cells of bounded size, all of which are searched.
 """
 
 import math
@@ -22,21 +26,27 @@ from placelake.llm.frames import bounded_sample, releasing_shuffles
 from placelake.runtime import join_skewed, stage
 
 _HITS = "query_id long, hits array<struct<stand_in: long, score: double>>"
+_PACKS = "array<array<int>>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _SAMPLE_ROWS_PER_LIST = 8
 _MAX_SAMPLE_COMPONENTS = 1 << 23
 _CALIBRATION_QUERIES = 256
+_CELL_ROWS = 1 << 14
+_CELL_COMPONENTS = 1 << 22
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class PostingIndex:
     """``members`` maps every ``vec_id`` to its ``stand_in``, the least id with an equal vector. ``distinct`` holds
-    the stand-ins' vectors, and ``postings`` has each of them once for every ``list_id`` that it belongs to."""
+    the stand-ins' vectors, and ``postings`` has each of them once for every ``pack`` of ``pack_width`` lists in
+    which it belongs to some ``lists``."""
 
     members: DataFrame
     distinct: DataFrame
     postings: DataFrame
     graph: Broadcast
+    pack_width: int
 
 
 class _Hits(NamedTuple):
@@ -70,18 +80,66 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix[:, :dimension]
 
 
-def _score(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, dimension: int, count: int) -> pa.RecordBatch:
-    """Each query's best candidates. A matrix product shortlists them, and a sum from left to right gives the scores,
-    so that those do not depend on how the work was cut."""
-    asked, offered = _matrix(queries["vector"], dimension), _matrix(candidates["vector"], dimension)
-    rough, place = asked @ offered.T, max(len(offered) - count, 0)
-    rounding = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(offered, axis=1).max()
-    rows, columns = np.nonzero(rough >= (np.partition(rough, place, axis=1)[:, place] - rounding)[:, None])
-    scores = np.zeros(len(rows))
-    for of_queries, of_candidates in zip(asked.T.copy(), offered.T.copy()):
-        scores += of_queries[rows] * of_candidates[columns]
-    hits = _Hits(queries["vec_id"].to_numpy()[rows], candidates["vec_id"].to_numpy()[columns], scores)
-    return hits.best(count).by_query()
+def _lists_by_pack(rows: np.ndarray, lists: np.ndarray, pack_width: int) -> pa.ListArray:
+    """From pairs of row and list, which name every row, each row's lists as one array for each pack."""
+    order = np.lexsort((lists, rows))
+    rows, lists = rows[order], lists[order].astype(np.int32)
+    firsts = np.flatnonzero(run_starts(rows, lists // pack_width))
+    packs = list_array(lists, np.append(firsts, len(lists)))
+    return list_array(packs, np.append(np.flatnonzero(run_starts(rows[firsts])), len(packs)))
+
+
+def _once_for_each_pack(vectors: DataFrame, pack_width: int) -> DataFrame:
+    replicated = vectors.select("vec_id", "vector", F.explode("packs").alias("lists"))
+    return replicated.withColumn("pack", F.floor(F.col("lists")[0] / pack_width))
+
+
+def _rows_by_list(lists: pa.ListArray) -> dict[int, np.ndarray]:
+    list_ids = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+    names, sizes = np.unique(list_ids, return_counts=True)
+    return dict(zip(names.tolist(), np.split(rows[np.argsort(list_ids, kind="stable")], np.cumsum(sizes))))
+
+
+def _shortlist(
+    asked: np.ndarray, offered: np.ndarray, meetings: list[tuple[np.ndarray, np.ndarray]], count: int, longest: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may, allowing for rounding, be among a query's ``count`` best.
+
+    A meeting has the rows of one list's queries and of its vectors, none of which is longer than ``longest``.
+    """
+    rounding = 1e-12 * np.linalg.norm(asked, axis=1) * longest
+    to_beat, found = np.full(len(asked), -np.inf), []
+    for readers, members in meetings:
+        rough = asked[readers] @ offered[members].T
+        if len(members) >= count:
+            last_needed = np.partition(rough, -count, axis=1)[:, -count]
+            to_beat[readers] = np.maximum(to_beat[readers], last_needed - rounding[readers])
+        rows, columns = np.nonzero(rough >= to_beat[readers, None])
+        found.append((readers[rows], members[columns], rough[rows, columns]))
+    rows, columns, rough = map(np.concatenate, zip(*found))
+    still_in = rough >= to_beat[rows]
+    return rows[still_in], columns[still_in]
+
+
+def _score(queries: pa.Table, candidates: pa.Table, dimension: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best among the candidates with which it shares one of its ``lists``.
+
+    Matrix products shortlist them, and a sum from left to right gives the scores, so that those do not depend on how
+    the work was cut.
+    """
+    offered, offered_ids = _matrix(candidates["vector"], dimension), candidates["vec_id"].to_numpy()
+    members = _rows_by_list(candidates["lists"].combine_chunks())
+    longest = np.linalg.norm(offered, axis=1).max()
+    for block in queries.to_batches(_QUERIES_AT_ONCE):
+        readers = _rows_by_list(block["lists"])
+        if meetings := [(readers[name], members[name]) for name in readers.keys() & members.keys()]:
+            asked = _matrix(block["vector"], dimension)
+            rows, columns = _shortlist(asked, offered, meetings, count, longest)
+            scores = np.zeros(len(rows))
+            for of_queries, of_candidates in zip(asked.T, offered.T):
+                scores += of_queries[rows] * of_candidates[columns]
+            yield _Hits(block["vec_id"].to_numpy()[rows], offered_ids[columns], scores).best(count).by_query()
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -92,12 +150,18 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_index(
-    vectors: DataFrame, list_size: int = 128, replicas: int = 8, closure: float = 1.15, max_sample: int = 65_536
+    vectors: DataFrame,
+    list_size: int = 128,
+    replicas: int = 8,
+    closure: float = 1.15,
+    max_sample: int = 65_536,
+    pack_postings: int = _CELL_ROWS,
 ) -> PostingIndex | None:
     """Index all :func:`usable_vectors`; there is no index of none.
 
     Centroids are fitted to at most ``max_sample`` vectors and 2**23 components: one for every ``list_size`` vectors,
     but no more than an eighth of the sample. See :meth:`CentroidGraph.assign` for ``replicas`` and ``closure``.
+    A pack has as many lists as hold ``pack_postings`` at full replication, and at least one. That changes no result.
     """
     if min(list_size, replicas, closure, max_sample) < 1:
         raise ValueError("list_size, replicas, closure and max_sample must be at least 1")
@@ -110,17 +174,17 @@ def build_index(
     sample = bounded_sample(distinct, "vec_id", max(min(max_sample, _MAX_SAMPLE_COMPONENTS // dimension), 1)).toArrow()
     lists = min(math.ceil(count / list_size), math.ceil(len(sample) / _SAMPLE_ROWS_PER_LIST))
     graph = share(vectors.sparkSession, CentroidGraph(_matrix(sample["vector"], dimension), longest, lists))
+    pack_width = max(pack_postings * lists // (count * replicas), 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, list_ids = graph.value.assign(_matrix(batch["vector"], dimension), replicas, closure)
-            yield batch.append_column("lists", list_array(list_ids, np.searchsorted(rows, np.arange(len(batch) + 1))))
+            yield batch.append_column("packs", _lists_by_pack(rows, list_ids, pack_width))
 
     # A vector is stored once, with its lists, and replicated as it is read.
-    posted = stage(distinct.mapInArrow(post, f"{distinct.schema.toDDL()}, lists array<long>"), "postings")
+    posted = stage(distinct.mapInArrow(post, f"{distinct.schema.toDDL()}, packs {_PACKS}"), "postings")
     members = join_skewed(vectors, distinct.withColumnRenamed("vec_id", "stand_in"), "vector").drop("vector")
-    postings = posted.select("vec_id", "vector", F.explode("lists").alias("list_id"))
-    return PostingIndex(stage(members, "members"), distinct, postings, graph)
+    return PostingIndex(stage(members, "members"), distinct, _once_for_each_pack(posted, pack_width), graph, pack_width)
 
 
 def _rank(index: PostingIndex, partial_hits: DataFrame, k: int) -> DataFrame:
@@ -150,8 +214,12 @@ def exact_neighbours(index: PostingIndex, queries: pa.Table, k: int) -> DataFram
     """The true neighbours of a few queries ``(vec_id, vector)``, by brute force in one pass over all vectors."""
     dimension = index.graph.value.dimension
 
+    def in_one_list(vectors: pa.Table) -> pa.Table:
+        return vectors.append_column("lists", pa.array([[0]] * len(vectors), pa.list_(pa.int32())))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score(queries, batch, dimension, k + 1) for batch in batches)
+        for batch in batches:
+            yield from _score(in_one_list(queries), in_one_list(pa.table(batch)), dimension, k + 1)
 
     return _rank(index, index.distinct.mapInArrow(scan, _HITS), k)
 
@@ -159,7 +227,7 @@ def exact_neighbours(index: PostingIndex, queries: pa.Table, k: int) -> DataFram
 def calibrate_ratio(index: PostingIndex, queries: DataFrame, k: int, recall: float) -> float:
     """The least distance ratio at which 256 sampled queries would read that share of their true neighbours."""
     sample, graph = bounded_sample(queries, "vec_id", _CALIBRATION_QUERIES).toArrow(), index.graph.value
-    lists = index.postings.select(F.col("vec_id").alias("stand_in"), "list_id")
+    lists = index.postings.select(F.col("vec_id").alias("stand_in"), F.explode("lists").alias("list_id"))
     placed = exact_neighbours(index, sample, k).join(lists, "stand_in")
     truth = placed.groupBy("query_id", "rank").agg(F.collect_list("list_id"))
     asked = zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"], graph.dimension))
@@ -168,29 +236,31 @@ def calibrate_ratio(index: PostingIndex, queries: DataFrame, k: int, recall: flo
     return float(np.quantile(needed or [1.0], recall, method="higher")) + 1e-9
 
 
-def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_rows: int = 1024) -> DataFrame:
+def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_rows: int = _CELL_ROWS) -> DataFrame:
     """Search, for each of the ``queries`` (:func:`usable_vectors`), all lists that ``ratio`` selects for it.
 
-    A cell pairs about ``cell_rows`` of a list's vectors, at most, with as many of its queries.
+    A cell pairs about ``cell_rows`` of a pack's postings, at most, with as many of its queries. It has fewer if
+    either side would exceed 2**22 components.
     """
-    graph, dimension = index.graph, index.graph.value.dimension
+    graph, dimension, pack_width = index.graph, index.graph.value.dimension, index.pack_width
+    cell_rows = min(cell_rows, math.ceil(_CELL_COMPONENTS / dimension))
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(_PACKS)
     def select_lists(vectors: pa.Array) -> pa.Array:
         selected = [graph.value.select(query, ratio, k + 1) for query in _matrix(vectors, dimension)]
-        return pa.array(selected).cast(pa.list_(pa.int64()))
+        rows = np.repeat(np.arange(len(selected)), list(map(len, selected)))
+        return _lists_by_pack(rows, np.concatenate(selected), pack_width)
 
     def score_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asked) or not len(offered):
-            return pa.table({})
-        return pa.table(_score(asked, offered, dimension, k + 1))
+        hits = list(_score(asked, offered, dimension, k + 1)) if len(asked) and len(offered) else []
+        return pa.Table.from_batches(hits) if hits else pa.table({})
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("list_id").agg(F.ceil(F.count("*") / cell_rows).alias(name))
+    def parts(rows: DataFrame, size: Column, name: str) -> DataFrame:
+        return rows.groupBy("pack").agg(F.ceil(size / cell_rows).alias(name))
 
     def in_cells(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        return join_skewed(rows, cuts, "list_id").select(
-            "list_id", shard.alias("shard"), block.alias("block"), "vec_id", "vector"
+        return join_skewed(rows, cuts, "pack").select(
+            "pack", shard.alias("shard"), block.alias("block"), "vec_id", "vector", "lists"
         )
 
     def one_of(count: str) -> Column:
@@ -199,10 +269,10 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float, cell_r
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    routed = stage(queries.withColumn("lists", select_lists("vector")), "probes")
-    probes = routed.select("vec_id", "vector", F.explode("lists").alias("list_id"))
-    cuts = stage(parts(index.postings, "shards").join(parts(probes, "blocks"), "list_id"), "cells")
-    cell = "list_id", "shard", "block"
+    probes = _once_for_each_pack(stage(queries.withColumn("packs", select_lists("vector")), "probes"), pack_width)
+    shards, blocks = parts(index.postings, F.sum(F.size("lists")), "shards"), parts(probes, F.count("*"), "blocks")
+    cuts = stage(shards.join(blocks, "pack"), "cells")
+    cell = "pack", "shard", "block"
     asked = in_cells(probes, each_of("shards"), one_of("blocks")).groupBy(*cell)
     offered = in_cells(index.postings, one_of("shards"), each_of("blocks")).groupBy(*cell)
     return _rank(index, asked.cogroup(offered).applyInArrow(score_cell, _HITS), k).drop("stand_in")

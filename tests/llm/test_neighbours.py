@@ -78,6 +78,18 @@ def test_recall_with_unequal_lengths_while_most_lists_are_skipped(spark):
     assert np.mean([len(graph.select(query, ratio)) for query in vectors[::10]]) < len(graph.centroids) / 3
 
 
+def test_packing_ships_fewer_copies_and_reads_just_the_selected_lists(spark):
+    vectors = np.random.default_rng(4).normal(size=(800, 12))
+    usable = neighbours.usable_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
+    apart, packed = (neighbours.build_index(usable, list_size=20, pack_postings=size) for size in (1, 1600))
+    assert (apart.pack_width, packed.pack_width) == (1, 10)
+    assert packed.postings.count() < apart.postings.count()
+    asked = usable.where("vec_id % 2 = 0")
+    found = rows_of(neighbours.search(packed, asked, 5, 1.1))
+    assert found == rows_of(neighbours.search(apart, asked, 5, 1.1))
+    assert len(found) == 2000 and recall(found, brute_force(vectors, 2, 5)) < 1
+
+
 def test_unusable_rows_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [
