@@ -110,7 +110,7 @@ def _apply(decided: DataFrame, store: Store | FileStore, target: Target) -> bool
 
     def load_datasets() -> None:
         loads = due.where(~of_catalogue)
-        apply_loads(loads, store.read(loads), target, store.complex_datasets)
+        apply_loads(loads, store.read(loads), target, store.complex_datasets, isinstance(store, FileStore))
 
     def catalogue_step(step: Callable[[], None]) -> None:
         try:

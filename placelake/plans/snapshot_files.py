@@ -120,7 +120,7 @@ def _load_extracts(
     for table, *edition in loads.select("table_name", *EDITION_KEY).dropna().collect():
         chosen[table][tuple(edition)] = files[table][tuple(edition)]
     rows = (read_edition_files(target.spark, chosen[table], columns) for table, columns in _EXTRACT_COLUMNS.items())
-    apply_loads(loads, Snapshots._make(rows), target, complex_datasets)
+    apply_loads(loads, Snapshots._make(rows), target, complex_datasets, from_files=True)
     return report
 
 

@@ -138,6 +138,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
+def is_clustered(scan: DataFrame, column: str) -> bool:
+    """Whether a scan's tasks each meet only a value or two of a column, as they do if the input is sorted by it."""
+    met = scan.select(F.spark_partition_id().alias("task"), F.col(column).alias("value")).distinct()
+    pairs, tasks, values = met.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("value")).first()
+    return pairs <= 2 * (tasks + values)
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row: later filters cannot copy its expression."""
     return df.withColumn(name, F.explode(F.array(value)))

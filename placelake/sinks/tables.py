@@ -86,10 +86,11 @@ class DatasetTable(_CatalogTable):
             rows = rows.where(is_one_of("dataset_partition", map(_partition_of, datasets)))
         return rows.drop("dataset_partition")
 
-    def overwrite(self, rows: DataFrame) -> tuple[set[str], int]:
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> tuple[set[str], int]:
         """Replace the datasets that occur in ``rows``; give the partitions and the number of rows written.
 
-        Nothing changes unless every task succeeds. A large dataset is written by many tasks.
+        Nothing changes unless every task succeeds. A large dataset is written by many tasks. Rows are shuffled by
+        dataset, or every task would write a file for each, unless they are ``clustered`` by it already.
         """
         # The overwrite mode is set on the table because inserts ignore the writer's option of that name.
         self.spark.sql(
@@ -98,7 +99,7 @@ class DatasetTable(_CatalogTable):
         )
         written = Observation()
         placed = bind_by_name(rows, self.schema).withColumn("dataset_partition", _partition_column())
-        observed = placed.hint("rebalance", "dataset_partition").observe(
+        observed = (placed if clustered else placed.hint("rebalance", "dataset_partition")).observe(
             written, F.collect_set("dataset_partition").alias("partitions"), F.count("*").alias("rows")
         )
         with many_small_files(rows.sparkSession):
@@ -106,11 +107,11 @@ class DatasetTable(_CatalogTable):
         self.spark.catalog.refreshTable(self.name)
         return set(written.get["partitions"]), written.get["rows"]
 
-    def replace(self, rows: DataFrame, datasets: Collection[str]) -> int:
+    def replace(self, rows: DataFrame, datasets: Collection[str], clustered: bool = False) -> int:
         """Make the named datasets hold exactly their rows in ``rows``, possibly none; give the rows inserted."""
         if not datasets:
             return 0
-        filled, inserted = self.overwrite(rows.where(is_one_of("dataset", datasets)))
+        filled, inserted = self.overwrite(rows.where(is_one_of("dataset", datasets)), clustered or len(datasets) == 1)
         self._drop(set(map(_partition_of, datasets)) - filled)
         return inserted
 

@@ -13,6 +13,7 @@ from placelake.plans.snapshot_files import (
 from placelake.queries import entities as queries
 from placelake.queries import expand_sql, expected_sql
 from placelake.reports.loads import load_row_counts
+from placelake.schemas import INPUTS
 from tests.exact_geometry import polygon_wkt
 from tests.shapes import jts_reader, staircase
 from tests.snapshot_files import write_snapshot, write_specification, write_sqlite
@@ -202,3 +203,14 @@ def test_a_malformed_extract_fails_only_its_own_dataset(spark, target, tmp_path)
     report = load_ready_extracts(pairs, input_frame(spark, "spec_dataset", specified(*list(cases)[:-1])), target)
     assert dict(rows_of(target.entity.read(), "dataset", "entity")) == {name: case[1] for name, case in cases.items()}
     assert {name for (name,) in rows_of(failed_editions(report), "snapshot")} == set(list(cases)[2:-1])
+
+
+@pytest.mark.parametrize("dataset_no, files", [("id div 16", 8), ("id % 4", 4)])
+def test_only_rows_that_are_scattered_over_tasks_are_regrouped_by_dataset(spark, target, dataset_no, files):
+    name = F.concat(F.lit("set-"), F.expr(dataset_no))
+    given = {"entity": F.col("id"), "snapshot": name, "dataset": name, "edition": F.lit(1), "geometry": F.lit(BOW_TIE)}
+    columns = (given.get(one.name, F.lit(None)).cast(one.dataType).alias(one.name) for one in INPUTS["snapshot_entity"])
+    in_eight_tasks = spark.range(0, 64, numPartitions=8).select(*columns)
+    dataset_load.replace_entities(in_eight_tasks, {f"set-{n}": 1 for n in range(4)}, target)
+    assert rows_of(target.entity.read(), "entity", "area") == [(n, 8.0) for n in range(64)]
+    assert len(target.entity.read().inputFiles()) == files
