@@ -22,11 +22,18 @@ from placelake.operators.editions import Snapshots
 from placelake.operators.extracts import extract_entity, extract_old_entity
 from placelake.operators.specification import loadable_snapshots
 from placelake.plans.dataset_load import apply_loads, publish_load_report
-from placelake.runtime import local_table, run_together, union_all
+from placelake.runtime import local_table, run_together, short_lived_scratch, union_all
 from placelake.schemas import COMPLEX_DATASETS, EDITION_KEY
 from placelake.sinks.pipe_csv import edition_of_extract, extract_path, write_edition_extracts, write_empty_extract
 from placelake.sinks.target import Target
-from placelake.sources.pipe_csv import ExtractFile, extract_state, find_extract_files, read_edition_files
+from placelake.sources.pipe_csv import (
+    PART_BYTES,
+    ExtractFile,
+    extract_state,
+    find_extract_files,
+    read_edition_files,
+    split_large_files,
+)
 from placelake.sources.specification import scan_specification
 from placelake.sources.sqlite import count_sqlite_rows, scan_sqlite, snapshot_of
 
@@ -112,9 +119,18 @@ def _judge_extracts(spark: SparkSession, files: ExtractFiles, source_counts: Sou
     return decide_loads(requests.drop("entity_expected", "old_entity_expected"))
 
 
+@short_lived_scratch()
 def _load_extracts(
-    files: ExtractFiles, source_counts: SourceCounts, target: Target, complex_datasets: Collection[str]
+    files: ExtractFiles,
+    source_counts: SourceCounts,
+    target: Target,
+    complex_datasets: Collection[str],
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
+    files = {
+        table: {edition: split_large_files(target.spark, own, part_bytes) for edition, own in files[table].items()}
+        for table in files
+    }
     report = publish_load_report(_judge_extracts(target.spark, files, source_counts), target)
     loads, chosen = last_effective_loads(report, ["edition"]), {table: {} for table in files}
     for table, *edition in loads.select("table_name", *EDITION_KEY).dropna().collect():
@@ -145,8 +161,12 @@ def load_ready_extracts(
     specification: DataFrame,
     target: Target,
     complex_datasets: Collection[str] = COMPLEX_DATASETS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Like :func:`load_dataset_extracts` for plain files made elsewhere. Datasets that are not admitted are skipped."""
+    """Like :func:`load_dataset_extracts` for plain files made elsewhere. Datasets that are not admitted are skipped.
+
+    A large file is checked and loaded by many tasks, in parts of about ``part_bytes``.
+    """
     loadable = {row.snapshot for row in loadable_snapshots(specification).collect()}
     admitted = {(pair.dataset, pair.edition): pair for pair in extracts if pair.dataset in loadable}
     paths = {
@@ -159,7 +179,7 @@ def load_ready_extracts(
     for (table, edition), path in paths.items():
         files[table][edition] = [found[path]] if path in found else []
     counts = {key: {"entity": pair.entity_rows, "old_entity": pair.old_entity_rows} for key, pair in admitted.items()}
-    return _load_extracts(files, counts, target, complex_datasets)
+    return _load_extracts(files, counts, target, complex_datasets, part_bytes)
 
 
 def load_snapshot_files(

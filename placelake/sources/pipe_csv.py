@@ -1,14 +1,14 @@
 """Read pipe-delimited extracts, each by its own header.
 
 An extract is a file or a folder of files. Fields may hold line breaks, so one file is read by one task;
-the writer keeps files small for that reason.
+the writer keeps files small for that reason, and large files from elsewhere are first cut into parts.
 """
 
 import csv
 import io
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,9 +20,13 @@ from placelake.operators.decisions import COMPLETE, HEADER_ONLY, ZERO_BYTES
 from placelake.operators.normalise import bind_by_name, force_null_non_key
 from placelake.runtime import broadcast_if_small, local_table, session_settings, union_all
 from placelake.schemas import EDITION_KEY, table_schema
+from placelake.sources.csv_parts import cut_into_parts
 from placelake.sources.files import bare_path, escape_glob, list_data_files, open_filesystem
 
 DIALECT = {"sep": "|", "header": True, "escape": '"'}
+PART_BYTES = 32 << 20
+_MIN_PARTS = 4
+_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst", ".snappy", ".deflate")
 _MALFORMED = "_malformed_row"
 
 
@@ -30,6 +34,7 @@ class ExtractFile(NamedTuple):
     path: str
     header_line: str
     has_rows: bool
+    size: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -59,13 +64,14 @@ def peek(path: str) -> ExtractFile:
     filesystem, inner = open_filesystem(path)
     with io.BufferedReader(filesystem.open_input_stream(inner)) as stream:
         header = stream.readline().decode("utf-8-sig", "replace")
-        return ExtractFile(path, header, any(block.strip(b"\r\n") for block in iter(stream.read1, b"")))
+        has_rows = any(block.strip(b"\r\n") for block in iter(stream.read1, b""))
+    return ExtractFile(path, header, has_rows, filesystem.get_file_info(inner).size)
 
 
 def find_extract_files(spark: SparkSession, *paths: str) -> list[ExtractFile]:
     """List the files at some paths and fetch their header lines, in parallel. Rows are not read."""
 
-    @F.arrow_udf("path string, header_line string, has_rows boolean")
+    @F.arrow_udf("path string, header_line string, has_rows boolean, size long")
     def peek_all(names: pa.Array) -> pa.Array:
         return pa.array([peek(name)._asdict() for name in names.to_pylist()])
 
@@ -73,6 +79,23 @@ def find_extract_files(spark: SparkSession, *paths: str) -> list[ExtractFile]:
     return [ExtractFile(*found) for (found,) in listed.select(peek_all("path")).collect()]
 
 
+def split_large_files(
+    spark: SparkSession, files: Collection[ExtractFile], part_bytes: int = PART_BYTES
+) -> list[ExtractFile]:
+    """The same rows in files that are small enough for one task. Parts go to scratch space; the originals stay.
+
+    A compressed file cannot be read from the middle, and is left whole.
+    """
+    sizes = {
+        file.path: file.size
+        for file in files
+        if file.has_rows and file.size > _MIN_PARTS * part_bytes and not file.path.endswith(_COMPRESSED)
+    }
+    parts = cut_into_parts(spark, sizes, part_bytes) if sizes else {}
+    cut = [ExtractFile(part, file.header_line, True) for file in files for part in parts.get(file.path, ())]
+    return [file for file in files if file.path not in parts] + cut
+
+
 def extract_state(files: Sequence[ExtractFile]) -> str | None:
     """How an export came out: ``complete``, ``header_only``, ``zero_bytes``, or None if it left no file."""
     if any(file.has_rows for file in files):
@@ -108,6 +131,7 @@ def read_extract_files(
     ``snapshot=NAME/edition=N`` folders below ``editions_root`` get those two columns in front.
     """
     keys, options = (EDITION_KEY, {"basePath": editions_root}) if editions_root else ([], {})
+    files = files if editions_root else split_large_files(spark, list(files))
     if not (scans := _scans(spark, files, keys, **options)):
         return local_table(spark, [], table_schema([*keys, *columns], edition=IntegerType()))
     rows = union_all(bind_by_name(scan, table_schema(columns), keys) for scan in scans)
