@@ -17,7 +17,7 @@ from placelake.geometry.box_join import box, join_boxes
 from placelake.geometry.edges import DETERMINANT_ERROR
 from placelake.geometry.repair import repair_geometry
 from placelake.geometry.udfs import exact_sides
-from placelake.runtime import stage, with_costly_column
+from placelake.runtime import join_skewed, stage, with_costly_column
 
 MIN_SHARE = 0.01
 _STRIP_POINTS = 33
@@ -45,7 +45,8 @@ class _Edge(NamedTuple):
 def _strips(entities: DataFrame, carried: Sequence[Column | str], name: str) -> DataFrame:
     """Strips of the polygons that are valid after repair, as ``<name>_path``, ``<name>_box`` and ``<name>_sign``.
 
-    The sign is 1 where the polygon's inside lies to the left of the path, and -1 otherwise.
+    The sign is 1 where the polygon's inside lies to the left of the path, and -1 otherwise. ``<name>_strip`` is a
+    number that identifies the strip.
     """
     polygons = repair_geometry(entities).where(F.col("is_valid") & (wkt.dimension(F.col("geometry_type")) == 2))
     ring, path = F.col("ring"), F.col(f"{name}_path")
@@ -60,6 +61,7 @@ def _strips(entities: DataFrame, carried: Sequence[Column | str], name: str) ->
         measured.withColumn(f"{name}_path", F.explode(planar.runs(ring, _STRIP_POINTS)))
         .withColumn("xs", planar.axis_values(path, 0))
         .withColumn(f"{name}_box", box(F.array_min("xs"), F.col("low"), F.array_max("xs"), F.col("high")))
+        .withColumn(f"{name}_strip", F.monotonically_increasing_id())
     )
     return stage(strips.drop("polygon", "position", "ring", "heights", "low", "high", "xs"), f"{name}-strips")
 
@@ -68,6 +70,20 @@ def zone_strips(zones: DataFrame) -> DataFrame:
     return _strips(zones, [F.col("entity").alias("zone_entity")], "zone")
 
 
+def _meet_strips(rows: DataFrame, rows_box: str, zones: DataFrame) -> DataFrame:
+    """Each row, less its box, with the number of every ``zone_strip`` that the box meets.
+
+    The grid copies a row to many cells, few of which yield a pair. So paths stay out of it and are fetched afterwards.
+    """
+    return join_boxes(rows, rows_box, zones.select("zone_strip", "zone_box"), "zone_box").drop(rows_box, "zone_box")
+
+
+def _pair_strips(sites: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each pair of a site's and a zone's strip whose boxes meet, with the columns of both."""
+    numbers = _meet_strips(sites.select("site_strip", "site_box"), "site_box", zones)
+    return join_skewed(join_skewed(numbers, sites, "site_strip"), zones, "zone_strip")
+
+
 def _explode_edges(pairs: DataFrame, name: str) -> tuple[DataFrame, _Edge]:
     path, offset = F.col(f"{name}_path"), F.col(f"{name}_offset")
     exploded = pairs.withColumn(f"{name}_offset", F.explode(planar.edge_offsets(path)))
@@ -94,7 +110,8 @@ def points_in_zones(places: DataFrame, zones: DataFrame) -> DataFrame:
     """
     x, y, ties = F.col("x"), F.col("y"), F.col("ties")
     points = stage(locate(places).select(*_KEY, x, y), "points").withColumn("point_box", box(x, y, x, y))
-    edges, edge = _explode_edges(join_boxes(points, "point_box", zone_strips(zones), "zone_box"), "zone")
+    strips = zone_strips(zones)
+    edges, edge = _explode_edges(join_skewed(_meet_strips(points, "point_box", strips), strips, "zone_strip"), "zone")
     plus, minus = (edge.x0 - x) * (edge.y1 - y), (edge.y0 - y) * (edge.x1 - x)
     is_clear = F.abs(F.nanvl(plus - minus, F.lit(0.0))) > DETERMINANT_ERROR * (F.abs(plus) + F.abs(minus)) + 1e-300
     counted = edges.where(x.between(edge.left, edge.right)).groupBy(*_KEY, "zone_entity").agg(
@@ -117,7 +134,7 @@ def zone_overlaps(sites: DataFrame, zones: DataFrame, min_share: float = MIN_SHA
     On any vertical line, the length common to two shapes is minus half the signed sum of the gaps
     between their edges. Integrating each gap over x gives the common area without building the overlay.
     """
-    pairs = join_boxes(_strips(sites, [*_KEY, "area"], "site"), "site_box", zone_strips(zones), "zone_box")
+    pairs = _pair_strips(_strips(sites, [*_KEY, "area"], "site"), zone_strips(zones))
     pairs, zone = _explode_edges(pairs, "zone")
     pairs = pairs.where((zone.left < F.col("site_box.x_max")) & (zone.right > F.col("site_box.x_min")))
     pairs, site = _explode_edges(pairs, "site")

@@ -14,7 +14,7 @@ from placelake.queries import geometry as queries
 from placelake.sources.parquet import read_table
 from tests import exact_geometry as exact
 from tests.shapes import blob, geometry_frame, grid_polygon, jts_reader, sieve, staircase
-from tests.support import input_frame, rows_of
+from tests.support import SQUARE, input_frame, rows_of
 
 
 def usable_shapes(shapes):
@@ -61,6 +61,20 @@ def test_one_large_zone_is_spread_over_many_keys_with_few_wasted_comparisons(spa
     assert sum(compared) < 3 * join_boxes(*sides).count() and max(compared) < 0.01 * sum(compared)
 
 
+def test_paths_are_not_copied_to_the_cells_of_the_grid(spark, monkeypatch):
+    copied = []
+
+    def place_and_note(left, left_box, right, right_box):
+        copied.extend(kind for _, kind in left.dtypes + right.dtypes)
+        return place_in_cells(left, left_box, right, right_box)
+
+    monkeypatch.setattr("placelake.geometry.box_join.place_in_cells", place_and_note)
+    shapes = input_frame(spark, "snapshot_entity", [{"entity": 1, "geometry": SQUARE, "point": "POINT(1 1)"}])
+    assert rows_of(zone_overlaps(shapes, shapes), "entity", "zone_entity", "overlap_area") == [(1, 1, 16.0)]
+    assert rows_of(points_in_zones(shapes, shapes), "entity", "zone_entity") == [(1, 1)]
+    assert copied and "array<double>" not in copied
+
+
 def test_points_on_edges_count_and_points_in_holes_do_not(spark):
     rng = random.Random(2)
     texts = [grid_polygon(rng) for _ in range(25)] + [exact.polygon_wkt([staircase(60)]), exact.polygon_wkt(sieve(3))]
