@@ -18,7 +18,7 @@ from placelake.sources import live_pages
 from placelake.sources.live_pages import PagedService
 from placelake.sources.paged_json import paging_progress, store_decoded, visit_pages
 from placelake.sources.parquet import read_table
-from tests.support import input_frame, rows_of
+from tests.support import executed_plan, input_frame, rows_of
 
 
 def page(url: str, dataset: str, rows: list[dict], next_url: str | None = None, **members) -> dict:
@@ -134,6 +134,13 @@ def test_a_crash_keeps_committed_steps_and_the_rerun_wins(spark, catalogued, mon
     assert (progress.count(), progress_table(catalogued).note("sync_no")) == (8, 1 + service_changes)
 
 
+def test_no_table_of_pages_is_broadcast(spark):
+    pages = input_frame(spark, "fact_page", [page("e", "elm", [{}], "e?_next=1"), page("e?_next=1", "elm", [{}])])
+    progress = paging_progress(visit_pages(store_decoded(pages)))
+    assert "Broadcast" not in executed_plan(progress)
+    assert sorted((row.page_no, row.received) for row in progress.collect()) == [(1, 1), (2, 2)]
+
+
 def test_a_sync_needs_the_served_catalogue(spark, target):
     with pytest.raises(LookupError, match="load the catalogue"):
         sync_facts(input_frame(spark, "fact_page", []), target)
