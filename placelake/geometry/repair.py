@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placelake.functions import planar, wkt
 from placelake.functions.text import has_text
 from placelake.geometry.udfs import examine, to_wkb
-from placelake.runtime import with_costly_column
+from placelake.runtime import limit_batch_bytes, with_costly_column
 
 MULTIPOLYGON, COLLECTION = "MULTIPOLYGON", "GEOMETRYCOLLECTION"
 
@@ -15,7 +15,9 @@ def parse_geometry(df: DataFrame, validated: bool = False) -> DataFrame:
     """Add ``geometry_type`` and the coordinates as ``shape``; both are null unless the text is readable.
 
     ``validated`` says that every text is known to be null or readable, which saves checking it again.
+    Shapes vary widely in size, so the batches in which they go on to Python are limited by bytes.
     """
+    limit_batch_bytes(df.sparkSession)
     text = F.col("geometry")
     typed = with_costly_column(df, "geometry_type", wkt.keyword(text) if validated else wkt.readable_type(text))
     return typed.withColumn("shape", wkt.parse_shape(text, F.col("geometry_type")))

@@ -8,18 +8,6 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-
-
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python 4 MiB at a time, unless the user chose a size.
-
-    The setting stays for the session, because it is read when a result is computed and not when it is declared.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
 
 class _WithItsCode:
     def __init__(self, value: object):

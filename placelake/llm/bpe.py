@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from placelake.llm.batches import (
     binary_array,
     flat_bytes,
-    limit_batch_bytes,
     list_array,
     list_offsets,
     offsets_of,
@@ -27,6 +26,7 @@ from placelake.llm.batches import (
 )
 from placelake.llm.encoders import WordCache, read_file
 from placelake.llm.frames import pack, unpack, valid_text
+from placelake.runtime import limit_batch_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters and digits added after Unicode 16. The tiktoken library does not know them, so they split like symbols.

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.llm import html_tokens as page
-from placelake.llm.batches import limit_batch_bytes
 from placelake.llm.frames import bounded_sample, valid_text
+from placelake.runtime import limit_batch_bytes
 
 Weights = Mapping[tuple[str, str], float]
 

@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelake.llm.batches import first_of_run, limit_batch_bytes, list_array, list_offsets, run_starts, share
+from placelake.llm.batches import first_of_run, list_array, list_offsets, run_starts, share
 from placelake.llm.centroids import CentroidGraph
 from placelake.llm.frames import bounded_sample, releasing_shuffles
-from placelake.runtime import join_skewed, stage
+from placelake.runtime import join_skewed, limit_batch_bytes, stage
 
 _HITS = "query_id long, hits array<struct<stand_in: long, score: double>>"
 _PACKS = "array<array<int>>"

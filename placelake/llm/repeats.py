@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.llm.anchors import anchor_bytes, find_stretches
-from placelake.llm.batches import flat_bytes, limit_batch_bytes, list_array, run_starts, whole_groups
+from placelake.llm.batches import flat_bytes, list_array, run_starts, whole_groups
 from placelake.llm.frames import document_key, pack, releasing_shuffles, text_or_empty, unpack
 from placelake.llm.suffix_sort import sort_suffixes
-from placelake.runtime import join_skewed, stage, stage_and_count, union_all
+from placelake.runtime import join_skewed, limit_batch_bytes, stage, stage_and_count, union_all
 
 _BANDS = 7
 

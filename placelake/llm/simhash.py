@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from placelake.llm.batches import first_of_run, limit_batch_bytes, run_starts, whole_groups
+from placelake.llm.batches import first_of_run, run_starts, whole_groups
 from placelake.llm.frames import document_key, pack, releasing_shuffles, text_or_empty, unpack
 from placelake.operators.graph import connected_components
-from placelake.runtime import join_skewed, stage, stage_and_count, union_all
+from placelake.runtime import join_skewed, limit_batch_bytes, stage, stage_and_count, union_all
 
 _BITS = 64
 _SEED = 42

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelake.llm.batches import limit_batch_bytes, share
+from placelake.llm.batches import share
 from placelake.llm.encoders import LibraryEncoder
 from placelake.llm.frames import pack, unpack, valid_text
+from placelake.runtime import limit_batch_bytes
 
 _WIDENING = 4
 

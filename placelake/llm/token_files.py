@@ -23,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placelake.llm.batches import binary_array, limit_batch_bytes, list_array, list_offsets, offsets_of, share
+from placelake.llm.batches import binary_array, list_array, list_offsets, offsets_of, share
 from placelake.llm.encoders import LibraryEncoder
 from placelake.llm.frames import releasing_shuffles, valid_text
 from placelake.sources.files import escape_glob, open_filesystem
+from placelake.runtime import limit_batch_bytes
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long, start long"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64()})

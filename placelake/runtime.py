@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 << 20
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
@@ -168,6 +170,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 4 MiB at a time, unless the user chose a size.
+
+    The setting stays for the session, because it is read when a result is computed and not when it is declared.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep a small partitioned write on all cores, since its cost lies in creating files and not in bytes."""
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
