@@ -32,12 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, in whole characters, and count ``n_chars`` anew.
+    """Cut out every repeated passage of 400 bytes or of over 50 words, in whole characters; count ``n_chars`` anew.
 
     All occurrences are cut, so repeated rows empty each other. A document that loses all its text goes, and one
     that loses none stays as it is.
     """
-    cut = repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS), min_bytes=400, whole_characters=True)
+    cut = repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS), min_bytes=400, min_words=51, whole_characters=True)
     is_cut, text = F.size("removed_spans") > 0, F.col("kept_bytes").cast("string")
     changes = {"text": text, "n_chars": F.length(text).cast("long")}
     changed = cut.withColumns({name: F.when(is_cut, value).otherwise(F.col(name)) for name, value in changes.items()})

@@ -8,6 +8,7 @@
 4. The spans found go back to their documents.
 
 An anchor that very many documents share is never sorted in one task: see :func:`_thin_out`.
+Repeated runs of words are found by the same steps, in texts that spell each word as a code of fixed length.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from placelake.llm.anchors import anchor_bytes, find_stretches
 from placelake.llm.batches import flat_bytes, list_array, run_starts, whole_groups
-from placelake.llm.frames import document_key, pack, releasing_shuffles, text_or_empty, unpack
+from placelake.llm.frames import WORD, document_key, pack, releasing_shuffles, text_or_empty, unpack
 from placelake.llm.suffix_sort import sort_suffixes
 from placelake.runtime import join_skewed, limit_batch_bytes, stage, stage_and_count, union_all
 
 _BANDS = 7
+_CODE_BYTES = 8
 
 
 def _locate_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -131,11 +133,43 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
     return union_all(spans)
 
 
+def _repeated_word_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
+    """:func:`_repeated_spans` with the window and the spans counted in words."""
+    # Latin-1 has a character for every byte, so words stay distinct even where they are not UTF-8.
+    words = F.regexp_extract_all(F.decode("text", "ISO-8859-1"), F.lit(WORD), 0)
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word)), 2 * _CODE_BYTES, "0"))
+    coded = texts.withColumn("text", F.unhex(F.array_join(codes, "")))
+    return _repeated_spans(coded, window * _CODE_BYTES, max_group).selectExpr(
+        "key", f"(start + {_CODE_BYTES - 1}) div {_CODE_BYTES} AS start", f"end div {_CODE_BYTES} AS end"
+    )
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of :func:`flat_bytes` starts and ends."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[:-1] & in_word[1:]
+    goes_on[offsets] = False
+    return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
+
+def _flat_spans(data: np.ndarray, offsets: np.ndarray, spans: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The row of each span and its start and end in :func:`flat_bytes`, by ascending start."""
+    row, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
+    first, last, in_words = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "end", "in_words"))
+    start, end = offsets[row] + first, offsets[row] + last
+    if in_words.any():
+        word_starts, word_ends = _word_bounds(data, offsets)
+        before = np.searchsorted(word_starts, offsets[row[in_words]])
+        start[in_words], end[in_words] = word_starts[before + first[in_words]], word_ends[before + last[in_words] - 1]
+    order = np.argsort(start)
+    return row[order], start[order], end[order]
+
+
 def _cut_out(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.StructArray:
-    """Merge each text's sorted spans into maximal runs, and give those and the bytes outside them."""
+    """Merge each text's spans into maximal runs, and give those and the bytes outside them."""
     data, offsets = flat_bytes(texts)
-    row, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
-    start, end = (offsets[row] + flat.field(name).to_numpy() for name in ("start", "end"))
+    row, start, end = _flat_spans(data, offsets, spans)
     for _ in range(3 if whole_characters else 0):
         start -= (start > offsets[row]) & (data[start] >> 6 == 0b10)
         end += (end < offsets[row + 1]) & (data.take(end, mode="clip") >> 6 == 0b10)
@@ -152,7 +186,11 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, whole_characters: bool = False, max_group: int = 1000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    whole_characters: bool = False,
+    max_group: int = 1000,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add to each row of ``(doc_id, text)`` its ``removed_spans`` and the ``kept_bytes`` outside them.
 
@@ -161,17 +199,26 @@ def remove_repeats(
     ``[start, end)`` of bytes; ``whole_characters`` widens them so that no character is cut in two. ``max_group``
     bounds the suffixes that are sorted together and does not change the result.
 
+    With ``min_words``, a run of that many words that occurs twice goes too, from its first word to its last, however
+    few bytes it has and whatever white space parts its words. Words are compared by their 64-bit hashes. Both rules
+    judge the input, and not what the other leaves.
+
     A null text is empty. Long texts are scanned piece by piece. Repeated rows repeat each other and are each returned;
     ``doc_id`` may be null or shared. The results replace columns of the same names, and an empty table stays empty.
     """
     if min_bytes < 1 or max_group < 2:
         raise ValueError("min_bytes must be at least 1 and max_group at least 2")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     limit_batch_bytes(docs.sparkSession)
     rows, text = pack(docs, key=document_key()), text_or_empty("row.text").cast("binary")
     with releasing_shuffles(docs.sparkSession):
-        spans = _repeated_spans(rows.select("key", text.alias("text")), min_bytes, max_group)
+        keyed = rows.select("key", text.alias("text"))
+        spans = _repeated_spans(keyed, min_bytes, max_group).withColumn("in_words", F.lit(False))
+        if min_words:
+            spans = spans.union(_repeated_word_spans(keyed, min_words, max_group).withColumn("in_words", F.lit(True)))
         spans = stage(
-            spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans"
+            spans.groupBy("key").agg(F.collect_set(F.struct("start", "end", "in_words")).alias("spans")), "spans"
         )
 
     @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")

@@ -51,3 +51,11 @@ def test_later_stages_take_what_the_first_would_have_dropped(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_shared_passage_of_over_fifty_short_words_is_cut(spark):
+    passage, too_short = prose(1, 51, syllables=(1, 2)), prose(2, 50, syllables=(1, 2))
+    assert len(passage.encode()) < 400
+    texts = [f"one {passage} two", f"three {passage}", f"four {too_short} five", f"six {too_short} seven"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "unused")
+    assert rows_of(cut, "doc_id", "text") == list(enumerate(["one  two", "three ", *texts[2:]]))

@@ -131,3 +131,24 @@ def test_sample_equals_brute_force(spark, sample_dir):
         for doc, (spans, kept) in zip(docs, cut_by_hand([doc["text"] for doc in docs], 400))
     ]
     assert rows_of(queries.repeated_bytes(spark, sample_dir)) == sorted(expected)
+
+
+def test_repeated_runs_of_words_go_together_with_repeated_bytes(spark):
+    draw, window, run = random.Random(5), 60, 6
+    passages = [prose(n, draw.randint(3, 14)).split() for n in range(12)] + [["la"] * 9, ["a", "\xa0b"] * 5]
+    texts = [None, "", " \n", " ".join(passages[0]), "x" * 70]
+    for n in range(60):
+        words = [word for _ in range(3) for word in [f"own{n}"] * draw.randint(0, 1) + draw.choice(passages)]
+        texts.append(draw.choice([" ", " ", "\n", " \t\x0b"]).join(words) + draw.choice(["", "\r\n"]))
+    encoded = [(text or "").encode() for text in texts]
+    found = [list(re.finditer(rb"\S+", data)) for data in encoded]
+    runs = [list(zip(*(words[skipped:] for skipped in range(run)))) for words in found]
+    times = Counter(tuple(word[0] for word in words) for own in runs for words in own)
+    expected = []
+    for data, own, (spans, _) in zip(encoded, runs, cut_by_hand(texts, window)):
+        spans += [(words[0].start(), words[-1].end()) for words in own if times[tuple(word[0] for word in words)] > 1]
+        gone = bytes(any(start <= at < end for start, end in spans) for at in range(len(data)))
+        kept = bytes(byte for byte, cut in zip(data, gone) if not cut)
+        expected.append(([cut.span() for cut in re.finditer(b"\x01+", gone)], kept))
+    assert expected != cut_by_hand(texts, window)
+    assert cut_by_spark(spark, texts, window, min_words=run, max_group=12) == expected
