@@ -19,6 +19,7 @@ MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
 QUERY_EVERY = 20
+PASSAGE_WORDS = 51
 URL_RULES = (
     urls.Rule(urls.BLOCK, "net"),
     urls.Rule(urls.ALLOW, "example.net", "/en/"),
@@ -71,14 +72,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 400-byte strings that occur twice in the corpus."""
+    """What each document loses to 400-byte strings that occur twice in the corpus.
+
+    A repeated passage of over 50 words may be shorter than that and stay. The last two columns count all passages of
+    so many words, removed or not: the bytes that they cover, and their maximal runs.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(text_or_empty()).cast("long")
-    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    in_passages = F.aggregate("word_run_spans", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return repeats.remove_repeats(docs, min_words=PASSAGE_WORDS, keep_word_runs=True).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        F.size("word_run_spans").cast("long").alias("n_passages"),
     )
 
 

@@ -16,17 +16,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from placelake.llm.anchors import anchor_bytes, find_stretches
-from placelake.llm.batches import flat_bytes, list_array, run_starts, whole_groups
-from placelake.llm.frames import WORD, document_key, pack, releasing_shuffles, text_or_empty, unpack
+from placelake.llm.batches import binary_array, flat_bytes, list_array, offsets_of, run_starts, whole_groups
+from placelake.llm.frames import document_key, pack, releasing_shuffles, text_or_empty, unpack
 from placelake.llm.suffix_sort import sort_suffixes
-from placelake.runtime import join_skewed, limit_batch_bytes, stage, stage_and_count, union_all
+from placelake.runtime import (
+    join_skewed,
+    limit_batch_bytes,
+    scratch_folder,
+    short_lived_scratch,
+    stage,
+    stage_and_count,
+    union_all,
+)
 
 _BANDS = 7
 _CODE_BYTES = 8
+_CODE_SEED = 42
 
 
 def _locate_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -135,24 +145,35 @@ def _repeated_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
 
 def _repeated_word_spans(texts: DataFrame, window: int, max_group: int) -> DataFrame:
     """:func:`_repeated_spans` with the window and the spans counted in words."""
-    # Latin-1 has a character for every byte, so words stay distinct even where they are not UTF-8.
-    words = F.regexp_extract_all(F.decode("text", "ISO-8859-1"), F.lit(WORD), 0)
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word)), 2 * _CODE_BYTES, "0"))
-    coded = texts.withColumn("text", F.unhex(F.array_join(codes, "")))
+    coded = texts.withColumn("text", F.arrow_udf(_word_codes, "binary")("text"))
     return _repeated_spans(coded, window * _CODE_BYTES, max_group).selectExpr(
         "key", f"(start + {_CODE_BYTES - 1}) div {_CODE_BYTES} AS start", f"end div {_CODE_BYTES} AS end"
     )
 
 
+def _is_in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of :func:`flat_bytes` starts and ends."""
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    in_word = _is_in_word(data)
     goes_on = np.zeros(len(data) + 1, bool)
     goes_on[1:-1] = in_word[:-1] & in_word[1:]
     goes_on[offsets] = False
     return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Spell each text as the hashes of its words. Each distinct word of the batch is hashed once."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = _word_bounds(data, offsets)
+    words = binary_array(data[_is_in_word(data)], offsets_of(ends - starts)).dictionary_encode()
+    digests = b"".join(xxh64_digest(word, _CODE_SEED) for word in words.dictionary.to_pylist())
+    codes = np.frombuffer(digests, np.uint64)[words.indices.to_numpy()]
+    return binary_array(codes, np.searchsorted(starts, offsets) * _CODE_BYTES)
+
+
 def _flat_spans(data: np.ndarray, offsets: np.ndarray, spans: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row of each span and its start and end in :func:`flat_bytes`, by ascending start."""
     row, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
@@ -191,6 +212,7 @@ def remove_repeats(
     whole_characters: bool = False,
     max_group: int = 1000,
     min_words: int | None = None,
+    keep_word_runs: bool = False,
 ) -> DataFrame:
     """Add to each row of ``(doc_id, text)`` its ``removed_spans`` and the ``kept_bytes`` outside them.
 
@@ -201,7 +223,8 @@ def remove_repeats(
 
     With ``min_words``, a run of that many words that occurs twice goes too, from its first word to its last, however
     few bytes it has and whatever white space parts its words. Words are compared by their 64-bit hashes. Both rules
-    judge the input, and not what the other leaves.
+    judge the input, and not what the other leaves. With ``keep_word_runs``, only the rule of ``min_bytes`` removes
+    anything, and a further column ``word_run_spans`` tells which bytes of the text the repeated runs of words cover.
 
     A null text is empty. Long texts are scanned piece by piece. Repeated rows repeat each other and are each returned;
     ``doc_id`` may be null or shared. The results replace columns of the same names, and an empty table stays empty.
@@ -210,13 +233,21 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1 and max_group at least 2")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
+    if keep_word_runs and min_words is None:
+        raise ValueError("keep_word_runs needs min_words")
     limit_batch_bytes(docs.sparkSession)
     rows, text = pack(docs, key=document_key()), text_or_empty("row.text").cast("binary")
+    searches = {False: partial(_repeated_spans, window=min_bytes)}
+    if min_words:
+        searches[True] = partial(_repeated_word_spans, window=min_words)
     with releasing_shuffles(docs.sparkSession):
-        keyed = rows.select("key", text.alias("text"))
-        spans = _repeated_spans(keyed, min_bytes, max_group).withColumn("in_words", F.lit(False))
-        if min_words:
-            spans = spans.union(_repeated_word_spans(keyed, min_words, max_group).withColumn("in_words", F.lit(True)))
+        keyed, folder = rows.select("key", text.alias("text")), scratch_folder(docs.sparkSession, "matches")
+        for in_words, search in searches.items():
+            # One search's working tables are freed before the next begins.
+            with short_lived_scratch():
+                matches = search(keyed, max_group=max_group).withColumn("in_words", F.lit(in_words))
+                matches.write.mode("append").parquet(folder)
+        spans = docs.sparkSession.read.schema(matches.schema).parquet(folder)
         spans = stage(
             spans.groupBy("key").agg(F.collect_set(F.struct("start", "end", "in_words")).alias("spans")), "spans"
         )
@@ -225,8 +256,14 @@ def remove_repeats(
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
         return _cut_out(texts, found, whole_characters)
 
-    is_cut = F.col("spans").isNotNull()
-    cut = join_skewed(rows, spans, "key", "left").withColumn("cut", cut_out(F.when(is_cut, text), "spans"))
-    return unpack(
-        cut, {"removed_spans": F.col("cut.spans"), "kept_bytes": F.when(is_cut, F.col("cut.kept")).otherwise(text)}
-    )
+    def without(found: Column) -> Column:
+        return cut_out(F.when(F.size(found) > 0, text), found)
+
+    to_cut = F.filter("spans", lambda span: ~span.in_words) if keep_word_runs else F.col("spans")
+    cuts = {"cut": without(to_cut)}
+    kept = F.when(F.size("cut.spans") > 0, F.col("cut.kept")).otherwise(text)
+    results = {"removed_spans": F.col("cut.spans"), "kept_bytes": kept}
+    if keep_word_runs:
+        cuts["word_runs"] = without(F.filter("spans", lambda span: span.in_words))
+        results["word_run_spans"] = F.col("word_runs.spans")
+    return unpack(join_skewed(rows, spans, "key", "left").withColumns(cuts), results)

@@ -34,6 +34,20 @@ def cut_by_hand(texts: list[str | None], window: int) -> list[tuple[list[tuple[i
     return results
 
 
+def passages_by_hand(texts: list[str], run: int) -> list[tuple[int, int]]:
+    """For each text, the bytes in repeated runs of words and the number of stretches that they form."""
+    encoded = [text.encode() for text in texts]
+    runs = [[hash(tuple(own[at : at + run])) for at in range(len(own) - run + 1)] for own in map(bytes.split, encoded)]
+    times, results = Counter(words for own in runs for words in own), []
+    for data, own in zip(encoded, runs):
+        covered, places = bytearray(len(data)), [word.span() for word in re.finditer(rb"\S+", data)]
+        for words, (start, _), (_, end) in zip(own, places, places[run - 1 :]):
+            if times[words] > 1:
+                covered[start:end] = b"\x01" * (end - start)
+        results.append((sum(covered), len(re.findall(b"\x01+", covered))))
+    return results
+
+
 def cut_by_spark(spark, texts: list[str | None], window: int, **options) -> list[tuple[list[tuple[int, int]], bytes]]:
     rows = sorted(remove_repeats(documents(spark, texts), window, **options).collect())
     return [(list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in rows]
@@ -130,9 +144,20 @@ def test_sample_equals_brute_force(spark, sample_dir):
         (doc["doc_id"], len(doc["text"].encode()), sum(b - a for a, b in spans), len(spans), sha256(kept).hexdigest())
         for doc, (spans, kept) in zip(docs, cut_by_hand([doc["text"] for doc in docs], 400))
     ]
+    expected = [row + passages for row, passages in zip(expected, passages_by_hand([doc["text"] for doc in docs], 51))]
     assert rows_of(queries.repeated_bytes(spark, sample_dir)) == sorted(expected)
 
 
+def test_a_passage_of_over_fifty_short_words_is_reported_and_stays(spark, tmp_path):
+    over, fifty, long = (" ".join(f"{stem}{n}" for n in range(words)) for stem, words in zip("abc", (51, 50, 120)))
+    texts = [f"{own} {passage}\n{own}" for passage in (over, fifty) for own in ("é", "two")] + [long, long, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_bytes(spark, str(tmp_path)).collect())
+    expected = [(0, len(over), 1)] * 2 + [(0, 0, 0)] * 2 + [(len(long), len(long), 1)] * 2 + [(0, 0, 0)]
+    assert [(row.n_removed, row.n_passage_bytes, row.n_passages) for row in rows] == expected
+    assert [row.kept_sha256 for row in rows] == [sha256(text.encode()).hexdigest() for text in texts[:4] + [""] * 3]
+
+
 def test_repeated_runs_of_words_go_together_with_repeated_bytes(spark):
     draw, window, run = random.Random(5), 60, 6
     passages = [prose(n, draw.randint(3, 14)).split() for n in range(12)] + [["la"] * 9, ["a", "\xa0b"] * 5]
