@@ -4,6 +4,7 @@ SQLite needs random access, so the files must be on a file system that every exe
 opened read-only and without locks, and must not change during a job.
 """
 
+import heapq
 import os
 import re
 import sqlite3
@@ -79,6 +80,16 @@ def _select_split(
     return connection.execute(query, _row_id_range(connection, name, split, splits))
 
 
+def _deal_by_size(splits: Sequence[tuple], sizes: Sequence[int], tasks: int) -> list[list[tuple]]:
+    """Give each split, largest first, to the task with the fewest bytes, so none exceeds the mean by over one split."""
+    dealt, loads = [[] for _ in range(tasks)], [(0, task) for task in range(tasks)]
+    for size, split in sorted(zip(sizes, splits), reverse=True):
+        load, task = loads[0]
+        dealt[task].append(split)
+        heapq.heapreplace(loads, (load + size, task))
+    return dealt
+
+
 def _query_splits(
     spark: SparkSession,
     paths: Iterable[str],
@@ -89,11 +100,12 @@ def _query_splits(
     rows_on_error: Callable[[], list[tuple]] | None,
 ) -> DataFrame:
     """Select ``expressions`` from every split of every file, after the file's snapshot and edition."""
-    splits, total_bytes = [], 0
+    splits, sizes = [], []
     for path in map(mounted_path, paths):
         size = os.path.getsize(path) if rows_on_error is None or os.path.exists(path) else 0
-        count, total_bytes = size // split_bytes + 1, total_bytes + size
+        count = size // split_bytes + 1
         splits += [(path, *snapshot_of(path), split, count) for split in range(count)]
+        sizes += [size // count] * count
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(path: str, split: int, count: int) -> Iterator[list[tuple]]:
@@ -112,10 +124,10 @@ def _query_splits(
                 for rows in filter(None, fetch(path, split, count)):
                     yield pa.record_batch([[snapshot] * len(rows), [edition] * len(rows), *zip(*rows)], arrow_schema)
 
-    tasks = min(max(spark.sparkContext.defaultParallelism, total_bytes // split_bytes), len(splits)) or 1
-    dealt = [split for task in range(tasks) for split in splits[task::tasks]]
+    tasks = min(max(spark.sparkContext.defaultParallelism, sum(sizes) // split_bytes), len(splits)) or 1
+    dealt = spark.sparkContext.parallelize(_deal_by_size(splits, sizes, tasks), tasks).flatMap(sorted)
     # Not a local table: Spark would take the tiny size of this list for that of the rows, and broadcast them.
-    return spark.createDataFrame(spark.sparkContext.parallelize(dealt, tasks), _SPLITS).mapInArrow(read, schema)
+    return spark.createDataFrame(dealt, _SPLITS).mapInArrow(read, schema)
 
 
 def scan_sqlite(

@@ -48,6 +48,17 @@ def test_splitting_loses_nothing_even_with_far_flung_row_ids(spark, tmp_path, sp
         assert max(rows_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) < (len(ids) / 4,)
 
 
+def test_the_large_files_of_all_editions_do_not_meet_in_one_task(spark, tmp_path):
+    tasks, large = spark.sparkContext.defaultParallelism, 500
+    paths = [
+        write_sqlite(tmp_path / f"edition={edition}" / f"tree{n}.db", things=(["a"], [{"a": "x" * 200}] * rows))
+        for edition in range(tasks)
+        for n, rows in enumerate([large] + [1] * (tasks - 1))
+    ]
+    by_task = scan_sqlite(spark, paths, "things", ["a"]).groupBy(F.spark_partition_id()).count()
+    assert rows_of(by_task, "count") == [(large + tasks - 1,)] * tasks
+
+
 def test_views_and_tables_without_row_ids_are_read_whole(spark, tmp_path):
     path = str(tmp_path / "oak.db")
     with closing(sqlite3.connect(path)) as connection:
